@@ -110,8 +110,10 @@ def frequent_amounts(trips: DataFrame, share: float = 0.002, slack: float = 0.00
         .select(F.expr(f"{AMOUNT} + 0D AS amount"), _lane().alias("lane"))
         .groupBy("lane")
         .agg(F.expr("count(1) trips"), F.expr(f"approx_top_k_accumulate(amount, {tracked}) sketch"))
-        .selectExpr("sum(trips) total_trips", f"approx_top_k_combine(sketch, {tracked}) sketch")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_trips")
+        # Combining no sketches at all is an error; grouped by a constant, that case has no group.
+        .groupBy(F.lit(True))
+        .agg(F.expr("sum(trips) trips"), F.expr(f"approx_top_k_combine(sketch, {tracked}) sketch"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "trips")
         .toDF(AMOUNT, "estimated_count", "total_trips")
         .where(f"estimated_count >= {cut} * total_trips")
     )

@@ -1,0 +1,224 @@
+"""The command line: one subcommand for each job that is run on a schedule or by hand."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlake.errors import LandingError, PublishError, ReconciliationError
+from meterlake.operators.silver import valid_trips
+from meterlake.periods import DEFAULT_HOURLY_MONTH, DEFAULT_PERIOD, Period, month_of
+from meterlake.plans import corrections, dashboard
+from meterlake.plans.refresh import full_refresh, published_counts, refresh_gold, refresh_silver
+from meterlake.quality.files import audit_folder
+from meterlake.quality.reconciliation import reconcile
+from meterlake.registry import ready_made_queries
+from meterlake.session import create_session
+from meterlake.sinks.datasets import Folder
+from meterlake.sinks.layers import Layers, create_layer_schemas, list_schemas
+from meterlake.sources.declarations import declared_files, load_declaration
+from meterlake.sources.deliveries import parse_deliveries, warn_of_undated_files
+from meterlake.sources.landing import FILE_NAME_PATTERN, LandingFile, monthly_files
+from meterlake.streaming.layers import ingest_silver, maintain_gold
+from meterlake.streaming.runs import StreamRun, wait_for
+from meterlake.workspace import materialized
+
+log = logging.getLogger("meterlake")
+
+Arguments = argparse.Namespace
+
+
+def _files(args: Arguments) -> list[LandingFile]:
+    if args.declaration:
+        return declared_files(load_declaration(args.declaration), args.landing_path)
+    period = Period.of(args.first_month, args.last_month)
+    return monthly_files(args.landing_path, period, args.stored_as)
+
+
+def _layers(args: Arguments) -> Layers:
+    layout = {"partitioned": args.partitioned, "table_format": args.format}
+    if args.catalog:
+        return Layers.in_catalog(args.catalog, **layout)
+    return Layers.at_paths(args.silver_path, args.monthly_gold_path, args.hourly_gold_path, **layout)
+
+
+def _quarantine(args: Arguments) -> Folder | None:
+    return Folder(args.quarantine_path, table_format=args.format) if args.quarantine_path else None
+
+
+def _show(rows: DataFrame, args: Arguments) -> None:
+    rows.show(args.show, truncate=False)
+
+
+def _setup(spark: SparkSession, args: Arguments) -> None:
+    """Create the landing, silver and gold schemas, and list the catalog's schemas."""
+    create_layer_schemas(spark, args.catalog)
+    print("\n".join(list_schemas(spark, args.catalog)))
+
+
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Report the landing folder's present, missing and unexpected files."""
+    expected = [file.path.rpartition("/")[2] for file in _files(args)]
+    _show(audit_folder(spark, args.landing_path, expected), args)
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Replace Silver from the landing files, then both Gold tables from Silver."""
+    options = {"hourly_month": args.hourly_month, "quarantine": _quarantine(args)}
+    _show(full_refresh(spark, _files(args), _layers(args), **options), args)
+
+
+def _silver(spark: SparkSession, args: Arguments) -> None:
+    """Replace only Silver."""
+    refresh_silver(spark, _files(args), _layers(args).silver, quarantine=_quarantine(args))
+
+
+def _gold(spark: SparkSession, args: Arguments) -> None:
+    """Replace only the Gold tables, from published Silver."""
+    refresh_gold(spark, _layers(args), hourly_month=args.hourly_month)
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Account for every landing row, and fail if the layers do not balance."""
+    _show(reconcile(spark, _files(args), _layers(args)), args)
+
+
+def _resent(spark: SparkSession, args: Arguments) -> None:
+    """Show what resent files would change in Silver or, with --accept, apply them."""
+    deliveries = spark.read.parquet(args.deliveries)
+    warn_of_undated_files(deliveries)
+    resent, layers = materialized(valid_trips(parse_deliveries(deliveries))), _layers(args)
+    if args.accept:
+        _show(corrections.accept_resent(resent, layers, hourly_month=args.hourly_month), args)
+    else:
+        _show(corrections.month_diff(layers.read_silver(spark), resent), args)
+
+
+def _recover(spark: SparkSession, args: Arguments) -> None:
+    """Add the sound trips that came in another month's file to Silver, and refresh Gold."""
+    layers = _layers(args)
+    recovered = corrections.merge_late_trips(spark, _files(args), layers.silver)
+    log.info("Recovered %d trips", recovered.count())
+    refresh_gold(spark, layers, hourly_month=args.hourly_month)
+    _show(published_counts(spark, layers), args)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Load only what has newly arrived into the Silver and Gold folders."""
+    files, run = _files(args), StreamRun(args.checkpoint, args.every)
+    gold_paths = args.monthly_gold_path, args.hourly_gold_path
+    wait_for(
+        *ingest_silver(spark, files, args.silver_path, run.part("silver")),
+        *maintain_gold(spark, files, *gold_paths, run.part("gold"), hourly_month=args.hourly_month),
+    )
+
+
+def _dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Create the views over the Gold catalog tables and show the dashboard's figures."""
+    dashboard.create_views(spark, args.catalog)
+    for panel in dashboard.PANELS:
+        _show(panel(spark, args.catalog), args)
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query over a data folder."""
+    result = ready_made_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result, args)
+
+
+def _add_landing_options(parser: argparse.ArgumentParser) -> None:
+    first, *_, last = DEFAULT_PERIOD.months
+    add = parser.add_argument_group("landing files").add_argument
+    add("--landing-path", default="data/landing")
+    add("--first-month", type=month_of, default=first, metavar="YYYY-MM")
+    add("--last-month", type=month_of, default=last, metavar="YYYY-MM")
+    add("--stored-as", default=FILE_NAME_PATTERN, help="strftime pattern of the file names")
+    add("--declaration", help="YAML or JSON list of sources, in place of the months and pattern")
+
+
+def _add_folder_options(parser: argparse.ArgumentParser) -> None:
+    usual = Layers.in_folder("data")
+    add = parser.add_argument_group("destinations").add_argument
+    add("--silver-path", default=usual.silver.path)
+    add("--monthly-gold-path", default=usual.monthly_gold.path)
+    add("--hourly-gold-path", "--may-gold-path", default=usual.hourly_gold.path)
+    add("--hourly-month", type=month_of, default=DEFAULT_HOURLY_MONTH, metavar="YYYY-MM")
+
+
+def _add_layer_options(parser: argparse.ArgumentParser) -> None:
+    _add_folder_options(parser)
+    add = parser.add_argument_group("layout").add_argument
+    add("--catalog", help="use this catalog's tables, such as spark_catalog's, instead of folders")
+    add("--partitioned", action="store_true", help="keep each month in a partition of its own")
+    add("--format", default="parquet", help="table format, such as parquet, orc or delta")
+
+
+def _add_catalog_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--catalog", help="default: the session's current catalog")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands; the chosen one's function is in the result's `job`."""
+    parser = argparse.ArgumentParser(prog="meterlake", description="Taxi trip pipelines on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, job: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        purpose = inspect.getdoc(job)
+        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(job=job)
+        subparser.add_argument("--show", type=int, default=50, metavar="N", help="rows to print")
+        for add_options in option_groups:
+            add_options(subparser)
+        return subparser
+
+    command("setup", _setup, _add_catalog_option)
+    command("audit", _audit, _add_landing_options)
+    command("refresh", _refresh, _add_landing_options, _add_layer_options)
+    command("silver", _silver, _add_landing_options, _add_layer_options)
+    command("gold", _gold, _add_layer_options)
+    command("reconcile", _reconcile, _add_landing_options, _add_layer_options)
+    command("recover", _recover, _add_landing_options, _add_layer_options)
+    command("dashboard", _dashboard, _add_catalog_option)
+    for name in ("refresh", "silver"):
+        commands.choices[name].add_argument("--quarantine-path", help="keep rejected rows here")
+
+    resent = command("resent", _resent, _add_layer_options)
+    resent.add_argument("deliveries", help="Parquet table of text rows with their source_file")
+    resent.add_argument("--accept", action="store_true", help="needs partitioned layers")
+
+    stream = command("stream", _stream, _add_landing_options, _add_folder_options)
+    stream.add_argument("--checkpoint", required=True, help="shared folder for the progress")
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, such as "1 minute"')
+
+    query = command("query", _query)
+    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="write the whole result to this new Parquet folder")
+    query.epilog = f"queries: {', '.join(sorted(ready_made_queries()))}"
+    return parser
+
+
+def run(spark: SparkSession, args: Arguments) -> int:
+    """Run a parsed command. A refusal is logged in one line and gives exit status 1."""
+    try:
+        args.job(spark, args)
+    except (LandingError, PublishError, ReconciliationError) as refusal:
+        source = getattr(refusal, "source", None)
+        log.error("%s%s", f"{source}: " if source else "", refusal)
+        return 1
+    return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    with create_session("meterlake") as spark:
+        return run(spark, args)

@@ -31,7 +31,7 @@ def join(folder: str, *names: str) -> str:
 
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly `path`."""
-    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

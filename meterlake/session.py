@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from threading import RLock
 from typing import TypeVar
 
@@ -36,8 +36,11 @@ def create_session(app_name: str, settings: Mapping[str, str] | None = None) ->
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the caller's own values back after it."""
-    with _settings_lock:
+    """Apply SQL settings inside the block and put the caller's own values back after it.
+
+    Settings belong to the whole session, so blocks that change any take turns.
+    """
+    with _settings_lock if settings else nullcontext():
         before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():

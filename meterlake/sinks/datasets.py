@@ -19,6 +19,7 @@ from meterlake.schema import Schema, ddl
 from meterlake.session import session_settings
 
 _SUCCESS_MARKER = "_SUCCESS"
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def _writer(rows: DataFrame, dataset: Dataset, mode: str) -> DataFrameWriter:
@@ -26,12 +27,6 @@ def _writer(rows: DataFrame, dataset: Dataset, mode: str) -> DataFrameWriter:
     return writer.partitionBy(*dataset.partition_by) if dataset.partition_by else writer
 
 
-def _replacing_writer(rows: DataFrame, dataset: Dataset) -> DataFrameWriter:
-    # A cluster that overwrites partitions dynamically by default would keep stale ones.
-    options = {"partitionOverwriteMode": "static", "overwriteSchema": "true"}
-    return _writer(rows, dataset, "overwrite").options(**options)
-
-
 def _in_order(rows: DataFrame, schema: Schema | None) -> DataFrame:
     return rows if schema is None else rows.selectExpr(*map(quoted, schema))
 
@@ -76,13 +71,15 @@ class Folder:
             self._require_finished(spark)
             if schema is not None:
                 reader = reader.schema(ddl(schema))
-        return _in_order(reader.load(self.path), schema)
+        return _in_order(reader.load(filesystem.escape_glob(self.path)), schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, and the schema with them."""
         if self._is_plain_files:
             _refuse_own_input(rows, self.path)
-        _replacing_writer(rows, self).save(self.path)
+        # A cluster that overwrites partitions dynamically by default would keep stale ones.
+        writer = _writer(rows, self, "overwrite")
+        writer.save(self.path, overwriteSchema=True, partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files as they are."""
@@ -93,7 +90,7 @@ class Folder:
         """Replace or add the partitions that occur in `rows`, once all of them are written."""
         _require_partitions(self)
         self._prepare_for_update(rows.sparkSession)
-        _writer(rows, self, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        _writer(rows, self, "overwrite").save(self.path, partitionOverwriteMode="dynamic")
 
     def create_if_absent(self, spark: SparkSession) -> None:
         """Publish the dataset without rows, unless it exists."""
@@ -148,11 +145,14 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, and the schema with them."""
-        writer = _replacing_writer(rows, self)
+        writer = _writer(rows, self, "overwrite").option("overwriteSchema", True)
         if self.location is not None:
             _refuse_own_input(rows, self.location)
             writer = writer.option("path", self.location)
-        writer.saveAsTable(self.name)
+        # Given as an option, the mode would be stored with the table and govern later inserts too.
+        mode = {_OVERWRITE_MODE: "static"} if self.partition_by else {}
+        with session_settings(rows.sparkSession, mode):
+            writer.saveAsTable(self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files as they are."""
@@ -166,7 +166,7 @@ class CatalogTable:
         if stored != self.partition_by:
             layout = ", ".join(self.partition_by)
             raise PublishError(f"{self} is not partitioned by {layout}; refresh it in that layout")
-        with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        with session_settings(spark, {_OVERWRITE_MODE: "dynamic"}):
             self._insert(rows, overwrite=True)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:

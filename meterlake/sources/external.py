@@ -116,11 +116,13 @@ def read_api(
 
     bodies = pages.select("url").repartition(connections).mapInArrow(download, "body string")
     if json_lines:
-        lines = bodies.select(F.explode(F.split("body", r"\r?\n")).alias("body"))
-        bodies = lines.where("trim(body) != ''")
+        lines = bodies.select(F.explode(F.split("body", r"\r?\n")).alias("line"))
+        bodies = lines.where("trim(line) != ''").selectExpr("concat('[', line, ']') AS body")
     records_type = f"array<struct<{ddl(dict.fromkeys(fields, 'string'))}>>"
-    records = F.from_json("body", records_type, {"mode": "FAILFAST"})
-    return bodies.select(F.inline(F.coalesce(records, F.raise_error("A page has an empty body"))))
+    records = F.when(
+        F.col("body").rlike(r"\A\s*\["), F.from_json("body", records_type, {"mode": "FAILFAST"})
+    ).otherwise(F.raise_error("A page is not a JSON list"))
+    return bodies.select(F.inline(records))
 
 
 def land(extract: DataFrame, file: LandingFile) -> LandingFile:

@@ -21,15 +21,17 @@ _STREAM_OPTIONS = {
 def _stream(
     spark: SparkSession, path: str, schema: StructType, file_format: str, **options: str
 ) -> DataFrame:
-    # Spark streams only folders and glob patterns. Braces make a single file's path a pattern.
-    parent, slash, name = filesystem.escape_glob(path.rstrip("/")).rpartition("/")
-    source = path if filesystem.is_folder(spark, path) else f"{parent}{slash}{{{name}}}"
+    source = filesystem.escape_glob(path)
+    if not filesystem.is_folder(spark, path):
+        # Spark streams only folders and glob patterns, so a single file is named by a pattern.
+        source = f"{filesystem.escape_glob(path[:-1])}[{path[-1]}]"
     return spark.readStream.load(source, file_format, schema, **(_STREAM_OPTIONS | options))
 
 
 def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder as a stream, with the schema of what has arrived so far."""
-    return _stream(spark, path, spark.read.parquet(path).schema, "parquet")
+    schema = spark.read.parquet(filesystem.escape_glob(path)).schema
+    return _stream(spark, path, schema, "parquet")
 
 
 def stream_landing(spark: SparkSession, files: Sequence[LandingFile]) -> list[DataFrame]:

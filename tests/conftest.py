@@ -1,13 +1,13 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from meterlake import Layers, create_layer_schemas
 from meterlake.session import session_settings
-from tests import odd_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests import landing_folder, odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +57,24 @@ def odd_dir(tiny_dir, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory):
     return odd_tables.write_empty_tables(Path(tiny_dir), tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def landing(tmp_path):
+    """A landing folder of five small files whose column types drift between the months."""
+    return landing_folder.write_drifted_months(tmp_path / "landing")
+
+
+@pytest.fixture(params=["folders", "catalog"])
+def make_layers(request, spark, tmp_path):
+    """Builds the three destinations, once as folders and once as catalog tables."""
+    root = str(tmp_path / "lake")
+    if request.param == "folders":
+        return partial(Layers.in_folder, root)
+    create_layer_schemas(spark)
+    return partial(Layers.in_catalog, "spark_catalog", location=root)

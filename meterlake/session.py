@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
-from threading import RLock
+from threading import Lock, RLock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,15 +22,13 @@ T = TypeVar("T")
 MAX_CONCURRENT_STEPS = 16
 
 _settings_lock = RLock()
+_defaults_lock = Lock()
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line; master and resources are left to `spark-submit`."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
+    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
@@ -54,6 +53,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the SQL settings that the session has not set itself.
+
+    Blocks may overlap in several threads; a default is withdrawn when the last of them ends.
+    """
+    with _defaults_lock:
+        applied = [k for k in defaults if _default_users[spark, k] or not spark.conf.get(k, None)]
+        for key in applied:
+            spark.conf.set(key, defaults[key])
+            _default_users[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _defaults_lock:
+            for key in applied:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

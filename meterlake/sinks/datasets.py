@@ -7,6 +7,8 @@ Lake, `table_format="delta"` makes the same steps transactions.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
 
@@ -16,15 +18,23 @@ from meterlake import filesystem
 from meterlake.errors import PublishError
 from meterlake.functions.casts import quoted
 from meterlake.schema import Schema, ddl
-from meterlake.session import session_settings
+from meterlake.session import session_defaults, session_settings
 
 _SUCCESS_MARKER = "_SUCCESS"
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_WRITE_DEFAULTS = {
+    # Parquet's standard timestamps; Spark's legacy INT96 ones slow a Silver write by a fifth.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task whose rows fall in at most this many partitions writes them without sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 
-def _writer(rows: DataFrame, dataset: Dataset, mode: str) -> DataFrameWriter:
+@contextmanager
+def _writer(rows: DataFrame, dataset: Dataset, mode: str) -> Iterator[DataFrameWriter]:
     writer = rows.write.format(dataset.table_format).mode(mode)
-    return writer.partitionBy(*dataset.partition_by) if dataset.partition_by else writer
+    with session_defaults(rows.sparkSession, _WRITE_DEFAULTS):
+        yield writer.partitionBy(*dataset.partition_by) if dataset.partition_by else writer
 
 
 def _in_order(rows: DataFrame, schema: Schema | None) -> DataFrame:
@@ -78,19 +88,21 @@ class Folder:
         if self._is_plain_files:
             _refuse_own_input(rows, self.path)
         # A cluster that overwrites partitions dynamically by default would keep stale ones.
-        writer = _writer(rows, self, "overwrite")
-        writer.save(self.path, overwriteSchema=True, partitionOverwriteMode="static")
+        with _writer(rows, self, "overwrite") as writer:
+            writer.save(self.path, overwriteSchema=True, partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files as they are."""
         self._prepare_for_update(rows.sparkSession)
-        _writer(rows, self, "append").save(self.path)
+        with _writer(rows, self, "append") as writer:
+            writer.save(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace or add the partitions that occur in `rows`, once all of them are written."""
         _require_partitions(self)
         self._prepare_for_update(rows.sparkSession)
-        _writer(rows, self, "overwrite").save(self.path, partitionOverwriteMode="dynamic")
+        with _writer(rows, self, "overwrite") as writer:
+            writer.save(self.path, partitionOverwriteMode="dynamic")
 
     def create_if_absent(self, spark: SparkSession) -> None:
         """Publish the dataset without rows, unless it exists."""
@@ -145,14 +157,14 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, and the schema with them."""
-        writer = _writer(rows, self, "overwrite").option("overwriteSchema", True)
         if self.location is not None:
             _refuse_own_input(rows, self.location)
-            writer = writer.option("path", self.location)
         # Given as an option, the mode would be stored with the table and govern later inserts too.
         mode = {_OVERWRITE_MODE: "static"} if self.partition_by else {}
-        with session_settings(rows.sparkSession, mode):
-            writer.saveAsTable(self.name)
+        with session_settings(rows.sparkSession, mode), _writer(rows, self, "overwrite") as writer:
+            if self.location is not None:
+                writer.option("path", self.location)
+            writer.saveAsTable(self.name, overwriteSchema=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files as they are."""
@@ -172,7 +184,8 @@ class CatalogTable:
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         # An insert matches columns by position.
         columns = rows.sparkSession.table(self.name).columns
-        rows.selectExpr(*map(quoted, columns)).write.insertInto(self.name, overwrite)
+        with session_defaults(rows.sparkSession, _WRITE_DEFAULTS):
+            rows.selectExpr(*map(quoted, columns)).write.insertInto(self.name, overwrite)
 
 
 Dataset = Folder | CatalogTable

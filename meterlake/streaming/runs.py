@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake import filesystem
-from meterlake.session import session_settings
+from meterlake.session import session_defaults
 from meterlake.sinks.keyed import KeyedTable
 
 # State that grows with the data lives in RocksDB on disk, not on the executors' heap.
@@ -46,15 +46,14 @@ class StreamRun:
         """Hand the new or changed `rows` of each batch, and its number, to `write_batch`."""
         spark = rows.sparkSession
         # A stream keeps its first number of partitions for good, and Spark's default of 200 suits
-        # neither a laptop nor a large cluster. Whatever the session sets itself is left alone.
+        # neither a laptop nor a large cluster.
         defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
         if state_on_disk:
             defaults |= _STATE_ON_DISK
-        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-        with session_settings(spark, unset):
+        with session_defaults(spark, defaults):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def upsert(

@@ -6,18 +6,23 @@ from meterlake.errors import (
     MissingFilesError,
     PublishError,
     ReconciliationError,
+    UnmetExpectationsError,
 )
 from meterlake.operators.gold import hourly_passengers, monthly_amount
 from meterlake.operators.silver import as_silver, rejected_rows, valid_trips
 from meterlake.periods import Period
+from meterlake.plans.incremental import refresh_changed
 from meterlake.plans.refresh import full_refresh, refresh_folders, refresh_gold, refresh_silver
+from meterlake.quality.expectations import Expectation, standard_expectations
 from meterlake.session import create_session
-from meterlake.sinks.datasets import CatalogTable, Folder
-from meterlake.sinks.layers import Layers, create_layer_schemas
+from meterlake.sinks.catalog import CatalogTable, create_layer_schemas
+from meterlake.sinks.folders import Folder
+from meterlake.sinks.layers import Layers
 from meterlake.sources.landing import LandingFile, monthly_files, normalize, read_landing
 
 __all__ = [
     "CatalogTable",
+    "Expectation",
     "Folder",
     "LandingError",
     "LandingFile",
@@ -27,6 +32,7 @@ __all__ = [
     "Period",
     "PublishError",
     "ReconciliationError",
+    "UnmetExpectationsError",
     "as_silver",
     "create_layer_schemas",
     "create_session",
@@ -36,9 +42,11 @@ __all__ = [
     "monthly_files",
     "normalize",
     "read_landing",
+    "refresh_changed",
     "refresh_folders",
     "refresh_gold",
     "refresh_silver",
     "rejected_rows",
+    "standard_expectations",
     "valid_trips",
 ]

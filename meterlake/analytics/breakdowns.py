@@ -10,18 +10,9 @@ from pyspark.sql import functions as F
 from meterlake.functions.numbers import is_finite
 from meterlake.functions.times import hour_label, month_label, seconds_between
 from meterlake.operators.cumulative import exact_percentiles
-from meterlake.operators.gold import measures
+from meterlake.operators.gold import negative_amount_count, null_passenger_count, trip_count
 from meterlake.schema import AMOUNT, DROPOFF, HOUR, MONTH, PASSENGERS, PICKUP, VENDOR
 
-# Classes of passenger counts. Whatever fits none of them, such as -1 or NaN, is "other".
-PARTY_SIZES = {
-    "missing": f"{PASSENGERS} IS NULL",
-    "zero": f"{PASSENGERS} = 0",
-    "one": f"{PASSENGERS} = 1",
-    "two": f"{PASSENGERS} = 2",
-    "more": f"{PASSENGERS} > 2 AND {PASSENGERS} < double('Infinity')",
-}
-
 
 def measure_cube(trips: DataFrame) -> DataFrame:
     """All Gold measures by month, hour and vendor, with subtotals labelled `all`.
@@ -29,45 +20,54 @@ def measure_cube(trips: DataFrame) -> DataFrame:
     The cube multiplies its input by eight, so it is built from the sums of the finest level
     and not from the trips.
     """
-    counts = ["trip_count", "negative_amount_count", "null_passenger_count"]
     finest = trips.groupBy(MONTH, HOUR, VENDOR).agg(
-        *measures(*counts), F.sum(AMOUNT).alias("amounts"), F.sum(PASSENGERS).alias("passengers")
+        trip_count(),
+        negative_amount_count(),
+        null_passenger_count(),
+        F.sum(AMOUNT).alias("amounts"),
+        F.sum(PASSENGERS).alias("passengers"),
     )
 
     def label(dimension: str, text: Column) -> Column:
         return F.when(F.grouping(dimension) == 1, "all").otherwise(text)
 
+    all_trips, uncounted = F.sum("trip_count"), F.sum("null_passenger_count")
+    mean_party = F.try_divide(F.sum("passengers"), all_trips - uncounted)
     return (
         finest.cube(MONTH, HOUR, VENDOR)
         .agg(
             label(MONTH, month_label(MONTH)).alias("month_label"),
             label(HOUR, hour_label(HOUR)).alias("hour_label"),
             label(VENDOR, F.col(VENDOR).cast("string")).alias("vendor_label"),
-            *[F.sum(name).alias(name) for name in (*counts, "amounts", "passengers")],
-        )
-        .selectExpr(
-            "month_label",
-            "hour_label",
-            "vendor_label",
-            *counts,
-            "amounts / trip_count AS average_total_amount",
-            "try_divide(passengers, trip_count - null_passenger_count) AS average_passenger_count",
+            all_trips.alias("trip_count"),
+            F.sum("negative_amount_count").alias("negative_amount_count"),
+            uncounted.alias("null_passenger_count"),
+            (F.sum("amounts") / all_trips).alias("average_total_amount"),
+            mean_party.alias("average_passenger_count"),
         )
+        .drop(MONTH, HOUR, VENDOR)
     )
 
 
 def party_size_shares(trips: DataFrame) -> DataFrame:
-    """The share of each party size among the trips of every month and hour of day."""
-    counts = trips.groupBy(MONTH, HOUR).agg(
-        *measures("trip_count"),
-        *[F.expr(f"count_if({test}) AS {size}") for size, test in PARTY_SIZES.items()],
-    )
-    return counts.selectExpr(
-        MONTH,
-        HOUR,
-        "trip_count",
-        *[f"{size} / trip_count AS share_{size}" for size in PARTY_SIZES],
-        f"(trip_count - {' - '.join(PARTY_SIZES)}) / trip_count AS share_other",
+    """The share of each party size among the trips of every month and hour of day.
+
+    A passenger count that fits no size, such as -1 or NaN, goes to `share_other`.
+    """
+    passengers = F.col(PASSENGERS)
+    sizes = {
+        "missing": passengers.isNull(),
+        "zero": passengers == 0,
+        "one": passengers == 1,
+        "two": passengers == 2,
+        "more": (passengers > 2) & is_finite(passengers),
+    }
+    shares = [(F.col(n) / F.col("trip_count")).alias(f"share_{n}") for n in (*sizes, "other")]
+    return (
+        trips.groupBy(MONTH, HOUR)
+        .agg(trip_count(), *[F.count_if(test).alias(size) for size, test in sizes.items()])
+        .withColumn("other", F.col("trip_count") - sum(map(F.col, sizes)))
+        .select(MONTH, HOUR, "trip_count", *shares)
     )
 
 
@@ -75,14 +75,12 @@ def amount_and_duration_percentiles(
     trips: DataFrame, levels: Sequence[int] = (25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Exact percentiles of each month's finite amounts and of its trip durations."""
-    values = (
-        trips.select(MONTH, AMOUNT, seconds_between(PICKUP, DROPOFF).alias("seconds"))
-        .selectExpr(MONTH, f"stack(2, true, {AMOUNT}, false, seconds) AS (is_amount, value)")
-        .where(is_finite("value"))
-    )
-    return exact_percentiles(values, [MONTH, "is_amount"], "value", levels).selectExpr(
+    measures = {AMOUNT: F.col(AMOUNT), "duration_seconds": seconds_between(PICKUP, DROPOFF)}
+    one_per_row = F.posexplode(F.array(*measures.values())).alias("measure", "value")
+    values = trips.select(MONTH, one_per_row).where(is_finite("value"))
+    return exact_percentiles(values, [MONTH, "measure"], "value", levels).select(
         MONTH,
-        f"if(is_amount, '{AMOUNT}', 'duration_seconds') AS measure_name",
+        F.get(F.lit(list(measures)), "measure").alias("measure_name"),
         "value_count",
         *[f"p{level}" for level in levels],
     )

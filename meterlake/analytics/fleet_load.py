@@ -9,42 +9,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.numbers import is_finite
-from meterlake.functions.times import hour_number, hour_start, seconds_into_hour, within
+from meterlake.functions.numbers import is_finite, quotient
+from meterlake.functions.times import hour_start, micros_between, midnight, slot_start, within
 from meterlake.periods import DEFAULT_PERIOD, Period
 from meterlake.schema import DROPOFF, PASSENGERS, PICKUP
 from meterlake.session import small_table
 
+MICROS_PER_HOUR = 3_600_000_000
+
 
 def _cut_to(trips: DataFrame, period: Period) -> DataFrame:
     """The part of each trip that lies in `period`, from `begins` to `ends`, if there is one."""
-    return trips.selectExpr(
-        "*",
-        f"greatest({PICKUP}, TIMESTAMP_NTZ '{period.start}') AS begins",
-        f"least({DROPOFF}, TIMESTAMP_NTZ '{period.end}') AS ends",
-    ).where("begins < ends")
+    limits = {
+        "begins": F.greatest(PICKUP, midnight(period.start)),
+        "ends": F.least(DROPOFF, midnight(period.end)),
+    }
+    return trips.withColumns(limits).where(F.col("begins") < F.col("ends"))
+
+
+def _peak_with_earlier(*group: str) -> Column:
+    """A stretch's peak on top of the change over the earlier stretches of its `group`."""
+    so_far = Window.partitionBy(*group).orderBy("since").rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("change").over(so_far) - F.col("change") + F.col("peak")
 
 
-def _join_stretches(stretches: DataFrame, into: Column) -> DataFrame:
-    """Join consecutive stretches of time into longer ones, one for each value of `into`.
+def _join_stretches(stretches: DataFrame, length: str) -> DataFrame:
+    """Join consecutive stretches of time into longer ones of `length`.
 
     A stretch begins at `since`. Over it the number of trips under way changes by `change`, and
     first reaches its highest at `peak_at`, `peak` above the number that it began with.
     """
-    in_order = Window.partitionBy("longer").orderBy("since")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    highest_then_earliest = F.struct(-F.col("peak"), "peak_at")
     return (
-        stretches.withColumn("longer", into)
-        .withColumn("peak", F.sum("change").over(earlier) + F.expr("peak - change"))
-        .withColumn("highest", F.max("peak").over(Window.partitionBy("longer")))
+        stretches.withColumn("longer", slot_start("since", length))
+        .withColumn("peak", _peak_with_earlier("longer"))
         .groupBy("longer")
         .agg(
-            F.expr("min(since) AS since"),
-            F.expr("sum(change) AS change"),
-            F.expr("max(peak) AS peak"),
-            F.expr("min(peak_at) FILTER (WHERE peak = highest) AS peak_at"),
+            F.sum("change").alias("change"),
+            F.max("peak").alias("peak"),
+            F.min_by("peak_at", highest_then_earliest).alias("peak_at"),
         )
-        .drop("longer")
+        .withColumnRenamed("longer", "since")
     )
 
 
@@ -52,72 +57,77 @@ def daily_peaks(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """For every day of `period`, the most trips under way at once and when that first happened.
 
     Starts and ends are netted per instant and swept within each minute; the minutes are then
-    joined into days, and the days in turn. No task sees more than one minute's instants.
+    joined into days, and the days in turn. No window holds more than one minute's instants.
     """
     midnights = small_table(trips.sparkSession, zip(period.days), {"day": "date"})
+    start_and_end = F.stack(F.lit(2), "begins", F.lit(1), "ends", F.lit(-1))
     instants = (
         _cut_to(trips, period)
-        .selectExpr("stack(2, begins, 1, ends, -1) AS (since, change)")
+        .select(start_and_end.alias("since", "change"))
         .where(within("since", period))
-        .union(midnights.selectExpr("CAST(day AS timestamp_ntz)", "0"))
+        .union(midnights.select(F.col("day").cast("timestamp_ntz"), F.lit(0)))
         .groupBy("since")
         .agg(F.sum("change").alias("change"))
-        .selectExpr("*", "change AS peak", "since AS peak_at")
+        .withColumns({"peak": F.col("change"), "peak_at": F.col("since")})
     )
-    minutes = _join_stretches(instants, hour_number("since") * 60 + F.minute("since"))
-    days = _join_stretches(minutes, F.expr("date(since)"))
-    return days.selectExpr(
-        "date(since) AS service_date",
-        "sum(change) OVER (ORDER BY since) - change + peak AS peak_trips",
+    days = _join_stretches(_join_stretches(instants, "1 minute"), "1 day")
+    return days.select(
+        F.col("since").cast("date").alias("service_date"),
+        _peak_with_earlier().alias("peak_trips"),
         "peak_at",
     )
 
 
+def _load(micros: Column) -> Column:
+    """What a group of trips adds to an hour in which each of them spends `micros`."""
+    seconds = micros / 1e6
+    return F.struct(
+        F.sum(seconds).alias("seconds"),
+        F.sum(F.when(F.isnotnull("aboard"), seconds)).alias("counted_seconds"),
+        F.sum(seconds * F.col("aboard")).alias("passenger_seconds"),
+    )
+
+
 def hourly_occupancy(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """For each clock hour of `period`: trips under way, their seconds and passengers aboard.
 
     Trips are summed by their first and last hour, and only those sums are spread over the hours
     between. Passengers are weighted by time, over the trips with a finite count.
     """
-    seconds_in_first = "if(first_hour = last_hour, end_second, 3600) - begin_second"
+    begins, ends = F.col("begins"), F.col("ends")
+    first, last, hour = F.col("first_hour"), F.col("last_hour"), F.col("hour")
     spans = (
         _cut_to(trips, period)
         .select(
-            hour_number("begins").alias("first_hour"),
-            hour_number("ends").alias("last_hour"),
-            seconds_into_hour("begins").alias("begin_second"),
-            seconds_into_hour("ends").alias("end_second"),
+            micros_between(midnight(period.start), begins).alias("begins"),
+            micros_between(midnight(period.start), ends).alias("ends"),
             F.when(is_finite(PASSENGERS), F.col(PASSENGERS)).alias("aboard"),
         )
-        .selectExpr("*", f"{seconds_in_first} AS in_first", "aboard IS NOT NULL AS is_counted")
-        .groupBy("first_hour", "last_hour", "is_counted")
+        .withColumn("first_hour", quotient(begins, MICROS_PER_HOUR))
+        .withColumn("last_hour", quotient(ends - 1, MICROS_PER_HOUR))
+        .groupBy(first, last)
         .agg(
-            _load("count(1)", "in_first").alias("in_first"),
-            _load("count(1)", "3600D").alias("in_between"),
-            _load("count_if(end_second > 0)", "end_second").alias("in_last"),
+            F.count("*").alias("trips"),
+            _load(F.least(ends, (first + 1) * MICROS_PER_HOUR) - begins).alias("in_first"),
+            _load(F.lit(MICROS_PER_HOUR)).alias("in_between"),
+            _load(ends - last * MICROS_PER_HOUR).alias("in_last"),
         )
     )
-    load = "CASE hour WHEN first_hour THEN in_first WHEN last_hour THEN in_last ELSE in_between END"
+    load = (
+        F.when(hour == first, F.col("in_first"))
+        .when(hour == last, F.col("in_last"))
+        .otherwise(F.col("in_between"))
+    )
+    mean_aboard = F.sum("load.passenger_seconds") / F.sum("load.counted_seconds")
     return (
-        spans.withColumn("hour", F.expr("explode(sequence(first_hour, last_hour))"))
-        .selectExpr("hour", "is_counted", f"{load} AS load")
-        .where("load.trips > 0")
-        .groupBy(hour_start("hour").alias("hour_start"))
+        spans.withColumn("hour", F.explode(F.sequence(first, last)))
+        .withColumn("load", load)
+        .groupBy(hour)
         .agg(
-            F.expr("sum(load.trips) AS active_trips"),
-            F.expr("sum(load.seconds) AS occupied_seconds"),
-            F.expr(
-                """try_divide(sum(load.passenger_seconds), sum(if(is_counted, load.seconds, 0)))
-                   AS average_passengers_aboard"""
-            ),
+            hour_start(hour + period.hours.start).alias("hour_start"),
+            F.sum("trips").alias("active_trips"),
+            F.sum("load.seconds").alias("occupied_seconds"),
+            mean_aboard.alias("average_passengers_aboard"),
         )
-    )
-
-
-def _load(trips: str, seconds: str) -> Column:
-    """What a group of trips adds to an hour in which each of them spends `seconds`."""
-    return F.expr(
-        f"""struct({trips} AS trips,
-                   sum({seconds}) AS seconds,
-                   sum({seconds} * aboard) AS passenger_seconds)"""
+        .drop("hour")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import is_finite
 from meterlake.functions.times import month_label
+from meterlake.operators.gold import trip_count
 from meterlake.schema import AMOUNT, DROPOFF, MONTH, PICKUP, SOURCE_FILE, VENDOR, Schema
 from meterlake.session import small_table
 
@@ -29,33 +30,29 @@ TRIP_SUMMARY: Schema = {SOURCE_FILE: "string", "row_count": "bigint", "sketch":
 
 
 def _lane() -> Column:
-    return F.expr(f"spark_partition_id() % {MERGE_LANES}")
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
 
 
 def amount_quantiles(trips: DataFrame, levels: Sequence[int] = (1, 50, 90, 99)) -> DataFrame:
     """Estimated amounts at the percentages `levels`, for each month and for `all` of them."""
-    ranks = ", ".join(f"{level / 100}D" for level in levels)
+    size = F.lit(QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([n / 100 for n in levels]))
     return (
         trips.where(is_finite(AMOUNT))
-        .select(MONTH, AMOUNT, _lane().alias("lane"))
+        .select(MONTH, AMOUNT, _lane())
         .groupBy(MONTH, "lane")
-        .agg(
-            F.expr("count(1) AS trips"),
-            F.expr(f"kll_sketch_agg_double({AMOUNT}, {QUANTILE_SKETCH_SIZE}) AS sketch"),
-        )
+        .agg(trip_count(), F.kll_sketch_agg_double(AMOUNT, size).alias("sketch"))
         .rollup(month_label(MONTH).alias("month"))
         .agg(
-            F.expr("sum(trips) AS trip_count"),
-            F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"),
-        )
-        .selectExpr(
-            "*", f"posexplode(kll_sketch_get_quantile_double(sketch, array({ranks}))) AS (i, amount)"
+            F.sum("trip_count").alias("trip_count"),
+            F.kll_merge_agg_double("sketch", size).alias("sketch"),
         )
-        .selectExpr(
-            "nvl(month, 'all') AS month_label",
-            f"array({', '.join(map(str, levels))})[i] AS percent_level",
+        .select("month", "trip_count", F.posexplode(estimates).alias("index", "estimated_amount"))
+        .select(
+            F.coalesce("month", F.lit("all")).alias("month_label"),
+            F.get(F.lit(list(levels)), "index").alias("percent_level"),
             "trip_count",
-            "amount AS estimated_amount",
+            "estimated_amount",
         )
     )
 
@@ -69,11 +66,11 @@ def trip_summaries(landing: DataFrame) -> DataFrame:
     identity = [VENDOR, PICKUP, DROPOFF]
     return (
         landing.dropna(subset=identity)
-        .select(SOURCE_FILE, F.xxhash64(*identity).alias("trip"), _lane().alias("lane"))
+        .select(SOURCE_FILE, F.xxhash64(*identity).alias("trip"), _lane())
         .groupBy(SOURCE_FILE, "lane")
-        .agg(F.expr("count(1) rows"), F.hll_sketch_agg("trip", DISTINCT_SKETCH_BITS).alias("sketch"))
+        .agg(trip_count(), F.hll_sketch_agg("trip", DISTINCT_SKETCH_BITS).alias("sketch"))
         .groupBy(SOURCE_FILE)
-        .agg(F.sum("rows").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
+        .agg(F.sum("trip_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -84,12 +81,13 @@ def distinct_trip_estimates(summaries: DataFrame, file_names: Sequence[str]) ->
         [(name, label) for name in file_names for label in (name, "all")],
         {SOURCE_FILE: "string", "label": "string"},
     )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         labels.join(summaries, SOURCE_FILE, "left")
         .groupBy(F.col("label").alias(SOURCE_FILE))
         .agg(
-            F.expr("nvl(sum(row_count), 0) AS row_count"),
-            F.expr("nvl(hll_sketch_estimate(hll_union_agg(sketch)), 0) AS estimated_trips"),
+            F.zeroifnull(F.sum("row_count")).alias("row_count"),
+            F.zeroifnull(estimate).alias("estimated_trips"),
         )
     )
 
@@ -101,19 +99,20 @@ def frequent_amounts(trips: DataFrame, share: float = 0.002, slack: float = 0.00
     sketch that tracks k values miscounts by at most 3.5 / k of the trips; k is chosen to keep
     that within half the slack, and the cut is made in the middle of it.
     """
-    tracked = math.ceil(3.5 / (slack / 2))
-    cut = share - slack / 2
-    most_reported = math.ceil(1 / (share - slack))
+    tracked = F.lit(math.ceil(3.5 / (slack / 2)))
+    most_reported = F.lit(math.ceil(1 / (share - slack)))
+    accumulated = F.call_function("approx_top_k_accumulate", "amount", tracked)
+    combined = F.call_function("approx_top_k_combine", "sketch", tracked)
+    estimates = F.call_function("approx_top_k_estimate", "sketch", most_reported)
     return (
         trips.where(is_finite(AMOUNT))
         # Adding zero turns -0.0 into 0.0, which the sketch would otherwise tell apart.
-        .select(F.expr(f"{AMOUNT} + 0D AS amount"), _lane().alias("lane"))
+        .select((F.col(AMOUNT) + 0.0).alias("amount"), _lane())
         .groupBy("lane")
-        .agg(F.expr("count(1) trips"), F.expr(f"approx_top_k_accumulate(amount, {tracked}) sketch"))
+        .agg(trip_count(), accumulated.alias("sketch"))
         # Combining no sketches at all is an error; grouped by a constant, that case has no group.
         .groupBy(F.lit(True))
-        .agg(F.expr("sum(trips) trips"), F.expr(f"approx_top_k_combine(sketch, {tracked}) sketch"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "trips")
-        .toDF(AMOUNT, "estimated_count", "total_trips")
-        .where(f"estimated_count >= {cut} * total_trips")
+        .agg(F.sum("trip_count").alias("total_trips"), combined.alias("sketch"))
+        .select(F.inline(estimates).alias(AMOUNT, "estimated_count"), "total_trips")
+        .where(F.col("estimated_count") >= (share - slack / 2) * F.col("total_trips"))
     )

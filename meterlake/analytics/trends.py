@@ -1,6 +1,6 @@
 """Demand and revenue over time.
 
-Trips are reduced to one row per month, day or hour of the week first. The windows below run over
+Trips are reduced to one row per month, day or hour first. The windows and joins below run over
 those rows, whose number is set by the calendar and not by the data.
 """
 
@@ -12,16 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import is_finite
-from meterlake.functions.times import within
-from meterlake.operators.gold import measures
+from meterlake.functions.times import slot_start, within
+from meterlake.operators.gold import average_total_amount, trip_count
 from meterlake.periods import DEFAULT_PERIOD, Period
-from meterlake.schema import AMOUNT, HOUR, MONTH, PICKUP
+from meterlake.schema import AMOUNT, HOUR, MONTH, PASSENGERS, PICKUP
 from meterlake.session import small_table
 
 
 def month_over_month(trips: DataFrame) -> DataFrame:
     """Each month's trips and mean amount, and their change since the calendar month before."""
-    in_order = Window.orderBy(F.expr(f"year({MONTH}) * 12 + month({MONTH})"))
+    in_order = Window.orderBy(F.year(MONTH) * 12 + F.month(MONTH))
 
     def change_pct(figure: str) -> Column:
         before = F.first(figure).over(in_order.rangeBetween(-1, -1))
@@ -30,14 +30,14 @@ def month_over_month(trips: DataFrame) -> DataFrame:
     return (
         trips.where(is_finite(AMOUNT))
         .groupBy(MONTH)
-        .agg(*measures("trip_count", "average_total_amount"))
+        .agg(trip_count(), average_total_amount())
         .withColumns(
             {
-                "trips_per_day": F.expr(f"trip_count / day(last_day({MONTH}))"),
+                "trips_per_day": F.col("trip_count") / F.day(F.last_day(MONTH)),
                 "trip_change_pct": change_pct("trip_count"),
                 "amount_change_pct": change_pct("average_total_amount"),
                 "cumulative_trips": F.sum("trip_count").over(in_order),
-                "volume_rank": F.expr("rank() OVER (ORDER BY trip_count DESC)"),
+                "volume_rank": F.rank().over(Window.orderBy(F.desc("trip_count"))),
             }
         )
     )
@@ -48,17 +48,19 @@ def daily_series(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame
     calendar = small_table(trips.sparkSession, zip(period.days), {"pickup_date": "date"})
     daily = (
         trips.where(within(MONTH, period) & is_finite(AMOUNT))
-        .groupBy(F.expr(f"date({PICKUP}) AS pickup_date"))
-        .agg(*measures("trip_count"), F.sum(AMOUNT).alias("revenue"))
+        .groupBy(slot_start(PICKUP, "1 day").alias("pickup_date"))
+        .agg(trip_count(), F.sum(AMOUNT).alias("revenue"))
+        .withColumn("pickup_date", F.col("pickup_date").cast("date"))
     )
-    week = "OVER (ORDER BY pickup_date ROWS 6 PRECEDING)"
+    week = Window.orderBy("pickup_date").rowsBetween(-6, 0)
+    weekly_revenue, weekly_trips = F.sum("revenue").over(week), F.sum("trip_count").over(week)
     return (
         calendar.join(daily, "pickup_date", "left")
         .fillna(0)
-        .selectExpr(
+        .select(
             "*",
-            f"avg(trip_count) {week} AS trips_per_day_7d",
-            f"try_divide(sum(revenue) {week}, sum(trip_count) {week}) AS average_amount_7d",
+            F.avg("trip_count").over(week).alias("trips_per_day_7d"),
+            F.try_divide(weekly_revenue, weekly_trips).alias("average_amount_7d"),
         )
     )
 
@@ -69,17 +71,21 @@ def weekly_profile(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFra
     week = small_table(
         trips.sparkSession,
         [(day, hour, count) for day, count in days_per_weekday.items() for hour in range(24)],
-        {"pickup_weekday": "int", HOUR: "int", "day_count": "int"},
+        {"pickup_weekday": "int", HOUR: "int", "days": "int"},
     )
-    demand = (
+    hours = (
         trips.where(within(MONTH, period))
-        .groupBy(F.expr(f"weekday({PICKUP}) + 1 AS pickup_weekday"), HOUR)
-        .agg(*measures("trip_count", "average_passenger_count"))
+        .groupBy(slot_start(PICKUP, "1 hour").alias("start"))
+        .agg(trip_count(), F.count(PASSENGERS).alias("counted"), F.sum(PASSENGERS).alias("riders"))
+        .withColumns({"pickup_weekday": F.weekday("start") + 1, HOUR: F.hour("start")})
     )
-    return week.join(demand, ["pickup_weekday", HOUR], "left").selectExpr(
-        "pickup_weekday",
-        HOUR,
-        "nvl(trip_count, 0) AS trip_count",
-        "nvl(trip_count, 0) / day_count AS trips_per_day",
-        "average_passenger_count",
+    pickups = F.zeroifnull(F.sum("trip_count"))
+    return (
+        hours.unionByName(week, allowMissingColumns=True)
+        .groupBy("pickup_weekday", HOUR)
+        .agg(
+            pickups.alias("trip_count"),
+            (pickups / F.sum("days")).alias("trips_per_day"),
+            F.try_divide(F.sum("riders"), F.sum("counted")).alias("average_passenger_count"),
+        )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import seconds_between
-from meterlake.operators.gold import measures
+from meterlake.operators.gold import average_total_amount, negative_amount_count, trip_count
 from meterlake.operators.pagerank import pagerank
 from meterlake.schema import DROPOFF, DROPOFF_ZONE, MONTH, PICKUP, PICKUP_ZONE, ROUTE
 from meterlake.workspace import checkpointed
@@ -18,21 +18,22 @@ from meterlake.workspace import checkpointed
 
 def amount_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Monthly Gold by pickup zone. Trips from a null or unlisted zone are kept, without names."""
-    figures = ["trip_count", "negative_amount_count", "average_total_amount"]
-    by_zone = checkpointed(trips.groupBy(MONTH, PICKUP_ZONE).agg(*measures(*figures)))
+    figures = trip_count(), negative_amount_count(), average_total_amount()
+    by_zone = checkpointed(trips.groupBy(MONTH, PICKUP_ZONE).agg(*figures))
     by_month = by_zone.groupBy(MONTH).agg(F.sum("trip_count").alias("month_trips"))
-    names = zones.selectExpr(f"LocationID AS {PICKUP_ZONE}", "borough", "zone_name")
     # There is one total per calendar month, whatever the number of trips and zones.
     return (
         by_zone.join(F.broadcast(by_month), MONTH)
-        .join(names, PICKUP_ZONE, "left")
-        .selectExpr(
+        .join(zones.withColumnRenamed("LocationID", PICKUP_ZONE), PICKUP_ZONE, "left")
+        .select(
             MONTH,
             PICKUP_ZONE,
             "borough",
             "zone_name",
-            *figures,
-            "trip_count / month_trips AS month_share",
+            "trip_count",
+            "negative_amount_count",
+            "average_total_amount",
+            (F.col("trip_count") / F.col("month_trips")).alias("month_share"),
         )
     )
 
@@ -43,20 +44,18 @@ def busiest_routes(trips: DataFrame, zones: DataFrame, per_month: int = 20) -> D
     Spark applies the rank limit inside every task before it brings a month's routes together.
     """
     busiest_first = Window.partitionBy(MONTH).orderBy(F.desc("trip_count"), *ROUTE)
+    average_minutes = F.avg(seconds_between(PICKUP, DROPOFF)) / 60
     routes = (
         trips.dropna(subset=ROUTE)
         .groupBy(MONTH, *ROUTE)
-        .agg(
-            *measures("trip_count", "average_total_amount"),
-            (F.avg(seconds_between(PICKUP, DROPOFF)) / 60).alias("average_minutes"),
-        )
+        .agg(trip_count(), average_total_amount(), average_minutes.alias("average_minutes"))
         .withColumn("route_rank", F.row_number().over(busiest_first))
-        .where(f"route_rank <= {int(per_month)}")
+        .where(F.col("route_rank") <= per_month)
     )
     for zone, name in ((PICKUP_ZONE, "pickup_zone"), (DROPOFF_ZONE, "dropoff_zone")):
-        names = zones.selectExpr(f"LocationID AS {zone}", f"zone_name AS {name}")
+        names = zones.select("LocationID", "zone_name").toDF(zone, name)
         routes = routes.join(names, zone, "left")
-    return routes.selectExpr(
+    return routes.select(
         MONTH,
         "route_rank",
         *ROUTE,

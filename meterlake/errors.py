@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 
 class LandingError(ValueError):
-    """The landing data cannot be loaded; `names` lists what it lacks."""
+    """The landing data cannot be loaded; `names` lists what is wrong with it."""
 
     def __init__(self, problem: str, names: Sequence[str]) -> None:
         super().__init__(f"{problem}: {', '.join(names)}")
@@ -28,6 +28,13 @@ class MissingColumnsError(LandingError):
         self.source = source
 
 
+class UnmetExpectationsError(LandingError):
+    """Landing files hold more faulty rows than is allowed."""
+
+    def __init__(self, names: Sequence[str]) -> None:
+        super().__init__("Unmet expectations", names)
+
+
 class PublishError(RuntimeError):
     """A dataset cannot be read or written without risking wrong or lost rows."""
 

@@ -1,56 +1,53 @@
 """Conversions from whatever a source stores to the Silver types.
 
-Unreadable values become null and never raise, with or without ANSI mode. The functions take and
-return SQL text, so that a file's whole projection reaches Spark in one `selectExpr` call.
+Unreadable values become null and never raise, with or without ANSI mode.
 """
 
 from __future__ import annotations
 
-from meterlake.functions.times import EPOCH
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from meterlake.functions.times import MICROSECOND, midnight
+from meterlake.periods import EPOCH
 
 _UTC_ZONES = frozenset({"UTC", "Etc/UTC", "GMT", "Z", "+00:00"})
 
 # What text must look like to be read. Spark's casts alone would also accept "1d" as a number
 # and "2023" as a time.
 _TEXT_PATTERNS = {
-    "bigint": r"[+-]?\d+",
-    "double": r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN",
-    "timestamp_ntz": r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d",
+    "bigint": r"[+-]?+\d++",
+    "double": r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)",
+    "timestamp_ntz": r"\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d",
 }
 
 
-def quoted(name: str) -> str:
-    """A column name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def text_literal(text: str) -> str:
-    """A Python string as a SQL constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def cast_if_like(text: Column, pattern: str, target_type: str) -> Column:
+    """`text` as `target_type` if the whole of it matches `pattern`, else null."""
+    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(target_type))
 
 
-def from_text(text: str, target_type: str) -> str:
+def from_text(text: Column, target_type: str) -> Column:
     """Read a number or a time from text, ignoring outer spaces."""
-    pattern = rf"\A *+(?:{_TEXT_PATTERNS[target_type]}) *+\z"
-    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS {target_type}) END"
+    return cast_if_like(F.trim(text), _TEXT_PATTERNS[target_type], target_type)
 
 
-def utc_wall_clock(instant: str, session_zone: str) -> str:
+def utc_wall_clock(spark: SparkSession, instant: Column) -> Column:
     """The UTC reading of a zoned timestamp, whatever the session's time zone.
 
     In a UTC session this is a plain cast, through which Spark still pushes filters to the scan.
     """
-    if session_zone in _UTC_ZONES:
-        return f"CAST({instant} AS timestamp_ntz)"
-    return f"{EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({instant})"
+    if spark.conf.get("spark.sql.session.timeZone") in _UTC_ZONES:
+        return instant.cast("timestamp_ntz")
+    return midnight(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
 
 
-def convert(value: str, stored_type: str, target_type: str, session_zone: str) -> str:
+def convert(spark: SparkSession, value: Column, stored_type: str, target_type: str) -> Column:
     """Bring `value` from its stored type to `target_type`."""
     if stored_type == target_type:
         return value
     if stored_type == "string":
         return from_text(value, target_type)
     if (stored_type, target_type) == ("timestamp", "timestamp_ntz"):
-        return utc_wall_clock(value, session_zone)
-    return f"try_cast({value} AS {target_type})"
+        return utc_wall_clock(spark, value)
+    return value.try_cast(target_type)

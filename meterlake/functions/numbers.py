@@ -1,25 +1,39 @@
-"""Predicates and lookups on numbers."""
+"""Predicates, limits and lookups on numbers."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
 
-def is_finite(*values: str) -> Column:
-    """Whether none of the SQL `values` is NaN or infinite. A null value never passes a filter."""
+
+def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the one of that name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def is_finite(value: ColumnOrName) -> Column:
+    """Whether `value` is neither NaN nor infinite. A null value never passes as a filter."""
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.expr(" AND ".join(f"abs({value}) < double('Infinity')" for value in values))
+    return F.abs(value) < math.inf
 
 
-def constant_array(values: Iterable[float]) -> Column:
-    """An array of doubles that Spark folds into one constant, however long it is."""
-    text = ",".join(repr(float(value)) for value in values)
-    return F.expr(f"CAST(split('{text}', ',') AS array<double>)")
+def quotient(value: ColumnOrName, divisor: int | timedelta) -> Column:
+    """How many whole times `divisor` goes into a number or an interval, without rounding errors."""
+    return F.call_function("div", value, F.lit(divisor))
 
 
-def clamp(value: Column, lowest: float, highest: float) -> Column:
+def clamp(value: ColumnOrName, lowest: float, highest: float) -> Column:
     """`value` held within the limits. NaN becomes `highest`, and so does null."""
     return F.greatest(F.least(value, F.lit(float(highest))), F.lit(float(lowest)))
+
+
+def constant_array(values: Iterable[float]) -> Column:
+    """A long array of doubles as one constant; `lit` would make a call to Spark for each value."""
+    text = ",".join(repr(float(value)) for value in values)
+    return F.split(F.lit(text), ",").cast("array<double>")

@@ -6,49 +6,63 @@ zone, which moves it around daylight-saving changes. These functions never do.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.periods import Period
+from meterlake.functions.numbers import ColumnOrName, as_column, quotient
+from meterlake.periods import EPOCH, Period
+
+MICROSECOND = timedelta(microseconds=1)
+ONE_HOUR = timedelta(hours=1)
+
+
+def midnight(day: date) -> Column:
+    """The time at which `day` begins."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole microseconds from one time to another."""
+    return quotient(as_column(end) - as_column(start), MICROSECOND)
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Seconds from one time to another, fractions kept."""
+    return micros_between(start, end) / 1e6
 
-def seconds_between(start: str, end: str) -> Column:
-    """Seconds from the time in column `start` to that in `end`, fractions kept."""
-    # The decimal would overflow on a clock that is wrong by tens of thousands of years.
-    return F.expr(
-        f"""CASE WHEN {end} < TIMESTAMP_NTZ '9999-12-31 00:00:00'
-                 THEN double(CAST({end} - {start} AS decimal(18, 6)))
-                 ELSE double(bigint({end} - {start})) END"""
-    )
 
+def slot_start(time: ColumnOrName, length: str) -> Column:
+    """The start of the slot of `length`, such as "1 hour", in which `time` falls.
 
-def hour_number(time: str) -> Column:
-    """The clock hour of the time in column `time`, counted from 1970."""
-    return F.expr(f"unix_date(date({time})) * 24L + hour({time})")
+    This is the cheapest way to bucket times, as it needs no calendar. Spark allows one such
+    expression per step and drops the rows whose time is null.
+    """
+    return F.window(time, length).start
 
 
-def hour_start(number: str) -> Column:
-    """The time at which the clock hour numbered in column `number` begins."""
-    return F.expr(f"{EPOCH} + INTERVAL '1' HOUR * {number}")
+def hour_number(time: ColumnOrName) -> Column:
+    """The clock hour of `time`, counted from 1970."""
+    return F.unix_date(as_column(time).cast("date")).cast("bigint") * 24 + F.hour(time)
 
 
-def seconds_into_hour(time: str) -> Column:
-    """Seconds since the last full hour, fractions kept."""
-    return F.expr(f"minute({time}) * 60 + double(extract(SECOND FROM {time}))")
+def hour_start(number: ColumnOrName) -> Column:
+    """The time at which the clock hour with that `hour_number` begins."""
+    return midnight(EPOCH) + F.lit(ONE_HOUR) * as_column(number)
 
 
-def within(time: str, period: Period) -> Column:
-    """Whether the time or date in column `time` lies in `period`."""
-    return F.expr(f"{time} >= DATE '{period.start}' AND {time} < DATE '{period.end}'")
+def within(time: ColumnOrName, period: Period) -> Column:
+    """Whether a time or a date lies in `period`."""
+    time = as_column(time)
+    return (time >= period.start) & (time < period.end)
 
 
-def month_label(month: str) -> Column:
+def month_label(month: ColumnOrName) -> Column:
     """A month as `yyyy-MM` text."""
     return F.date_format(month, "yyyy-MM")
 
 
-def hour_label(hour: str) -> Column:
+def hour_label(hour: ColumnOrName) -> Column:
     """An hour of day as two digits."""
-    return F.expr(f"lpad(string({hour}), 2, '0')")
+    return F.lpad(as_column(hour).cast("string"), 2, "0")

@@ -14,12 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import clamp
-from meterlake.models.features import (
-    PLAUSIBLE_AMOUNT,
-    PLAUSIBLE_DISTANCE,
-    plausible_trips,
-    with_minutes,
-)
+from meterlake.models.features import plausible_trips, with_minutes
 from meterlake.operators.projection import with_column_once
 from meterlake.schema import AMOUNT, DISTANCE, DROPOFF, MONTH, PICKUP, VENDOR
 
@@ -54,47 +49,45 @@ class NormalTrips:
         """Measure them in one pass. Without any rows, every feature is taken as standard normal."""
         size = len(FEATURES)
         upper = np.triu_indices(size)
-        moments = features.selectExpr(
-            *[f"avg({name})" for name in FEATURES],
-            *[f"covar_pop({FEATURES[i]}, {FEATURES[j]})" for i, j in zip(*upper)],
-        ).first()
+        covariances = [F.covar_pop(FEATURES[i], FEATURES[j]) for i, j in zip(*upper)]
+        moments = features.select(*map(F.avg, FEATURES), *covariances).first()
         if moments[0] is None:
             return cls(np.zeros(size), np.eye(size))
         covariance = np.zeros((size, size))
         covariance[upper] = covariance.T[upper] = moments[size:]
         return cls(np.array(moments[:size]), covariance + SMALLEST_VARIANCE * np.eye(size))
 
-    def _weighted(self, weights: np.ndarray) -> str:
-        terms = zip(weights.tolist(), FEATURES, self.centre.tolist())
-        return "(" + " + ".join(f"{w!r}D * ({name} - {mean!r}D)" for w, name, mean in terms) + ")"
+    def _combinations(self, weights: np.ndarray) -> list[Column]:
+        """For each row of `weights`, the weighted sum of the features' distances from the centre.
+
+        A feature of weight zero is left out, so it may be null.
+        """
+        offsets = [F.col(name) - mean for name, mean in zip(FEATURES, self.centre.tolist())]
+        return [sum(x * w for x, w in zip(offsets, row) if w) for row in weights.tolist()]
 
     def score(self) -> Column:
         """The Mahalanobis distance, over the features that the trip has."""
         # Row i is feature i's surprise given the earlier ones, so dropping the last is exact.
-        whitening = np.linalg.inv(np.linalg.cholesky(self.covariance))
-        surprises = [self._weighted(row[: i + 1]) for i, row in enumerate(whitening)]
-        return F.expr(f"sqrt({' + '.join(f'nvl({s} * {s}, 0)' for s in surprises)})")
+        whitening = np.tril(np.linalg.inv(np.linalg.cholesky(self.covariance)))
+        return F.sqrt(sum(F.zeroifnull(each * each) for each in self._combinations(whitening)))
 
     def oddest_feature(self) -> Column:
         """The name of the feature that the trip's other features explain worst."""
 
-        def among_first(size: int) -> str:
+        def among_first(size: int) -> Column:
             precision = np.linalg.inv(self.covariance[:size, :size])
-            rows = precision / np.sqrt(np.diag(precision))[:, None]
-            errors = {name: f"abs({self._weighted(row)})" for name, row in zip(FEATURES, rows)}
-            choices = " ".join(f"WHEN {error} THEN '{name}'" for name, error in errors.items())
-            return f"CASE greatest({', '.join(errors.values())}) {choices} END"
+            errors = self._combinations(precision / np.sqrt(np.diag(precision))[:, None])
+            named = [F.struct(F.abs(e), F.lit(n).alias("name")) for e, n in zip(errors, FEATURES)]
+            return F.greatest(*named)["name"]
 
-        return F.expr(f"if(distance IS NULL, {among_first(2)}, {among_first(3)})")
+        return F.when(F.isnull("distance"), among_first(2)).otherwise(among_first(3))
 
 
 def learn_normal_trips(trips: DataFrame) -> NormalTrips:
     """Fit the plausible trips, then fit again without those that the first fit finds odd."""
-    features = _with_features(plausible_trips(trips, PLAUSIBLE_DISTANCE, PLAUSIBLE_AMOUNT))
-    first_fit = NormalTrips.of(features)
-    return NormalTrips.of(
-        with_column_once(features, "score", first_fit.score()).where(f"score <= {TRIM_AT}")
-    )
+    features = _with_features(plausible_trips(trips, DISTANCE, AMOUNT))
+    scored = with_column_once(features, "score", NormalTrips.of(features).score())
+    return NormalTrips.of(scored.where(F.col("score") <= TRIM_AT))
 
 
 def score_trips(trips: DataFrame, normal: NormalTrips, threshold: float = 8.0) -> DataFrame:

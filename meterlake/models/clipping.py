@@ -27,6 +27,18 @@ CLIPPED: Schema = {
 # Keeps an amount that lies exactly on the limit from being removed by rounding.
 _ON_THE_LIMIT = 1 + 1e-12
 
+_MOMENTS_SQL = """
+    SELECT pickup_month, sum(count) AS trips, min(total_amount) AS low, max(total_amount) AS high,
+           sum(count * x) / sum(count) AS mean, sum(count * x * x) / sum(count) AS mean_square
+    FROM (
+        SELECT *, element_at(:ranges, pickup_month) AS range,
+               range[0] AS lowest, range[1] AS highest, total_amount / range[3] - range[2] AS x
+        FROM {frequencies}
+    )
+    WHERE total_amount >= lowest AND total_amount <= highest
+    GROUP BY pickup_month
+"""
+
 
 @dataclass
 class _Month:
@@ -73,18 +85,11 @@ class _Month:
 
 
 def _moments(frequencies: DataFrame, months: dict[date, _Month]) -> list[Row]:
-    ranges = ", ".join(
-        f"DATE '{month}', array({m.low!r}D, {m.high!r}D, {m.centre / m.unit!r}D, {m.unit!r}D)"
-        for month, m in months.items()
-    )
-    return frequencies.sparkSession.sql(
-        f"""SELECT {MONTH}, sum(count) AS trips, min({AMOUNT}) AS low, max({AMOUNT}) AS high,
-                   sum(count * x) / sum(count) AS mean, sum(count * x * x) / sum(count) mean_square
-            FROM (SELECT *, map({ranges})[{MONTH}] AS r, {AMOUNT} / r[3] - r[2] AS x FROM {{rows}})
-            WHERE {AMOUNT} >= r[0] AND {AMOUNT} <= r[1]
-            GROUP BY {MONTH}""",
-        rows=frequencies,
-    ).collect()
+    """For each of `months`, the number, range and moments of the amounts that remain."""
+    ranges = [[m.low, m.high, m.centre / m.unit, m.unit] for m in months.values()]
+    by_month = F.map_from_arrays(F.lit(list(months)), F.lit(ranges))
+    spark = frequencies.sparkSession
+    return spark.sql(_MOMENTS_SQL, {"ranges": by_month}, frequencies=frequencies).collect()
 
 
 def clipped_means(trips: DataFrame, deviations: float = 3.0) -> DataFrame:

@@ -1,7 +1,7 @@
 """Additive models: a baseline plus one learned effect for each of a trip's categories.
 
-This is ridge regression on one-hot features. Its normal equations are counts and sums by pair of
-categories, which Spark takes in a single scan.
+This is ridge regression on one-hot features. Its normal equations are sums by pair of categories,
+which Spark takes in a single scan. Their number is fixed by the factors, not by the data.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,69 +17,82 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import constant_array
 
+# Rows that agree in every category share their errors, so each further one tells less: together
+# they never weigh more than this many separate rows. A burst of repeats thus cannot bend the model.
+FULL_CELL_WEIGHT = 100
 
-@dataclass(frozen=True)
-class Factor:
-    """A category, given by the SQL expression `level` as a whole number or null.
+
+class Factor(NamedTuple):
+    """A category, whose `level` is a whole number or null.
 
     Levels are folded into `slots` slots, and null has one more. That fixes the model's size
     whatever values occur, and a level that was never seen simply has no effect.
     """
 
-    level: str
+    level: Column
     slots: int
 
-    @property
-    def slot(self) -> str:
-        return f"int(nvl(pmod({self.level}, {self.slots}), {self.slots}))"
+    def slot(self) -> Column:
+        slots = F.lit(self.slots)
+        return F.coalesce(F.pmod(self.level, slots), slots).cast("int")
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
+    """A baseline, and for each factor its effect in every slot."""
+
     baseline: float
-    effects: dict[Factor, np.ndarray]
+    effects: Sequence[tuple[Factor, np.ndarray]] = ()
 
     def prediction(self) -> Column:
         """The predicted value. Effects are constants in the plan, so scoring needs no join."""
-        lookups = [constant_array(by_slot)[F.expr(f.slot)] for f, by_slot in self.effects.items()]
+        lookups = [constant_array(by_slot)[factor.slot()] for factor, by_slot in self.effects]
         return sum(lookups, start=F.lit(self.baseline))
 
 
+def _normal_equations(rows: DataFrame, target: Column, features: Sequence[Column]) -> DataFrame:
+    """For features `one` and `other`, the weight of the rows with both and their weighted target."""
+    names = [f"feature_{index}" for index in range(len(features))]
+    pairs = list(combinations_with_replacement(names, 2))
+    each_pair = F.stack(F.lit(len(pairs)), *[name for pair in pairs for name in pair])
+    weight = 1 / (1 / F.count("*") + 1 / FULL_CELL_WEIGHT)
+    return (
+        rows.groupBy(*[feature.alias(name) for feature, name in zip(features, names)])
+        .agg(weight.alias("weight"), (weight * F.avg(target)).alias("total"))
+        .select(each_pair.alias("one", "other"), "weight", "total")
+        .groupBy("one", "other")
+        .sum("weight", "total")
+    )
+
+
 def fit_additive(
-    rows: DataFrame, target: str, factors: Sequence[Factor], *, prior_rows: float, fallback: float
+    rows: DataFrame,
+    target: Column,
+    factors: Sequence[Factor],
+    *,
+    prior_rows: float,
+    fallback: float,
 ) -> AdditiveModel:
-    """Learn the effects of `factors` on the SQL expression `target`, which must be finite.
+    """Learn the effects of `factors` on `target`, which must be finite.
 
     Each effect is pulled towards zero as if `prior_rows` further rows had shown none, so rare
     levels do not learn noise. Without any rows, the model always predicts `fallback`.
     """
-    starts = np.cumsum([0, *(factor.slots + 1 for factor in factors)])
-    features = [f"{factor.slot} + {starts[i]} AS feature_{i}" for i, factor in enumerate(factors)]
-    pairs = [
-        f"feature_{i}, feature_{j}"
-        for i, j in combinations_with_replacement(range(len(factors)), 2)
-    ]
-    sums = (
-        rows.selectExpr(*features, f"{target} AS target")
-        .groupBy(*[f"feature_{i}" for i in range(len(factors))])
-        .agg(F.expr("count(1) AS rows"), F.expr("sum(target) AS total"))
-        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (one, other)", "rows", "total")
-        .groupBy("one", "other")
-        .sum("rows", "total")
-        .toArrow()
-    )
+    starts = np.cumsum([0, *(factor.slots + 1 for factor in factors)]).tolist()
+    features = [factor.slot() + start for factor, start in zip(factors, starts)]
+    sums = _normal_equations(rows, target, features).toArrow()
     if sums.num_rows == 0:
-        return AdditiveModel(fallback, {})
+        return AdditiveModel(fallback)
 
-    one, other, counts, totals = (column.to_numpy() for column in sums.columns)
+    one, other, weights, totals = (column.to_numpy() for column in sums.columns)
     alone = one == other
-    baseline = totals[alone].sum() / counts[alone].sum()
+    baseline = totals[alone].sum() / weights[alone].sum()
     seen = np.unique(one)
     one, other = np.searchsorted(seen, one), np.searchsorted(seen, other)
     together = np.zeros((len(seen), len(seen)))
-    together[one, other] = together[other, one] = counts
-    residuals = np.bincount(one[alone], totals[alone] - baseline * counts[alone])
+    together[one, other] = together[other, one] = weights
+    residuals = np.bincount(one[alone], totals[alone] - baseline * weights[alone])
 
     effects = np.zeros(starts[-1])
     effects[seen] = np.linalg.solve(together + prior_rows * np.eye(len(seen)), residuals)
-    return AdditiveModel(float(baseline), dict(zip(factors, np.split(effects, starts[1:-1]))))
+    return AdditiveModel(float(baseline), list(zip(factors, np.split(effects, starts[1:-1]))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions.times import seconds_between
 from meterlake.operators.projection import with_column_once
@@ -10,8 +11,7 @@ from meterlake.schema import AMOUNT, DISTANCE, DROPOFF, PICKUP
 
 # Outside these limits a meter was left running, reset or mistyped.
 SHORTEST_MINUTES, LONGEST_MINUTES = 1, 180
-PLAUSIBLE_DISTANCE = f"{DISTANCE} > 0 AND {DISTANCE} <= 100"
-PLAUSIBLE_AMOUNT = f"{AMOUNT} > 0 AND {AMOUNT} <= 500"
+HIGHEST_PLAUSIBLE = {DISTANCE: 100, AMOUNT: 500}
 
 
 def with_minutes(trips: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def with_minutes(trips: DataFrame) -> DataFrame:
     return with_column_once(trips, "minutes", seconds_between(PICKUP, DROPOFF) / 60)
 
 
-def plausible_trips(trips: DataFrame, *conditions: str) -> DataFrame:
-    """The trips of plausible duration that also meet the SQL `conditions`, with their `minutes`."""
-    duration = f"minutes >= {SHORTEST_MINUTES} AND minutes <= {LONGEST_MINUTES}"
-    return with_minutes(trips).where(" AND ".join([duration, *conditions]))
+def plausible_trips(trips: DataFrame, *columns: str) -> DataFrame:
+    """The trips whose `minutes`, which are added, and whose values in `columns` are plausible."""
+    for name in columns:
+        trips = trips.where((F.col(name) > 0) & (F.col(name) <= HIGHEST_PLAUSIBLE[name]))
+    return with_minutes(trips).where(F.col("minutes").between(SHORTEST_MINUTES, LONGEST_MINUTES))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import hour_number, hour_start, within
+from meterlake.functions.times import hour_number, hour_start, slot_start, within
 from meterlake.periods import Period
 from meterlake.schema import MONTH, PICKUP, VENDOR
 from meterlake.workspace import checkpointed
@@ -16,6 +16,25 @@ RECENT_DAYS = 28
 STEADYING_TRIPS = 50
 
 
+def _hourly_series(trips: DataFrame, training: Period, horizon: Period) -> DataFrame:
+    """`actual_trips` in every `hour` of both periods, for each vendor seen in `training`."""
+    counts = checkpointed(
+        trips.where(within(MONTH, training) | within(MONTH, horizon))
+        .groupBy(VENDOR, slot_start(PICKUP, "1 hour").alias("start"))
+        .count()
+        .withColumn("hour", hour_number("start"))
+    )
+    every_hour = F.sequence(F.lit(training.hours[0]), F.lit(horizon.hours[-1]))
+    return (
+        counts.where(F.col("hour") < training.hours.stop)
+        .select(VENDOR)
+        .distinct()
+        .withColumn("hour", F.explode(every_hour))
+        .join(counts, [VENDOR, "hour"], "left")
+        .select(VENDOR, "hour", F.zeroifnull("count").alias("actual_trips"))
+    )
+
+
 def forecast_demand(trips: DataFrame, training: Period, horizon: Period) -> DataFrame:
     """Actual and forecast pickups for each hour of `horizon` and each vendor seen in `training`.
 
@@ -27,47 +46,31 @@ def forecast_demand(trips: DataFrame, training: Period, horizon: Period) -> Data
     """
     if horizon.start < training.end:
         raise ValueError("The forecast must begin after the training period")
-    first_hour, cutoff = training.hours.start, training.hours.stop
-    counts = checkpointed(
-        trips.where(within(MONTH, training) | within(MONTH, horizon))
-        .groupBy(VENDOR, hour_number(PICKUP).alias("hour"))
-        .count()
-    )
-    series = (
-        counts.where(f"hour < {cutoff}")
-        .select(VENDOR)
-        .distinct()
-        .selectExpr(VENDOR, f"explode(sequence({first_hour}L, {horizon.hours[-1]}L)) AS hour")
-        .join(counts, [VENDOR, "hour"], "left")
-        .selectExpr(
-            VENDOR,
-            "hour",
-            "nvl(count, 0) AS actual_trips",
-            f"if(hour < {cutoff}, actual_trips, NULL) AS known",
-        )
+    hour, cutoff = F.col("hour"), training.hours.stop
+    known = F.when(hour < cutoff, F.col("actual_trips"))
+    same_hour_of_week = Window.partitionBy(VENDOR, "hour_of_week")
+    rhythm = (
+        _hourly_series(trips, training, horizon)
+        .withColumns({"hour_of_week": F.pmod(hour, HOURS_PER_WEEK), "day": F.floor(hour / 24)})
+        # One shuffle by vendor serves all the windows.
         .repartition(VENDOR)
+        .withColumns(
+            {
+                "mean_hour": F.avg(known).over(same_hour_of_week),
+                "median_hour": F.median(known).over(same_hour_of_week),
+                "day_trips": F.sum(known).over(Window.partitionBy(VENDOR, "day")),
+            }
+        )
     )
 
-    same_hour_of_week = f"OVER (PARTITION BY {VENDOR}, pmod(hour, {HOURS_PER_WEEK}))"
-    rhythm = series.selectExpr(
-        "*",
-        f"avg(known) {same_hour_of_week} AS mean_hour",
-        f"median(known) {same_hour_of_week} AS median_hour",
-        f"sum(known) OVER (PARTITION BY {VENDOR}, floor(hour / 24)) AS day_trips",
-    )
-
-    def level_since(hour: int) -> str:
-        days = f"if(hour >= {hour}, day_trips, NULL)"
-        return f"(median({days}) OVER (PARTITION BY {VENDOR}) + {STEADYING_TRIPS})"
+    def level_since(first_hour: int) -> Column:
+        days = F.when(hour >= first_hour, F.col("day_trips"))
+        return F.median(days).over(Window.partitionBy(VENDOR)) + STEADYING_TRIPS
 
-    growth = f"{level_since(cutoff - 24 * RECENT_DAYS)} / {level_since(first_hour)} - 1"
+    growth = level_since(cutoff - 24 * RECENT_DAYS) / level_since(training.hours.start) - 1
+    forecast = F.greatest(F.col("mean_hour") + growth * F.col("median_hour"), F.lit(0.0))
     return (
-        rhythm.withColumn("forecast", F.expr(f"mean_hour + ({growth}) * median_hour"))
-        .where(f"hour >= {horizon.hours.start}")
-        .select(
-            VENDOR,
-            hour_start("hour").alias("hour_start"),
-            "actual_trips",
-            F.expr("greatest(forecast, 0D) AS forecast_trips"),
-        )
+        rhythm.withColumn("forecast_trips", forecast)
+        .where(hour >= horizon.hours.start)
+        .select(VENDOR, hour_start(hour).alias("hour_start"), "actual_trips", "forecast_trips")
     )

@@ -9,29 +9,21 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import clamp, is_finite
 from meterlake.models.effects import Factor, fit_additive
-from meterlake.models.features import (
-    LONGEST_MINUTES,
-    PLAUSIBLE_DISTANCE,
-    SHORTEST_MINUTES,
-    plausible_trips,
-)
+from meterlake.models.features import LONGEST_MINUTES, SHORTEST_MINUTES, plausible_trips
 from meterlake.periods import month_of
 from meterlake.schema import DISTANCE, MONTH, PASSENGERS, PICKUP, PICKUP_ZONE, ROUTE, VENDOR
 
-HOUR_OF_DAY = Factor(f"hour({PICKUP})", 24)
-DAY_OF_WEEK = Factor(f"weekday({PICKUP})", 7)
-METER_VENDOR = Factor(VENDOR, 32)
-ORIGIN = Factor(PICKUP_ZONE, 1024)
-# Bands about 13 percent wide; 100 miles fall in band 36.
-DISTANCE_BAND = Factor(f"floor(8 * log1p({DISTANCE}))", 37)
-
 # Counts above this are typing errors; they are learned as this many.
 LARGEST_PARTY = 20
 
 
 def _before_and_in(trips: DataFrame, month: date) -> tuple[DataFrame, DataFrame]:
-    first_day = f"DATE '{month_of(month)}'"
-    return trips.where(f"{MONTH} < {first_day}"), trips.where(f"{MONTH} = {first_day}")
+    first_day = month_of(month)
+    return trips.where(F.col(MONTH) < first_day), trips.where(F.col(MONTH) == first_day)
+
+
+def _time_and_vendor() -> list[Factor]:
+    return [Factor(F.hour(PICKUP), 24), Factor(F.weekday(PICKUP), 7), Factor(F.col(VENDOR), 32)]
 
 
 def predict_durations(trips: DataFrame, month: date) -> DataFrame:
@@ -41,15 +33,18 @@ def predict_durations(trips: DataFrame, month: date) -> DataFrame:
     Traffic multiplies the pace, so effects are learned on its logarithm. That also aims the
     prediction at the median duration, which keeps the absolute error small.
     """
-    earlier, current = _before_and_in(plausible_trips(trips, PLAUSIBLE_DISTANCE), month)
+    earlier, current = _before_and_in(plausible_trips(trips, DISTANCE), month)
+    miles = F.col(DISTANCE) + 1
+    # Bands about 13 percent wide; 100 miles fall in band 36.
+    distance_band = Factor(F.floor(8 * F.log(miles)), 37)
     log_pace = fit_additive(
         earlier,
-        f"ln(minutes / ({DISTANCE} + 1))",
-        [DISTANCE_BAND, HOUR_OF_DAY, DAY_OF_WEEK, METER_VENDOR],
+        F.log(F.col("minutes") / miles),
+        [distance_band, *_time_and_vendor()],
         prior_rows=2,
         fallback=1.3,
     )
-    minutes = F.exp(log_pace.prediction()) * (F.col(DISTANCE) + 1)
+    minutes = F.exp(log_pace.prediction()) * miles
     return current.select(
         VENDOR,
         PICKUP,
@@ -65,8 +60,8 @@ def impute_passengers(trips: DataFrame, month: date) -> DataFrame:
     earlier, current = _before_and_in(trips, month)
     party_size = fit_additive(
         earlier.where(is_finite(PASSENGERS)),
-        f"least(greatest({PASSENGERS}, 0), {LARGEST_PARTY})",
-        [HOUR_OF_DAY, DAY_OF_WEEK, METER_VENDOR, ORIGIN],
+        clamp(PASSENGERS, 0, LARGEST_PARTY),
+        [*_time_and_vendor(), Factor(F.col(PICKUP_ZONE), 1024)],
         prior_rows=25,
         fallback=1.0,
     )

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import is_finite
 from meterlake.functions.times import within
-from meterlake.models.features import PLAUSIBLE_AMOUNT, PLAUSIBLE_DISTANCE, plausible_trips
+from meterlake.models.features import plausible_trips
+from meterlake.operators.gold import trip_count
 from meterlake.periods import DEFAULT_PERIOD, Period
 from meterlake.schema import AMOUNT, DISTANCE, MONTH, ROUTE, Schema
 from meterlake.session import small_table
@@ -30,29 +34,52 @@ def price_rates(trips: DataFrame) -> DataFrame:
     The fit follows from the covariances, which one pass gives. It is null where distance and
     duration are constant or move in step, since then many fits are equally good.
     """
-    moments = (
-        plausible_trips(trips, PLAUSIBLE_DISTANCE, PLAUSIBLE_AMOUNT)
-        .selectExpr(MONTH, f"{DISTANCE} AS d", "minutes AS m", f"{AMOUNT} AS a")
+    miles, minutes = F.var_pop(DISTANCE), F.var_pop("minutes")
+    overlap = F.covar_pop(DISTANCE, "minutes")
+    with_miles, with_minutes = F.covar_pop(AMOUNT, DISTANCE), F.covar_pop(AMOUNT, "minutes")
+
+    determinant = miles * minutes - overlap * overlap
+    determinant = F.when(determinant > _SINGULAR * miles * minutes, determinant)
+    per_mile = (minutes * with_miles - overlap * with_minutes) / determinant
+    per_minute = (miles * with_minutes - overlap * with_miles) / determinant
+    base = F.avg(AMOUNT) - per_mile * F.avg(DISTANCE) - per_minute * F.avg("minutes")
+    unexplained = F.var_pop(AMOUNT) - per_mile * with_miles - per_minute * with_minutes
+    return (
+        plausible_trips(trips, DISTANCE, AMOUNT)
         .groupBy(MONTH)
         .agg(
-            F.expr("count(1) AS trip_count"),
-            *[F.expr(f"avg({x}) AS {x}") for x in "dma"],
-            *[F.expr(f"covar_pop({x}, {y}) {x}{y}") for x, y in ("dd", "mm", "aa", "dm", "da", "ma")],
+            trip_count(),
+            base.alias("base_amount"),
+            per_mile.alias("per_mile"),
+            per_minute.alias("per_minute"),
+            F.sqrt(F.when(unexplained < 0, 0).otherwise(unexplained)).alias("rmse"),
         )
     )
-    determinant = f"if(dd * mm - dm * dm > {_SINGULAR} * dd * mm, dd * mm - dm * dm, NULL)"
-    return moments.selectExpr(
-        "*",
-        f"(mm * da - dm * ma) / {determinant} AS per_mile",
-        f"(dd * ma - dm * da) / {determinant} AS per_minute",
-        "aa - per_mile * da - per_minute * ma AS unexplained",
-    ).selectExpr(
-        MONTH,
-        "trip_count",
-        "a - per_mile * d - per_minute * m AS base_amount",
-        "per_mile",
-        "per_minute",
-        "sqrt(if(unexplained < 0, 0, unexplained)) AS rmse",
+
+
+def _month_equations(trips: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Per month: trips, amount billed, amount above the routes' means, and overlap by month."""
+    of_route = Window.partitionBy(*ROUTE)
+    count, billed, share = F.col("trip_count"), F.col("billed"), F.col("route_share")
+    trips_in = {
+        f"trips_in_{index}": F.sum(F.when(F.col(MONTH) == month, count).otherwise(0)).over(of_route)
+        for index, month in enumerate(months)
+    }
+    of_all_months = {
+        "route_share": count / F.sum(count).over(of_route),
+        "route_billed": F.sum(billed).over(of_route),
+    }
+    return (
+        trips.groupBy(MONTH, *ROUTE)
+        .agg(trip_count(), F.sum(AMOUNT).alias("billed"))
+        .withColumns(of_all_months | trips_in)
+        .groupBy(MONTH)
+        .agg(
+            F.sum(count),
+            F.sum(billed),
+            F.sum(billed - share * F.col("route_billed")),
+            F.array(*[F.sum(share * F.col(name)) for name in trips_in]),
+        )
     )
 
 
@@ -64,33 +91,8 @@ def route_adjusted_means(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> D
     one equation per month, however many routes there are, and needs no iteration.
     """
     months = period.months
-    of_route = Window.partitionBy(*ROUTE)
-    trips_in = {
-        f"trips_in_{index}": F.sum(F.expr(f"if({MONTH} = DATE '{month}', trips, 0)")).over(of_route)
-        for index, month in enumerate(months)
-    }
-    shared = ", ".join(f"sum(route_share * {name})" for name in trips_in)
-    equations = (
-        trips.where(within(MONTH, period) & is_finite(AMOUNT))
-        .dropna(subset=ROUTE)
-        .groupBy(MONTH, *ROUTE)
-        .agg(F.count("*").alias("trips"), F.sum(AMOUNT).alias("billed"))
-        .withColumns(
-            {
-                "route_share": F.col("trips") / F.sum("trips").over(of_route),
-                "route_billed": F.sum("billed").over(of_route),
-                **trips_in,
-            }
-        )
-        .groupBy(MONTH)
-        .agg(
-            F.expr("sum(trips)"),
-            F.expr("sum(billed)"),
-            F.expr("sum(billed - route_share * route_billed)"),
-            F.expr(f"array({shared})"),
-        )
-        .collect()
-    )
+    routed = trips.where(within(MONTH, period) & is_finite(AMOUNT)).dropna(subset=ROUTE)
+    equations = _month_equations(routed, months).collect()
     if not equations:
         return small_table(trips.sparkSession, [], ROUTE_ADJUSTED)
 

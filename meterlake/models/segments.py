@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.models.features import PLAUSIBLE_AMOUNT, plausible_trips
+from meterlake.models.features import plausible_trips
 from meterlake.schema import AMOUNT, Schema
 from meterlake.session import small_table
 
@@ -35,15 +35,16 @@ SETTLED_WITHIN = 0.01
 
 def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean point of each occupied cell, and the number of trips in it."""
+    is_mixed = (F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))
     width = CELL_WIDTH
     while True:
         cells = (
-            points.groupBy(F.expr(f"floor(x / {width!r}D)"), F.expr(f"floor(y / {width!r}D)"))
+            points.groupBy(F.floor(F.col("x") / width), F.floor(F.col("y") / width))
             .agg(
-                F.expr("avg(x) AS x"),
-                F.expr("avg(y) AS y"),
-                F.expr("count(1) AS trips"),
-                F.expr("min(x) < max(x) OR min(y) < max(y) AS is_mixed"),
+                F.avg("x").alias("x"),
+                F.avg("y").alias("y"),
+                F.count("*").alias("trips"),
+                is_mixed.alias("is_mixed"),
             )
             .toArrow()
         )
@@ -80,16 +81,15 @@ def _cluster_cells(
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the index of the `nearest` centre, the lowest of equals, and the squared `distance`."""
-    distances = [
-        f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D) AS to_{index}"
-        for index, (x, y) in enumerate(centres.tolist())
-    ]
-    indexes = range(len(centres))
-    return points.selectExpr("*", *distances).selectExpr(
-        "x",
-        "y",
-        f"least(double('Infinity'), {', '.join(f'to_{i}' for i in indexes)}) AS distance",
-        f"CASE distance {' '.join(f'WHEN to_{i} THEN {i}' for i in indexes)} END AS nearest",
+    distances = {}
+    for index, (x, y) in enumerate(centres.tolist()):
+        across, up = F.col("x") - x, F.col("y") - y
+        distances[f"to_{index}"] = across * across + up * up
+    matches = [F.when(F.col(name) == F.col("distance"), i) for i, name in enumerate(distances)]
+    return (
+        points.withColumns(distances)
+        .withColumn("distance", F.least(F.lit(np.inf), *distances))
+        .withColumn("nearest", F.coalesce(*matches))
     )
 
 
@@ -98,7 +98,8 @@ def _settle(points: DataFrame, centres: np.ndarray) -> list[tuple[int, float, fl
     while True:
         centres = centres[np.lexsort(centres.T)]
         assigned = _assign(points, centres)
-        groups = sorted(assigned.groupBy("nearest").agg(F.avg("x"), F.avg("y"), F.count("*")).collect())
+        by_centre = assigned.groupBy("nearest").agg(F.avg("x"), F.avg("y"), F.count("*"))
+        groups = sorted(by_centre.collect())
         means = np.array([(x, y) for _, x, y, _ in groups])
         if len(groups) < len(centres):
             # A centre without trips starts again at the trip that is served worst.
@@ -115,7 +116,7 @@ def segment_trips(trips: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
 
     There are fewer only if there are fewer different trips.
     """
-    points = plausible_trips(trips, PLAUSIBLE_AMOUNT).selectExpr("ln(minutes) x", f"ln({AMOUNT}) y")
+    points = plausible_trips(trips, AMOUNT).select(F.log("minutes"), F.log(AMOUNT)).toDF("x", "y")
     cells, weights = _grid_summary(points)
     if len(cells) == 0:
         return small_table(trips.sparkSession, [], SEGMENTS)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.workspace import checkpointed
@@ -28,15 +28,16 @@ def running_totals(
         rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id())
     )
 
+    # One opening row per slice carries in what the earlier slices of its group add up to.
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
+    opening_rows = (
         sliced.groupBy(*keys, "_slice")
         .agg(*[F.sum(c).alias(c) for c in counts])
         .select(
             *keys,
             "_slice",
-            F.lit(True).alias("_carried"),
+            F.lit(True).alias("_opens"),
             *[F.sum(c).over(group).alias(f"total_{c}") for c in counts],
             *[F.sum(c).over(earlier_slices).alias(c) for c in counts],
         )
@@ -44,16 +45,16 @@ def running_totals(
 
     so_far = (
         Window.partitionBy(*keys, "_slice")
-        .orderBy(F.asc_nulls_last("_carried"), order)
+        .orderBy(F.asc_nulls_last("_opens"), order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = {f"running_{c}": F.sum(c).over(so_far) for c in counts}
     totals = {f"total_{c}": F.max(f"total_{c}").over(so_far) for c in counts}
     return (
-        sliced.unionByName(carried_in, allowMissingColumns=True)
+        sliced.unionByName(opening_rows, allowMissingColumns=True)
         .withColumns(running | totals)
-        .where("_carried IS NULL")
-        .drop("_slice", "_carried")
+        .where(F.isnull("_opens"))
+        .drop("_slice", "_opens")
     )
 
 
@@ -65,15 +66,14 @@ def exact_percentiles(
     `p<K>` is the non-null value at position K * n / 100, rounded up; nothing is interpolated.
     Equal values are counted before the shuffle, so a very common one travels as a single row.
     """
-    frequencies = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+
+    def percentile(level: int) -> Column:
+        is_reached = 100 * F.col("running_count") >= level * F.col("total_count")
+        return F.min(F.when(is_reached, F.col(value))).alias(f"p{level}")
+
+    frequencies = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
     return (
         running_totals(frequencies, keys, value, ["count"])
         .groupBy(*keys)
-        .agg(
-            F.sum("count").alias("value_count"),
-            *[
-                F.expr(f"min({value}) FILTER (WHERE 100 * running_count >= {k} * total_count) p{k}")
-                for k in levels
-            ],
-        )
+        .agg(F.sum("count").alias("value_count"), *map(percentile, levels))
     )

@@ -1,7 +1,8 @@
-"""The two Gold aggregates, for batch or streaming Silver trips.
+"""The two Gold aggregates, for batch or streaming Silver trips, and the measures they are made of.
 
-Both are combined inside each scan task, so only a few rows per task are shuffled, however many
-trips a month or an hour holds.
+Zeros and negatives enter the means, nulls do not, and one NaN makes its mean NaN. All measures are
+combined inside each scan task, so only a few rows per task are shuffled, however many trips a
+month or an hour holds.
 """
 
 from __future__ import annotations
@@ -14,33 +15,36 @@ from pyspark.sql import functions as F
 from meterlake.periods import DEFAULT_HOURLY_MONTH, month_of
 from meterlake.schema import AMOUNT, HOUR, MONTH, PASSENGERS
 
-# The Gold measures, defined once for every report that shows them. Zeros and negatives enter
-# the means, nulls do not, and one NaN makes its mean NaN.
-MEASURES = {
-    "trip_count": "count(1)",
-    "negative_amount_count": f"count_if({AMOUNT} < 0)",
-    "null_passenger_count": f"count_if({PASSENGERS} IS NULL)",
-    "average_total_amount": f"avg({AMOUNT})",
-    "average_passenger_count": f"avg({PASSENGERS})",
-}
 
+def trip_count() -> Column:
+    return F.count("*").alias("trip_count")
 
-def measures(*names: str) -> list[Column]:
-    """The named Gold measures as aggregate columns."""
-    return [F.expr(f"{MEASURES[name]} AS {name}") for name in names]
+
+def negative_amount_count() -> Column:
+    return F.count_if(F.col(AMOUNT) < 0).alias("negative_amount_count")
+
+
+def null_passenger_count() -> Column:
+    return F.count_if(F.isnull(PASSENGERS)).alias("null_passenger_count")
+
+
+def average_total_amount() -> Column:
+    return F.avg(AMOUNT).alias("average_total_amount")
+
+
+def average_passenger_count() -> Column:
+    return F.avg(PASSENGERS).alias("average_passenger_count")
 
 
 def monthly_amount(trips: DataFrame) -> DataFrame:
     """The mean amount billed per trip in each month that has trips."""
-    return trips.groupBy(MONTH).agg(
-        *measures("average_total_amount", "trip_count", "negative_amount_count")
-    )
+    return trips.groupBy(MONTH).agg(average_total_amount(), trip_count(), negative_amount_count())
 
 
 def hourly_passengers(trips: DataFrame, month: date = DEFAULT_HOURLY_MONTH) -> DataFrame:
     """The mean passengers per trip in each hour of day that has pickups in `month`."""
     return (
-        trips.where(f"{MONTH} = DATE '{month_of(month)}'")
+        trips.where(F.col(MONTH) == month_of(month))
         .groupBy(HOUR)
-        .agg(*measures("average_passenger_count", "trip_count", "null_passenger_count"))
+        .agg(average_passenger_count(), trip_count(), null_passenger_count())
     )

@@ -58,28 +58,33 @@ def _rank_in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataF
 
 
 def _rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    sent = edges.withColumnsRenamed({"source": "node", "weight": "out_weight"})
+    taken = edges.withColumnsRenamed({"target": "node", "weight": "in_weight"})
     nodes = materialized(
-        edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, taken)")
+        sent.unionByName(taken, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.sum("sent").alias("out_weight"), F.sum("taken").alias("in_weight"))
+        .agg(F.sum("out_weight").alias("out_weight"), F.sum("in_weight").alias("in_weight"))
+        .fillna(0)
     )
-    node_count, dead_ends = nodes.selectExpr("count(1)", "count_if(out_weight = 0)").first()
+    is_dead_end = F.col("out_weight") == 0
+    node_count, dead_ends = nodes.select(F.count("*"), F.count_if(is_dead_end)).first()
     ranked = nodes.withColumn("score", F.lit(1 / node_count))
     stranded = dead_ends / node_count
     for _ in range(_steps_needed(damping, tolerance)):
         received = (
             edges.join(ranked, F.col("source") == F.col("node"))
             .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(score * weight / out_weight) AS received"))
+            .agg(F.sum(F.col("score") * F.col("weight") / F.col("out_weight")).alias("received"))
         )
         base = (1 - damping + damping * stranded) / node_count
-        score = base + damping * F.expr("nvl(received, 0)")
+        score = base + damping * F.zeroifnull("received")
         ranked = materialized(
             ranked.join(received, "node", "left")
             .withColumns({"moved": F.abs(score - F.col("score")), "score": score})
             .drop("received")
         )
-        moved, stranded = ranked.selectExpr("sum(moved)", "sum(if(out_weight = 0, score, 0))").first()
+        in_dead_ends = F.sum(F.when(is_dead_end, F.col("score")).otherwise(0))
+        moved, stranded = ranked.select(F.sum("moved"), in_dead_ends).first()
         if moved < tolerance:
             break
     return ranked.drop("moved")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import hour_label, month_label
-from meterlake.operators.gold import measures
+from meterlake.operators.gold import average_passenger_count, average_total_amount, trip_count
 from meterlake.schema import (
     DROPOFF,
     HOUR,
@@ -22,7 +22,7 @@ def _present(gold: DataFrame, bucket: str, label: Column, mean: str, flag: str)
     shown = {
         bucket: label,
         mean: F.round(mean, 2),
-        f"{flag}_pct": F.expr(f"round(100D * {flag}_count / trip_count, 2)"),
+        f"{flag}_pct": F.round(100.0 * F.col(f"{flag}_count") / F.col("trip_count"), 2),
     }
     return gold.withColumns(shown).orderBy(bucket)
 
@@ -66,7 +66,7 @@ def trips_per_file(silver: DataFrame) -> DataFrame:
     """How many trips each file contributed, beside the month that its name gives."""
     return (
         silver.groupBy(SOURCE_FILE)
-        .agg(*measures("trip_count"))
+        .agg(trip_count())
         .withColumn(MONTH, F.regexp_substr(SOURCE_FILE, F.lit(r"\d{4}-\d\d")))
         .orderBy(SOURCE_FILE)
     )
@@ -75,7 +75,9 @@ def trips_per_file(silver: DataFrame) -> DataFrame:
 def source_summary(silver: DataFrame) -> DataFrame:
     """Volume, means and time span of each file's trips."""
     return silver.groupBy(SOURCE_FILE).agg(
-        *measures("trip_count", "average_total_amount", "average_passenger_count"),
+        trip_count(),
+        average_total_amount(),
+        average_passenger_count(),
         F.min(PICKUP).alias("first_pickup"),
         F.max(DROPOFF).alias("last_dropoff"),
     )

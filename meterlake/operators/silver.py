@@ -25,20 +25,36 @@ from meterlake.schema import (
     VENDOR,
 )
 
-IN_FILE_MONTH = f"({PICKUP} >= {FILE_MONTH} AND {PICKUP} < add_months({FILE_MONTH}, 1))"
-# What a trip must satisfy wherever it was delivered. It may end in a later month, take no time,
-# lack a passenger count, and have a negative amount.
-IS_SOUND = f"({DROPOFF} >= {PICKUP} AND {VENDOR} IS NOT NULL AND {AMOUNT} IS NOT NULL)"
-
-# Why a row is rejected; the first that applies is reported.
-REJECT_REASONS = {
-    "null_pickup": f"{PICKUP} IS NULL",
-    "outside_month": f"NOT {IN_FILE_MONTH}",
-    "null_dropoff": f"{DROPOFF} IS NULL",
-    "dropoff_before_pickup": f"{DROPOFF} < {PICKUP}",
-    "null_vendor": f"{VENDOR} IS NULL",
-    "null_amount": f"{AMOUNT} IS NULL",
-}
+
+def in_file_month() -> Column:
+    """Whether the pickup lies in the month that its file is meant to hold."""
+    pickup = F.col(PICKUP)
+    return (pickup >= F.col(FILE_MONTH)) & (pickup < F.add_months(FILE_MONTH, 1))
+
+
+def ends_in_order() -> Column:
+    """Whether the dropoff is at or after the pickup, in whatever month."""
+    return F.col(DROPOFF) >= F.col(PICKUP)
+
+
+def has_required_values() -> Column:
+    """Whether vendor and amount are known. Passengers need not be, and amounts may be negative."""
+    return F.isnotnull(VENDOR) & F.isnotnull(AMOUNT)
+
+
+def is_sound() -> Column:
+    """What a trip must satisfy wherever it was delivered."""
+    return ends_in_order() & has_required_values()
+
+
+def is_valid() -> Column:
+    """Whether a landing row belongs in Silver."""
+    return in_file_month() & is_sound()
+
+
+def fails(rule: Column) -> Column:
+    """Whether `rule` is not met, which includes that a null leaves it undecided."""
+    return ~rule.eqNullSafe(True)
 
 
 def valid_trips(landing: DataFrame) -> DataFrame:
@@ -47,20 +63,21 @@ def valid_trips(landing: DataFrame) -> DataFrame:
     A valid pickup lies in its file's month, so that month is used as it is. Being a constant per
     file, it lets Spark skip whole files when a later step asks for certain months.
     """
-    passed = landing.where(f"{IN_FILE_MONTH} AND {IS_SOUND}")
-    return passed.withColumnRenamed(FILE_MONTH, MONTH).selectExpr("*", f"hour({PICKUP}) {HOUR}")
-
-
-def reject_reason() -> Column:
-    """The first rule that a landing row fails; null for a valid trip."""
-    branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in REJECT_REASONS.items())
-    return F.expr(f"CASE {branches} END")
+    passed = landing.where(is_valid())
+    return passed.withColumnRenamed(FILE_MONTH, MONTH).withColumn(HOUR, F.hour(PICKUP))
 
 
 def rejected_rows(landing: DataFrame) -> DataFrame:
-    """Exactly the rows that `valid_trips` drops, each with its `reject_reason`."""
-    judged = landing.withColumn("reject_reason", reject_reason())
-    return judged.where("reject_reason IS NOT NULL").selectExpr(*QUARANTINE)
+    """Exactly the rows that `valid_trips` drops, each with the first rule that it fails."""
+    reason = (
+        F.when(F.isnull(PICKUP), "null_pickup")
+        .when(~in_file_month(), "outside_month")
+        .when(F.isnull(DROPOFF), "null_dropoff")
+        .when(~ends_in_order(), "dropoff_before_pickup")
+        .when(F.isnull(VENDOR), "null_vendor")
+        .otherwise("null_amount")
+    )
+    return landing.where(fails(is_valid())).withColumn("reject_reason", reason).select(*QUARANTINE)
 
 
 def as_silver(trips: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
@@ -71,4 +88,4 @@ def as_silver(trips: DataFrame, ingested_at: datetime | None = None) -> DataFram
     moment = ingested_at or datetime.now(timezone.utc)
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=timezone.utc)
-    return trips.withColumn(INGESTED_AT, F.lit(moment)).selectExpr(*SILVER)
+    return trips.withColumn(INGESTED_AT, F.lit(moment)).select(*SILVER)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-_EPOCH = date(1970, 1, 1)
+EPOCH = date(1970, 1, 1)
 
 
 def month_of(value: date | str) -> date:
@@ -45,7 +45,7 @@ class Period:
     @property
     def hours(self) -> range:
         """The period's clock hours, numbered from 1970 like `functions.times.hour_number`."""
-        return range((self.start - _EPOCH).days * 24, (self.end - _EPOCH).days * 24)
+        return range((self.start - EPOCH).days * 24, (self.end - EPOCH).days * 24)
 
 
 # What jobs cover unless they are told otherwise.

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.gold import measures
+from meterlake.operators.gold import trip_count
 from meterlake.operators.silver import as_silver
 from meterlake.schema import (
     AMOUNT,
@@ -35,19 +35,19 @@ def distinct_trips(silver: DataFrame) -> DataFrame:
         silver.groupBy(PICKUP, DROPOFF, AMOUNT, PASSENGERS, VENDOR, MONTH, HOUR)
         .agg(F.min(F.struct(INGESTED_AT, SOURCE_FILE)).alias("load"), F.count("*").alias("copies"))
         .select("*", "load.*")
-        .selectExpr(*DISTINCT_SILVER)
+        .select(*DISTINCT_SILVER)
     )
 
 
 def repeat_effects(distinct: DataFrame) -> DataFrame:
     """What repeats do to each month's trip count and mean amount, given the distinct trips."""
     return distinct.groupBy(MONTH).agg(
-        F.expr("sum(copies) AS trip_count"),
-        F.expr("count(1) AS distinct_count"),
-        F.expr("count_if(copies > 1) AS repeated_count"),
-        F.expr("max(copies) AS most_copies"),
-        F.expr(f"sum({AMOUNT} * copies) / sum(copies) AS average_before"),
-        F.expr(f"avg({AMOUNT}) AS average_after"),
+        F.sum("copies").alias("trip_count"),
+        F.count("*").alias("distinct_count"),
+        F.count_if(F.col("copies") > 1).alias("repeated_count"),
+        F.max("copies").alias("most_copies"),
+        (F.sum(F.col(AMOUNT) * F.col("copies")) / F.sum("copies")).alias("average_before"),
+        F.avg(AMOUNT).alias("average_after"),
     )
 
 
@@ -67,8 +67,8 @@ def draw_sample(trips: DataFrame, fraction: float, seed: int) -> DataFrame:
     if not 0 <= fraction <= 1:
         raise ValueError(f"A sample fraction lies between 0 and 1, not at {fraction}")
     tickets = 2**40
-    ticket = f"pmod(xxhash64({ROW_POSITION}, {int(seed)}L), {tickets})"
-    return trips.where(f"{ticket} < {int(fraction * tickets)}")
+    ticket = F.pmod(F.xxhash64(ROW_POSITION, F.lit(seed).cast("bigint")), F.lit(tickets))
+    return trips.where(ticket < int(fraction * tickets))
 
 
 def publish_sample(
@@ -86,5 +86,5 @@ def publish_sample(
         .groupBy(MONTH)
         .agg(F.count("*").alias("sample_count"), F.avg(AMOUNT).alias("estimated_average"))
     )
-    totals = trips.groupBy(MONTH).agg(*measures("trip_count"))
+    totals = trips.groupBy(MONTH).agg(trip_count())
     return totals.join(estimates, MONTH, "left").fillna(0, ["sample_count"])

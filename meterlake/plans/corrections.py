@@ -5,7 +5,7 @@ They touch only the months concerned, and each can be repeated without further e
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from meterlake.errors import PublishError
 from meterlake.operators.gold import hourly_passengers, monthly_amount
 from meterlake.operators.joins import possible_matches
-from meterlake.operators.silver import IN_FILE_MONTH, IS_SOUND, as_silver
+from meterlake.operators.silver import as_silver, in_file_month, is_sound
 from meterlake.periods import DEFAULT_HOURLY_MONTH, month_of
 from meterlake.schema import (
     DROPOFF,
     FILE_MONTH,
     HOUR,
+    HOURLY_GOLD,
     MONTH,
     MONTHLY_GOLD,
     PICKUP,
@@ -35,13 +36,16 @@ from meterlake.sources.landing import LandingFile, read_landing
 from meterlake.workspace import checkpointed
 
 
-def _months_of(rows: DataFrame) -> list[date]:
-    return [row[0] for row in rows.select(MONTH).distinct().collect()]
+def months_of(rows: DataFrame) -> list[date]:
+    """The different values of `pickup_month`."""
+    return [row[MONTH] for row in rows.select(MONTH).distinct().collect()]
 
 
-def _require_month_partitions(dataset: Dataset) -> None:
-    if dataset.partition_by != (MONTH,):
-        raise PublishError(f"Months can only be replaced in a dataset partitioned by {MONTH} alone")
+def require_month_partitions(*datasets: Dataset) -> None:
+    """Refuse a layout in which one month cannot be replaced on its own."""
+    for dataset in datasets:
+        if dataset.partition_by != (MONTH,):
+            raise PublishError(f"To replace months, {dataset} must be partitioned by {MONTH} alone")
 
 
 def month_diff(current: DataFrame, resent: DataFrame) -> DataFrame:
@@ -50,45 +54,48 @@ def month_diff(current: DataFrame, resent: DataFrame) -> DataFrame:
     Only months with trips on both sides are compared. A corrected trip gives two rows: its old
     values with `new_count` 0, and its new values with `old_count` 0.
     """
-    shared_months = _months_of(current.where(F.col(MONTH).isin(_months_of(resent))))
+    shared_months = months_of(current.where(F.col(MONTH).isin(months_of(resent))))
 
     def side(trips: DataFrame, is_resent: bool) -> DataFrame:
         compared = trips.where(F.col(MONTH).isin(shared_months))
-        return compared.selectExpr(*TRIP, f"{is_resent} AS is_resent")
+        return compared.select(*TRIP, F.lit(is_resent).alias("is_resent"))
 
     # Grouping, unlike a join, counts copies before the shuffle and takes nulls and NaN as equal.
     return (
         side(current, False)
         .union(side(resent, True))
         .groupBy(*TRIP)
-        .agg(F.expr("count_if(NOT is_resent) old_count"), F.expr("count_if(is_resent) new_count"))
-        .where("old_count != new_count")
+        .agg(
+            F.count_if(~F.col("is_resent")).alias("old_count"),
+            F.count_if("is_resent").alias("new_count"),
+        )
+        .where(F.col("old_count") != F.col("new_count"))
     )
 
 
 def reload_months(
-    resent: DataFrame, silver: Dataset, *, ingested_at: datetime | None = None
+    trips: DataFrame, silver: Dataset, *, ingested_at: datetime | None = None
 ) -> None:
-    """Replace or add the months of Silver for which there are `resent` trips.
+    """Replace or add the months of Silver for which there are `trips`.
 
     The files of all other months stay as they are.
     """
-    _require_month_partitions(silver)
-    silver.replace_partitions(as_silver(resent, ingested_at))
+    require_month_partitions(silver)
+    silver.replace_partitions(as_silver(trips, ingested_at))
 
 
-def upsert_monthly_gold(resent: DataFrame, monthly_gold: Dataset) -> DataFrame:
-    """Recompute monthly Gold for the months of the `resent` trips, from those trips alone.
+def upsert_monthly_gold(trips: DataFrame, monthly_gold: Dataset) -> DataFrame:
+    """Recompute monthly Gold for the months of `trips`, from those trips alone.
 
     Returns Gold afterwards, with a `change_kind` of inserted, updated or kept for each month.
     """
-    _require_month_partitions(monthly_gold)
-    spark = resent.sparkSession
+    require_month_partitions(monthly_gold)
+    spark = trips.sparkSession
     known_months, figures = run_together(
         spark,
         [
-            lambda: _months_of(monthly_gold.read(spark, MONTHLY_GOLD)),
-            monthly_amount(resent).collect,
+            lambda: months_of(monthly_gold.read(spark, MONTHLY_GOLD)),
+            monthly_amount(trips).collect,
         ],
     )
     monthly_gold.replace_partitions(small_table(spark, figures, MONTHLY_GOLD))
@@ -101,20 +108,37 @@ def upsert_monthly_gold(resent: DataFrame, monthly_gold: Dataset) -> DataFrame:
     return monthly_gold.read(spark, MONTHLY_GOLD).withColumn("change_kind", change_kind)
 
 
-def accept_resent(
-    resent: DataFrame,
+def replace_months(
+    trips: DataFrame,
     layers: Layers,
     *,
     ingested_at: datetime | None = None,
     hourly_month: date = DEFAULT_HOURLY_MONTH,
 ) -> DataFrame:
-    """Carry resent months through Silver and both Gold tables; return monthly Gold's changes."""
-    reload_months(resent, layers.silver, ingested_at=ingested_at)
-    changes = upsert_monthly_gold(resent, layers.monthly_gold)
-    if month_of(hourly_month) in _months_of(changes.where("change_kind != 'kept'")):
-        silver = layers.read_silver(resent.sparkSession)
+    """Carry the months of `trips` through Silver and Gold; return monthly Gold with its changes."""
+    require_month_partitions(layers.silver, layers.monthly_gold)
+    reload_months(trips, layers.silver, ingested_at=ingested_at)
+    gold = upsert_monthly_gold(trips, layers.monthly_gold)
+    if month_of(hourly_month) in months_of(gold.where(F.col("change_kind") != "kept")):
+        silver = layers.read_silver(trips.sparkSession)
         layers.hourly_gold.replace(hourly_passengers(silver, hourly_month))
-    return changes
+    return gold
+
+
+def drop_months(
+    spark: SparkSession,
+    layers: Layers,
+    months: Collection[date],
+    *,
+    hourly_month: date = DEFAULT_HOURLY_MONTH,
+) -> None:
+    """Leave no trips of `months` in Silver, and no figures for them in Gold."""
+    require_month_partitions(layers.silver, layers.monthly_gold)
+    for month in months:
+        layers.silver.clear_partition(spark, SILVER, month)
+        layers.monthly_gold.clear_partition(spark, MONTHLY_GOLD, month)
+    if month_of(hourly_month) in months:
+        layers.hourly_gold.replace(small_table(spark, [], HOURLY_GOLD))
 
 
 def late_trips(landing: DataFrame, silver: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -122,21 +146,19 @@ def late_trips(landing: DataFrame, silver: DataFrame, months: Sequence[date]) ->
 
     Each comes once, attributed to the file of the earliest month that holds it.
     """
+    true_month = F.trunc(PICKUP, "month")
     candidates = checkpointed(
-        landing.where(f"NOT {IN_FILE_MONTH} AND {IS_SOUND}")
-        .where(F.trunc(PICKUP, "month").isin(list(months)))
+        landing.where(~in_file_month() & is_sound() & true_month.isin(list(months)))
         .groupBy(*TRIP)
         .agg(F.min(F.struct(FILE_MONTH, SOURCE_FILE))[SOURCE_FILE].alias(SOURCE_FILE))
     )
     # Made distinct first, so that a trip with very many copies meets the join as one row.
     held = possible_matches(silver, candidates, [VENDOR, PICKUP, DROPOFF]).select(*TRIP).distinct()
-    alike = F.expr(" AND ".join(f"late.{name} <=> held.{name}" for name in TRIP))
+    alike = [F.col(f"late.{name}").eqNullSafe(F.col(f"held.{name}")) for name in TRIP]
     return (
         candidates.alias("late")
         .join(held.alias("held"), alike, "left_anti")
-        .selectExpr(
-            *TRIP, f"trunc({PICKUP}, 'month') {MONTH}", f"hour({PICKUP}) {HOUR}", SOURCE_FILE
-        )
+        .select(*TRIP, true_month.alias(MONTH), F.hour(PICKUP).alias(HOUR), SOURCE_FILE)
     )
 
 

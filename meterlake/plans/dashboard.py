@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.schema import (
     HOUR,
@@ -17,7 +18,7 @@ from meterlake.schema import (
     SILVER_NAME,
     Schema,
 )
-from meterlake.sinks.layers import qualified_name
+from meterlake.sinks.catalog import qualified_name
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def create_views(spark: SparkSession, catalog: str | None = None) -> None:
 def total_trips(spark: SparkSession, catalog: str | None = None) -> DataFrame:
     """The number of trips in Silver, as one row."""
     silver = spark.table(qualified_name(catalog, "silver", SILVER_NAME))
-    return silver.selectExpr("count(1) AS total_trips")
+    return silver.select(F.count("*").alias("total_trips"))
 
 
 def trips_by_month(spark: SparkSession, catalog: str | None = None) -> DataFrame:

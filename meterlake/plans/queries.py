@@ -10,14 +10,22 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake import filesystem
 from meterlake.functions.numbers import is_finite
 from meterlake.operators import gold, presentation
 from meterlake.operators.silver import as_silver, valid_trips
 from meterlake.periods import DEFAULT_HOURLY_MONTH, Period
-from meterlake.plans import copies, corrections, dashboard
-from meterlake.plans.refresh import full_refresh, refresh_folders, refresh_gold, refresh_silver
+from meterlake.plans import copies, corrections, dashboard, upkeep
+from meterlake.plans.incremental import refresh_changed
+from meterlake.plans.refresh import (
+    full_refresh,
+    published_counts,
+    refresh_folders,
+    refresh_gold,
+    refresh_silver,
+)
 from meterlake.quality.profiles import filled_counts
 from meterlake.schema import AMOUNT, MONTH, QUARANTINE, TRIP
 from meterlake.session import run_together
@@ -82,10 +90,34 @@ def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     files = monthly_tables(data_dir)
     refresh_silver(spark, files[:-1], layers.silver)
     refresh_gold(spark, layers)
+    # The stopped run: new Silver now stands beside old Gold.
     refresh_silver(spark, files, layers.silver)
     return full_refresh(spark, files, layers)
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the latest month to layers that hold the earlier ones, without rewriting those."""
+    layers, load_log = scratch_layers(spark, partitioned=True), scratch_dataset(spark, "load_log")
+    files = monthly_tables(data_dir)
+    refresh_changed(spark, files[:-1], layers, load_log)
+    return refresh_changed(spark, files, layers, load_log)
+
+
+def refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo a refresh of the Silver table that was run for the latest month alone."""
+    layers = _with_silver(spark, data_dir, scratch_catalog(spark))
+    refresh_silver(spark, monthly_tables(data_dir)[-1:], layers.silver)
+    upkeep.roll_back(spark, layers)
+    return published_counts(spark, layers)
+
+
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the Silver table in place as few files in pickup order; sum up each source."""
+    layers = _with_silver(spark, data_dir, scratch_catalog(spark))
+    upkeep.compact_silver(spark, layers.silver)
+    return presentation.source_summary(layers.read_silver(spark))
+
+
 def silver_refresh_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the Silver catalog table and report the trips loaded from each file."""
     layers = _with_silver(spark, data_dir, scratch_catalog(spark))
@@ -113,7 +145,7 @@ def publish_replaces_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     def migrate(label: str, target: Dataset) -> DataFrame:
         target.replace(raw_month)
         target.replace(silver)
-        return filled_counts(target.read(spark)).selectExpr(f"'{label}' AS target", "*")
+        return filled_counts(target.read(spark)).select(F.lit(label).alias("target"), "*")
 
     targets = {"path": scratch_layers(spark).silver, "table": scratch_catalog(spark).silver}
     return union_all(run_together(spark, [partial(migrate, *each) for each in targets.items()]))

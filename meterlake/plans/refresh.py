@@ -10,11 +10,13 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.operators.gold import hourly_passengers, monthly_amount
 from meterlake.operators.silver import as_silver, rejected_rows, valid_trips
 from meterlake.periods import DEFAULT_HOURLY_MONTH, DEFAULT_PERIOD, Period
+from meterlake.quality.expectations import Expectation, require_expectations
 from meterlake.schema import HOURLY_GOLD_NAME, MONTHLY_GOLD_NAME, SILVER_NAME, Schema
 from meterlake.session import run_together, small_table
 from meterlake.sinks.datasets import Dataset
@@ -39,12 +41,15 @@ def refresh_silver(
     *,
     ingested_at: datetime | None = None,
     quarantine: Dataset | None = None,
+    expectations: Sequence[Expectation] = (),
 ) -> None:
     """Replace Silver with the valid trips of `files`, and `quarantine` with all other rows.
 
-    If a file or a required column is missing, a `LandingError` is raised before any write.
+    If a file or a required column is missing, or if a file does not meet the `expectations`,
+    a `LandingError` is raised before any write.
     """
     landing = read_landing(spark, files)
+    require_expectations(spark, files, expectations)
     steps = [lambda: silver.replace(as_silver(valid_trips(landing), ingested_at))]
     if quarantine is not None:
         steps.append(lambda: quarantine.replace(rejected_rows(landing)))
@@ -68,16 +73,14 @@ def refresh_gold(
 def published_counts(spark: SparkSession, layers: Layers) -> DataFrame:
     """For each published table, its rows and the number of trips that they stand for."""
 
-    def count(name: str, rows: DataFrame, trips: str) -> DataFrame:
-        return rows.selectExpr(
-            f"'{name}' AS table_name", "count(1) AS row_count", f"nvl({trips}, 0) AS trips_covered"
-        )
+    def count(name: str, rows: DataFrame, trips: Column) -> DataFrame:
+        return rows.select(F.lit(name), F.count("*"), F.zeroifnull(trips)).toDF(*REFRESH_REPORT)
 
     return union_all(
         [
-            count(SILVER_NAME, layers.read_silver(spark), "count(1)"),
-            count(MONTHLY_GOLD_NAME, layers.read_monthly_gold(spark), "sum(trip_count)"),
-            count(HOURLY_GOLD_NAME, layers.read_hourly_gold(spark), "sum(trip_count)"),
+            count(SILVER_NAME, layers.read_silver(spark), F.count("*")),
+            count(MONTHLY_GOLD_NAME, layers.read_monthly_gold(spark), F.sum("trip_count")),
+            count(HOURLY_GOLD_NAME, layers.read_hourly_gold(spark), F.sum("trip_count")),
         ]
     )
 
@@ -90,19 +93,22 @@ def full_refresh(
     ingested_at: datetime | None = None,
     hourly_month: date = DEFAULT_HOURLY_MONTH,
     quarantine: Dataset | None = None,
+    expectations: Sequence[Expectation] = (),
 ) -> DataFrame:
     """Refresh Silver and then Gold; log and return the counts of what was published."""
-    refresh_silver(spark, files, layers.silver, ingested_at=ingested_at, quarantine=quarantine)
+    refresh_silver(
+        spark,
+        files,
+        layers.silver,
+        ingested_at=ingested_at,
+        quarantine=quarantine,
+        expectations=expectations,
+    )
     refresh_gold(spark, layers, hourly_month=hourly_month)
 
-    destinations = {
-        SILVER_NAME: layers.silver,
-        MONTHLY_GOLD_NAME: layers.monthly_gold,
-        HOURLY_GOLD_NAME: layers.hourly_gold,
-    }
     report = published_counts(spark, layers).collect()
     for name, row_count, _ in report:
-        log.info("%s now has %d rows at %s", name, row_count, destinations[name])
+        log.info("%s now has %d rows at %s", name, row_count, layers.by_name()[name])
     return small_table(spark, report, REFRESH_REPORT)
 
 

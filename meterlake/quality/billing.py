@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import is_finite
 from meterlake.operators.cumulative import exact_percentiles, running_totals
+from meterlake.operators.gold import trip_count
 from meterlake.operators.joins import possible_matches
 from meterlake.schema import AMOUNT, CHARGES, DROPOFF, MONTH, PICKUP, VENDOR
 from meterlake.workspace import checkpointed
@@ -21,29 +25,24 @@ def match_reversals(trips: DataFrame) -> DataFrame:
     A reversal cancels one trip with the same vendor and times and exactly the opposite amount.
     Both kinds are counted per key, so no pairs are formed, however many copies there are.
     """
-    keys = [PICKUP, DROPOFF, VENDOR, "reversed_amount"]
-    billed = trips.where(is_finite(AMOUNT)).selectExpr(
-        VENDOR, PICKUP, DROPOFF, AMOUNT, f"abs({AMOUNT}) AS reversed_amount"
+    amount, keys = F.col(AMOUNT), [VENDOR, PICKUP, DROPOFF, "reversed_amount"]
+    billed = (
+        trips.where(is_finite(amount))
+        .withColumn("reversed_amount", F.abs(amount))
+        .select(*keys, AMOUNT)
     )
-    reversals = checkpointed(billed.where(f"{AMOUNT} < 0"))
-    charges = possible_matches(billed.where(f"{AMOUNT} > 0"), reversals, keys)
+    reversals = checkpointed(billed.where(amount < 0))
+    charges = possible_matches(billed.where(amount > 0), reversals, keys)
+    unmatched = F.greatest(F.col("reversal_count") - F.col("charge_count"), F.lit(0))
     return (
         reversals.union(charges)
         .groupBy(*keys)
         .agg(
-            F.expr(f"count_if({AMOUNT} < 0) AS reversal_count"),
-            F.expr(f"count_if({AMOUNT} > 0) AS charge_count"),
-        )
-        .where("reversal_count > 0")
-        .selectExpr(
-            VENDOR,
-            PICKUP,
-            DROPOFF,
-            "reversed_amount",
-            "reversal_count",
-            "charge_count",
-            "greatest(reversal_count - charge_count, 0) AS unmatched_count",
+            F.count_if(amount < 0).alias("reversal_count"),
+            F.count_if(amount > 0).alias("charge_count"),
         )
+        .where(F.col("reversal_count") > 0)
+        .withColumn("unmatched_count", unmatched)
     )
 
 
@@ -52,16 +51,17 @@ def charge_mismatches(trips: DataFrame) -> DataFrame:
 
     A missing charge counts as zero. Trips with a NaN or infinite value are left out.
     """
-    charges = [f"nvl({name}, 0D)" for name in CHARGES]
-    mismatch = f"difference > {HALF_CENT}D"
+    charged = reduce(operator.add, [F.coalesce(name, F.lit(0.0)) for name in CHARGES])
+    largest_value = F.greatest(*map(F.abs, (AMOUNT, *CHARGES)))
+    mismatch = F.when(F.col("difference") > HALF_CENT, F.col("difference"))
     return (
-        trips.where(is_finite(AMOUNT, *charges))
-        .withColumn("difference", F.expr(f"abs({AMOUNT} - ({' + '.join(charges)}))"))
+        trips.where(is_finite(largest_value))
+        .withColumn("difference", F.abs(F.col(AMOUNT) - charged))
         .groupBy(MONTH, VENDOR)
         .agg(
-            F.expr("count(1) AS trip_count"),
-            F.expr(f"count_if({mismatch}) AS mismatch_count"),
-            F.expr(f"sum(if({mismatch}, difference, 0D)) AS mismatch_amount"),
+            trip_count(),
+            F.count(mismatch).alias("mismatch_count"),
+            F.zeroifnull(F.sum(mismatch)).alias("mismatch_amount"),
         )
     )
 
@@ -69,18 +69,20 @@ def charge_mismatches(trips: DataFrame) -> DataFrame:
 def outlying_amounts(trips: DataFrame, spread: float = 3.0) -> DataFrame:
     """The trips billed more than `spread` interquartile ranges outside their month's quartiles."""
     billed = trips.where(is_finite(AMOUNT))
-    fences = exact_percentiles(billed, [MONTH], AMOUNT, [25, 75]).selectExpr(
+    reach = spread * (F.col("p75") - F.col("p25"))
+    fences = exact_percentiles(billed, [MONTH], AMOUNT, [25, 75]).select(
         MONTH,
-        f"p25 - {float(spread)}D * (p75 - p25) AS lower_fence",
-        f"p75 + {float(spread)}D * (p75 - p25) AS upper_fence",
+        (F.col("p25") - reach).alias("lower_fence"),
+        (F.col("p75") + reach).alias("upper_fence"),
     )
-    side = f"""CASE WHEN {AMOUNT} < lower_fence - {HALF_CENT}D THEN 'low'
-                    WHEN {AMOUNT} > upper_fence + {HALF_CENT}D THEN 'high' END AS side"""
+    is_low = F.col(AMOUNT) < F.col("lower_fence") - HALF_CENT
+    is_high = F.col(AMOUNT) > F.col("upper_fence") + HALF_CENT
     # There is one row of fences per calendar month, whatever the number of trips.
     return (
         billed.join(F.broadcast(fences), MONTH)
-        .selectExpr(VENDOR, PICKUP, DROPOFF, AMOUNT, MONTH, "lower_fence", "upper_fence", side)
-        .where("side IS NOT NULL")
+        .where(is_low | is_high)
+        .select(VENDOR, PICKUP, DROPOFF, AMOUNT, MONTH, "lower_fence", "upper_fence")
+        .withColumn("side", F.when(is_low, "low").otherwise("high"))
     )
 
 
@@ -90,20 +92,23 @@ def distribution_drift(trips: DataFrame) -> DataFrame:
     It is the widest gap between the two months' shares of trips up to any amount.
     """
     frequencies = trips.where(is_finite(AMOUNT)).groupBy(MONTH, AMOUNT).count()
-    in_both_roles = f"stack(2, {MONTH}, count, 0L, add_months({MONTH}, 1), 0L, count)"
+    none = F.lit(0).cast("bigint")
+    as_own, as_previous = (MONTH, "count", none), (F.add_months(MONTH, 1), none, "count")
+    in_both_roles = F.stack(F.lit(2), *as_own, *as_previous).alias(MONTH, "own", "previous")
     side_by_side = (
-        frequencies.selectExpr(AMOUNT, f"{in_both_roles} AS ({MONTH}, own, previous)")
+        frequencies.select(AMOUNT, in_both_roles)
         .groupBy(MONTH, AMOUNT)
         .agg(F.sum("own").alias("own"), F.sum("previous").alias("previous"))
     )
-    gap = "abs(try_divide(running_own, total_own) - try_divide(running_previous, total_previous))"
+    own_share = F.try_divide("running_own", "total_own")
+    previous_share = F.try_divide("running_previous", "total_previous")
     return (
         running_totals(side_by_side, [MONTH], AMOUNT, ["own", "previous"])
         .groupBy(MONTH)
         .agg(
-            F.expr("sum(own) AS trip_count"),
-            F.expr("sum(previous) AS previous_trip_count"),
-            F.expr(f"max({gap}) AS ks_distance"),
+            F.sum("own").alias("trip_count"),
+            F.sum("previous").alias("previous_trip_count"),
+            F.max(F.abs(own_share - previous_share)).alias("ks_distance"),
         )
-        .where("trip_count > 0 AND previous_trip_count > 0")
+        .where(F.least("trip_count", "previous_trip_count") > 0)
     )

@@ -44,16 +44,18 @@ def audit_listing(
         .select("folder", F.explode(F.lit(list(expected_names))).alias("file_name"))
         .withColumn("is_found", F.lit(False))
     )
-    found = listing.where("endswith(file_name, '.parquet')").selectExpr(
-        "folder", "file_name", "size_bytes", "true AS is_found"
+    found = listing.where(F.col("file_name").endswith(".parquet")).select(
+        "folder", "file_name", "size_bytes", F.lit(True).alias("is_found")
+    )
+    status = (
+        F.when(F.bool_and("is_found"), "unexpected")
+        .when(F.bool_or("is_found"), "present")
+        .otherwise("missing")
     )
-    status = """CASE WHEN bool_and(is_found) THEN 'unexpected'
-                     WHEN bool_or(is_found) THEN 'present'
-                     ELSE 'missing' END AS status"""
     return (
         found.unionByName(expected, allowMissingColumns=True)
         .groupBy("folder", "file_name")
-        .agg(F.expr(status), F.max("size_bytes").alias("size_bytes"))
+        .agg(status.alias("status"), F.max("size_bytes").alias("size_bytes"))
         .orderBy("folder", "file_name")
     )
 

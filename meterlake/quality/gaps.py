@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import seconds_between
+from meterlake.functions.times import seconds_between, slot_start
 from meterlake.schema import PICKUP, VENDOR
 
 
@@ -15,12 +15,12 @@ def reporting_gaps(trips: DataFrame, hours: int = 4) -> DataFrame:
     No such gap fits inside a slot of `hours` hours, so only each slot's first and last pickup
     matter. A vendor's timeline thus shrinks to a few rows a day before it is put in order.
     """
-    slots = trips.groupBy(VENDOR, F.window(PICKUP, f"{int(hours)} hours").start).agg(
+    slots = trips.groupBy(VENDOR, slot_start(PICKUP, f"{hours} hours")).agg(
         F.min(PICKUP).alias("gap_end"), F.max(PICKUP).alias("last_pickup")
     )
     timeline = Window.partitionBy(VENDOR).orderBy("gap_end")
     return (
         slots.select(VENDOR, F.lag("last_pickup").over(timeline).alias("gap_start"), "gap_end")
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
-        .where(f"gap_seconds > {int(hours) * 3600}")
+        .where(F.col("gap_seconds") > hours * 3600)
     )

@@ -7,27 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.casts import quoted, text_literal
-from meterlake.operators.silver import IN_FILE_MONTH, IS_SOUND
+from meterlake.functions.sql_text import quoted
+from meterlake.operators.silver import in_file_month, is_sound
 from meterlake.schema import FILE_MONTH, MONTH, PICKUP, SOURCE_FILE, TRIP
 from meterlake.session import small_table
 from meterlake.sources.landing import union_all
 
 
-def _profile_of(landing: DataFrame, column: str) -> DataFrame:
-    is_time = TRIP[column] == "timestamp_ntz"
-    number = "double(NULL)" if is_time else f"double({column})"
-    time = column if is_time else "CAST(NULL AS timestamp_ntz)"
+def _profile_of(numbered: DataFrame, column: str) -> DataFrame:
+    ranges = {"number": F.lit(None).cast("double"), "time": F.lit(None).cast("timestamp_ntz")}
+    if TRIP[column] == "timestamp_ntz":
+        ranges["time"] = F.col(column)
+    else:
+        ranges["number"] = F.col(column).cast("double")
     return (
-        landing.groupBy(column, SOURCE_FILE)
+        numbered.groupBy(column, "file_number")
         .count()
-        .selectExpr(
-            SOURCE_FILE,
-            f"'{column}' AS column_name",
-            "count",
-            f"{column} IS NULL AS is_null",
-            f"{number} AS number",
-            f"{time} AS time",
+        .groupBy("file_number")
+        .agg(
+            F.lit(column).alias("column_name"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull(column), F.col("count"))).alias("null_count"),
+            F.count(column).alias("distinct_count"),
+            *[
+                extreme(value).alias(f"{end}_{kind}")
+                for kind, value in ranges.items()
+                for end, extreme in (("min", F.min), ("max", F.max))
+            ],
         )
     )
 
@@ -35,30 +41,22 @@ def _profile_of(landing: DataFrame, column: str) -> DataFrame:
 def column_profile(landing: DataFrame, file_names: Sequence[str]) -> DataFrame:
     """Nulls, exact distinct values and range of each trip column in each of the named files.
 
-    Each column is read once, on its own, and equal values are counted before the shuffle.
-    A file without rows is reported with zero counts.
+    Each column is read once, on its own, and equal values are counted before the shuffle. Files
+    travel as numbers, which are cheaper to group by. A file without rows gets zero counts.
     """
-    keys = [SOURCE_FILE, "column_name"]
-    profile = (
-        union_all(_profile_of(landing, column) for column in TRIP)
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(count) FILTER (WHERE is_null) AS null_count"),
-            F.expr("count_if(NOT is_null) AS distinct_count"),
-            F.expr("min(number) AS min_number"),
-            F.expr("max(number) AS max_number"),
-            F.expr("min(time) AS min_time"),
-            F.expr("max(time) AS max_time"),
-        )
-    )
+    file_number = F.array_position(F.lit(list(file_names)), F.col(SOURCE_FILE))
+    numbered = landing.withColumn("file_number", file_number)
+    profile = union_all(_profile_of(numbered, column) for column in TRIP)
     expected = small_table(
         landing.sparkSession,
-        [(name, column) for name in file_names for column in TRIP],
-        dict.fromkeys(keys, "string"),
+        [(number, name, column) for number, name in enumerate(file_names, 1) for column in TRIP],
+        {"file_number": "bigint", SOURCE_FILE: "string", "column_name": "string"},
+    )
+    return (
+        expected.join(profile, ["file_number", "column_name"], "left")
+        .select(SOURCE_FILE, *profile.columns[1:])
+        .fillna(0, ["row_count", "null_count", "distinct_count"])
     )
-    counts = ["row_count", "null_count", "distinct_count"]
-    return expected.join(profile, keys, "left").fillna(0, counts)
 
 
 def stray_pickups(landing: DataFrame) -> DataFrame:
@@ -67,20 +65,19 @@ def stray_pickups(landing: DataFrame) -> DataFrame:
     Rows a month or two behind are late deliveries; rows years away come from wrong clocks.
     """
     return (
-        landing.where(f"NOT {IN_FILE_MONTH}")
+        landing.where(~in_file_month())
         .withColumn(MONTH, F.trunc(PICKUP, "month"))
-        .withColumn("months_off", F.expr(f"int(months_between({MONTH}, {FILE_MONTH}))"))
+        .withColumn("months_off", F.months_between(MONTH, FILE_MONTH).cast("int"))
         .groupBy(SOURCE_FILE, MONTH, "months_off")
-        .agg(F.expr("count(1) row_count"), F.expr(f"count_if({IS_SOUND}) otherwise_valid_count"))
+        .agg(F.count("*").alias("row_count"), F.count_if(is_sound()).alias("otherwise_valid_count"))
     )
 
 
 def filled_counts(rows: DataFrame) -> DataFrame:
     """Each column of `rows` with its position, the number of rows and its non-null values."""
-    described = ", ".join(
-        f"struct({text_literal(name)}, {position}, count(1), count({quoted(name)}))"
+    described = [
+        F.struct(F.lit(name), F.lit(position), F.count("*"), F.count(quoted(name)))
         for position, name in enumerate(rows.columns, start=1)
-    )
-    return rows.selectExpr(
-        f"inline(array({described})) AS (column_name, column_position, row_count, filled_count)"
-    )
+    ]
+    counts = rows.select(F.inline(F.array(*described)))
+    return counts.toDF("column_name", "column_position", "row_count", "filled_count")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.operators.gold import monthly_amount
 from meterlake.plans.refresh import refresh_silver
 from meterlake.quality import billing, files, gaps, profiles
+from meterlake.quality.expectations import check_expectations, standard_expectations
 from meterlake.quality.reconciliation import reconcile
 from meterlake.schema import CHARGES, SOURCE_FILE
-from meterlake.sinks.layers import list_schemas
+from meterlake.sinks.catalog import list_schemas
 from meterlake.sinks.scratch import scratch_catalog, scratch_layers
 from meterlake.sources import tables
 from meterlake.sources.landing import read_landing
@@ -48,6 +49,11 @@ def landing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.withColumnRenamed(SOURCE_FILE, "table_name")
 
 
+def landing_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each monthly file stays within the allowed share of every common fault."""
+    return check_expectations(spark, monthly_tables(data_dir), standard_expectations())
+
+
 def stray_pickups_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months to which each file's out-of-month rows belong."""
     return profiles.stray_pickups(read_landing(spark, monthly_tables(data_dir)))

@@ -8,23 +8,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.errors import ReconciliationError
-from meterlake.operators.silver import reject_reason
-from meterlake.schema import MONTH, SOURCE_FILE, Schema
+from meterlake.operators.silver import ends_in_order, fails, has_required_values, in_file_month
+from meterlake.schema import FILE_MONTH, MONTH, SOURCE_FILE, Schema
 from meterlake.session import small_table
 from meterlake.sinks.layers import Layers
 from meterlake.sources.landing import LandingFile, read_landing
 
-# The reject reasons that each count of dropped rows stands for.
-DROPPED_FOR = {
-    "dropped_month": ("null_pickup", "outside_month"),
-    "dropped_order": ("null_dropoff", "dropoff_before_pickup"),
-    "dropped_values": ("null_vendor", "null_amount"),
-}
+_DROPPED = ("dropped_month", "dropped_order", "dropped_values")
+_COUNTS = ("landing_rows", *_DROPPED, "silver_rows", "gold_trips")
 
-RECONCILIATION: Schema = {
-    SOURCE_FILE: "string",
-    **dict.fromkeys(["landing_rows", *DROPPED_FOR, "silver_rows", "gold_trips"], "bigint"),
-}
+RECONCILIATION: Schema = {SOURCE_FILE: "string", **dict.fromkeys(_COUNTS, "bigint")}
+
+
+def _landing_counts(landing: DataFrame) -> DataFrame:
+    """Each file's rows, and those dropped, counted under the first rule that they fail."""
+    in_month, in_order = in_file_month(), ends_in_order()
+    return landing.groupBy(SOURCE_FILE, F.col(FILE_MONTH).alias(MONTH)).agg(
+        F.count("*").alias("landing_rows"),
+        F.count_if(fails(in_month)).alias("dropped_month"),
+        F.count_if(in_month & fails(in_order)).alias("dropped_order"),
+        F.count_if(in_month & in_order & ~has_required_values()).alias("dropped_values"),
+    )
 
 
 def reconcile(spark: SparkSession, files: Sequence[LandingFile], layers: Layers) -> DataFrame:
@@ -34,37 +38,30 @@ def reconcile(spark: SparkSession, files: Sequence[LandingFile], layers: Layers)
     `ReconciliationError` if the counts do not balance, or if a layer holds trips of a file or a
     month that is not among `files`.
     """
-    declared = small_table(
+    entries = small_table(
         spark, [(file.name, file.month) for file in files], {SOURCE_FILE: "string", MONTH: "date"}
     )
-    landed = (
-        read_landing(spark, files)
-        .groupBy(SOURCE_FILE, reject_reason().alias("reason"))
-        .count()
-        .groupBy(SOURCE_FILE)
-        .agg(
-            F.expr("sum(count) AS landing_rows"),
-            *[
-                F.sum(F.when(F.col("reason").isin(*reasons), F.col("count"))).alias(name)
-                for name, reasons in DROPPED_FOR.items()
-            ],
-        )
-    )
-    in_silver = (
-        layers.read_silver(spark).groupBy(SOURCE_FILE, MONTH).agg(F.expr("count(1) silver_rows"))
-    )
-    in_gold = layers.read_monthly_gold(spark).selectExpr(MONTH, "trip_count AS gold_trips")
+    silver, gold = layers.read_silver(spark), layers.read_monthly_gold(spark)
+    for counts in (
+        _landing_counts(read_landing(spark, files)),
+        silver.groupBy(SOURCE_FILE, MONTH).agg(F.count("*").alias("silver_rows")),
+        gold.select(MONTH, F.col("trip_count").alias("gold_trips")),
+    ):
+        entries = entries.unionByName(counts, allowMissingColumns=True)
 
+    # Gold knows no files, so each of its months has a line of its own, without a file name.
+    month = Window.partitionBy(MONTH)
+    file_balances = F.col("landing_rows") == sum(map(F.col, _DROPPED), F.col("silver_rows"))
+    month_balances = F.col("gold_trips") == F.sum("silver_rows").over(month)
     ledger = (
-        declared.join(landed, SOURCE_FILE, "left")
-        .join(in_silver, [SOURCE_FILE, MONTH], "full")
-        .join(in_gold, MONTH, "full")
-        .fillna(0)
+        entries.groupBy(SOURCE_FILE, MONTH)
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS])
+        .withColumn("gold_trips", F.sum("gold_trips").over(month))
+        .withColumn("balances", file_balances & month_balances)
+        .collect()
     )
-    file_balances = F.expr(f"landing_rows = {' + '.join(DROPPED_FOR)} + silver_rows")
-    month_balances = F.col("gold_trips") == F.sum("silver_rows").over(Window.partitionBy(MONTH))
-    lines = ledger.withColumn("balances", file_balances & month_balances).collect()
 
-    if wrong := [line.asDict() for line in lines if not line.balances]:
+    if wrong := [line.asDict() for line in ledger if not line.balances]:
         raise ReconciliationError(f"The layers do not balance: {wrong}")
-    return small_table(spark, [[line[c] for c in RECONCILIATION] for line in lines], RECONCILIATION)
+    lines = [[line[name] for name in RECONCILIATION] for line in ledger if line[SOURCE_FILE]]
+    return small_table(spark, lines, RECONCILIATION)

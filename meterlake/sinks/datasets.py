@@ -1,191 +1,35 @@
-"""Published datasets. Folders and catalog tables offer the same steps, so any job takes either.
-
-The format is Parquet unless another is named. A Parquet replace is not atomic: readers find no
-rows while it runs or after it has failed, until it is run again. Where the cluster has Delta
-Lake, `table_format="delta"` makes the same steps transactions.
-"""
+"""What a published dataset offers. Folders and catalog tables both do, so any job takes either."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
-
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-
-from meterlake import filesystem
-from meterlake.errors import PublishError
-from meterlake.functions.casts import quoted
-from meterlake.schema import Schema, ddl
-from meterlake.session import session_defaults, session_settings
-
-_SUCCESS_MARKER = "_SUCCESS"
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-_WRITE_DEFAULTS = {
-    # Parquet's standard timestamps; Spark's legacy INT96 ones slow a Silver write by a fifth.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task whose rows fall in at most this many partitions writes them without sorting first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-}
-
-
-@contextmanager
-def _writer(rows: DataFrame, dataset: Dataset, mode: str) -> Iterator[DataFrameWriter]:
-    writer = rows.write.format(dataset.table_format).mode(mode)
-    with session_defaults(rows.sparkSession, _WRITE_DEFAULTS):
-        yield writer.partitionBy(*dataset.partition_by) if dataset.partition_by else writer
-
-
-def _in_order(rows: DataFrame, schema: Schema | None) -> DataFrame:
-    return rows if schema is None else rows.selectExpr(*map(quoted, schema))
-
+from datetime import date
+from typing import Protocol
 
-def _require_partitions(dataset: Dataset) -> None:
-    if not dataset.partition_by:
-        raise PublishError(f"{dataset} has no partitions; it can only be replaced as a whole")
+from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.schema import Schema
 
-def _refuse_own_input(rows: DataFrame, destination: str) -> None:
-    def comparable(uri: str) -> str:
-        parts = urlsplit(uri)
-        return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
 
-    folder = comparable(filesystem.qualified(rows.sparkSession, destination))
-    if any(comparable(file).startswith(folder) for file in rows.inputFiles()):
-        raise PublishError(f"Replacing {destination} would destroy the files being read")
+class Dataset(Protocol):
+    """Rows that jobs publish and read back, stored in `table_format`."""
 
+    partition_by: tuple[str, ...]
+    table_format: str
 
-@dataclass(frozen=True)
-class Folder:
-    """A dataset that is found by its path."""
-
-    path: str
-    partition_by: tuple[str, ...] = ()
-    table_format: str = "parquet"
-
-    def __str__(self) -> str:
-        return self.path
-
-    @property
-    def _is_plain_files(self) -> bool:
-        return self.table_format != "delta"
-
-    def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
-        """The published rows. A folder whose last replace did not finish is refused.
-
-        A `schema` puts partition columns back in their place and lets an empty folder be read.
-        """
-        reader = spark.read.format(self.table_format)
-        if self._is_plain_files:
-            self._require_finished(spark)
-            if schema is not None:
-                reader = reader.schema(ddl(schema))
-        return _in_order(reader.load(filesystem.escape_glob(self.path)), schema)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows, and the schema with them."""
-        if self._is_plain_files:
-            _refuse_own_input(rows, self.path)
-        # A cluster that overwrites partitions dynamically by default would keep stale ones.
-        with _writer(rows, self, "overwrite") as writer:
-            writer.save(self.path, overwriteSchema=True, partitionOverwriteMode="static")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows and leave the stored files as they are."""
-        self._prepare_for_update(rows.sparkSession)
-        with _writer(rows, self, "append") as writer:
-            writer.save(self.path)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace or add the partitions that occur in `rows`, once all of them are written."""
-        _require_partitions(self)
-        self._prepare_for_update(rows.sparkSession)
-        with _writer(rows, self, "overwrite") as writer:
-            writer.save(self.path, partitionOverwriteMode="dynamic")
-
-    def create_if_absent(self, spark: SparkSession) -> None:
-        """Publish the dataset without rows, unless it exists."""
-        if self._is_plain_files and not filesystem.exists(spark, self.path):
-            filesystem.touch(spark, filesystem.join(self.path, _SUCCESS_MARKER))
-
-    def holds(self, spark: SparkSession, pattern: str) -> bool:
-        """Whether a file or partition of the dataset matches the glob `pattern`."""
-        return filesystem.holds(spark, self.path, pattern)
-
-    def is_finished(self, spark: SparkSession) -> bool:
-        """Whether the dataset exists and its last replace ran to its end."""
-        if filesystem.exists(spark, filesystem.join(self.path, _SUCCESS_MARKER)):
-            return True
-        if self._is_plain_files and filesystem.writes_success_markers(spark):
-            return False
-        return filesystem.exists(spark, self.path) and not self.holds(spark, "_temporary")
-
-    def _require_finished(self, spark: SparkSession) -> None:
-        if not self.is_finished(spark):
-            raise PublishError(f"{self} is not published, or its last refresh did not finish")
-
-    def _prepare_for_update(self, spark: SparkSession) -> None:
-        """Refuse to mix two layouts in one folder, of which Spark would read only one."""
-        if not self._is_plain_files:
-            return
-        self.create_if_absent(spark)
-        self._require_finished(spark)
-        levels = [f"{name}=*/" for name in self.partition_by]
-        strays = ["".join(levels[:depth]) + "part-*" for depth in range(len(levels))]
-        strays.append("".join(levels) + "*=*")
-        if any(self.holds(spark, pattern) for pattern in strays):
-            layout = ", ".join(self.partition_by) or "nothing"
-            raise PublishError(f"{self} is not partitioned by {layout}; refresh it in that layout")
-
-
-@dataclass(frozen=True)
-class CatalogTable:
-    """A dataset that is found by its name. Without a `location`, the catalog chooses one."""
-
-    name: str
-    partition_by: tuple[str, ...] = ()
-    table_format: str = "parquet"
-    location: str | None = None
-
-    def __str__(self) -> str:
-        return self.name
+    def is_published(self, spark: SparkSession) -> bool:
+        """Whether the dataset exists and can be read."""
 
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
         """The published rows, with the columns of `schema` in its order if one is given."""
-        return _in_order(spark.table(self.name), schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, and the schema with them."""
-        if self.location is not None:
-            _refuse_own_input(rows, self.location)
-        # Given as an option, the mode would be stored with the table and govern later inserts too.
-        mode = {_OVERWRITE_MODE: "static"} if self.partition_by else {}
-        with session_settings(rows.sparkSession, mode), _writer(rows, self, "overwrite") as writer:
-            if self.location is not None:
-                writer.option("path", self.location)
-            writer.saveAsTable(self.name, overwriteSchema=True)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files as they are."""
-        self._insert(rows, overwrite=False)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace or add the partitions that occur in `rows`, once all of them are written."""
-        _require_partitions(self)
-        spark = rows.sparkSession
-        stored = tuple(c.name for c in spark.catalog.listColumns(self.name) if c.isPartition)
-        if stored != self.partition_by:
-            layout = ", ".join(self.partition_by)
-            raise PublishError(f"{self} is not partitioned by {layout}; refresh it in that layout")
-        with session_settings(spark, {_OVERWRITE_MODE: "dynamic"}):
-            self._insert(rows, overwrite=True)
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        # An insert matches columns by position.
-        columns = rows.sparkSession.table(self.name).columns
-        with session_defaults(rows.sparkSession, _WRITE_DEFAULTS):
-            rows.selectExpr(*map(quoted, columns)).write.insertInto(self.name, overwrite)
-
 
-Dataset = Folder | CatalogTable
+    def clear_partition(self, spark: SparkSession, schema: Schema, value: date | int) -> None:
+        """Leave no rows in one partition of a dataset that has a single partition column."""

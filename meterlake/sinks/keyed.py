@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake import filesystem
 from meterlake.schema import Schema
 from meterlake.session import small_table
-from meterlake.sinks.datasets import Folder
+from meterlake.sinks.folders import Folder
 
 # An optional boolean column of the changes: true removes the row with that key.
 DELETED = "is_deleted"
@@ -20,18 +19,20 @@ def _buckets_of(rows: DataFrame) -> set[int]:
     return {row.bucket for row in rows.select("bucket").distinct().collect()}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """One row per combination of the non-null `keys`, stored in buckets.
+    """One row per combination of the non-null `keys`, stored in at most `buckets` buckets.
 
-    `bucket` is SQL that maps the keys to a limited number of whole numbers. A change rewrites only
-    the buckets that it touches, so keys that change together should share a bucket.
+    `placement` maps the keys to a whole number, and those numbers are dealt to the buckets in
+    turn. A change rewrites only the buckets that it touches, so keys that change together should
+    share a number. Both must stay the same for the life of the table.
     """
 
     path: str
     schema: Schema
     keys: tuple[str, ...]
-    bucket: str
+    placement: Column
+    buckets: int = 1024
 
     @property
     def _folder(self) -> Folder:
@@ -42,9 +43,11 @@ class KeyedTable:
         return {**self.schema, "bucket": "int"}
 
     def create_if_absent(self, spark: SparkSession) -> None:
+        """Publish the table without rows, unless it exists."""
         self._folder.create_if_absent(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows."""
         return self._folder.read(spark, self.schema)
 
     def merge(self, spark: SparkSession, changes: DataFrame, batch_id: int, staging: str) -> None:
@@ -54,10 +57,12 @@ class KeyedTable:
         the folder `staging` first, and a batch that is run again after a crash takes them from
         there. The outcome is the same however often a batch is applied.
         """
-        changes = changes.withColumn("bucket", F.expr(f"int({self.bucket})"))
-        upserts = changes.where(f"NOT {DELETED}") if DELETED in changes.columns else changes
+        bucket = F.pmod(self.placement, F.lit(self.buckets)).cast("int")
+        changes = changes.withColumn("bucket", bucket)
+        may_delete = DELETED in changes.columns
+        upserts = changes.where(~F.col(DELETED)) if may_delete else changes
         staged = Folder(staging, ("batch_id",))
-        is_staged = staged.is_finished(spark) and staged.holds(spark, f"batch_id={batch_id}")
+        is_staged = staged.is_published(spark) and staged.holds(spark, f"batch_id={batch_id}")
 
         if not is_staged and not self._folder.holds(spark, "bucket=*"):
             self._write(small_table(spark, [], self._stored_schema), upserts)
@@ -72,16 +77,15 @@ class KeyedTable:
                 unchanged = affected.join(changes, list(self.keys), "left_anti")
                 staged.replace(unchanged.withColumn("batch_id", F.lit(batch_id)))
             written = self._write(staged.read(spark, self._stored_schema), upserts)
-            if DELETED in changes.columns:
-                for bucket in touched - _buckets_of(written):
-                    emptied = Folder(filesystem.join(self.path, f"bucket={bucket}"))
-                    emptied.replace(small_table(spark, [], self.schema))
+            if may_delete:
+                for emptied in touched - _buckets_of(written):
+                    self._folder.clear_partition(spark, self._stored_schema, emptied)
         finally:
             changes.unpersist()
 
     def _write(self, unchanged: DataFrame, upserts: DataFrame) -> DataFrame:
         # The union runs in the session of its left side. Unlike the stream's own session, that one
         # executes adaptively, which merges small buckets' files and splits a large bucket.
-        rows = unchanged.union(upserts.selectExpr(*self._stored_schema))
+        rows = unchanged.union(upserts.select(*self._stored_schema))
         self._folder.replace_partitions(rows.hint("rebalance", "bucket"))
         return rows

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import filesystem
-from meterlake.functions.casts import text_literal
 from meterlake.schema import (
     HOUR,
     HOURLY_GOLD,
@@ -18,29 +17,9 @@ from meterlake.schema import (
     SILVER,
     SILVER_NAME,
 )
-from meterlake.sinks.datasets import CatalogTable, Dataset, Folder
-
-LAYER_SCHEMAS = ("landing", "silver", "gold")
-
-
-def qualified_name(catalog: str | None, *parts: str) -> str:
-    """A name in `catalog`, or in the session's current catalog if none is given."""
-    return ".".join((catalog, *parts) if catalog else parts)
-
-
-def create_layer_schemas(
-    spark: SparkSession, catalog: str | None = None, location: str | None = None
-) -> None:
-    """Create the landing, silver and gold schemas if absent, below `location` if one is given."""
-    for layer in LAYER_SCHEMAS:
-        place = f" LOCATION {text_literal(filesystem.join(location, layer))}" if location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified_name(catalog, layer)}{place}")
-
-
-def list_schemas(spark: SparkSession, catalog: str | None = None) -> list[str]:
-    """The names of the catalog's schemas, ascending."""
-    listed = spark.sql(f"SHOW SCHEMAS IN {catalog}" if catalog else "SHOW SCHEMAS")
-    return sorted(row[0] for row in listed.collect())
+from meterlake.sinks.catalog import CatalogTable, qualified_name
+from meterlake.sinks.datasets import Dataset
+from meterlake.sinks.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -96,7 +75,10 @@ class Layers:
         partitioned: bool = False,
         table_format: str = "parquet",
     ) -> Layers:
-        """Tables in the schemas `silver` and `gold`, stored below `location` if one is given."""
+        """Tables in the schemas `silver` and `gold`.
+
+        Stored below a `location`, they stay readable during a refresh and survive a failed one.
+        """
 
         def table(layer: str, name: str, bucket: str) -> CatalogTable:
             return CatalogTable(
@@ -112,6 +94,14 @@ class Layers:
             table("gold", HOURLY_GOLD_NAME, HOUR),
         )
 
+    def by_name(self) -> dict[str, Dataset]:
+        """The three destinations under the names of their tables."""
+        return {
+            SILVER_NAME: self.silver,
+            MONTHLY_GOLD_NAME: self.monthly_gold,
+            HOURLY_GOLD_NAME: self.hourly_gold,
+        }
+
     def read_silver(self, spark: SparkSession) -> DataFrame:
         return self.silver.read(spark, SILVER)
 

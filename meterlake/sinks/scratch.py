@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from meterlake import filesystem
-from meterlake.sinks.datasets import Folder
-from meterlake.sinks.layers import Layers, create_layer_schemas
+from meterlake.sinks.catalog import create_layer_schemas
+from meterlake.sinks.folders import Folder
+from meterlake.sinks.layers import Layers
 from meterlake.workspace import scratch_folder
 
 
@@ -24,10 +25,13 @@ def scratch_catalog(spark: SparkSession) -> Layers:
     """The Silver and Gold tables of the session's catalog, with their schemas created.
 
     Spark's in-memory catalog forgets its tables when the application ends, so their files go to a
-    scratch folder. A metastore keeps its tables, so there they are stored in its own warehouse.
+    scratch folder. A metastore keeps its tables, so their files go to the session's warehouse.
     """
-    forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-    built_in = spark.catalog.currentCatalog() == "spark_catalog"
-    location = scratch_folder(spark, "warehouse") if forgetful and built_in else None
+    if spark.catalog.currentCatalog() != "spark_catalog":
+        location = None
+    elif spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        location = scratch_folder(spark, "warehouse")
+    else:
+        location = filesystem.join(spark.conf.get("spark.sql.warehouse.dir"), "meterlake")
     create_layer_schemas(spark, location=location)
     return Layers.in_catalog(location=location)

@@ -9,6 +9,10 @@
         options: {}                            # for Spark's reader
         columns:                               # standard name: name in the files
           tpep_pickup_datetime: lpep_pickup_datetime
+    expectations:                              # optional; a refresh refuses files that miss them
+      - name: distance_known
+        condition: trip_distance IS NOT NULL   # SQL over the standard column names
+        allowed_share: 0.1                     # of a file's rows; default: 0
 """
 
 from __future__ import annotations
@@ -19,8 +23,11 @@ from collections.abc import Iterator, Mapping
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import functions as F
+
 from meterlake import filesystem
 from meterlake.periods import Period
+from meterlake.quality.expectations import Expectation
 from meterlake.schema import LANDING
 from meterlake.sources.landing import LandingFile
 
@@ -64,3 +71,11 @@ def declared_files(declaration: Mapping[str, Any], landing_path: str) -> list[La
     if twice := [name for name, n in Counter(file.name for file in files).items() if n > 1]:
         raise ValueError(f"Files are declared more than once: {', '.join(twice)}")
     return files
+
+
+def declared_expectations(declaration: Mapping[str, Any]) -> list[Expectation]:
+    """The expectations that all declared files must meet."""
+    return [
+        Expectation(each["name"], F.expr(each["condition"]), float(each.get("allowed_share", 0)))
+        for each in declaration.get("expectations", [])
+    ]

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.casts import convert
@@ -17,30 +17,33 @@ from meterlake.schema import FILE_MONTH, SOURCE_FILE, TRIP, require_columns
 log = logging.getLogger(__name__)
 
 _PREFIX = "yellow_tripdata_"
-_NAMES_A_MONTH = (
-    rf"{SOURCE_FILE} RLIKE r'\A{_PREFIX}(?!0000)\d{{4}}-(?:0[1-9]|1[0-2])\.parquet\z'"
-)
-_NAMED_MONTH = f"try_cast(substring({SOURCE_FILE}, {len(_PREFIX) + 1}, 7) AS date)"
+_DATED_NAME = rf"\A{_PREFIX}(?!0000)\d\d\d\d-(?:0[1-9]|1[0-2])\.parquet\z"
+
+
+def _names_a_month() -> Column:
+    return F.col(SOURCE_FILE).rlike(_DATED_NAME)
 
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """The rows of files that name a real month, typed like landing rows and not yet validated."""
     require_columns(deliveries.columns)
     stored_types = dict(deliveries.dtypes)
-    zone = deliveries.sparkSession.conf.get("spark.sql.session.timeZone")
-    values = ", ".join(
-        f"{convert(name, stored_types[name], sql_type, zone)} AS {name}"
+    values = [
+        convert(deliveries.sparkSession, F.col(name), stored_types[name], sql_type).alias(name)
         for name, sql_type in TRIP.items()
-    )
-    typed = F.expr(f"struct({values}, {_NAMED_MONTH} AS {FILE_MONTH})")
-    dated = deliveries.where(_NAMES_A_MONTH)
+    ]
+    month = F.substring(SOURCE_FILE, len(_PREFIX) + 1, len("yyyy-MM")).try_cast("date")
+    typed = F.struct(*values, month.alias(FILE_MONTH))
+    dated = deliveries.where(_names_a_month())
     return with_column_once(dated, "typed", typed).select("typed.*", SOURCE_FILE)
 
 
 def undated_files(deliveries: DataFrame) -> DataFrame:
     """The files that cannot be loaded because their names hold no real month, with `row_count`."""
     files = deliveries.groupBy(SOURCE_FILE).agg(F.count("*").alias("row_count"))
-    return files.where(f"({_NAMES_A_MONTH}) IS NOT TRUE")
+    # Each name is judged once, instead of once for every row of its file.
+    judged = with_column_once(files, "is_dated", _names_a_month().eqNullSafe(True))
+    return judged.where(~F.col("is_dated")).drop("is_dated")
 
 
 def warn_of_undated_files(deliveries: DataFrame) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterlake.periods import Period
 from meterlake.schema import LANDING, ddl
-from meterlake.sinks.datasets import Folder
+from meterlake.sinks.folders import Folder
 from meterlake.sources.landing import LandingFile, normalize
 
 
@@ -116,8 +116,10 @@ def read_api(
 
     bodies = pages.select("url").repartition(connections).mapInArrow(download, "body string")
     if json_lines:
-        lines = bodies.select(F.explode(F.split("body", r"\r?\n")).alias("line"))
-        bodies = lines.where("trim(line) != ''").selectExpr("concat('[', line, ']') AS body")
+        # Joined into one list, a page is parsed in one go instead of line by line.
+        lines = F.filter(F.split("body", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
+        as_list = F.concat(F.lit("["), F.array_join(lines, ","), F.lit("]"))
+        bodies = bodies.withColumn("body", as_list)
     records_type = f"array<struct<{ddl(dict.fromkeys(fields, 'string'))}>>"
     records = F.when(
         F.col("body").rlike(r"\A\s*\["), F.from_json("body", records_type, {"mode": "FAILFAST"})

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.casts import cast_if_like
 from meterlake.operators.projection import with_column_once
-from meterlake.operators.silver import IS_SOUND
+from meterlake.operators.silver import is_sound
 from meterlake.schema import DROPOFF, PICKUP, TRIP, Schema, ddl
 
 ENVELOPE: Schema = {
@@ -16,21 +17,33 @@ ENVELOPE: Schema = {
     "cab_id": "bigint",
     "received_at": "timestamp_ntz",
 }
-
-# The statuses of messages that change a trip; "malformed" and "rejected" ones do not.
-APPLIES = "status IN ('accepted', 'withdrawal')"
+FEED: Schema = {**ENVELOPE, "payload": "string"}
 
 _TIMES = (PICKUP, DROPOFF)
-_TIME_PATTERN = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_TIME_PATTERN = r"\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
 _JSON_FIELDS = ddl({**TRIP, **dict.fromkeys(_TIMES, "string"), "seal": "bigint"})
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _value(name: str) -> str:
-    if name not in _TIMES:
-        return f"report.{name} AS {name}"
-    time = f"try_cast(report.{name} AS timestamp_ntz)"
-    return f"if(report.{name} RLIKE r'{_TIME_PATTERN}', {time}, NULL) AS {name}"
+def applies() -> Column:
+    """Whether a parsed message changes its trip; malformed and rejected ones do not."""
+    return F.col("status").isin("accepted", "withdrawal")
+
+
+def _with_report(feed: DataFrame) -> DataFrame:
+    """Add the payload's fields as `report`, which is null unless it is one complete JSON object."""
+    # Spark stops reading after the first JSON value and would overlook whatever follows it. Put in
+    # a list before a seal, the payload is whole only if the seal is read as the second element.
+    seal = F.xxhash64("payload")
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(sealed, f"array<struct<{_JSON_FIELDS}>>", _STRICT_JSON)
+    report = F.when(F.get("parsed", 1)["seal"] == seal, F.get("parsed", 0))
+    return with_column_once(feed, "parsed", parsed).withColumn("report", report)
+
+
+def _reported(name: str) -> Column:
+    field = F.col(f"report.{name}")
+    return cast_if_like(field, _TIME_PATTERN, "timestamp_ntz") if name in _TIMES else field
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
@@ -40,18 +53,14 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     `withdrawal` for a null payload, `malformed` for anything but one complete JSON object, and
     otherwise `accepted` or `rejected` by the Silver rules, apart from the month rule.
     """
-    # Spark stops reading after the first JSON value and would overlook whatever follows it. Put in
-    # a list before a seal, the payload is whole only if the seal is read as the second element.
-    sealed = F.expr("""concat('[', payload, ',{"seal":', xxhash64(payload), '}]')""")
-    parsed = F.from_json(sealed, f"array<struct<{_JSON_FIELDS}>>", _STRICT_JSON)
-    report = "if(get(parsed, 1).seal = xxhash64(payload), get(parsed, 0), NULL)"
-    status = f"""CASE WHEN payload IS NULL THEN 'withdrawal'
-                      WHEN report IS NULL THEN 'malformed'
-                      WHEN {IS_SOUND} THEN 'accepted'
-                      ELSE 'rejected' END"""
+    status = (
+        F.when(F.isnull("payload"), "withdrawal")
+        .when(F.isnull("report"), "malformed")
+        .when(is_sound(), "accepted")
+        .otherwise("rejected")
+    )
     return (
-        with_column_once(feed, "parsed", parsed)
-        .selectExpr(*ENVELOPE, "payload", f"{report} AS report")
-        .selectExpr("*", *map(_value, TRIP))
-        .selectExpr(*ENVELOPE, "payload", *TRIP, f"{status} AS status")
+        _with_report(feed)
+        .withColumns({name: _reported(name) for name in TRIP})
+        .select(*FEED, *TRIP, status.alias("status"))
     )

@@ -13,10 +13,13 @@ from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake import filesystem
 from meterlake.errors import MissingFilesError
-from meterlake.functions.casts import convert, quoted, text_literal
+from meterlake.functions.casts import convert
+from meterlake.functions.numbers import ColumnOrName
+from meterlake.functions.sql_text import quoted
 from meterlake.periods import DEFAULT_PERIOD, Period, month_of
 from meterlake.schema import FILE_MONTH, LANDING, SOURCE_FILE, TRIP, require_columns
 from meterlake.session import run_together
@@ -62,18 +65,22 @@ def monthly_files(
     ]
 
 
-def _open_if_present(spark: SparkSession, file: LandingFile) -> DataFrame | None:
-    if not filesystem.exists(spark, file.path):
-        return None
+def require_files(spark: SparkSession, files: Sequence[LandingFile]) -> None:
+    """Raise one error that names all the files that have not arrived."""
+    if not files:
+        raise ValueError("No landing files are declared")
+    if missing := [file.name for file in files if not filesystem.exists(spark, file.path)]:
+        raise MissingFilesError(missing)
+
+
+def _open(spark: SparkSession, file: LandingFile) -> DataFrame:
     return spark.read.load(filesystem.escape_glob(file.path), file.file_format, **file.options)
 
 
 def open_files(spark: SparkSession, files: Sequence[LandingFile]) -> list[DataFrame]:
-    """Each file as it is stored. One error names all the files that are missing."""
-    opened = run_together(spark, [partial(_open_if_present, spark, file) for file in files])
-    if missing := [file.name for file, rows in zip(files, opened) if rows is None]:
-        raise MissingFilesError(missing)
-    return opened
+    """Each file as it is stored; their footers are read side by side."""
+    require_files(spark, files)
+    return run_together(spark, [partial(_open, spark, file) for file in files])
 
 
 def normalize(stored: DataFrame, file: LandingFile, columns: Iterable[str] = TRIP) -> DataFrame:
@@ -88,20 +95,23 @@ def normalize(stored: DataFrame, file: LandingFile, columns: Iterable[str] = TRI
     require_columns(origins, file.name)
 
     any_case = {name.lower(): origin for name, origin in origins.items()}
-    zone = stored.sparkSession.conf.get("spark.sql.session.timeZone")
 
-    def value_of(name: str) -> str:
+    def standard(name: str) -> ColumnOrName:
         if name == ROW_POSITION:
-            return f"xxhash64({text_literal(file.name)}, _metadata.file_name, _metadata.row_index)"
+            place = "_metadata.file_name", "_metadata.row_index"
+            return F.xxhash64(F.xxhash64(F.lit(file.name)), *place).alias(name)
         origin = origins.get(name) or any_case.get(name.lower())
         if origin is None:
-            return f"CAST(NULL AS {LANDING[name]})"
-        return convert(quoted(origin), stored_types[origin], LANDING[name], zone)
-
-    return stored.selectExpr(
-        *[f"{value_of(name)} AS {name}" for name in columns],
-        f"{text_literal(file.name)} AS {SOURCE_FILE}",
-        f"DATE '{file.month}' AS {FILE_MONTH}",
+            return F.lit(None).cast(LANDING[name]).alias(name)
+        types = stored_types[origin], LANDING[name]
+        if origin == name and types[0] == types[1]:
+            return name
+        return convert(stored.sparkSession, F.col(quoted(origin)), *types).alias(name)
+
+    return stored.select(
+        *map(standard, columns),
+        F.lit(file.name).alias(SOURCE_FILE),
+        F.lit(file.month).alias(FILE_MONTH),
     )
 
 
@@ -117,8 +127,6 @@ def read_landing(
 
     Missing files and columns are reported from the files' footers, before any row is read.
     """
-    if not files:
-        raise ValueError("No landing files are declared")
     names = list(columns)
     opened = open_files(spark, files)
     return union_all(normalize(rows, file, names) for rows, file in zip(opened, files))

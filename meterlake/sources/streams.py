@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterlake import filesystem
+from meterlake.schema import Schema, ddl
 from meterlake.sources.landing import LandingFile, normalize, open_files
 
 _STREAM_OPTIONS = {
@@ -19,7 +20,7 @@ _STREAM_OPTIONS = {
 
 
 def _stream(
-    spark: SparkSession, path: str, schema: StructType, file_format: str, **options: str
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str, **options: str
 ) -> DataFrame:
     source = filesystem.escape_glob(path)
     if not filesystem.is_folder(spark, path):
@@ -28,10 +29,9 @@ def _stream(
     return spark.readStream.load(source, file_format, schema, **(_STREAM_OPTIONS | options))
 
 
-def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file or folder as a stream, with the schema of what has arrived so far."""
-    schema = spark.read.parquet(filesystem.escape_glob(path)).schema
-    return _stream(spark, path, schema, "parquet")
+def stream_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """A Parquet file, or a folder that may still be empty, as a stream."""
+    return _stream(spark, path, ddl(schema), "parquet")
 
 
 def stream_landing(spark: SparkSession, files: Sequence[LandingFile]) -> list[DataFrame]:

@@ -22,5 +22,5 @@ def with_shared_tables(select: str) -> str:
 
 
 def statement(name: str) -> str:
-    """The complete statement of a file, such as `analytics/monthly_trend`."""
+    """The complete statement of a file, such as `analytics/daily_peaks`."""
     return with_shared_tables(_text(name))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.casts import text_literal
 from meterlake.periods import DEFAULT_PERIOD, Period
 from meterlake.schema import Schema
 from meterlake.sinks.keyed import KeyedTable
@@ -22,7 +23,12 @@ READINESS: Schema = {
 
 def readiness_table(path: str, buckets: int = 8) -> KeyedTable:
     """The table for `folder_readiness`. Keep `buckets` the same for the life of the table."""
-    return KeyedTable(path, READINESS, ("folder",), f"pmod(xxhash64(folder), {buckets})")
+    return KeyedTable(path, READINESS, ("folder",), F.xxhash64("folder"), buckets)
+
+
+def _arrival_of(month: date) -> Column:
+    is_expected = F.col("file_name") == month.strftime(FILE_NAME_PATTERN)
+    return F.max(F.when(is_expected & (F.col("size_bytes") > 0), F.col("modified_at")))
 
 
 def folder_readiness(arrivals: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -31,22 +37,18 @@ def folder_readiness(arrivals: DataFrame, period: Period = DEFAULT_PERIOD) -> Da
     A file counts if its name is exactly the expected one and it is not empty. A folder's state is
     one arrival time per month, however many entries it has and in whatever order they come.
     """
-    arrival_columns = {month: f"arrived_{month:%Y_%m}" for month in period.months}
-    arrival_times = arrivals.groupBy("folder").agg(
-        *[
-            F.expr(
-                f"""max(modified_at) FILTER (WHERE size_bytes > 0
-                    AND file_name = {text_literal(month.strftime(FILE_NAME_PATTERN))}) AS {name}"""
-            )
-            for month, name in arrival_columns.items()
-        ]
-    )
-    arrived = f"array_compact(array({', '.join(arrival_columns.values())}))"
-    missing = [f"WHEN {name} IS NULL THEN '{m:%Y-%m}'" for m, name in arrival_columns.items()]
-    return arrival_times.selectExpr(
-        "folder",
-        f"size({arrived}) AS months_arrived",
-        f"months_arrived = {len(arrival_columns)} AS is_ready",
-        f"if(is_ready, array_max({arrived}), NULL) AS ready_at",
-        f"CASE {' '.join(missing)} END AS first_missing_month",
+    months = {f"{month:%Y-%m}": month for month in period.months}
+    arrived = F.array_compact(F.array(*months))
+    is_ready = F.size(arrived) == len(months)
+    first_missing = F.coalesce(*[F.when(F.isnull(label), label) for label in months])
+    return (
+        arrivals.groupBy("folder")
+        .agg(*[_arrival_of(month).alias(label) for label, month in months.items()])
+        .select(
+            "folder",
+            F.size(arrived).alias("months_arrived"),
+            is_ready.alias("is_ready"),
+            F.when(is_ready, F.array_max(arrived)).alias("ready_at"),
+            first_missing.alias("first_missing_month"),
+        )
     )

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.gold import measures
+from meterlake.functions.times import slot_start
+from meterlake.operators.gold import negative_amount_count, trip_count
 from meterlake.schema import AMOUNT, PICKUP, VENDOR, Schema
 from meterlake.sinks.keyed import KeyedTable
 
@@ -24,25 +25,24 @@ QUARTERS: Schema = {
 
 def quarters_table(path: str) -> KeyedTable:
     """The table for `quarter_sums`, bucketed by month."""
-    month = "year(quarter_start) * 100 + month(quarter_start)"
+    month = F.year("quarter_start") * 12 + F.month("quarter_start")
     return KeyedTable(path, QUARTERS, ("quarter_start", VENDOR), month)
 
 
 def quarter_sums(trips: DataFrame) -> DataFrame:
     """Trips and amounts for each vendor and quarter of an hour."""
-    return trips.groupBy(F.window(PICKUP, "15 minutes").start.alias("quarter_start"), VENDOR).agg(
-        *measures("trip_count", "negative_amount_count"), F.sum(AMOUNT).alias("amount_sum")
+    return trips.groupBy(slot_start(PICKUP, "15 minutes").alias("quarter_start"), VENDOR).agg(
+        trip_count(), negative_amount_count(), F.sum(AMOUNT).alias("amount_sum")
     )
 
 
 def sliding_hours(quarters: DataFrame) -> DataFrame:
     """One row for each vendor and each hour, starting at any quarter, in which it has a pickup."""
-    return (
-        quarters.groupBy(F.window("quarter_start", "60 minutes", "15 minutes"), VENDOR)
-        .agg(
-            F.expr("sum(trip_count) AS trip_count"),
-            F.expr("sum(negative_amount_count) AS negative_amount_count"),
-            F.expr("sum(amount_sum) / sum(trip_count) AS average_total_amount"),
-        )
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
+    hour = F.window("quarter_start", "60 minutes", "15 minutes")
+    return quarters.groupBy(
+        hour.start.alias("window_start"), hour.end.alias("window_end"), VENDOR
+    ).agg(
+        F.sum("trip_count").alias("trip_count"),
+        F.sum("negative_amount_count").alias("negative_amount_count"),
+        (F.sum("amount_sum") / F.sum("trip_count")).alias("average_total_amount"),
     )

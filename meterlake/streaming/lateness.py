@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import seconds_between
+from meterlake.functions.times import seconds_between, slot_start
 from meterlake.schema import DROPOFF, Schema
 from meterlake.sinks.keyed import KeyedTable
 from meterlake.streaming.messages import first_deliveries
@@ -21,23 +21,23 @@ LATENESS: Schema = {
 
 def lateness_table(path: str) -> KeyedTable:
     """The table for `report_lateness`, bucketed by month of the year."""
-    return KeyedTable(path, LATENESS, ("hour_start",), "month(hour_start)")
+    return KeyedTable(path, LATENESS, ("hour_start",), F.month("hour_start"))
 
 
 def report_lateness(messages: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """For each clock hour of dropoff, how long after it the trips' first reports were received."""
-    delays = messages.where(f"revision = 1 AND {DROPOFF} IS NOT NULL").select(
+    delays = messages.where((F.col("revision") == 1) & F.isnotnull(DROPOFF)).select(
         "message_id",
-        F.window(DROPOFF, "1 hour").start.alias("hour_start"),
+        slot_start(DROPOFF, "1 hour").alias("hour_start"),
         seconds_between(DROPOFF, "received_at").alias("delay"),
     )
     return (
         first_deliveries(delays)
         .groupBy("hour_start")
         .agg(
-            F.expr("count(1) AS message_count"),
-            F.expr(f"count_if(delay > {int(late_after_seconds)}) AS late_count"),
-            F.expr("count_if(delay < 0) AS early_count"),
-            F.expr("max(delay) AS max_delay_seconds"),
+            F.count("*").alias("message_count"),
+            F.count_if(F.col("delay") > late_after_seconds).alias("late_count"),
+            F.count_if(F.col("delay") < 0).alias("early_count"),
+            F.max("delay").alias("max_delay_seconds"),
         )
     )

@@ -20,7 +20,7 @@ from meterlake.operators.gold import hourly_passengers, monthly_amount
 from meterlake.operators.silver import as_silver, valid_trips
 from meterlake.periods import DEFAULT_HOURLY_MONTH, month_of
 from meterlake.schema import HOUR, MONTH
-from meterlake.sinks.datasets import Folder
+from meterlake.sinks.folders import Folder
 from meterlake.sources.landing import LandingFile, union_all
 from meterlake.sources.streams import stream_landing
 from meterlake.streaming.runs import StreamRun

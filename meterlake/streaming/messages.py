@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterlake.functions.numbers import quotient
 from meterlake.schema import TRIP, Schema
-from meterlake.sinks.datasets import Folder
+from meterlake.sinks.folders import Folder
 from meterlake.sinks.keyed import DELETED, KeyedTable
-from meterlake.sources.feed import APPLIES, ENVELOPE
+from meterlake.sources.feed import ENVELOPE, applies
 from meterlake.streaming.runs import StreamRun
 
 SILVER_MESSAGES: Schema = {**ENVELOPE, **TRIP, "status": "string"}
@@ -70,13 +71,13 @@ def route_messages(messages: DataFrame, tables: MessageTables, run: StreamRun) -
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("batch_id", F.lit(batch_id)).persist()
         try:
-            silver.replace_partitions(batch.where(APPLIES).drop("payload"))
-            quarantine.replace_partitions(batch.where(f"NOT {APPLIES}"))
+            silver.replace_partitions(batch.where(applies()).drop("payload"))
+            quarantine.replace_partitions(batch.where(~applies()))
         finally:
             batch.unpersist()
 
     # Only the quarantine keeps payloads, so the others need not be shuffled.
-    lean = messages.selectExpr(*SILVER_MESSAGES, f"if({APPLIES}, NULL, payload) AS payload")
+    lean = messages.select(*SILVER_MESSAGES, F.when(~applies(), F.col("payload")).alias("payload"))
     return run.start(first_deliveries(lean), route, state_on_disk=True)
 
 
@@ -86,8 +87,7 @@ def current_trips_table(path: str, ids_per_run: int = 2**20, buckets: int = 1024
     Trips that are reported at about the same time have nearby ids. Runs of ids are therefore dealt
     to the buckets in turn, so that a batch rewrites only a few of them.
     """
-    bucket = f"pmod(trip_id DIV {ids_per_run}, {buckets})"
-    return KeyedTable(path, CURRENT_TRIPS, ("trip_id",), bucket)
+    return KeyedTable(path, CURRENT_TRIPS, ("trip_id",), quotient("trip_id", ids_per_run), buckets)
 
 
 def trip_changes(messages: DataFrame) -> DataFrame:
@@ -97,6 +97,6 @@ def trip_changes(messages: DataFrame) -> DataFrame:
     arrives late cannot revive the trip. Redeliveries cannot change a maximum.
     """
     fields = [name for name in CURRENT_TRIPS if name != "trip_id"]
-    ranked = F.expr(f"struct({', '.join(fields)}, status = 'withdrawal' AS {DELETED})")
-    winners = messages.where(APPLIES).groupBy("trip_id").agg(F.max(ranked).alias("winner"))
+    ranked = F.struct(*fields, (F.col("status") == "withdrawal").alias(DELETED))
+    winners = messages.where(applies()).groupBy("trip_id").agg(F.max(ranked).alias("winner"))
     return winners.select("trip_id", "winner.*")

@@ -5,22 +5,21 @@ Each works off its tables as streams, with a new checkpoint, and reads back what
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake import filesystem
 from meterlake.operators.presentation import gold_buckets
 from meterlake.operators.silver import valid_trips
 from meterlake.schema import TRIP
 from meterlake.sinks.keyed import KeyedTable
 from meterlake.sinks.scratch import scratch_dataset, scratch_layers
-from meterlake.sources.feed import parse_messages
+from meterlake.sources.feed import FEED, parse_messages
 from meterlake.sources.landing import union_all
+from meterlake.sources.listing import LISTING
 from meterlake.sources.streams import stream_landing, stream_parquet
 from meterlake.sources.tables import monthly_tables, table_path
 from meterlake.streaming import arrivals, demand, lateness, messages, shifts
 from meterlake.streaming.layers import ingest_silver, maintain_gold
+from meterlake.streaming.meters import FeedTables
 from meterlake.streaming.runs import StreamRun, wait_for
 from meterlake.workspace import scratch_folder
 
@@ -29,13 +28,16 @@ def _new_run(spark: SparkSession) -> StreamRun:
     return StreamRun(scratch_folder(spark, "stream"))
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_messages(stream_parquet(spark, table_path(data_dir, "trip_feed")))
+def _new_feed_tables(spark: SparkSession) -> FeedTables:
+    return FeedTables(scratch_folder(spark, "feed"))
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_messages(stream_parquet(spark, table_path(data_dir, "trip_feed"), FEED))
 
 
-def _upserted(changes: DataFrame, table_at: Callable[[str], KeyedTable]) -> DataFrame:
+def _upserted(changes: DataFrame, table: KeyedTable) -> DataFrame:
     spark = changes.sparkSession
-    table = table_at(scratch_dataset(spark, "table").path)
     wait_for(_new_run(spark).upsert(changes, table))
     return table.read(spark)
 
@@ -58,36 +60,46 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landing_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landing folders hold all their months, from the stream of file arrivals."""
-    listing = stream_parquet(spark, table_path(data_dir, "landing_files"))
-    return _upserted(arrivals.folder_readiness(listing), arrivals.readiness_table)
+    listing = stream_parquet(spark, table_path(data_dir, "landing_files"), LISTING)
+    table = arrivals.readiness_table(scratch_dataset(spark, "readiness").path)
+    return _upserted(arrivals.folder_readiness(listing), table)
 
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's trips and amounts over the last hour, moving every fifteen minutes."""
     trips = valid_trips(union_all(stream_landing(spark, monthly_tables(data_dir))))
-    return demand.sliding_hours(_upserted(demand.quarter_sums(trips), demand.quarters_table))
+    table = demand.quarters_table(scratch_dataset(spark, "quarters").path)
+    return demand.sliding_hours(_upserted(demand.quarter_sums(trips), table))
 
 
 def stream_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each meter message to Silver or to the quarantine, and list both with their status."""
-    root = scratch_folder(spark, "messages")
-    tables = messages.MessageTables(*(filesystem.join(root, n) for n in ("silver", "quarantine")))
-    wait_for(messages.route_messages(_feed(spark, data_dir), tables, _new_run(spark)))
+    tables = _new_feed_tables(spark).messages
+    wait_for(messages.route_messages(_messages(spark, data_dir), tables, _new_run(spark)))
     routed = tables.read_silver(spark).union(tables.read_quarantine(spark).drop("payload"))
-    return routed.selectExpr("message_id", "trip_id", *TRIP, "status")
+    return routed.select("message_id", "trip_id", *TRIP, "status")
 
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current trips after all reports, corrections and withdrawals of the feed."""
-    return _upserted(messages.trip_changes(_feed(spark, data_dir)), messages.current_trips_table)
+    changes = messages.trip_changes(_messages(spark, data_dir))
+    return _upserted(changes, _new_feed_tables(spark).current_trips)
+
+
+def stream_provisional_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly Gold from the feed's current trips, weeks before the monthly file arrives."""
+    tables, changes = _new_feed_tables(spark), messages.trip_changes(_messages(spark, data_dir))
+    wait_for(_new_run(spark).upsert(changes, tables.current_trips))
+    return tables.provisional_gold(spark)
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the trip reports of each hour arrive."""
-    return _upserted(lateness.report_lateness(_feed(spark, data_dir)), lateness.lateness_table)
+    hours = lateness.report_lateness(_messages(spark, data_dir))
+    return _upserted(hours, _new_feed_tables(spark).lateness)
 
 
 def stream_cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cab's working shifts, from its streamed trip reports."""
-    slots = _upserted(shifts.cab_slots(_feed(spark, data_dir)), shifts.cab_slots_table)
-    return shifts.shifts_of(slots)
+    slots = shifts.cab_slots(_messages(spark, data_dir))
+    return shifts.shifts_of(_upserted(slots, _new_feed_tables(spark).cab_slots))

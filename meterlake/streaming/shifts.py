@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import hour_number
+from meterlake.functions.times import ONE_HOUR, hour_number, seconds_between
+from meterlake.operators.silver import ends_in_order
 from meterlake.schema import DROPOFF, PICKUP, Schema
 from meterlake.sinks.keyed import KeyedTable
 from meterlake.streaming.messages import first_deliveries
@@ -30,23 +31,23 @@ CAB_SLOTS: Schema = {
 
 
 def cab_slots_table(path: str) -> KeyedTable:
-    """The table for `cab_slots`. Weeks are dealt to a thousand buckets in turn."""
-    slots_per_week = 7 * 24 // LONGEST_PAUSE_HOURS
-    return KeyedTable(path, CAB_SLOTS, ("cab_id", "slot"), f"pmod(slot DIV {slots_per_week}, 1000)")
+    """The table for `cab_slots`, bucketed by week."""
+    week = F.floor(F.col("slot") * LONGEST_PAUSE_HOURS / (7 * 24))
+    return KeyedTable(path, CAB_SLOTS, ("cab_id", "slot"), week)
 
 
 def cab_slots(messages: DataFrame) -> DataFrame:
     """Sums over the trips' first reports, for each cab and slot of pickup time."""
-    reports = messages.where(f"revision = 1 AND cab_id IS NOT NULL AND {DROPOFF} >= {PICKUP}")
+    reports = messages.where((F.col("revision") == 1) & F.isnotnull("cab_id") & ends_in_order())
     return (
         first_deliveries(reports.select("message_id", "cab_id", PICKUP, DROPOFF))
         .groupBy("cab_id", F.floor(hour_number(PICKUP) / LONGEST_PAUSE_HOURS).alias("slot"))
         .agg(
-            F.expr(f"min({PICKUP}) AS first_pickup"),
-            F.expr(f"max({PICKUP}) AS last_pickup"),
-            F.expr(f"max({DROPOFF}) AS last_dropoff"),
-            F.expr("count(1) AS report_count"),
-            F.expr(f"sum(bigint({DROPOFF} - {PICKUP})) AS occupied_seconds"),
+            F.min(PICKUP).alias("first_pickup"),
+            F.max(PICKUP).alias("last_pickup"),
+            F.max(DROPOFF).alias("last_dropoff"),
+            F.count("*").alias("report_count"),
+            F.sum(seconds_between(PICKUP, DROPOFF).cast("bigint")).alias("occupied_seconds"),
         )
     )
 
@@ -54,16 +55,16 @@ def cab_slots(messages: DataFrame) -> DataFrame:
 def shifts_of(slots: DataFrame) -> DataFrame:
     """One row for each cab and shift, the still open one included."""
     timeline = Window.partitionBy("cab_id").orderBy("slot")
-    after_pause = F.expr(f"first_pickup > previous_pickup + INTERVAL {LONGEST_PAUSE_HOURS} HOURS")
+    pause = F.col("first_pickup") - F.lag("last_pickup").over(timeline)
     return (
-        slots.withColumn("previous_pickup", F.lag("last_pickup").over(timeline))
-        .withColumn("shift", F.count_if(after_pause).over(timeline))
+        slots.withColumn("starts_shift", pause > LONGEST_PAUSE_HOURS * ONE_HOUR)
+        .withColumn("shift", F.count_if("starts_shift").over(timeline))
         .groupBy("cab_id", "shift")
         .agg(
-            F.expr("min(first_pickup) AS shift_start"),
-            F.expr("max(last_dropoff) AS shift_end"),
-            F.expr("sum(report_count) AS report_count"),
-            F.expr("sum(occupied_seconds) AS occupied_seconds"),
+            F.min("first_pickup").alias("shift_start"),
+            F.max("last_dropoff").alias("shift_end"),
+            F.sum("report_count").alias("report_count"),
+            F.sum("occupied_seconds").alias("occupied_seconds"),
         )
         .drop("shift")
     )

@@ -1,9 +1,17 @@
 """The command line, from its arguments to the published tables."""
 
+import json
+import shutil
+
 import pytest
 
 from meterlake import cli
 from meterlake.registry import ready_made_queries
+from meterlake.schema import PICKUP
+from meterlake.statements import statement
+from meterlake.streaming.meters import FeedTables
+from meterlake.streaming.shifts import shifts_of
+from tests.support import assert_matches_sql, raw_frame, trip
 
 
 @pytest.fixture
@@ -70,6 +78,65 @@ def test_streaming_twice_loads_once(command, landing, folders, tmp_path):
     assert "2023-05.parquet|5|1|0|1|3|3|" in command("reconcile", *may)
 
 
+def test_expectations_are_reported_and_enforced_on_request(command, landing, folders, caplog):
+    source = f"--landing-path={landing}"
+
+    assert "2023-05.parquet|pickup_in_month|5|1|0.2|0.05|false|" in command("check", source)
+    command("refresh", source, *folders, "--strict", status=1)
+
+    assert "Unmet expectations: yellow_tripdata_2023-05.parquet" in caplog.text
+
+
+def test_update_compact_and_rollback(command, landing, tmp_path):
+    source, tables = f"--landing-path={landing}", [f"--table-location={tmp_path}/t", "--partitioned"]
+    update = ["update", source, *tables, f"--load-log-path={tmp_path}/log"]
+
+    assert command(*update, "--last-month=2023-04").count("true") == 4
+    assert command(*update).count("true") == 1
+    command("compact", *tables)
+    assert "|yellow_trips|3|3|" in command("refresh", source, *tables, "--first-month=2023-05")
+    assert "|yellow_trips|7|7|" in command("rollback", *tables)
+
+
+def test_months_pulled_from_a_database_and_an_api_are_refreshed(spark, command, folders, tmp_path):
+    # Derby runs inside Spark's own process and opens no port; the API's page is a file.
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url, source = "jdbc:derby:memory:office;create=true", f"--landing-path={tmp_path}/landing"
+    raw_frame(spark, [trip("2023-04-02 08:00")] * 2).write.jdbc(url, "april", mode="overwrite")
+    (tmp_path / "1.json").write_text(json.dumps([trip()], default=str))
+
+    command("pull-database", url, "april", source, "--month=2023-04", f'--pickup-column="{PICKUP}"')
+    pages = [tmp_path.as_uri() + "/{page}.json", "--last-page=1"]
+    command("pull-api", *pages, source, "--month=2023-05")
+
+    assert "|yellow_trips|3|3|" in command("refresh", source, *folders, "--first-month=2023-04")
+
+
+def test_the_feed_job_keeps_all_its_tables(spark, command, tiny_dir, tmp_path):
+    tables = FeedTables(str(tmp_path / "feed"))
+
+    gold = command("feed", f"{tiny_dir}/trip_feed.parquet", tables.root, f"--checkpoint={tmp_path}")
+
+    assert "|2023-06-01|" in gold
+    assert tables.messages.read_quarantine(spark).count() > 0
+    for rows, expected in (
+        (tables.current_trips.read(spark), "current_trips"),
+        (tables.lateness.read(spark), "report_lateness"),
+        (shifts_of(tables.cab_slots.read(spark)), "cab_shifts"),
+    ):
+        assert_matches_sql(rows, statement(f"streaming/{expected}"), tiny_dir)
+
+
+def test_watching_may_start_before_anything_has_arrived(command, tiny_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    watch = ["watch", inbox, tmp_path / "ready", f"--checkpoint={tmp_path}/progress"]
+
+    assert "true" not in command(*watch)
+    shutil.copy(f"{tiny_dir}/landing_files.parquet", inbox)
+    assert "|5|true|" in command(*watch)
+
+
 def test_a_ready_made_query_is_shown_or_written(spark, command, tiny_dir, tmp_path):
     assert "|2023-05-01|" in command("query", "gold_monthly_amount", tiny_dir)
 

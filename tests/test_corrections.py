@@ -50,7 +50,7 @@ def test_resent_months_replace_only_themselves_in_every_layer(spark, landing, ma
 
     untouched = files_before_may()
     for june in ("inserted", "updated"):
-        changes = tuples(corrections.accept_resent(resent, layers))
+        changes = tuples(corrections.replace_months(resent, layers))
 
         assert changes[:4] == [(date(2023, m, 1), 10.0 * m, 1, 0, "kept") for m in range(1, 5)]
         assert changes[4] == (date(2023, 5, 1), 6.0, 2, 0, "updated")
@@ -62,7 +62,7 @@ def test_resent_months_replace_only_themselves_in_every_layer(spark, landing, ma
 
 def test_months_cannot_be_reloaded_into_flat_layers(tmp_path, resent):
     with pytest.raises(PublishError, match="partitioned by pickup_month"):
-        corrections.accept_resent(resent, Layers.in_folder(str(tmp_path)))
+        corrections.replace_months(resent, Layers.in_folder(str(tmp_path)))
 
 
 def test_an_unchanged_file_has_no_differences_but_a_dropped_copy_has(resent):

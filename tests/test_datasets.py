@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from meterlake import CatalogTable, Folder, PublishError
+from meterlake.functions.numbers import quotient
 from meterlake.session import session_settings, small_table
 from meterlake.sinks.keyed import DELETED, KeyedTable
 from tests.support import tuples
@@ -54,7 +55,18 @@ def test_an_empty_dataset_can_be_read(spark, dataset):
     assert tuples(dataset.read(spark, PAIR)) == []
 
 
-def test_a_dataset_is_not_replaced_from_its_own_files(spark, dataset):
+def test_a_cleared_partition_has_no_rows(spark, dataset):
+    dataset.replace(pairs(spark, (1, "old"), (2, "old")))
+
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for part in (2, 3):
+            dataset.clear_partition(spark, PAIR, part)
+
+    assert tuples(dataset.read(spark, PAIR)) == [(1, "old")]
+
+
+@pytest.mark.parametrize("dataset", ["folder", "orc folder", "managed table"], indirect=True)
+def test_a_dataset_with_one_copy_is_not_replaced_from_its_own_files(spark, dataset):
     dataset.replace(pairs(spark, (1, "only copy")))
 
     with pytest.raises(Exception, match="would destroy|UNSUPPORTED_OVERWRITE"):
@@ -90,9 +102,69 @@ def test_flat_files_are_not_added_to_a_partitioned_folder(spark, tmp_path):
         Folder(str(tmp_path)).append(pairs(spark, (2, "new")))
 
 
+@pytest.fixture(params=[(), ("part",)], ids=["flat", "partitioned"])
+def two_copies(request, spark, tmp_path):
+    """A table with a location, which holds one old row."""
+    spark.sql("DROP TABLE IF EXISTS default.switched")
+    table = CatalogTable("default.switched", request.param, location=str(tmp_path))
+    table.replace(pairs(spark, (1, "old")))
+    return table
+
+
+def test_a_table_with_two_copies_can_be_replaced_from_its_own_rows(spark, two_copies):
+    for _ in range(2):
+        two_copies.replace(two_copies.read(spark).selectExpr("part + 1 AS part", "text"))
+
+    assert tuples(two_copies.read(spark, PAIR)) == [(3, "old")]
+
+
+def test_a_reader_from_before_a_replace_can_finish(spark, two_copies):
+    files_being_read = two_copies.read(spark).inputFiles()
+
+    two_copies.replace(pairs(spark, (2, "new")))
+
+    assert tuples(spark.read.parquet(*files_being_read), "text") == [("old",)]
+    assert tuples(two_copies.read(spark, PAIR)) == [(2, "new")]
+
+
+def test_a_failed_replace_leaves_the_table_as_it_was(spark, two_copies):
+    failing = spark.range(4).selectExpr("1 part", "if(id < 3, 'new', raise_error('made up')) text")
+
+    with pytest.raises(Exception, match="made up"):
+        two_copies.replace(failing)
+    with pytest.raises(PublishError, match="no complete earlier copy"):
+        two_copies.restore_previous(spark)
+
+    assert tuples(two_copies.read(spark, PAIR)) == [(1, "old")]
+
+
+def test_a_replace_can_be_undone_and_redone(spark, two_copies):
+    two_copies.replace(pairs(spark).withColumnRenamed("text", "other"))
+
+    two_copies.restore_previous(spark)
+    assert tuples(two_copies.read(spark, PAIR)) == [(1, "old")]
+    two_copies.restore_previous(spark)
+    assert two_copies.read(spark).count() == 0
+
+
+def test_a_managed_table_keeps_no_earlier_copy_until_it_is_given_a_location(spark, tmp_path):
+    managed = CatalogTable("default.moved")
+    managed.replace(pairs(spark, (1, "first")))
+    with pytest.raises(PublishError, match="no earlier copy"):
+        managed.restore_previous(spark)
+
+    located = replace(managed, location=str(tmp_path))
+    for text in ("second", "third"):
+        located.replace(pairs(spark, (1, text)))
+    located.restore_previous(spark)
+
+    assert tuples(located.read(spark)) == [(1, "second")]
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    keyed = KeyedTable(str(tmp_path / "t"), {"id": "int", "text": "string"}, ("id",), "id DIV 10")
+    schema = {"id": "int", "text": "string"}
+    keyed = KeyedTable(str(tmp_path / "table"), schema, ("id",), quotient("id", 10))
     keyed.create_if_absent(spark)
     return keyed
 

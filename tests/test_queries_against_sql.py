@@ -15,6 +15,9 @@ STATEMENTS = {
     plans.gold_refresh_path: "plans/gold_buckets",
     plans.full_refresh_report: "plans/published_row_counts",
     plans.full_refresh_restart: "plans/published_trip_counts",
+    plans.incremental_refresh: "plans/extended_monthly_gold",
+    plans.refresh_rollback: "plans/published_trip_counts",
+    plans.silver_compaction: "plans/monthly_file_summary",
     plans.silver_refresh_table: "plans/trips_per_file",
     plans.gold_refresh_table_monthly: "plans/monthly_presentation",
     plans.gold_refresh_table_hourly: "plans/hourly_presentation",
@@ -40,6 +43,7 @@ STATEMENTS = {
     quality.required_columns_check: "quality/required_columns",
     quality.landing_schema_drift: "quality/schema_drift",
     quality.landing_column_profile: "quality/column_profile",
+    quality.landing_expectations: "quality/expectation_results",
     quality.stray_pickups_by_month: "quality/stray_pickups",
     quality.layer_reconciliation: "quality/row_accounts",
     quality.reversal_matching: "quality/matched_reversals",
@@ -62,6 +66,7 @@ STATEMENTS = {
     streaming.stream_sliding_demand: "streaming/sliding_hours",
     streaming.stream_feed_to_silver: "streaming/message_statuses",
     streaming.stream_feed_upsert: "streaming/current_trips",
+    streaming.stream_provisional_gold: "streaming/provisional_monthly_gold",
     streaming.stream_feed_lateness: "streaming/report_lateness",
     streaming.stream_cab_shifts: "streaming/cab_shifts",
 }

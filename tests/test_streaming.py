@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from meterlake import Folder, Layers, MissingFilesError, Period, full_refresh, monthly_files
 from meterlake.schema import INGESTED_AT, SILVER, TRIP
-from meterlake.sources.feed import parse_messages
+from meterlake.sources.feed import FEED, parse_messages
+from meterlake.sources.listing import LISTING
 from meterlake.sources.streams import stream_parquet
 from meterlake.statements import statement
 from meterlake.streaming import arrivals, lateness, messages, queries, shifts
@@ -51,10 +52,10 @@ def in_three_deliveries(spark, odd_dir, tmp_path, crash):
     def feed(table_name, start):
         table = pq.read_table(Path(odd_dir) / f"{table_name}.parquet")
         order = random.Random(5).sample(range(len(table)), len(table))
-        inbox = tmp_path / "inbox"
+        inbox, schema = tmp_path / "inbox", FEED if table_name == "trip_feed" else LISTING
 
         def job():
-            wait_for(start(stream_parquet(spark, str(inbox))))
+            wait_for(start(stream_parquet(spark, str(inbox), schema)))
 
         for delivery in range(3):
             add_part(inbox, table.take(order[delivery::3]))

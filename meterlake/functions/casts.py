@@ -5,6 +5,8 @@ Unreadable values become null and never raise, with or without ANSI mode.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,15 @@ from meterlake.periods import EPOCH
 
 _UTC_ZONES = frozenset({"UTC", "Etc/UTC", "GMT", "Z", "+00:00"})
 
-# What text must look like to be read. Spark's casts alone would also accept "1d" as a number
-# and "2023" as a time.
-_TEXT_PATTERNS = {
+DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+WHOLE_SECONDS = r"\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d"
+
+# What text must look like to be read as each type. Spark's casts alone would also accept "1d" as
+# a number and "2023" as a time, and would ignore a time's zone.
+TEXT_FORMS = {
     "bigint": r"[+-]?+\d++",
-    "double": r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)",
-    "timestamp_ntz": r"\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d",
+    "double": rf"(?:{DECIMAL}|NaN|-?Infinity)",
+    "timestamp_ntz": rf"{WHOLE_SECONDS}(?:\.\d++)?",
 }
 
 
@@ -27,11 +32,6 @@ def cast_if_like(text: Column, pattern: str, target_type: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(target_type))
 
 
-def from_text(text: Column, target_type: str) -> Column:
-    """Read a number or a time from text, ignoring outer spaces."""
-    return cast_if_like(F.trim(text), _TEXT_PATTERNS[target_type], target_type)
-
-
 def utc_wall_clock(spark: SparkSession, instant: Column) -> Column:
     """The UTC reading of a zoned timestamp, whatever the session's time zone.
 
@@ -42,12 +42,18 @@ def utc_wall_clock(spark: SparkSession, instant: Column) -> Column:
     return midnight(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
 
 
-def convert(spark: SparkSession, value: Column, stored_type: str, target_type: str) -> Column:
-    """Bring `value` from its stored type to `target_type`."""
+def convert(
+    spark: SparkSession,
+    value: Column,
+    stored_type: str,
+    target_type: str,
+    text_forms: Mapping[str, str] = TEXT_FORMS,
+) -> Column:
+    """Bring `value` from its stored type to `target_type`. Spaces around text are ignored."""
     if stored_type == target_type:
         return value
     if stored_type == "string":
-        return from_text(value, target_type)
+        return cast_if_like(F.trim(value), text_forms[target_type], target_type)
     if (stored_type, target_type) == ("timestamp", "timestamp_ntz"):
         return utc_wall_clock(spark, value)
     return value.try_cast(target_type)

@@ -51,7 +51,7 @@ class AdditiveModel:
 
 
 def _normal_equations(rows: DataFrame, target: Column, features: Sequence[Column]) -> DataFrame:
-    """For features `one` and `other`, the weight of the rows with both and their weighted target."""
+    """For features `one` and `other`, the weight of the rows with both and their weighted sum."""
     names = [f"feature_{index}" for index in range(len(features))]
     pairs = list(combinations_with_replacement(names, 2))
     each_pair = F.stack(F.lit(len(pairs)), *[name for pair in pairs for name in pair])

@@ -20,7 +20,7 @@ def compact_silver(spark: SparkSession, silver: Dataset, into: Dataset | None =
 
     Streams and merges leave many small files. Here Spark joins small months and splits large ones
     by `spark.sql.adaptive.advisoryPartitionSizeInBytes`, and the order lets filters on time skip
-    most of a file. A table with a location can be rewritten in place; any other Silver needs `into`.
+    most of a file. A table with a location can be rewritten in place; others need `into`.
     """
     balanced = silver.read(spark, SILVER).hint("rebalance", MONTH)
     (into or silver).replace(balanced.sortWithinPartitions(MONTH, PICKUP))

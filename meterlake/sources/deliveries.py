@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.casts import convert
+from meterlake.functions.casts import DECIMAL, TEXT_FORMS, WHOLE_SECONDS, convert
 from meterlake.operators.projection import with_column_once
 from meterlake.schema import FILE_MONTH, SOURCE_FILE, TRIP, require_columns
 
@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 _PREFIX = "yellow_tripdata_"
 _DATED_NAME = rf"\A{_PREFIX}(?!0000)\d\d\d\d-(?:0[1-9]|1[0-2])\.parquet\z"
 
+# Deliveries give times to the second, and no infinite numbers.
+_FORMS = {**TEXT_FORMS, "double": f"(?:{DECIMAL}|NaN)", "timestamp_ntz": WHOLE_SECONDS}
+
 
 def _names_a_month() -> Column:
     return F.col(SOURCE_FILE).rlike(_DATED_NAME)
@@ -27,9 +30,9 @@ def _names_a_month() -> Column:
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """The rows of files that name a real month, typed like landing rows and not yet validated."""
     require_columns(deliveries.columns)
-    stored_types = dict(deliveries.dtypes)
+    spark, stored_types = deliveries.sparkSession, dict(deliveries.dtypes)
     values = [
-        convert(deliveries.sparkSession, F.col(name), stored_types[name], sql_type).alias(name)
+        convert(spark, F.col(name), stored_types[name], sql_type, _FORMS).alias(name)
         for name, sql_type in TRIP.items()
     ]
     month = F.substring(SOURCE_FILE, len(_PREFIX) + 1, len("yyyy-MM")).try_cast("date")

@@ -127,9 +127,13 @@ def read_landing(
 
     Missing files and columns are reported from the files' footers, before any row is read.
     """
+    require_files(spark, files)
     names = list(columns)
-    opened = open_files(spark, files)
-    return union_all(normalize(rows, file, names) for rows, file in zip(opened, files))
+
+    def read(file: LandingFile) -> DataFrame:
+        return normalize(_open(spark, file), file, names)
+
+    return union_all(run_together(spark, [partial(read, file) for file in files]))
 
 
 def preview(spark: SparkSession, file: LandingFile, row_count: int = 20) -> DataFrame:

@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 from meterlake.schema import AMOUNT, DISTANCE, DROPOFF, PASSENGERS, PICKUP, ROUTE, VENDOR
 
 MONTHLY_TABLES = [f"trips_2023_{month:02d}" for month in range(1, 6)]
-TABLES = [*MONTHLY_TABLES, "green_trips", "resent_trips", "trip_feed", "landing_files", "taxi_zones"]
+OTHER_TABLES = ["green_trips", "resent_trips", "trip_feed", "landing_files", "taxi_zones"]
+TABLES = MONTHLY_TABLES + OTHER_TABLES
 
 NAN, INF = float("nan"), float("inf")
 MICROSECOND = timedelta(microseconds=1)
@@ -27,7 +28,9 @@ def _odd_trips(rows, month, draw):
     pickups = [start, start - MICROSECOND, end, end - MICROSECOND, noon, night, None]
     pickups += [datetime(1969, 12, 31, 23, 59), datetime(2023, 3, 12, 1, 59, 59, 500000)]
     lengths = [timedelta(0), MICROSECOND, -MICROSECOND, timedelta(hours=1), timedelta(days=200)]
-    amounts = [0.0, -0.0, 12.5, -12.5, 1e9, None] + {1: [NAN], 3: [INF], 4: [INF, -INF]}.get(month, [])
+    amounts = [0.0, -0.0, 12.5, -12.5, 1e9, None]
+    amounts += {1: [NAN], 3: [INF], 4: [INF, -INF]}.get(month, [])
+    parties = [None, 0, -1, 3] + ([2.5, NAN, INF] if month in (1, 5) else [])
 
     def odd_trip():
         pickup = draw.choice(pickups)
@@ -36,7 +39,7 @@ def _odd_trips(rows, month, draw):
             PICKUP: pickup,
             DROPOFF: draw.choice([None, *((pickup or noon) + length for length in lengths)]),
             AMOUNT: draw.choice(amounts),
-            PASSENGERS: draw.choice([None, 0, -1, 3] + ([2.5, NAN, INF] if month in (1, 5) else [])),
+            PASSENGERS: draw.choice(parties),
             DISTANCE: draw.choice([None, 0.0, -1.0, 2.0, NAN, 1e12]),
             "tip_amount": draw.choice([None, 1.0, NAN, -INF]),
             **{zone: draw.choice([None, 1, -5, 2**40]) for zone in ROUTE},
@@ -99,7 +102,8 @@ def _odd_messages(rows, draw):
 
 def _odd_listing(rows):
     entries = [("/landing/only_notes", "notes.txt", 1), ("/landing/dot", ".parquet", 1)]
-    entries += [("/landing/hollow", f"yellow_tripdata_2023-0{m}.parquet", m - 1) for m in range(1, 6)]
+    for month in range(1, 6):
+        entries.append(("/landing/hollow", f"yellow_tripdata_2023-0{month}.parquet", month - 1))
     return rows + [
         rows[0] | {"file_path": f"{at}/{name}", "folder": at, "file_name": name, "size_bytes": size}
         for at, name, size in entries

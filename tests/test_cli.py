@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -88,7 +89,8 @@ def test_expectations_are_reported_and_enforced_on_request(command, landing, fol
 
 
 def test_update_compact_and_rollback(command, landing, tmp_path):
-    source, tables = f"--landing-path={landing}", [f"--table-location={tmp_path}/t", "--partitioned"]
+    source = f"--landing-path={landing}"
+    tables = [f"--table-location={tmp_path}/tables", "--partitioned"]
     update = ["update", source, *tables, f"--load-log-path={tmp_path}/log"]
 
     assert command(*update, "--last-month=2023-04").count("true") == 4
@@ -146,3 +148,12 @@ def test_a_ready_made_query_is_shown_or_written(spark, command, tiny_dir, tmp_pa
 
 def test_every_ready_made_query_says_what_it_does():
     assert all(query.__doc__ for query in ready_made_queries().values())
+
+
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    commands = [job.__name__.replace("_", "-") for job in cli.COMMANDS]
+
+    for document, names in (("README.md", commands), ("docs/queries.md", ready_made_queries())):
+        text = (root / document).read_text()
+        assert [name for name in names if f"`{name}`" not in text] == []

@@ -120,7 +120,8 @@ def test_the_distinct_copy_keeps_each_trip_with_its_first_load(spark, landing, t
 def test_sample_estimates_stay_within_their_statistical_error(spark, any_dir):
     exact = select(
         """SELECT count(*) n, avg(total_amount) mean, stddev_pop(total_amount) deviation
-           FROM valid_trips WHERE isfinite(total_amount) GROUP BY pickup_month ORDER BY pickup_month""",
+           FROM valid_trips WHERE isfinite(total_amount)
+           GROUP BY pickup_month ORDER BY pickup_month""",
         any_dir,
     )
     estimates = sampled_monthly_amount(spark, any_dir).orderBy(MONTH).collect()

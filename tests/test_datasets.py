@@ -183,7 +183,8 @@ def merge(spark, table, tmp_path):
 
 
 def test_a_keyed_table_inserts_updates_and_deletes_in_touched_buckets_only(spark, table, merge):
-    assert merge(0, {1: "a", 2: "b", 3: None, 11: "c", 21: "d"}) == {1: "a", 2: "b", 11: "c", 21: "d"}
+    inserted = {1: "a", 2: "b", 11: "c", 21: "d"}
+    assert merge(0, inserted | {3: None}) == inserted
     untouched = [file for file in table.read(spark).inputFiles() if "bucket=2" in file]
 
     for _ in range(2):

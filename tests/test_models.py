@@ -22,7 +22,8 @@ PLAUSIBLE_AMOUNT = "total_amount > 0 AND total_amount <= 500"
 
 def trips_where(data_dir, *conditions):
     where = " AND ".join(["true", *conditions])
-    return select(f"SELECT *, duration_seconds / 60 AS minutes FROM valid_trips WHERE {where}", data_dir)
+    sql = f"SELECT *, duration_seconds / 60 AS minutes FROM valid_trips WHERE {where}"
+    return select(sql, data_dir)
 
 
 def root_mean_square(errors):
@@ -159,7 +160,8 @@ def test_every_trip_of_may_keeps_a_known_count_or_gets_the_predicted_one(spark,
     filled = f"if(abs({PASSENGERS}) < 1e308, {PASSENGERS}, predicted_count)"
 
     sound = imputed.where(f"predicted_count BETWEEN 0 AND 20 AND filled_count = {filled}")
-    assert_matches_sql(sound.drop("predicted_count", "filled_count"), with_shared_tables(may), any_dir)
+    unchanged = sound.drop("predicted_count", "filled_count")
+    assert_matches_sql(unchanged, with_shared_tables(may), any_dir)
 
 
 @pytest.mark.parametrize(("data", "ratio"), [("sample_dir", 0.99), ("tiny_dir", 1.03)])

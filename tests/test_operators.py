@@ -55,7 +55,9 @@ def test_percentiles_are_the_values_at_their_rounded_up_positions(spark, many_pa
     )
 
 
-@pytest.mark.parametrize(("max_keys", "expected"), [(3, [None, 0.0, NAN]), (2, [None, 0.0, NAN, 1.0])])
+@pytest.mark.parametrize(
+    ("max_keys", "expected"), [(3, [None, 0.0, NAN]), (2, [None, 0.0, NAN, 1.0])]
+)
 def test_rows_are_narrowed_only_by_keys_few_enough_to_broadcast(spark, max_keys, expected):
     rows = small_table(spark, zip([None, 0.0, NAN, 1.0]), {"key": "double"})
     wanted = small_table(spark, zip([None, -0.0, NAN]), {"key": "double"})

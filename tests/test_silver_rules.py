@@ -114,6 +114,16 @@ def test_unreadable_values_become_null_instead_of_failing(spark, ansi):
     assert typed == [(None,) * 5, (2, 1.0, -0.5, datetime(2023, 5, 10, 8), None)]
 
 
+def test_text_columns_keep_fractions_of_seconds_and_infinities(spark):
+    types = dict.fromkeys([VENDOR, PASSENGERS, AMOUNT, PICKUP, DROPOFF], "string")
+    row = ("1", "-Infinity", "1.0E9", "2023-05-31 23:59:59.999999", "2023-06-01T00:00:00.5")
+
+    (typed,) = tuples(normalize(small_table(spark, [row], types), MAY), *types)
+
+    assert typed[:3] == (1, float("-inf"), 1e9)
+    assert typed[4] - typed[3] == timedelta(microseconds=500_001)
+
+
 def batch_times(spark, ingested_at):
     silver = as_silver(valid_trips(landed(spark, [trip()] * 20)), ingested_at)
     return set(silver.repartition(4).toArrow()["ingested_at"].to_pylist())

@@ -88,7 +88,8 @@ def test_a_real_folder_is_listed_and_audited_in_order(spark, landing, tmp_path):
     ]
     assert [row.size_bytes for row in findings[:2]] == [0, None]
     assert len(findings) == 7 and findings[3].size_bytes > 0
-    assert tuples(audit_folder(spark, f"{landing}/archive", expected), "status") == [("missing",)] * 5
+    in_empty_folder = audit_folder(spark, f"{landing}/archive", expected)
+    assert tuples(in_empty_folder, "status") == [("missing",)] * 5
 
 
 def test_drift_is_unknown_for_a_column_that_the_first_month_lacks(spark):
@@ -142,7 +143,8 @@ def test_payloads_are_read_as_strictly_as_python_reads_json(spark):
         for at in draw.choices(range(len(whole) + 1), k=3000)
     }
     payloads |= {f"{whole},{whole}", f"{whole}]", f'{whole},{{"seal":0}}]', f"[{whole}]", '""', "7"}
-    payloads |= {f'{{"{AMOUNT}":NaN}}', f"{{'{VENDOR}':1}}", f'{{"{VENDOR}":{"9" * 30},"{AMOUNT}":1}}'}
+    payloads |= {f'{{"{AMOUNT}":NaN}}', f"{{'{VENDOR}':1}}"}
+    payloads |= {f'{{"{VENDOR}":{"9" * 30},"{AMOUNT}":1}}'}
     payloads |= {f'{{"{AMOUNT}":1,"{AMOUNT}":2}}', f'\n{{"seal":"wax","{VENDOR}":3}}\t'}
     rows = [(1, 1, 1, 1, datetime(2023, 5, 1), payload) for payload in payloads]
 

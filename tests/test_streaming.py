@@ -98,7 +98,8 @@ def test_new_months_and_parts_reach_silver_and_gold_once(spark, landing, tmp_pat
     refreshed = Layers.in_folder(str(tmp_path / "refreshed"))
     full_refresh(spark, files, refreshed)
     for read in (Layers.read_silver, Layers.read_monthly_gold, Layers.read_hourly_gold):
-        assert_same_rows(*(tuples(read(l, spark).drop(INGESTED_AT)) for l in (streamed, refreshed)))
+        found, wanted = (read(layers, spark).drop(INGESTED_AT) for layers in (streamed, refreshed))
+        assert_same_rows(tuples(found), tuples(wanted))
     assert unchanged and unchanged <= set(streamed.read_monthly_gold(spark).inputFiles())
 
 
@@ -138,10 +139,14 @@ def test_folder_readiness(spark, odd_dir, tmp_path, run, in_three_deliveries):
 def test_each_message_reaches_one_table_once(spark, odd_dir, tmp_path, run, in_three_deliveries):
     tables = messages.MessageTables(str(tmp_path / "silver"), str(tmp_path / "quarantine"))
 
-    in_three_deliveries("trip_feed", lambda s: messages.route_messages(parse_messages(s), tables, run))
+    def start(feed):
+        return messages.route_messages(parse_messages(feed), tables, run)
+
+    in_three_deliveries("trip_feed", start)
 
     silver, quarantine = tables.read_silver(spark), tables.read_quarantine(spark)
-    routed = silver.union(quarantine.drop("payload")).select("message_id", "trip_id", *TRIP, "status")
+    both = silver.union(quarantine.drop("payload"))
+    routed = both.select("message_id", "trip_id", *TRIP, "status")
     sent = spark.read.parquet(f"{odd_dir}/trip_feed.parquet")
     assert_matches_sql(routed, statement("streaming/message_statuses"), odd_dir)
     assert set(tuples(silver, "status")) == {("accepted",), ("withdrawal",)}

@@ -12,7 +12,14 @@ from meterlake.operators.gold import hourly_passengers, monthly_amount
 from meterlake.operators.silver import as_silver, rejected_rows, valid_trips
 from meterlake.periods import Period
 from meterlake.plans.incremental import refresh_changed
-from meterlake.plans.refresh import full_refresh, refresh_folders, refresh_gold, refresh_silver
+from meterlake.plans.refresh import (
+    full_refresh,
+    load_silver,
+    refresh_folders,
+    refresh_gold,
+    refresh_silver,
+    to_silver,
+)
 from meterlake.quality.expectations import Expectation, standard_expectations
 from meterlake.session import create_session
 from meterlake.sinks.catalog import CatalogTable, create_layer_schemas
@@ -38,6 +45,7 @@ __all__ = [
     "create_session",
     "full_refresh",
     "hourly_passengers",
+    "load_silver",
     "monthly_amount",
     "monthly_files",
     "normalize",
@@ -48,5 +56,6 @@ __all__ = [
     "refresh_silver",
     "rejected_rows",
     "standard_expectations",
+    "to_silver",
     "valid_trips",
 ]

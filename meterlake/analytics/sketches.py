@@ -34,7 +34,10 @@ def _lane() -> Column:
 
 
 def amount_quantiles(trips: DataFrame, levels: Sequence[int] = (1, 50, 90, 99)) -> DataFrame:
-    """Estimated amounts at the percentages `levels`, for each month and for `all` of them."""
+    """Estimated amounts at the percentages `levels`, for each month and for `all` of them.
+
+    The sketch draws random numbers, so estimates may differ between runs, within its error.
+    """
     size = F.lit(QUANTILE_SKETCH_SIZE)
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([n / 100 for n in levels]))
     return (

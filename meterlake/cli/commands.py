@@ -22,10 +22,9 @@ from meterlake.sinks.catalog import create_layer_schemas, list_schemas
 from meterlake.sinks.folders import Folder
 from meterlake.sources import external
 from meterlake.sources.declarations import load_declaration
-from meterlake.sources.deliveries import parse_deliveries, warn_of_undated_files
-from meterlake.sources.feed import FEED
+from meterlake.sources.deliveries import read_deliveries
 from meterlake.sources.listing import LISTING
-from meterlake.sources.streams import stream_parquet
+from meterlake.sources.streams import stream_feed, stream_parquet
 from meterlake.streaming.arrivals import folder_readiness, readiness_table
 from meterlake.streaming.layers import ingest_silver, maintain_gold
 from meterlake.streaming.meters import FeedTables, follow_feed
@@ -125,9 +124,9 @@ def update(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def resent(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show what resent files would change in Silver or, with --accept, apply them."""
-    deliveries = spark.read.parquet(args.deliveries)
-    warn_of_undated_files(deliveries)
-    trips, layers = materialized(valid_trips(parse_deliveries(deliveries))), options.layers(args)
+    layers = options.layers(args)
+    # Stored once, because parsing costs more than the several reads that follow.
+    trips = materialized(valid_trips(read_deliveries(spark, args.deliveries)))
     if args.accept:
         return corrections.replace_months(trips, layers, hourly_month=args.hourly_month)
     return corrections.month_diff(layers.read_silver(spark), trips)
@@ -173,7 +172,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the tables of messages, current trips, lateness and shifts from the meter feed."""
-    messages, tables = stream_parquet(spark, args.inbox, FEED), FeedTables(args.output)
+    messages, tables = stream_feed(spark, args.inbox), FeedTables(args.output)
     wait_for(*follow_feed(messages, tables, options.stream_run(args)))
     return tables.provisional_gold(spark)
 

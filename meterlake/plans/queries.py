@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from meterlake import filesystem
 from meterlake.functions.numbers import is_finite
 from meterlake.operators import gold, presentation
-from meterlake.operators.silver import as_silver, valid_trips
+from meterlake.operators.silver import as_silver
 from meterlake.periods import DEFAULT_HOURLY_MONTH, Period
 from meterlake.plans import copies, corrections, dashboard, upkeep
 from meterlake.plans.incremental import refresh_changed
 from meterlake.plans.refresh import (
     full_refresh,
+    load_silver,
     published_counts,
     refresh_folders,
     refresh_gold,
@@ -33,8 +34,7 @@ from meterlake.sinks.datasets import Dataset
 from meterlake.sinks.layers import Layers
 from meterlake.sinks.scratch import scratch_catalog, scratch_dataset, scratch_layers
 from meterlake.sources import tables
-from meterlake.sources.deliveries import parse_deliveries, warn_of_undated_files
-from meterlake.sources.landing import ROW_POSITION, union_all
+from meterlake.sources.landing import ROW_POSITION, open_files, union_all
 from meterlake.sources.tables import load_resent_trips, load_trips, monthly_tables
 from meterlake.workspace import materialized, scratch_folder
 
@@ -139,8 +139,8 @@ def gold_refresh_table_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_replaces_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a folder and a table that hold a raw month into Silver; list the columns they have."""
     files = monthly_tables(data_dir)
-    raw_month = spark.read.parquet(files[0].path)
-    silver = as_silver(load_trips(spark, data_dir), FIRST_LOAD_AT)
+    (raw_month,) = open_files(spark, files[:1])
+    silver = load_silver(spark, files, ingested_at=FIRST_LOAD_AT)
 
     def migrate(label: str, target: Dataset) -> DataFrame:
         target.replace(raw_month)
@@ -206,9 +206,7 @@ def silver_mapped_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_from_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows from files delivered as text; files that name no month are logged."""
-    deliveries = tables.read_table(spark, data_dir, "resent_trips")
-    warn_of_undated_files(deliveries)
-    return as_silver(valid_trips(parse_deliveries(deliveries)), RELOAD_AT)
+    return as_silver(load_resent_trips(spark, data_dir), RELOAD_AT)
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +246,7 @@ def late_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Silver without repeated trips and show what the repeats do to each month."""
-    silver = as_silver(load_trips(spark, data_dir), FIRST_LOAD_AT)
+    silver = load_silver(spark, monthly_tables(data_dir), ingested_at=FIRST_LOAD_AT)
     return copies.publish_distinct(silver, scratch_dataset(spark, "distinct_trips"))
 
 

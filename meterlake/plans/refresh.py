@@ -25,6 +25,7 @@ from meterlake.sources.landing import (
     FILE_NAME_PATTERN,
     LandingFile,
     monthly_files,
+    normalize,
     read_landing,
     union_all,
 )
@@ -34,6 +35,21 @@ log = logging.getLogger(__name__)
 REFRESH_REPORT: Schema = {"table_name": "string", "row_count": "bigint", "trips_covered": "bigint"}
 
 
+def load_silver(
+    spark: SparkSession, files: Sequence[LandingFile], *, ingested_at: datetime | None = None
+) -> DataFrame:
+    """The rows that a refresh from `files` would publish as Silver; nothing is written."""
+    return as_silver(valid_trips(read_landing(spark, files)), ingested_at)
+
+
+def to_silver(
+    raw: DataFrame, *, month: date, source_file: str, ingested_at: datetime | None = None
+) -> DataFrame:
+    """The Silver rows of one month's `raw` trips, wherever those were read from."""
+    file = LandingFile(source_file, path="", month=month)
+    return as_silver(valid_trips(normalize(raw, file)), ingested_at)
+
+
 def refresh_silver(
     spark: SparkSession,
     files: Sequence[LandingFile],

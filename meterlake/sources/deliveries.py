@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake import filesystem
 from meterlake.functions.casts import DECIMAL, TEXT_FORMS, WHOLE_SECONDS, convert
 from meterlake.operators.projection import with_column_once
 from meterlake.schema import FILE_MONTH, SOURCE_FILE, TRIP, require_columns
@@ -53,3 +54,11 @@ def warn_of_undated_files(deliveries: DataFrame) -> None:
     """Log every file that `parse_deliveries` leaves out, so that none vanishes unnoticed."""
     for name, row_count in undated_files(deliveries).toLocalIterator():
         log.warning("%s names no real month; its %d rows are not loaded", name, row_count)
+
+
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The parsed rows of the Parquet table at `path`; files that name no month are logged."""
+    deliveries = spark.read.parquet(filesystem.escape_glob(path))
+    parsed = parse_deliveries(deliveries)
+    warn_of_undated_files(deliveries)
+    return parsed

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from meterlake import filesystem
 from meterlake.schema import Schema, ddl
+from meterlake.sources.feed import FEED
 from meterlake.sources.landing import LandingFile, normalize, open_files
 
 _STREAM_OPTIONS = {
@@ -18,6 +19,9 @@ _STREAM_OPTIONS = {
     "maxBytesPerTrigger": str(256 * 2**30),
 }
 
+# A feed with more than this has enough Parquet row groups to keep all cores busy.
+_SMALL_FEED_BYTES_PER_CORE = 8 * 2**20
+
 
 def _stream(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str, **options: str
@@ -34,6 +38,17 @@ def stream_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return _stream(spark, path, ddl(schema), "parquet")
 
 
+def stream_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The meter messages that arrive as Parquet at `path`, not yet parsed.
+
+    Parsing JSON costs far more than moving it, and Spark cannot split a row group between tasks.
+    A small feed is therefore dealt to all cores first.
+    """
+    feed, cores = stream_parquet(spark, path, FEED), spark.sparkContext.defaultParallelism
+    is_small = filesystem.total_size(spark, path) < cores * _SMALL_FEED_BYTES_PER_CORE
+    return feed.repartition(cores) if is_small else feed
+
+
 def stream_landing(spark: SparkSession, files: Sequence[LandingFile]) -> list[DataFrame]:
     """For each file a stream of its rows, read with its own schema and not yet validated.
 

@@ -23,7 +23,7 @@ from meterlake.periods import DEFAULT_PERIOD, Period
 from meterlake.schema import TRIP
 from meterlake.session import run_together
 from meterlake.sources.declarations import declared_files, load_declaration
-from meterlake.sources.deliveries import parse_deliveries
+from meterlake.sources.deliveries import read_deliveries
 from meterlake.sources.landing import LandingFile, monthly_files, read_landing
 
 MONTHLY_TABLE = "trips_%Y_%m"
@@ -31,11 +31,13 @@ MONTHLY_TABLE_FILE = f"{MONTHLY_TABLE}.parquet"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the table called `name` is stored."""
     return filesystem.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table, as it is stored."""
+    return spark.read.parquet(filesystem.escape_glob(table_path(data_dir, name)))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -70,4 +72,4 @@ def load_trips(
 
 def load_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips of the files that were delivered later."""
-    return valid_trips(parse_deliveries(read_table(spark, data_dir, "resent_trips")))
+    return valid_trips(read_deliveries(spark, table_path(data_dir, "resent_trips")))

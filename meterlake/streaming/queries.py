@@ -12,10 +12,10 @@ from meterlake.operators.silver import valid_trips
 from meterlake.schema import TRIP
 from meterlake.sinks.keyed import KeyedTable
 from meterlake.sinks.scratch import scratch_dataset, scratch_layers
-from meterlake.sources.feed import FEED, parse_messages
+from meterlake.sources.feed import parse_messages
 from meterlake.sources.landing import union_all
 from meterlake.sources.listing import LISTING
-from meterlake.sources.streams import stream_landing, stream_parquet
+from meterlake.sources.streams import stream_feed, stream_landing, stream_parquet
 from meterlake.sources.tables import monthly_tables, table_path
 from meterlake.streaming import arrivals, demand, lateness, messages, shifts
 from meterlake.streaming.layers import ingest_silver, maintain_gold
@@ -33,7 +33,7 @@ def _new_feed_tables(spark: SparkSession) -> FeedTables:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_messages(stream_parquet(spark, table_path(data_dir, "trip_feed"), FEED))
+    return parse_messages(stream_feed(spark, table_path(data_dir, "trip_feed")))
 
 
 def _upserted(changes: DataFrame, table: KeyedTable) -> DataFrame:

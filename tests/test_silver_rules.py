@@ -11,6 +11,7 @@ from meterlake import (
     as_silver,
     normalize,
     rejected_rows,
+    to_silver,
     valid_trips,
 )
 from meterlake.schema import AMOUNT, DROPOFF, PASSENGERS, PICKUP, SILVER, VENDOR
@@ -26,7 +27,8 @@ def landed(spark, trips, file=MAY):
 
 def test_silver_has_nine_columns_in_order_and_drops_the_rest(spark):
     batch_time = datetime(2023, 6, 1, 12, tzinfo=timezone.utc)
-    silver = as_silver(valid_trips(landed(spark, [trip()])), batch_time)
+    raw = raw_frame(spark, [trip()])
+    silver = to_silver(raw, month=MAY.month, source_file=MAY.name, ingested_at=batch_time)
 
     assert silver.dtypes == list(SILVER.items())
     assert list(silver.toArrow().to_pylist()[0].values()) == [

@@ -34,18 +34,26 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute URI of `path`."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from the root, as a catalog needs it."""
+    storage, location = _resolve(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute `path` with special characters escaped, as Spark names its input files."""
     storage, location = _resolve(spark, path)
     return storage.makeQualified(location).toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
     storage, location = _resolve(spark, path)
     return storage.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path`, which must exist, is a folder."""
     storage, location = _resolve(spark, path)
     return storage.getFileStatus(location).isDirectory()
 

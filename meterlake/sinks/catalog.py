@@ -40,13 +40,18 @@ def qualified_name(catalog: str | None, *parts: str) -> str:
     return ".".join((catalog, *parts) if catalog else parts)
 
 
+def _location_clause(spark: SparkSession, path: str) -> str:
+    # The catalog would take a relative path from its own warehouse, not from the working folder.
+    return f"LOCATION {text_literal(filesystem.absolute(spark, path))}"
+
+
 def create_layer_schemas(
     spark: SparkSession, catalog: str | None = None, location: str | None = None
 ) -> None:
     """Create the landing, silver and gold schemas if absent, below `location` if one is given."""
     for layer in LAYER_SCHEMAS:
-        place = f" LOCATION {text_literal(filesystem.join(location, layer))}" if location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified_name(catalog, layer)}{place}")
+        place = _location_clause(spark, filesystem.join(location, layer)) if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified_name(catalog, layer)} {place}")
 
 
 def list_schemas(spark: SparkSession, catalog: str | None = None) -> list[str]:
@@ -77,15 +82,20 @@ class CatalogTable:
 
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
         """The published rows, with the columns of `schema` in its order if one is given."""
+        if not self.is_published(spark):
+            raise PublishError(f"{self} is not published")
         rows = spark.table(self.name)
         return rows if schema is None else rows.select(*schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, and the schema with them."""
+        spark, schema_name = rows.sparkSession, self.name.rpartition(".")[0]
+        if schema_name and not spark.catalog.databaseExists(schema_name):
+            raise PublishError(f"The schema {schema_name} does not exist; set it up first")
         if not self._keeps_two_copies:
             self._overwrite(rows, self.location)
             return
-        current = self._description(rows.sparkSession)
+        current = self._description(spark)
         spare = self._spare_copy(current)
         if current.get("type") == "MANAGED":
             # The catalog owns the present files, so Spark has to retire them this once.
@@ -153,10 +163,11 @@ class CatalogTable:
 
     def _point_at(self, copy: Folder, rows: DataFrame, current: dict[str, Any]) -> None:
         """Make the table show the folder `copy`, which holds `rows`. No file is touched."""
-        spark, location = rows.sparkSession, f"LOCATION {text_literal(copy.path)}"
+        spark = rows.sparkSession
+        location = _location_clause(spark, copy.path)
         is_flat = not self.partition_by and not current.get("partition_columns")
         has_format = current.get("provider") == self.table_format
-        if is_flat and has_format and self.read(spark).dtypes == rows.dtypes:
+        if is_flat and has_format and spark.table(self.name).dtypes == rows.dtypes:
             spark.sql(f"ALTER TABLE {self.name} SET {location}")
         else:
             # A new definition is completed under another name, so that no reader finds it empty.
@@ -178,7 +189,7 @@ class CatalogTable:
             writer_for(self, rows, "overwrite") as writer,
         ):
             if path is not None:
-                writer.option("path", path)
+                writer.option("path", filesystem.absolute(rows.sparkSession, path))
             writer.saveAsTable(self.name, overwriteSchema=True)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:

@@ -60,6 +60,6 @@ def refuse_own_input(rows: DataFrame, destination: str) -> None:
     spark = rows.sparkSession
     if not filesystem.exists(spark, destination):
         return
-    folder = comparable(filesystem.qualified(spark, destination))
+    folder = comparable(filesystem.uri(spark, destination))
     if any(comparable(file).startswith(folder) for file in rows.inputFiles()):
         raise PublishError(f"Replacing {destination} would destroy the files being read")

@@ -1,5 +1,6 @@
 """Replacing and updating folders, catalog tables and keyed tables."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -147,6 +148,25 @@ def test_a_replace_can_be_undone_and_redone(spark, two_copies):
     assert two_copies.read(spark).count() == 0
 
 
+def test_a_relative_location_is_taken_from_the_working_folder(spark, two_copies, tmp_path):
+    relative = replace(two_copies, location=os.path.relpath(tmp_path))
+
+    relative.replace(pairs(spark, (2, "new")))
+
+    assert tuples(relative.read(spark, PAIR)) == [(2, "new")]
+
+
+def test_a_missing_schema_is_noticed_before_anything_is_written(spark, tmp_path):
+    table = CatalogTable("nowhere.pairs", location=str(tmp_path / "pairs"))
+
+    with pytest.raises(PublishError, match="schema nowhere does not exist"):
+        table.replace(pairs(spark, (1, "new")))
+    with pytest.raises(PublishError, match="not published"):
+        table.read(spark)
+
+    assert not (tmp_path / "pairs").exists()
+
+
 def test_a_managed_table_keeps_no_earlier_copy_until_it_is_given_a_location(spark, tmp_path):
     managed = CatalogTable("default.moved")
     managed.replace(pairs(spark, (1, "first")))

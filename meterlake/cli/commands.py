@@ -20,7 +20,7 @@ from meterlake.quality.files import audit_folder
 from meterlake.registry import ready_made_queries
 from meterlake.sinks.catalog import create_layer_schemas, list_schemas
 from meterlake.sinks.folders import Folder
-from meterlake.sources import external
+from meterlake.sources import external, landing
 from meterlake.sources.declarations import load_declaration
 from meterlake.sources.deliveries import read_deliveries
 from meterlake.sources.listing import LISTING
@@ -51,7 +51,7 @@ def pull_database(spark: SparkSession, args: Namespace) -> None:
         connections=args.connections,
         properties=load_declaration(args.properties) if args.properties else None,
     )
-    external.land(extract, options.extract_file(args))
+    external.land(extract, options.one_file(args))
 
 
 def pull_api(spark: SparkSession, args: Namespace) -> None:
@@ -62,7 +62,7 @@ def pull_api(spark: SparkSession, args: Namespace) -> None:
         connections=args.connections,
         fetch=external.fetcher(load_declaration(args.headers) if args.headers else None),
     )
-    external.land(extract, options.extract_file(args))
+    external.land(extract, options.one_file(args))
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -71,6 +71,11 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return audit_folder(spark, args.landing_path, expected)
 
 
+def preview(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show some rows of one landing file, exactly as they are stored."""
+    return landing.preview(spark, options.one_file(args), args.show)
+
+
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report how each landing file does against the standard and the declared expectations."""
     expectations = options.expectations(args, with_standard=True)
@@ -173,7 +178,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the tables of messages, current trips, lateness and shifts from the meter feed."""
     messages, tables = stream_feed(spark, args.inbox), FeedTables(args.output)
-    wait_for(*follow_feed(messages, tables, options.stream_run(args)))
+    wait_for(*follow_feed(messages, tables, options.stream_run(args), args.remember))
     return tables.provisional_gold(spark)
 
 
@@ -204,9 +209,10 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 # Every subcommand with the groups of options that it takes.
 COMMANDS = {
     setup: [options.add_catalog],
-    pull_database: [options.add_database, options.add_extract],
-    pull_api: [options.add_api, options.add_extract],
+    pull_database: [options.add_database, options.add_one_file],
+    pull_api: [options.add_api, options.add_one_file],
     audit: [options.add_landing],
+    preview: [options.add_one_file],
     check: [options.add_landing],
     refresh: [options.add_load, options.add_quarantine],
     silver: [options.add_load, options.add_quarantine],
@@ -218,7 +224,7 @@ COMMANDS = {
     compact: [options.add_layers, options.add_compaction],
     rollback: [options.add_layers],
     stream: [options.add_landing, options.add_folders, options.add_stream_run],
-    feed: [options.add_inbox, options.add_stream_run],
+    feed: [options.add_inbox, options.add_stream_run, options.add_remember],
     watch: [options.add_inbox, options.add_period, options.add_stream_run],
     dashboard: [options.add_catalog],
     query: [options.add_query],

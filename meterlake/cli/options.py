@@ -122,14 +122,18 @@ def add_inbox(parser: ArgumentParser) -> None:
     parser.add_argument("output", help="folder to keep current")
 
 
-def add_extract(parser: ArgumentParser) -> None:
+def add_remember(parser: ArgumentParser) -> None:
+    purpose = 'forget message ids after a span such as "7 days"; needs a feed in arrival order'
+    parser.add_argument("--remember", metavar="SPAN", help=purpose)
+
+
+def add_one_file(parser: ArgumentParser) -> None:
     parser.add_argument("--month", type=month_of, required=True, metavar="YYYY-MM")
     parser.add_argument("--landing-path", default=DEFAULT_LANDING_PATH)
     parser.add_argument("--stored-as", default=FILE_NAME_PATTERN, help="strftime pattern")
-    parser.add_argument("--connections", type=int, default=8)
 
 
-def extract_file(args: Namespace) -> LandingFile:
+def one_file(args: Namespace) -> LandingFile:
     (file,) = monthly_files(args.landing_path, Period.of(args.month), args.stored_as)
     return file
 
@@ -139,6 +143,7 @@ def add_database(parser: ArgumentParser) -> None:
     parser.add_argument("table", help="table, or query in parentheses, with the month's trips")
     parser.add_argument("--pickup-column", default=PICKUP, help="as the database expects it")
     parser.add_argument("--properties", metavar="FILE", help="YAML or JSON with the JDBC login")
+    parser.add_argument("--connections", type=int, default=8)
 
 
 def add_api(parser: ArgumentParser) -> None:
@@ -147,6 +152,7 @@ def add_api(parser: ArgumentParser) -> None:
     parser.add_argument("--last-page", type=int, required=True)
     parser.add_argument("--json-lines", action="store_true", help="a page has one trip per line")
     parser.add_argument("--headers", metavar="FILE", help="YAML or JSON with the HTTP headers")
+    parser.add_argument("--connections", type=int, default=8)
 
 
 def add_query(parser: ArgumentParser) -> None:

@@ -27,6 +27,8 @@ CLIPPED: Schema = {
 # Keeps an amount that lies exactly on the limit from being removed by rounding.
 _ON_THE_LIMIT = 1 + 1e-12
 
+_AMOUNTS_PER_TASK = 500_000
+
 _MOMENTS_SQL = """
     SELECT pickup_month, sum(count) AS trips, min(total_amount) AS low, max(total_amount) AS high,
            sum(count * x) / sum(count) AS mean, sum(count * x * x) / sum(count) AS mean_square
@@ -102,8 +104,14 @@ def clipped_means(trips: DataFrame, deviations: float = 3.0) -> DataFrame:
     if deviations < 1:
         raise ValueError("Less than one deviation could remove every amount")
     frequencies = checkpointed(trips.where(is_finite(AMOUNT)).groupBy(MONTH, AMOUNT).count())
-    extents = frequencies.groupBy(MONTH).agg(F.sum("count"), F.min(AMOUNT), F.max(AMOUNT))
-    months = {month: _Month(*extent) for month, *extent in extents.collect()}
+    extents = (
+        frequencies.groupBy(MONTH)
+        .agg(F.count("*").alias("amounts"), F.sum("count"), F.min(AMOUNT), F.max(AMOUNT))
+        .collect()
+    )
+    months = {month: _Month(*extent) for month, _, *extent in extents}
+    # The passes are many and short, so they get no more tasks than their amounts call for.
+    frequencies = frequencies.coalesce(1 + sum(e.amounts for e in extents) // _AMOUNTS_PER_TASK)
 
     while changing := {month: m for month, m in months.items() if not m.is_settled}:
         for moments in _moments(frequencies, changing):

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep the layers and the meter feed's tables current.
 
-None of them sets a watermark: a row counts however late it comes. Each resumes from its
-checkpoint folder, and each write has the same outcome when Spark repeats a batch after a crash.
+None of them sets a watermark unless asked to: a row counts however late it comes. Each resumes from
+its checkpoint folder, and each write has the same outcome when Spark repeats a batch after a crash.
 """

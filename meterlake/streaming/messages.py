@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +13,7 @@ from meterlake.schema import TRIP, Schema
 from meterlake.sinks.folders import Folder
 from meterlake.sinks.keyed import DELETED, KeyedTable
 from meterlake.sources.feed import ENVELOPE, applies
+from meterlake.streaming.redeliveries import first_deliveries
 from meterlake.streaming.runs import StreamRun
 
 SILVER_MESSAGES: Schema = {**ENVELOPE, **TRIP, "status": "string"}
@@ -27,22 +25,6 @@ CURRENT_TRIPS: Schema = {
 }
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each `message_id` once, however much later it is delivered again.
-
-    A redelivery can come at any time, so the state holds every id, and nothing else. In a stream,
-    `dropDuplicates` sends all copies to one task without combining them first. They are therefore
-    thinned out within each Arrow batch, so that a storm of one message cannot swamp that task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
-
-
 @dataclass(frozen=True)
 class MessageTables:
     """Silver for accepted messages and withdrawals, and a quarantine for all the others."""
@@ -51,6 +33,7 @@ class MessageTables:
     quarantine_path: str
 
     def read_silver(self, spark: SparkSession) -> DataFrame:
+        """Accepted messages and withdrawals."""
         return Folder(self.silver_path).read(spark, SILVER_MESSAGES)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
@@ -58,10 +41,13 @@ class MessageTables:
         return Folder(self.quarantine_path).read(spark, QUARANTINED_MESSAGES)
 
 
-def route_messages(messages: DataFrame, tables: MessageTables, run: StreamRun) -> StreamingQuery:
+def route_messages(
+    messages: DataFrame, tables: MessageTables, run: StreamRun, remember: str | None = None
+) -> StreamingQuery:
     """Append each new parsed message to Silver or to the quarantine.
 
     Every batch has its own partition in both tables, which a repeat of the batch replaces.
+    `remember` is passed to `first_deliveries`.
     """
     silver = Folder(tables.silver_path, ("batch_id",))
     quarantine = Folder(tables.quarantine_path, ("batch_id",))
@@ -78,7 +64,7 @@ def route_messages(messages: DataFrame, tables: MessageTables, run: StreamRun) -
 
     # Only the quarantine keeps payloads, so the others need not be shuffled.
     lean = messages.select(*SILVER_MESSAGES, F.when(~applies(), F.col("payload")).alias("payload"))
-    return run.start(first_deliveries(lean), route, state_on_disk=True)
+    return run.start(first_deliveries(lean, remember), route, state_on_disk=True)
 
 
 def current_trips_table(path: str, ids_per_run: int = 2**20, buckets: int = 1024) -> KeyedTable:

@@ -15,7 +15,7 @@ from meterlake.functions.times import ONE_HOUR, hour_number, seconds_between
 from meterlake.operators.silver import ends_in_order
 from meterlake.schema import DROPOFF, PICKUP, Schema
 from meterlake.sinks.keyed import KeyedTable
-from meterlake.streaming.messages import first_deliveries
+from meterlake.streaming.redeliveries import DELIVERY, first_deliveries
 
 LONGEST_PAUSE_HOURS = 2
 
@@ -36,11 +36,14 @@ def cab_slots_table(path: str) -> KeyedTable:
     return KeyedTable(path, CAB_SLOTS, ("cab_id", "slot"), week)
 
 
-def cab_slots(messages: DataFrame) -> DataFrame:
-    """Sums over the trips' first reports, for each cab and slot of pickup time."""
+def cab_slots(messages: DataFrame, remember: str | None = None) -> DataFrame:
+    """Sums over the trips' first reports, for each cab and slot of pickup time.
+
+    `remember` is passed to `first_deliveries`.
+    """
     reports = messages.where((F.col("revision") == 1) & F.isnotnull("cab_id") & ends_in_order())
     return (
-        first_deliveries(reports.select("message_id", "cab_id", PICKUP, DROPOFF))
+        first_deliveries(reports.select(*DELIVERY, "cab_id", PICKUP, DROPOFF), remember)
         .groupBy("cab_id", F.floor(hour_number(PICKUP) / LONGEST_PAUSE_HOURS).alias("slot"))
         .agg(
             F.min(PICKUP).alias("first_pickup"),

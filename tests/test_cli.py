@@ -36,6 +36,7 @@ def test_refresh_audit_reconcile_and_recover(spark, command, landing, folders, t
     source = f"--landing-path={landing}"
 
     assert command("audit", source, "--last-month=2023-06").count("missing") == 1
+    assert "|1|1|20.0|2023-02-1008:00:00|" in command("preview", source, "--month=2023-02")
     report = command("refresh", source, *folders, f"--quarantine-path={tmp_path / 'rejects'}")
     assert "|yellow_trips|7|7|" in report
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 2

@@ -17,6 +17,7 @@ from meterlake.sources.streams import stream_parquet
 from meterlake.statements import statement
 from meterlake.streaming import arrivals, lateness, messages, queries, shifts
 from meterlake.streaming.layers import ingest_silver, maintain_gold
+from meterlake.streaming.meters import FeedTables, follow_feed
 from meterlake.streaming.runs import StreamRun, wait_for
 from tests.landing_folder import add_part, deliver
 from tests.support import assert_matches_sql, assert_same_rows, trip, tuples
@@ -171,3 +172,21 @@ def test_tables_kept_from_the_feed(
 
     result = result_of(table.read(spark)) if result_of else table.read(spark)
     assert_matches_sql(result, statement(f"streaming/{expected}"), odd_dir)
+
+
+def test_forgetting_old_ids_changes_nothing_for_a_feed_in_order(spark, tiny_dir, tmp_path, run):
+    sent = pq.read_table(Path(tiny_dir) / "trip_feed.parquet").sort_by("received_at")
+    inbox, tables = tmp_path / "inbox", FeedTables(str(tmp_path / "feed"))
+
+    # The second part delivers all of the first again, most of it after its ids are forgotten.
+    for part in (sent.slice(0, len(sent) // 2), sent):
+        add_part(inbox, part)
+        streams = follow_feed(stream_parquet(spark, str(inbox), FEED), tables, run, "1 day")
+        wait_for(*streams)
+
+    assert sum(batch.stateOperators[0].numRowsRemoved for batch in streams[0].recentProgress) > 0
+    routed = tables.messages.read_silver(spark), tables.messages.read_quarantine(spark)
+    assert sum(rows.count() for rows in routed) == len(sent["message_id"].unique())
+    hours, cab_shifts = tables.lateness.read(spark), shifts.shifts_of(tables.cab_slots.read(spark))
+    assert_matches_sql(hours, statement("streaming/report_lateness"), tiny_dir)
+    assert_matches_sql(cab_shifts, statement("streaming/cab_shifts"), tiny_dir)

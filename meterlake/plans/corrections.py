@@ -32,6 +32,7 @@ from meterlake.schema import (
 from meterlake.session import run_together, small_table
 from meterlake.sinks.datasets import Dataset
 from meterlake.sinks.layers import Layers
+from meterlake.sinks.writing import require_published
 from meterlake.sources.landing import LandingFile, read_landing
 from meterlake.workspace import checkpointed
 
@@ -117,6 +118,7 @@ def replace_months(
 ) -> DataFrame:
     """Carry the months of `trips` through Silver and Gold; return monthly Gold with its changes."""
     require_month_partitions(layers.silver, layers.monthly_gold)
+    require_published(trips.sparkSession, *layers.by_name().values())
     reload_months(trips, layers.silver, ingested_at=ingested_at)
     gold = upsert_monthly_gold(trips, layers.monthly_gold)
     if month_of(hourly_month) in months_of(gold.where(F.col("change_kind") != "kept")):

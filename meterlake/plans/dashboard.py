@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.errors import PublishError
 from meterlake.schema import (
     HOUR,
     HOURLY_GOLD,
@@ -19,7 +18,8 @@ from meterlake.schema import (
     SILVER_NAME,
     Schema,
 )
-from meterlake.sinks.catalog import qualified_name
+from meterlake.sinks.catalog import CatalogTable, qualified_name
+from meterlake.sinks.writing import require_published
 
 
 @dataclass(frozen=True)
@@ -37,12 +37,12 @@ class GoldView:
     def create(self, spark: SparkSession, catalog: str | None = None) -> None:
         """Create the view in the schema `gold`, or replace it."""
         view, table = (qualified_name(catalog, "gold", name) for name in (self.name, self.table))
-        if not spark.catalog.tableExists(table):
-            raise PublishError(f"{table} is not published")
+        require_published(spark, CatalogTable(table))
         shown = ", ".join(f"{self.shown_as.get(name, name)} AS {name}" for name in self.columns)
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {shown} FROM {table}")
 
     def read(self, spark: SparkSession, catalog: str | None = None) -> DataFrame:
+        """The rows that the view shows now."""
         return spark.table(qualified_name(catalog, "gold", self.name))
 
 

@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake import filesystem
+from meterlake.operators.gold import hourly_passengers
 from meterlake.operators.silver import valid_trips
-from meterlake.periods import DEFAULT_HOURLY_MONTH
+from meterlake.periods import DEFAULT_HOURLY_MONTH, month_of
 from meterlake.plans.corrections import (
     drop_months,
     months_of,
@@ -31,13 +32,14 @@ from meterlake.sinks.datasets import Dataset
 from meterlake.sinks.layers import Layers
 from meterlake.sources.landing import LandingFile, read_landing, require_files, union_all
 
-LOAD_LOG: Schema = {
+FINGERPRINTS: Schema = {
     SOURCE_FILE: "string",
     MONTH: "date",
     "part_count": "bigint",
     "size_bytes": "bigint",
     "fingerprint": "bigint",
 }
+LOAD_LOG: Schema = {**FINGERPRINTS, "hourly_month": "date"}
 
 
 def _fingerprint(spark: SparkSession, file: LandingFile) -> DataFrame:
@@ -52,7 +54,7 @@ def _fingerprint(spark: SparkSession, file: LandingFile) -> DataFrame:
         F.count("*"),
         F.sum("length"),
         F.bit_xor(F.xxhash64("path", "length", "modificationTime", F.lit(how_read))),
-    ).toDF(*LOAD_LOG)
+    ).toDF(*FINGERPRINTS)
 
 
 def fingerprints(spark: SparkSession, files: Sequence[LandingFile]) -> DataFrame:
@@ -61,6 +63,13 @@ def fingerprints(spark: SparkSession, files: Sequence[LandingFile]) -> DataFrame
     return union_all(run_together(spark, [partial(_fingerprint, spark, file) for file in files]))
 
 
+def _logged(spark: SparkSession, load_log: Dataset, layers: Layers) -> list[Row]:
+    """The entries of the log; none if it or one of the layers is not published."""
+    if all(dataset.is_published(spark) for dataset in (load_log, *layers.by_name().values())):
+        return load_log.read(spark, LOAD_LOG).collect()
+    return []
+
+
 def refresh_changed(
     spark: SparkSession,
     files: Sequence[LandingFile],
@@ -77,27 +86,31 @@ def refresh_changed(
     Without a log or a published layer, all have. Returns monthly Gold, with `reloaded` added.
     """
     require_month_partitions(layers.silver, layers.monthly_gold)
-    arrived = fingerprints(spark, files).collect()
+    hourly_month = month_of(hourly_month)
+    arrived, logged = fingerprints(spark, files).collect(), _logged(spark, load_log, layers)
+    loaded = {entry[: len(FINGERPRINTS)] for entry in logged}
+    changed = {month for _, month, *_ in loaded ^ set(map(tuple, arrived))}
+    to_load = [file for file in files if file.month in changed]
+    if to_load:
+        require_expectations(spark, to_load, expectations)
 
-    if all(dataset.is_published(spark) for dataset in (load_log, *layers.by_name().values())):
-        logged = load_log.read(spark, LOAD_LOG).collect()
-        changed = {entry[MONTH] for entry in set(arrived) ^ set(logged)}
-        filled = set()
-        if to_load := [file for file in files if file.month in changed]:
-            require_expectations(spark, to_load, expectations)
-            trips = valid_trips(read_landing(spark, to_load))
-            gold = replace_months(trips, layers, ingested_at=ingested_at, hourly_month=hourly_month)
-            filled = set(months_of(gold.where(F.col("change_kind") != "kept")))
-        drop_months(spark, layers, changed - filled, hourly_month=hourly_month)
-    else:
-        changed = {file.month for file in files}
-        require_expectations(spark, files, expectations)
+    if not logged:
         # Emptied first: if this run stops, an older log must not vouch for what it left behind.
         if load_log.is_published(spark):
             load_log.replace(small_table(spark, [], LOAD_LOG))
         refresh_silver(spark, files, layers.silver, ingested_at=ingested_at)
         refresh_gold(spark, layers, hourly_month=hourly_month)
+    else:
+        filled = set()
+        if to_load:
+            trips = valid_trips(read_landing(spark, to_load))
+            gold = replace_months(trips, layers, ingested_at=ingested_at, hourly_month=hourly_month)
+            filled = set(months_of(gold.where(F.col("change_kind") != "kept")))
+        drop_months(spark, layers, changed - filled, hourly_month=hourly_month)
+        if hourly_month not in changed | {logged[0].hourly_month}:
+            layers.hourly_gold.replace(hourly_passengers(layers.read_silver(spark), hourly_month))
 
-    if changed:
-        load_log.replace(small_table(spark, arrived, LOAD_LOG).coalesce(1))
+    entries = [(*entry, hourly_month) for entry in arrived]
+    if set(entries) != set(logged):
+        load_log.replace(small_table(spark, entries, LOAD_LOG))
     return layers.read_monthly_gold(spark).withColumn("reloaded", F.col(MONTH).isin(changed))

@@ -4,15 +4,24 @@ WITH compared AS (
     UNION ALL
     SELECT (pickup_month + INTERVAL 1 MONTH)::DATE, total_amount, false FROM valid_trips
 ),
-shares AS (
+counted AS (
     SELECT
         pickup_month,
-        count(*) FILTER (is_own) OVER whole AS trip_count,
-        count(*) FILTER (NOT is_own) OVER whole AS previous_trip_count,
-        count(*) FILTER (is_own) OVER up_to / trip_count AS own_share,
-        count(*) FILTER (NOT is_own) OVER up_to / previous_trip_count AS previous_share
+        total_amount,
+        count(*) FILTER (is_own) AS own,
+        count(*) FILTER (NOT is_own) AS previous
     FROM compared
     WHERE isfinite(total_amount)
+    GROUP BY ALL
+),
+shares AS (
+    SELECT
+        pickup_month,
+        (sum(own) OVER whole)::BIGINT AS trip_count,
+        (sum(previous) OVER whole)::BIGINT AS previous_trip_count,
+        sum(own) OVER up_to / trip_count AS own_share,
+        sum(previous) OVER up_to / previous_trip_count AS previous_share
+    FROM counted
     WINDOW whole AS (PARTITION BY pickup_month), up_to AS (whole ORDER BY total_amount)
 )
 SELECT

@@ -26,6 +26,7 @@ from meterlake.sinks.writing import (
     is_plain_files,
     layout_mismatch,
     require_partitions,
+    require_published,
     writer_for,
 )
 
@@ -82,8 +83,7 @@ class CatalogTable:
 
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
         """The published rows, with the columns of `schema` in its order if one is given."""
-        if not self.is_published(spark):
-            raise PublishError(f"{self} is not published")
+        require_published(spark, self)
         rows = spark.table(self.name)
         return rows if schema is None else rows.select(*schema)
 
@@ -115,6 +115,7 @@ class CatalogTable:
         earlier = self._spare_copy(current)
         if current.get("type") != "EXTERNAL" or not earlier.is_published(spark):
             raise PublishError(f"{self} has no complete earlier copy at {earlier}")
+        earlier.require_layout(spark)
         # The schema is taken from the files; a copy without rows may have none to tell it.
         has_files = earlier.holds(spark, "[!_.]*")
         schema = None if has_files else dict(self.read(spark).dtypes)

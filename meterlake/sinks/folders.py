@@ -13,7 +13,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import filesystem
-from meterlake.errors import PublishError
 from meterlake.schema import Schema, ddl
 from meterlake.session import small_table
 from meterlake.sinks.writing import (
@@ -21,6 +20,7 @@ from meterlake.sinks.writing import (
     layout_mismatch,
     refuse_own_input,
     require_partitions,
+    require_published,
     writer_for,
 )
 
@@ -57,7 +57,7 @@ class Folder:
         """
         reader = spark.read.format(self.table_format)
         if is_plain_files(self):
-            self._require_published(spark)
+            require_published(spark, self)
             if schema is not None:
                 reader = reader.schema(ddl(schema))
         rows = reader.load(filesystem.escape_glob(self.path))
@@ -100,18 +100,16 @@ class Folder:
             with writer_for(self, small_table(spark, [], schema), "overwrite") as writer:
                 writer.save(self.path, replaceWhere=f"{column} = '{value}'")
 
-    def _require_published(self, spark: SparkSession) -> None:
-        if not self.is_published(spark):
-            raise PublishError(f"{self} is not published, or its last refresh did not finish")
-
-    def _prepare_for_update(self, spark: SparkSession) -> None:
-        """Refuse to mix two layouts in one folder, of which Spark would read only one."""
-        if not is_plain_files(self):
-            return
-        self.create_if_absent(spark)
-        self._require_published(spark)
+    def require_layout(self, spark: SparkSession) -> None:
+        """Refuse a folder that is stored in another layout; Spark would overlook its rows."""
         levels = [f"{name}=*/" for name in self.partition_by]
         files_too_high = ["".join(levels[:depth]) + "part-*" for depth in range(len(levels))]
         partitions_too_deep = "".join(levels) + "*=*"
         if any(self.holds(spark, pattern) for pattern in [*files_too_high, partitions_too_deep]):
             raise layout_mismatch(self)
+
+    def _prepare_for_update(self, spark: SparkSession) -> None:
+        if is_plain_files(self):
+            self.create_if_absent(spark)
+            require_published(spark, self)
+            self.require_layout(spark)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from meterlake import filesystem
 from meterlake.errors import PublishError
@@ -38,6 +38,13 @@ def writer_for(dataset: Dataset, rows: DataFrame, mode: str) -> Iterator[DataFra
         yield writer.partitionBy(*dataset.partition_by) if dataset.partition_by else writer
 
 
+def require_published(spark: SparkSession, *datasets: Dataset) -> None:
+    """Refuse a dataset that does not exist or is incomplete."""
+    for dataset in datasets:
+        if not dataset.is_published(spark):
+            raise PublishError(f"{dataset} is not published, or its last refresh did not finish")
+
+
 def require_partitions(dataset: Dataset) -> None:
     """Refuse a flat dataset, in which replacing a partition would replace everything."""
     if not dataset.partition_by:
@@ -46,8 +53,9 @@ def require_partitions(dataset: Dataset) -> None:
 
 def layout_mismatch(dataset: Dataset) -> PublishError:
     """The error for a dataset that is stored in another layout than it declares."""
-    layout = ", ".join(dataset.partition_by) or "nothing"
-    return PublishError(f"{dataset} is not partitioned by {layout}; refresh it in that layout")
+    columns = ", ".join(dataset.partition_by)
+    stored = f"is not partitioned by {columns}" if columns else "is partitioned"
+    return PublishError(f"{dataset} {stored}; name its true layout, or refresh it in this one")
 
 
 def refuse_own_input(rows: DataFrame, destination: str) -> None:

@@ -54,7 +54,8 @@ def read_database(
     It is read over `connections` connections side by side, split on `pickup_column`, which is
     written as the database expects it. `properties` carries the login and other JDBC options.
     """
-    options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **(properties or {})}
+    options = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
+    options |= {name: str(value) for name, value in (properties or {}).items()}
     slices = time_slices(pickup_column, month, connections)
     return spark.read.jdbc(url, table, predicates=slices, properties=options)
 

@@ -17,15 +17,14 @@ FROM (
            try_cast(body ->> 'passenger_count' AS DOUBLE), NULL) AS passenger_count,
         if(json_type(body, 'total_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
            try_cast(body ->> 'total_amount' AS DOUBLE), NULL) AS total_amount,
-        try_cast(regexp_extract(body ->> 'tpep_pickup_datetime', a_time) AS TIMESTAMP)
-            AS tpep_pickup_datetime,
-        try_cast(regexp_extract(body ->> 'tpep_dropoff_datetime', a_time) AS TIMESTAMP)
-            AS tpep_dropoff_datetime
+        try_cast(regexp_extract(body ->> 'tpep_pickup_datetime',
+            '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d$') AS TIMESTAMP) AS tpep_pickup_datetime,
+        try_cast(regexp_extract(body ->> 'tpep_dropoff_datetime',
+            '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d$') AS TIMESTAMP) AS tpep_dropoff_datetime
     FROM (
         SELECT DISTINCT
             *,
-            if(json_valid(payload) AND regexp_matches(payload, '^\s*\{'), payload, NULL) AS body,
-            '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d$' AS a_time
+            if(json_valid(payload) AND regexp_matches(payload, '^\s*\{'), payload, NULL) AS body
         FROM trip_feed
     )
 )

@@ -65,6 +65,13 @@ def test_months_cannot_be_reloaded_into_flat_layers(tmp_path, resent):
         corrections.replace_months(resent, Layers.in_folder(str(tmp_path)))
 
 
+def test_months_cannot_be_reloaded_into_layers_that_were_never_published(tmp_path, resent):
+    with pytest.raises(PublishError, match="not published"):
+        corrections.replace_months(resent, Layers.in_folder(str(tmp_path), partitioned=True))
+
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_an_unchanged_file_has_no_differences_but_a_dropped_copy_has(resent):
     assert corrections.month_diff(resent, resent).count() == 0
 

@@ -148,6 +148,17 @@ def test_a_replace_can_be_undone_and_redone(spark, two_copies):
     assert two_copies.read(spark).count() == 0
 
 
+def test_an_earlier_copy_is_restored_only_in_its_own_layout(spark, two_copies):
+    other_layout = replace(two_copies, partition_by=() if two_copies.partition_by else ("part",))
+    other_layout.replace(pairs(spark, (2, "new")))
+
+    with pytest.raises(PublishError, match="partitioned"):
+        other_layout.restore_previous(spark)
+    two_copies.restore_previous(spark)
+
+    assert tuples(two_copies.read(spark, PAIR)) == [(1, "old")]
+
+
 def test_a_relative_location_is_taken_from_the_working_folder(spark, two_copies, tmp_path):
     relative = replace(two_copies, location=os.path.relpath(tmp_path))
 

@@ -30,8 +30,8 @@ def layers(make_layers):
 def update(spark, layers, tmp_path):
     """Runs the incremental refresh, and returns the numbers of the months that it reloaded."""
 
-    def run(files):
-        gold = refresh_changed(spark, files, layers, Folder(str(tmp_path / "log")))
+    def run(files, **options):
+        gold = refresh_changed(spark, files, layers, Folder(str(tmp_path / "log")), **options)
         return [month.month for (month,) in tuples(gold.where("reloaded"), MONTH)]
 
     return run
@@ -81,6 +81,16 @@ def test_months_that_are_withdrawn_or_lose_all_their_trips_disappear(
     assert_like_full_refresh(files)
 
 
+def test_another_hourly_month_changes_hourly_gold_only(spark, landing, layers, update):
+    files = monthly_files(landing)[-2:]
+    update(files)
+
+    assert update(files, hourly_month=date(2023, 4, 30)) == []
+    assert tuples(layers.read_hourly_gold(spark)) == [(8, 1.0, 1, 0)]
+    assert update(files) == []
+    assert tuples(layers.read_hourly_gold(spark)) == [(8, 1.0, 3, 1)]
+
+
 def test_a_run_that_stopped_after_silver_is_finished_by_the_next(
     landing, update, assert_like_full_refresh, monkeypatch
 ):

@@ -70,6 +70,30 @@ def _logged(spark: SparkSession, load_log: Dataset, layers: Layers) -> list[Row]
     return []
 
 
+def _changed_months(arrived: Sequence[Row], logged: Sequence[Row]) -> set[date]:
+    """The months that have a version of a file on one side only."""
+
+    def versions(entries: Sequence[Row]) -> set[tuple[date, str, int]]:
+        return {(entry[MONTH], entry[SOURCE_FILE], entry["fingerprint"]) for entry in entries}
+
+    return {month for month, _, _ in versions(arrived) ^ versions(logged)}
+
+
+def _reload(
+    spark: SparkSession,
+    files: Sequence[LandingFile],
+    layers: Layers,
+    ingested_at: datetime | None,
+    hourly_month: date,
+) -> set[date]:
+    """Replace the months for which `files` hold valid trips, and return those months."""
+    if not files:
+        return set()
+    trips = valid_trips(read_landing(spark, files))
+    gold = replace_months(trips, layers, ingested_at=ingested_at, hourly_month=hourly_month)
+    return set(months_of(gold.where(F.col("change_kind") != "kept")))
+
+
 def refresh_changed(
     spark: SparkSession,
     files: Sequence[LandingFile],
@@ -88,27 +112,22 @@ def refresh_changed(
     require_month_partitions(layers.silver, layers.monthly_gold)
     hourly_month = month_of(hourly_month)
     arrived, logged = fingerprints(spark, files).collect(), _logged(spark, load_log, layers)
-    loaded = {entry[: len(FINGERPRINTS)] for entry in logged}
-    changed = {month for _, month, *_ in loaded ^ set(map(tuple, arrived))}
+    changed = _changed_months(arrived, logged)
     to_load = [file for file in files if file.month in changed]
     if to_load:
         require_expectations(spark, to_load, expectations)
 
-    if not logged:
+    if logged:
+        emptied = changed - _reload(spark, to_load, layers, ingested_at, hourly_month)
+        drop_months(spark, layers, emptied, hourly_month=hourly_month)
+        if hourly_month != logged[0].hourly_month and hourly_month not in changed:
+            layers.hourly_gold.replace(hourly_passengers(layers.read_silver(spark), hourly_month))
+    else:
         # Emptied first: if this run stops, an older log must not vouch for what it left behind.
         if load_log.is_published(spark):
             load_log.replace(small_table(spark, [], LOAD_LOG))
         refresh_silver(spark, files, layers.silver, ingested_at=ingested_at)
         refresh_gold(spark, layers, hourly_month=hourly_month)
-    else:
-        filled = set()
-        if to_load:
-            trips = valid_trips(read_landing(spark, to_load))
-            gold = replace_months(trips, layers, ingested_at=ingested_at, hourly_month=hourly_month)
-            filled = set(months_of(gold.where(F.col("change_kind") != "kept")))
-        drop_months(spark, layers, changed - filled, hourly_month=hourly_month)
-        if hourly_month not in changed | {logged[0].hourly_month}:
-            layers.hourly_gold.replace(hourly_passengers(layers.read_silver(spark), hourly_month))
 
     entries = [(*entry, hourly_month) for entry in arrived]
     if set(entries) != set(logged):

@@ -21,6 +21,14 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_STEPS = 16
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Results are the same in any zone, but only in UTC do filters on zoned times reach the scan.
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _settings_lock = RLock()
 _defaults_lock = Lock()
 _default_users: Counter[tuple[SparkSession, str]] = Counter()
@@ -28,9 +36,8 @@ _default_users: Counter[tuple[SparkSession, str]] = Counter()
 
 def create_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line; master and resources are left to `spark-submit`."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -36,7 +36,7 @@ def ingest_silver(
     """
     streams = stream_landing(spark, files)
     silver = Folder(silver_path, (MONTH, "load_id"))
-    silver.create_if_absent(spark)
+    run.prepare_for_appends(spark, silver)
 
     def append(file: LandingFile, trips: DataFrame, batch_id: int) -> None:
         load_id = F.lit(f"{file.name}-{batch_id}")

@@ -51,8 +51,7 @@ def route_messages(
     """
     silver = Folder(tables.silver_path, ("batch_id",))
     quarantine = Folder(tables.quarantine_path, ("batch_id",))
-    for table in (silver, quarantine):
-        table.create_if_absent(messages.sparkSession)
+    run.prepare_for_appends(messages.sparkSession, silver, quarantine)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("batch_id", F.lit(batch_id)).persist()

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake import filesystem
+from meterlake.errors import PublishError
 from meterlake.session import session_defaults
+from meterlake.sinks.folders import Folder
 from meterlake.sinks.keyed import KeyedTable
 
 # State that grows with the data lives in RocksDB on disk, not on the executors' heap.
@@ -36,6 +38,14 @@ class StreamRun:
         """The run of one of a job's several streams."""
         return replace(self, checkpoint=filesystem.join(self.checkpoint, name))
 
+    def prepare_for_appends(self, spark: SparkSession, *tables: Folder) -> None:
+        """Create `tables` if absent. A new checkpoint on a filled one would double its rows."""
+        is_new = not filesystem.holds(spark, self.checkpoint, "*")
+        for table in tables:
+            if is_new and table.holds(spark, "*=*"):
+                raise PublishError(f"{table} holds rows that {self.checkpoint} does not know of")
+            table.create_if_absent(spark)
+
     def start(
         self,
         rows: DataFrame,

@@ -9,7 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from meterlake import Folder, Layers, MissingFilesError, Period, full_refresh, monthly_files
+from meterlake import (
+    Folder,
+    Layers,
+    MissingFilesError,
+    Period,
+    PublishError,
+    full_refresh,
+    monthly_files,
+)
 from meterlake.schema import INGESTED_AT, SILVER, TRIP
 from meterlake.sources.feed import FEED, parse_messages
 from meterlake.sources.listing import LISTING
@@ -113,6 +121,14 @@ def test_no_stream_starts_on_an_incomplete_landing(spark, landing, tmp_path, run
     assert spark.streams.active == [] and not (tmp_path / "silver").exists()
 
 
+def test_a_new_checkpoint_is_refused_for_a_filled_silver(spark, landing, tmp_path, run):
+    may, silver_path = monthly_files(landing)[-1:], str(tmp_path / "silver")
+    wait_for(*ingest_silver(spark, may, silver_path, run))
+
+    with pytest.raises(PublishError, match="does not know of"):
+        ingest_silver(spark, may, silver_path, StreamRun(str(tmp_path / "another")))
+
+
 def test_a_job_with_an_interval_keeps_running(spark, landing, tmp_path):
     silver = Folder(str(tmp_path / "silver"))
     running = StreamRun(str(tmp_path / "checkpoint"), every="100 milliseconds")

@@ -17,13 +17,14 @@ from meterlake import (
     PublishError,
     full_refresh,
     monthly_files,
+    valid_trips,
 )
 from meterlake.schema import INGESTED_AT, SILVER, TRIP
 from meterlake.sources.feed import FEED, parse_messages
 from meterlake.sources.listing import LISTING
-from meterlake.sources.streams import stream_parquet
+from meterlake.sources.streams import stream_landing, stream_parquet
 from meterlake.statements import statement
-from meterlake.streaming import arrivals, lateness, messages, queries, shifts
+from meterlake.streaming import arrivals, demand, lateness, messages, queries, shifts
 from meterlake.streaming.layers import ingest_silver, maintain_gold
 from meterlake.streaming.meters import FeedTables, follow_feed
 from meterlake.streaming.runs import StreamRun, wait_for
@@ -145,6 +146,29 @@ def test_a_job_with_an_interval_keeps_running(spark, landing, tmp_path):
     assert silver.read(spark, SILVER).count() == 4
 
 
+def test_a_late_trip_joins_its_sliding_hours_after_a_crash(spark, landing, tmp_path, run, crash):
+    table = demand.quarters_table(str(tmp_path / "table"))
+
+    def job():
+        (january,) = stream_landing(spark, monthly_files(landing)[:1])
+        wait_for(run.upsert(demand.quarter_sums(valid_trips(january)), table))
+
+    job()
+    deliver(landing, 1, [trip("2023-01-10 07:44:59", amount=-4.0)])
+    crash(job)
+    job()
+
+    hours = tuples(demand.sliding_hours(table.read(spark)))
+    assert [(f"{start:%H:%M}", *figures) for start, _, _, *figures in hours] == [
+        ("06:45", 1, 1, -4.0),
+        ("07:00", 1, 1, -4.0),
+        ("07:15", 2, 1, 3.0),
+        ("07:30", 2, 1, 3.0),
+        ("07:45", 1, 0, 10.0),
+        ("08:00", 1, 0, 10.0),
+    ]
+
+
 def test_folder_readiness(spark, odd_dir, tmp_path, run, in_three_deliveries):
     table = arrivals.readiness_table(str(tmp_path / "table"))
 

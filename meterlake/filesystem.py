@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -94,6 +96,18 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder under a new, random name; it is removed when the block ends."""
+    path = create_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        storage, location = _resolve(spark, path)
+        storage.delete(location, True)
+        storage.cancelDeleteOnExit(location)
+
+
 def writes_success_markers(spark: SparkSession) -> bool:
     """Whether Spark leaves a `_SUCCESS` file in the folders that it finishes."""
     settings = spark._jsparkSession.sessionState().newHadoopConf()

@@ -1,4 +1,4 @@
-"""Joins whose strategy depends on a measured size."""
+"""Joins for sides of unknown size and for keys that many rows share."""
 
 from __future__ import annotations
 
@@ -24,3 +24,15 @@ def possible_matches(
         return rows
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join `rows` to a `table` with one row per `key`, however many rows share a key.
+
+    The rows of a key are dealt over all shuffle partitions by their column `spread_by`, and its
+    table row follows only to the partitions that need it. `rows` is read twice, so store it.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(partitions)))
+    needed = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(needed, [key, "_salt"], "left").drop("_salt")

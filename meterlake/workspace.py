@@ -7,10 +7,19 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import filesystem
+from meterlake.session import session_defaults
+
+Store = Callable[[DataFrame], DataFrame]
+
+# Nothing reads a step's shuffle files once its rows are written, so they can go at once.
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -42,12 +51,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with session_defaults(spark, _RELEASE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
+
+
 def materialized(rows: DataFrame) -> DataFrame:
     """Write `rows` as Parquet and read them back.
 
     Unlike a checkpoint, the copy can be pruned and filtered, and Spark knows its true size.
     """
-    spark = rows.sparkSession
-    path = filesystem.join(scratch_folder(spark, "step"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, filesystem.join(scratch_folder(rows.sparkSession, "step"), "rows"))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like `materialized` whose tables are removed when the block ends."""
+    numbers = count()
+    with filesystem.temporary_folder(spark, shared_folder(spark), "meterlake-steps") as folder:
+        yield lambda rows: _written(rows, filesystem.join(folder, str(next(numbers))))

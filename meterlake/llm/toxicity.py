@@ -23,10 +23,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import from_texts
+from meterlake.llm.batches import from_texts, scrambled, struct_array
 from meterlake.workspace import Store, interim_tables
 
 WINDOW_WORDS = 32
@@ -35,11 +35,14 @@ _CODE_BYTES = 8
 # Zstandard stores a window raw unless it shrinks by some bytes; this filler makes sure it does.
 _FILLER = bytes(32)
 _CALIBRATION_FOLDS = 4
+# Examples that share one of this many MinHashes are taken for near copies.
+_FAMILY_MARKS = 3
 # A dictionary takes only words that are this many times commoner in its class than in the other,
-# with at least this log-likelihood ratio, and that add this many documents' worth of cover.
+# with at least this log-likelihood ratio as evidence. At fair evidence a word must also add one
+# example's worth of cover; with less evidence more, and with more evidence less.
 _LEAST_LIFT = 20
 _LEAST_EVIDENCE = 4.0
-_LEAST_COVER = 0.75
+_FAIR_EVIDENCE = 8.0
 # What is assumed before any example is seen, in the order of `_features`: a flagged window speaks
 # for toxicity. Calibration is drawn towards it, which matters when there are few examples.
 _PRIOR_WEIGHTS = (-4.0, 3.0, 3.0, 0.0)
@@ -100,12 +103,27 @@ class ToxicityModel:
         savings = list(self.dictionaries.savings(texts))
         flagged = [np.flatnonzero(saved >= self.threshold) for saved in savings]
         features = _features(np.array(list(map(len, flagged))), np.array(list(map(len, savings))))
-        columns = [_logistic(features @ self.weights), pa.array(flagged, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["score", "flagged_windows"])
+        return struct_array(
+            score=_logistic(features @ self.weights),
+            flagged_windows=pa.array(flagged, pa.list_(pa.int64())),
+        )
+
+
+def _words_and_marks(texts: pa.Array) -> pa.StructArray:
+    """Each text's different words, and a few MinHashes of its runs of three words."""
+    words, marks = [], []
+    seeds = np.arange(_FAMILY_MARKS, dtype=np.uint64)[:, None]
+    for codes in (np.frombuffer(_coded(text), "<u8") for text in texts.to_pylist()):
+        words.append(pa.array(codes.view("<i8")).unique().to_numpy())
+        padded = np.pad(codes, (0, 3))
+        triples = padded[:-2] + scrambled(padded[1:-1] + scrambled(padded[2:]))
+        marks.append(scrambled(triples[: max(1, len(codes))] + seeds).min(axis=1).view(np.int64))
+    lists = pa.list_(pa.int64())
+    return struct_array(words=pa.array(words, lists), marks=pa.array(marks, lists))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Different texts with their label, their fold and their different `words`."""
+    """Different texts with their label, their fold, their different `words` and `marks`."""
     known = labels.where(F.isnotnull("toxic")).select("doc_id", F.col("toxic").cast("boolean"))
     sizes = dict(known.groupBy("toxic").count().collect())
 
@@ -116,25 +134,33 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         thinned = known.where((F.col("toxic") == toxic) & (draw % stride == 0))
         return thinned.orderBy(draw).limit(max_examples)
 
-    def words(texts: pa.Array) -> pa.Array:
-        codes = (pa.array(np.frombuffer(_coded(text), "<i8")) for text in texts.to_pylist())
-        return pa.array([code.unique().to_numpy() for code in codes], pa.list_(pa.int64()))
-
     return (
         documents.select("doc_id", "text")
         .join(F.broadcast(drawn(True).union(drawn(False))), "doc_id")
         .select("toxic", "text", F.xxhash64("text").alias("example"))
         .distinct()
         .withColumn("calibrates", F.col("example") % _CALIBRATION_FOLDS == 0)
-        .withColumn("words", from_texts(words, "array<long>"))
+        .withColumn("found", from_texts(_words_and_marks, "words array<long>, marks array<long>"))
+        .select("toxic", "text", "example", "calibrates", "found.*")
+    )
+
+
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """Leave out near copies, which would make every word of their text look telling."""
+    family = Window.partitionBy("toxic", "mark")
+    followers = (
+        examples.select("toxic", "example", F.explode("marks").alias("mark"))
+        .withColumn("first", F.min("example").over(family))
+        .where("example != first")
     )
+    return examples.join(F.broadcast(followers), ["toxic", "example"], "left_anti")
 
 
-def _covering(holders: Mapping[int, np.ndarray]) -> bytes:
+def _covering(holders: Mapping[int, np.ndarray], evidence: Mapping[int, float]) -> bytes:
     """Greedily choose the words that cover the most examples, as dictionary content.
 
-    An example counts half as much each time it is covered. So words that only ever come along with
-    better ones, as in a family of near copies, stay out.
+    An example counts half as much each time it is covered. So words that only happen to come along
+    with better ones stay out.
     """
     worth = {example: 1.0 for examples in holders.values() for example in examples.tolist()}
     queue = sorted((-len(examples), word) for word, examples in holders.items())
@@ -142,7 +168,8 @@ def _covering(holders: Mapping[int, np.ndarray]) -> bytes:
     while queue:
         _, word = heapq.heappop(queue)
         examples = holders[word].tolist()
-        if (cover := math.fsum(map(worth.get, examples))) < _LEAST_COVER:
+        cover = math.fsum(map(worth.get, examples))
+        if cover < (_FAIR_EVIDENCE / evidence[word]) ** 2:
             continue
         if queue and cover < -queue[0][0]:
             heapq.heappush(queue, (-cover, word))
@@ -174,15 +201,16 @@ def _train_dictionaries(examples: DataFrame, max_words: int, store: Store) -> Di
         .limit(max_words)
     )
     found = (
-        uses.join(F.broadcast(telling), ["toxic", "word"], "left_semi")
-        .groupBy("toxic", "word")
+        uses.join(F.broadcast(telling), ["toxic", "word"])
+        .groupBy("toxic", "word", "evidence")
         .agg(F.collect_list("example").alias("examples"))
         .toArrow()
     )
     rows = list(zip(*(found[name].to_numpy() for name in ("toxic", "word", "examples"))))
+    strength = dict(zip(found["word"].to_pylist(), found["evidence"].to_pylist()))
     return Dictionaries(
-        toxic=_covering({word: holders for toxic, word, holders in rows if toxic}),
-        ordinary=_covering({word: holders for toxic, word, holders in rows if not toxic}),
+        toxic=_covering({word: holders for toxic, word, holders in rows if toxic}, strength),
+        ordinary=_covering({word: holders for toxic, word, holders in rows if not toxic}, strength),
     )
 
 
@@ -205,8 +233,8 @@ def _calibrate(held_back: DataFrame, dictionaries: Dictionaries) -> tuple[int, l
     thresholds = sorted(range(1, _CODE_BYTES), key=lambda saved: abs(2 * saved + 1 - _CODE_BYTES))
 
     def window_counts(texts: pa.Array) -> pa.Array:
-        savings = dictionaries.savings(texts)
-        return pa.array([np.append(len(s), (s[:, None] >= thresholds).sum(axis=0)) for s in savings])
+        reached = (saved[:, None] >= thresholds for saved in dictionaries.savings(texts))
+        return pa.array([np.append(len(windows), windows.sum(axis=0)) for windows in reached])
 
     rows = sorted(held_back.select("toxic", from_texts(window_counts, "array<long>")).collect())
     is_toxic = np.array([toxic for toxic, _ in rows], bool)
@@ -223,11 +251,11 @@ def fit_toxicity_model(
 
     At most `max_examples` labels of each class are used, drawn by a hash of their id, and the
     dictionaries choose among the `max_words` most telling words. A quarter of the examples
-    calibrates dictionaries trained on the others; the final ones use all. Equal texts count once
-    per label. Without examples of both classes no window is ever flagged.
+    calibrates dictionaries trained on the others; the final ones use all. Exact and near copies
+    count once per label. Without examples of both classes no window is ever flagged.
     """
     with interim_tables(documents.sparkSession) as store:
-        examples = store(_examples(documents, labels, max_examples))
+        examples = _one_per_family(store(_examples(documents, labels, max_examples)))
         provisional = _train_dictionaries(examples.where("NOT calibrates"), max_words, store)
         threshold, weights = _calibrate(examples.where("calibrates"), provisional)
         return ToxicityModel(_train_dictionaries(examples, max_words, store), threshold, weights)

@@ -50,7 +50,8 @@ def _signed(value: Column, bits: int) -> Column:
 
 
 def _lanes(digits: Column) -> Column:
-    return F.transform(_numbers(digits, LANES, 4), lambda lane: _signed(lane, 16))
+    lanes = F.transform(_numbers(digits, LANES, 4), lambda lane: _signed(lane, 16))
+    return F.when(F.isnotnull(digits), lanes)
 
 
 def _digits(lanes: Column) -> Column:

@@ -55,7 +55,7 @@ def _bit(word: int) -> Column:
 
 
 def possible_hits(lookups: DataFrame, entries: DataFrame, blocks: int) -> DataFrame:
-    """The `lookups` whose `rule` passes a Bloom filter of `blocks` blocks over that of `entries`."""
+    """The `lookups` whose `rule` passes a Bloom filter of `entries` with so many `blocks`."""
     bloom = entries.groupBy(_block(blocks).alias("block")).agg(
         *(F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS))
     )

@@ -1,98 +1,85 @@
 """Additive models: a baseline plus one learned effect for each of a trip's categories.
 
-This is ridge regression on one-hot features. Its normal equations are sums by pair of categories,
-which Spark takes in a single scan. Their number is fixed by the factors, not by the data.
+This is ridge regression on one-hot features, in which every row counts once. Its normal equations
+are sums by pair of categories, which Spark takes in a single scan. Their number depends on the
+categories that occur, not on the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.numbers import constant_array
-
-# Rows that agree in every category share their errors, so each further one tells less: together
-# they never weigh more than this many separate rows. A burst of repeats thus cannot bend the model.
-FULL_CELL_WEIGHT = 100
-
-
-class Factor(NamedTuple):
-    """A category, whose `level` is a whole number or null.
-
-    Levels are folded into `slots` slots, and null has one more. That fixes the model's size
-    whatever values occur, and a level that was never seen simply has no effect.
-    """
-
-    level: Column
-    slots: int
-
-    def slot(self) -> Column:
-        slots = F.lit(self.slots)
-        return F.coalesce(F.pmod(self.level, slots), slots).cast("int")
+from meterlake.functions.numbers import constant_map
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A baseline, and for each factor its effect in every slot."""
+    """A baseline, and for each factor the effects of the levels that were seen, null included."""
 
     baseline: float
-    effects: Sequence[tuple[Factor, np.ndarray]] = ()
+    effects: Sequence[tuple[Column, Mapping[int | None, float]]] = ()
 
     def prediction(self) -> Column:
-        """The predicted value. Effects are constants in the plan, so scoring needs no join."""
-        lookups = [constant_array(by_slot)[factor.slot()] for factor, by_slot in self.effects]
-        return sum(lookups, start=F.lit(self.baseline))
-
-
-def _normal_equations(rows: DataFrame, target: Column, features: Sequence[Column]) -> DataFrame:
-    """For features `one` and `other`, the weight of the rows with both and their weighted sum."""
-    names = [f"feature_{index}" for index in range(len(features))]
-    pairs = list(combinations_with_replacement(names, 2))
-    each_pair = F.stack(F.lit(len(pairs)), *[name for pair in pairs for name in pair])
-    weight = 1 / (1 / F.count("*") + 1 / FULL_CELL_WEIGHT)
+        """The predicted value. Effects are constants in the plan, so scoring needs no join.
+
+        A level that was never seen has no effect.
+        """
+        total = F.lit(self.baseline)
+        for factor, by_level in self.effects:
+            numbered = {level: effect for level, effect in by_level.items() if level is not None}
+            found = F.try_element_at(constant_map(numbered), factor.cast("bigint"))
+            total += F.coalesce(found, F.nvl2(factor, F.lit(0.0), F.lit(by_level.get(None, 0.0))))
+        return total
+
+
+def _normal_equations(rows: DataFrame, target: Column, factors: Sequence[Column]) -> DataFrame:
+    """For two factors and a level of each, the `count` of rows with both and their `total`."""
+    names = [f"level_{index}" for index in range(len(factors))]
+    pairs = list(combinations_with_replacement(range(len(factors)), 2))
+    sides = [column for pair in pairs for side in pair for column in (F.lit(side), names[side])]
+    keys = "factor", "level", "other_factor", "other_level"
     return (
-        rows.groupBy(*[feature.alias(name) for feature, name in zip(features, names)])
-        .agg(weight.alias("weight"), (weight * F.avg(target)).alias("total"))
-        .select(each_pair.alias("one", "other"), "weight", "total")
-        .groupBy("one", "other")
-        .sum("weight", "total")
+        rows.groupBy(*[factor.cast("bigint").alias(name) for factor, name in zip(factors, names)])
+        .agg(F.count("*").alias("count"), F.sum(target).alias("total"))
+        .select(F.stack(F.lit(len(pairs)), *sides).alias(*keys), "count", "total")
+        .groupBy(*keys)
+        .sum("count", "total")
     )
 
 
 def fit_additive(
     rows: DataFrame,
     target: Column,
-    factors: Sequence[Factor],
+    factors: Sequence[Column],
     *,
     prior_rows: float,
     fallback: float,
 ) -> AdditiveModel:
-    """Learn the effects of `factors` on `target`, which must be finite.
+    """Learn the effects of `factors`, whole numbers or null, on `target`, which must be finite.
 
     Each effect is pulled towards zero as if `prior_rows` further rows had shown none, so rare
     levels do not learn noise. Without any rows, the model always predicts `fallback`.
     """
-    starts = np.cumsum([0, *(factor.slots + 1 for factor in factors)]).tolist()
-    features = [factor.slot() + start for factor, start in zip(factors, starts)]
-    sums = _normal_equations(rows, target, features).toArrow()
-    if sums.num_rows == 0:
+    *keys, counts, totals = _normal_equations(rows, target, factors).toArrow().to_pydict().values()
+    if not counts:
         return AdditiveModel(fallback)
 
-    one, other, weights, totals = (column.to_numpy() for column in sums.columns)
-    alone = one == other
-    baseline = totals[alone].sum() / weights[alone].sum()
-    seen = np.unique(one)
-    one, other = np.searchsorted(seen, one), np.searchsorted(seen, other)
-    together = np.zeros((len(seen), len(seen)))
-    together[one, other] = together[other, one] = weights
-    residuals = np.bincount(one[alone], totals[alone] - baseline * weights[alone])
-
-    effects = np.zeros(starts[-1])
-    effects[seen] = np.linalg.solve(together + prior_rows * np.eye(len(seen)), residuals)
-    return AdditiveModel(float(baseline), list(zip(factors, np.split(effects, starts[1:-1]))))
+    features = {feature: place for place, feature in enumerate(dict.fromkeys(zip(*keys[:2])))}
+    one, other = (np.array([*map(features.get, zip(*side))]) for side in (keys[:2], keys[2:]))
+    counts, totals, alone = np.array(counts), np.array(totals), one == other
+    baseline = totals[alone].sum() / counts[alone].sum()
+    together = np.zeros((len(features), len(features)))
+    together[one, other] = together[other, one] = counts
+    residuals = np.bincount(one[alone], totals[alone] - baseline * counts[alone])
+    solved = np.linalg.solve(together + prior_rows * np.eye(len(features)), residuals)
+
+    effects = [(factor, {}) for factor in factors]
+    for (factor, level), effect in zip(features, solved.tolist()):
+        effects[factor][1][level] = effect
+    return AdditiveModel(float(baseline), effects)

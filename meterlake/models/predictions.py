@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import clamp, is_finite
-from meterlake.models.effects import Factor, fit_additive
+from meterlake.models.effects import fit_additive
 from meterlake.models.features import LONGEST_MINUTES, SHORTEST_MINUTES, plausible_trips
 from meterlake.periods import month_of
 from meterlake.schema import DISTANCE, MONTH, PASSENGERS, PICKUP, PICKUP_ZONE, ROUTE, VENDOR
 
-# Counts above this are typing errors; they are learned as this many.
-LARGEST_PARTY = 20
-
 
 def _before_and_in(trips: DataFrame, month: date) -> tuple[DataFrame, DataFrame]:
     first_day = month_of(month)
     return trips.where(F.col(MONTH) < first_day), trips.where(F.col(MONTH) == first_day)
 
 
-def _time_and_vendor() -> list[Factor]:
-    return [Factor(F.hour(PICKUP), 24), Factor(F.weekday(PICKUP), 7), Factor(F.col(VENDOR), 32)]
+def _time_and_vendor() -> list[Column]:
+    return [F.hour(PICKUP), F.weekday(PICKUP), F.col(VENDOR)]
 
 
 def predict_durations(trips: DataFrame, month: date) -> DataFrame:
@@ -35,8 +33,8 @@ def predict_durations(trips: DataFrame, month: date) -> DataFrame:
     """
     earlier, current = _before_and_in(plausible_trips(trips, DISTANCE), month)
     miles = F.col(DISTANCE) + 1
-    # Bands about 13 percent wide; 100 miles fall in band 36.
-    distance_band = Factor(F.floor(8 * F.log(miles)), 37)
+    # Bands about 13 percent wide.
+    distance_band = F.floor(8 * F.log(miles))
     log_pace = fit_additive(
         earlier,
         F.log(F.col("minutes") / miles),
@@ -60,14 +58,14 @@ def impute_passengers(trips: DataFrame, month: date) -> DataFrame:
     earlier, current = _before_and_in(trips, month)
     party_size = fit_additive(
         earlier.where(is_finite(PASSENGERS)),
-        clamp(PASSENGERS, 0, LARGEST_PARTY),
-        [*_time_and_vendor(), Factor(F.col(PICKUP_ZONE), 1024)],
+        F.col(PASSENGERS),
+        [*_time_and_vendor(), F.col(PICKUP_ZONE)],
         prior_rows=25,
         fallback=1.0,
     )
     known = F.when(is_finite(PASSENGERS), F.col(PASSENGERS))
     return (
         current.select(VENDOR, PICKUP, PICKUP_ZONE, PASSENGERS)
-        .withColumn("predicted_count", clamp(party_size.prediction(), 0, LARGEST_PARTY))
+        .withColumn("predicted_count", clamp(party_size.prediction(), 0, sys.float_info.max))
         .withColumn("filled_count", F.coalesce(known, "predicted_count"))
     )

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.numbers import clamp
 from meterlake.models.features import plausible_trips
 from meterlake.schema import AMOUNT, Schema
 from meterlake.session import small_table
@@ -22,12 +23,10 @@ SEGMENTS: Schema = {
     "trip_count": "bigint",
 }
 
-# Plausible trips span 104 cells of duration and, from one cent up, 217 of amount. Even amounts
-# down to the smallest double could fill no more than 1.6 million cells.
-CELL_WIDTH = 0.05
-# A grid with fewer occupied cells is made eight times finer, which gives at most 64 times as many.
-ENOUGH_CELLS = 300
-FINEST_CELL_WIDTH = 1e-15
+# The grid is laid around the mean trip and measured in the trips' own spread, so it has the same
+# resolution for any data. Its outermost cells reach to infinity; there are 161 by 161 in all.
+CELLS_PER_SPREAD = 20
+CELLS_TO_THE_EDGE = 80
 STARTS = 10
 # Centres are final once none is further than this from the mean of its trips.
 SETTLED_WITHIN = 0.01
@@ -35,23 +34,15 @@ SETTLED_WITHIN = 0.01
 
 def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean point of each occupied cell, and the number of trips in it."""
-    is_mixed = (F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))
-    width = CELL_WIDTH
-    while True:
-        cells = (
-            points.groupBy(F.floor(F.col("x") / width), F.floor(F.col("y") / width))
-            .agg(
-                F.avg("x").alias("x"),
-                F.avg("y").alias("y"),
-                F.count("*").alias("trips"),
-                is_mixed.alias("is_mixed"),
-            )
-            .toArrow()
-        )
-        is_exact = not cells["is_mixed"].to_numpy().any()
-        if is_exact or cells.num_rows >= ENOUGH_CELLS or width < FINEST_CELL_WIDTH:
-            return np.column_stack([cells["x"], cells["y"]]), cells["trips"].to_numpy()
-        width /= 8
+    spread = F.sqrt(F.var_pop("x") + F.var_pop("y"))
+    *middle, width = points.select(F.avg("x"), F.avg("y"), spread / CELLS_PER_SPREAD).first()
+    steps = [(F.col(axis) - mean) / (width or 1) for axis, mean in zip("xy", middle)]
+    cells = (
+        points.groupBy(*(F.floor(clamp(n, -CELLS_TO_THE_EDGE, CELLS_TO_THE_EDGE)) for n in steps))
+        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("trips"))
+        .toArrow()
+    )
+    return np.column_stack([cells["x"], cells["y"]]), cells["trips"].to_numpy()
 
 
 def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -93,22 +84,25 @@ def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
     )
 
 
-def _settle(points: DataFrame, centres: np.ndarray) -> list[tuple[int, float, float, int]]:
+def _settle(points: DataFrame, centres: np.ndarray, count: int) -> list[tuple]:
     """Lloyd's passes over all trips until the centres hold; returns the rows of the result."""
     while True:
         centres = centres[np.lexsort(centres.T)]
         assigned = _assign(points, centres)
-        by_centre = assigned.groupBy("nearest").agg(F.avg("x"), F.avg("y"), F.count("*"))
+        is_mixed = (F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))
+        by_centre = assigned.groupBy("nearest").agg(F.avg("x"), F.avg("y"), F.count("*"), is_mixed)
         groups = sorted(by_centre.collect())
-        means = np.array([(x, y) for _, x, y, _ in groups])
-        if len(groups) < len(centres):
-            # A centre without trips starts again at the trip that is served worst.
-            distance, *worst = assigned.select(F.max(F.struct("distance", "x", "y"))).first()[0]
-            centres = np.vstack([means, worst]) if distance > 0 else means
-        elif np.hypot(*(means - centres).T).max() > SETTLED_WITHIN:
+        means = np.array([(x, y) for _, x, y, _, _ in groups])
+        mixed = [index for index, *_, has_several in groups if has_several]
+        if len(groups) < count and mixed:
+            # A missing centre starts at the trip that is served worst.
+            divisible = assigned.where(F.col("nearest").isin(mixed))
+            _, *worst = divisible.select(F.max(F.struct("distance", "x", "y"))).first()[0]
+            centres = np.vstack([means, worst])
+        elif len(groups) < len(centres) or np.hypot(*(means - centres).T).max() > SETTLED_WITHIN:
             centres = means
         else:
-            return [(index + 1, *centres[index], trips) for index, _, _, trips in groups]
+            return [(index + 1, *centres[index], trips) for index, _, _, trips, _ in groups]
 
 
 def segment_trips(trips: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
@@ -126,4 +120,4 @@ def segment_trips(trips: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     random = np.random.default_rng(seed)
     runs = [_cluster_cells(cells, weights, min(count, len(cells)), random) for _ in range(STARTS)]
     _, centres = min(runs, key=lambda run: run[0])
-    return small_table(trips.sparkSession, _settle(points, centres), SEGMENTS)
+    return small_table(trips.sparkSession, _settle(points, centres, count), SEGMENTS)

@@ -2,89 +2,66 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.workspace import checkpointed, materialized
+from meterlake.workspace import interim_tables, materialized
 
-# A graph of this many edges takes 24 MB. Up to here a Spark job for each step of the iteration
-# would be all overhead; a city of 1,000 zones stays below it with any number of trips.
-MAX_EDGES_IN_MEMORY = 1_000_000
+# So many steps run as one job, which shuffles the edges once and only scores after that.
+STEPS_PER_JOB = 8
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_edges_in_memory: int = MAX_EDGES_IN_MEMORY,
-) -> DataFrame:
+def _step(shares: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
+    """Each node's next `score`, and the one it had `before`."""
+    sent = scores.selectExpr("node AS source", "score AS sent")
+    return (
+        shares.join(sent.hint("shuffle_hash"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            (base + damping * F.sum(F.col("sent") * F.col("share"))).alias("score"),
+            F.max(F.when(F.col("source") == F.col("target"), F.col("sent"))).alias("before"),
+        )
+    )
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """One row per node: `node`, `out_weight`, `in_weight` and a `score`; the scores sum to 1.
 
     `edges` has the bigint columns `source`, `target` and a positive `weight`. A node passes its
     score on in proportion to those weights, or to all nodes alike if it has no edge out. Steps
     are repeated until they move the scores by less than `tolerance` in total.
     """
-    edges = checkpointed(edges.select("source", "target", "weight"))
-    solve = _rank_in_memory if edges.count() <= max_edges_in_memory else _rank_by_joins
-    return solve(edges, damping, tolerance)
-
-
-def _steps_needed(damping: float, tolerance: float) -> int:
-    """Every step shrinks the error by `damping`, so this many suffice on any graph."""
-    return int(np.ceil(np.log(tolerance / 2) / np.log(damping)))
-
-
-def _rank_in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    source, target, weight = (column.to_numpy() for column in edges.toArrow().columns)
-    nodes, index = np.unique(np.concatenate([source, target]), return_inverse=True)
-    source, target = np.split(index, 2)
-    out_weight, in_weight = np.zeros((2, len(nodes)), dtype=np.int64)
-    np.add.at(out_weight, source, weight)
-    np.add.at(in_weight, target, weight)
-
-    share = weight / out_weight[source]
-    even = np.ones(len(nodes)) / max(len(nodes), 1)
-    score = even
-    for _ in range(_steps_needed(damping, tolerance)):
-        received = np.bincount(target, score[source] * share, len(nodes))
-        stranded = score[out_weight == 0].sum()
-        before, score = score, (1 - damping + damping * stranded) * even + damping * received
-        if np.abs(score - before).sum() < tolerance:
-            break
-    ranked = {"node": nodes, "out_weight": out_weight, "in_weight": in_weight, "score": score}
-    return edges.sparkSession.createDataFrame(pa.table(ranked))
-
-
-def _rank_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    sent = edges.withColumnsRenamed({"source": "node", "weight": "out_weight"})
-    taken = edges.withColumnsRenamed({"target": "node", "weight": "in_weight"})
-    nodes = materialized(
-        sent.unionByName(taken, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.sum("out_weight").alias("out_weight"), F.sum("in_weight").alias("in_weight"))
-        .fillna(0)
-    )
-    is_dead_end = F.col("out_weight") == 0
-    node_count, dead_ends = nodes.select(F.count("*"), F.count_if(is_dead_end)).first()
-    ranked = nodes.withColumn("score", F.lit(1 / node_count))
-    stranded = dead_ends / node_count
-    for _ in range(_steps_needed(damping, tolerance)):
-        received = (
-            edges.join(ranked, F.col("source") == F.col("node"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("weight") / F.col("out_weight")).alias("received"))
+    with interim_tables(edges.sparkSession) as store:
+        edges = store(edges.select("source", "target", "weight"))
+        both_ends = "stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, got)"
+        nodes = store(
+            edges.selectExpr(both_ends)
+            .groupBy("node")
+            .agg(F.sum("sent").alias("out_weight"), F.sum("got").alias("in_weight"))
         )
-        base = (1 - damping + damping * stranded) / node_count
-        score = base + damping * F.zeroifnull("received")
-        ranked = materialized(
-            ranked.join(received, "node", "left")
-            .withColumns({"moved": F.abs(score - F.col("score")), "score": score})
-            .drop("received")
+        # An empty edge from each node to itself keeps the nodes that receive nothing.
+        shares = store(
+            edges.join(nodes, F.col("source") == F.col("node"))
+            .selectExpr("source", "target", "weight / out_weight AS share")
+            .union(nodes.selectExpr("node", "node", "0D"))
         )
-        in_dead_ends = F.sum(F.when(is_dead_end, F.col("score")).otherwise(0))
-        moved, stranded = ranked.select(F.sum("moved"), in_dead_ends).first()
-        if moved < tolerance:
-            break
-    return ranked.drop("moved")
+        is_dead_end = F.col("out_weight") == 0
+        node_count, dead_ends = nodes.select(F.count("*"), F.count_if(is_dead_end)).first()
+        even = 1 / max(node_count, 1)
+        ranked, stranded, moved = nodes.withColumn("score", F.lit(even)), dead_ends * even, 1.0
+
+        while node_count and moved >= tolerance:
+            # What dead ends pass on is spread evenly. Holding it fixed during a job therefore
+            # changes only the scale of the scores, which is put right afterwards.
+            scores = ranked
+            for _ in range(STEPS_PER_JOB):
+                scores = _step(shares, scores, (1 - damping + damping * stranded) * even, damping)
+            ranked = store(nodes.join(scores, "node"))
+            total, in_dead_ends, change = ranked.select(
+                F.sum("score"),
+                F.sum(F.when(is_dead_end, F.col("score")).otherwise(0)),
+                F.sum(F.abs(F.col("score") - F.col("before"))),
+            ).first()
+            ranked = ranked.withColumn("score", F.col("score") / total).drop("before")
+            stranded, moved = in_dead_ends / total, change / total
+        return materialized(ranked)

@@ -6,8 +6,10 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake.models import anomalies, clipping, forecast, predictions, prices, queries, segments
+from meterlake.models.effects import fit_additive
 from meterlake.schema import AMOUNT, DISTANCE, DROPOFF, MONTH, PASSENGERS, PICKUP, ROUTE, VENDOR
 from meterlake.sources.tables import load_trips
 from meterlake.statements import with_shared_tables
@@ -174,6 +176,23 @@ def test_predicted_passengers_do_as_well_as_the_mean_or_better(spark, request, d
     assert error <= ratio * root_mean_square(mean - may.passenger_count)
 
 
+def test_every_training_trip_counts_and_unseen_levels_have_no_effect(spark):
+    def in_april(zone, passengers, vendor=1):
+        return trip("2023-04-12 08:00", passengers=passengers, vendor=vendor, route=(zone, 1))
+
+    rare = [in_april(zone, 30.0, vendor=2) for zone in range(2, 12)]
+    training = trips_frame(spark, [in_april(1, 1.0)] * 990 + rare)
+    repeated = training.selectExpr("*", "explode(sequence(1, 1000)) AS copy").drop("copy")
+    levels = [(1, 1), (2, 2), (34, 1026), (-30, None)]
+    may = trips_frame(spark, [trip(vendor=vendor, route=(zone, 1)) for vendor, zone in levels])
+
+    imputed = predictions.impute_passengers(repeated.union(may), MAY)
+
+    predicted = dict(tuples(imputed, VENDOR, "predicted_count"))
+    assert [predicted[1], predicted[2]] == pytest.approx([1, 30], rel=0.01)
+    assert predicted[34] == predicted[-30]
+
+
 def test_predictions_exist_without_any_training_trips(spark):
     trips = trips_frame(spark, [trip(passengers=None, route=(None, None))])
 
@@ -181,6 +200,15 @@ def test_predictions_exist_without_any_training_trips(spark):
     assert predictions.impute_passengers(trips, MAY).first().filled_count == 1.0
 
 
+def test_the_baseline_is_the_mean_of_all_rows_and_a_new_level_gets_it(spark):
+    rows = spark.range(100_000).selectExpr("if(id < 1000, id % 50, NULL) zone", "id < 1000 AS rare")
+
+    model = fit_additive(rows, F.expr("if(rare, 5, 1)"), [F.col("zone")], prior_rows=1, fallback=0)
+
+    probes = spark.sql("VALUES (7), (NULL), (50) AS probes(zone)").select(model.prediction())
+    assert [row[0] for row in probes.collect()] == pytest.approx([4.8, 1, 1.04], rel=0.01)
+
+
 def test_no_prediction_learns_from_the_held_out_month(spark, tiny_dir):
     trips = load_trips(spark, tiny_dir, DISTANCE, *ROUTE)
     altered_may = trips.where(f"{MONTH} = DATE '{MAY}'").selectExpr(

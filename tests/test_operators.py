@@ -81,11 +81,10 @@ def solved_pagerank(edges):
     return [(node, sent[node], taken[node], float(scores[i])) for node, i in index.items()]
 
 
-@pytest.mark.parametrize("max_edges_in_memory", [1000, 0])
-def test_pagerank_is_the_same_in_memory_and_by_joins(spark, max_edges_in_memory):
+def test_pagerank_equals_the_solved_equations_with_a_dead_end_and_a_pure_source(spark):
     edges = [(s, t, 20 + s + t) for s in (1, 2, 3) for t in (1, 2, 3)] + [(-9, 1, 4), (2, 2**40, 1)]
 
-    ranked = pagerank(small_table(spark, edges, EDGES), max_edges_in_memory=max_edges_in_memory)
+    ranked = pagerank(small_table(spark, edges, EDGES))
 
     assert_same_rows(tuples(ranked), solved_pagerank(edges))
 

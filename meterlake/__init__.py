@@ -1,11 +1,13 @@
 """Taxi trips from landing files to validated Silver and aggregated Gold tables, on Spark."""
 
 from meterlake.errors import (
+    DeclarationError,
     LandingError,
     MissingColumnsError,
     MissingFilesError,
     PublishError,
     ReconciliationError,
+    UnavailableFormatError,
     UnmetExpectationsError,
 )
 from meterlake.operators.gold import hourly_passengers, monthly_amount
@@ -29,6 +31,7 @@ from meterlake.sources.landing import LandingFile, monthly_files, normalize, rea
 
 __all__ = [
     "CatalogTable",
+    "DeclarationError",
     "Expectation",
     "Folder",
     "LandingError",
@@ -39,6 +42,7 @@ __all__ = [
     "Period",
     "PublishError",
     "ReconciliationError",
+    "UnavailableFormatError",
     "UnmetExpectationsError",
     "as_silver",
     "create_layer_schemas",

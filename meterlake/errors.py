@@ -39,5 +39,13 @@ class PublishError(RuntimeError):
     """A dataset cannot be read or written without risking wrong or lost rows."""
 
 
+class UnavailableFormatError(PublishError):
+    """The Spark runtime cannot read or write a storage format."""
+
+
+class DeclarationError(ValueError):
+    """A declared table cannot be built."""
+
+
 class ReconciliationError(RuntimeError):
     """Rows went missing or appeared between landing, Silver and Gold."""

@@ -87,6 +87,17 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.createNewFile(location)
 
 
+def move_entries(spark: SparkSession, folder: str, pattern: str, into: str) -> None:
+    """Move the entries of `folder` that match the glob `pattern` into another folder."""
+    storage, location = _resolve(spark, join(escape_glob(folder), pattern))
+    _, target = _resolve(spark, into)
+    for status in storage.globStatus(location) or []:
+        entry = status.getPath()
+        storage.mkdirs(target)
+        if not storage.rename(entry, spark._jvm.org.apache.hadoop.fs.Path(target, entry.getName())):
+            raise OSError(f"Cannot move {entry} into {into}")
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder under a new, random name; it is removed when the application ends."""
     path = join(parent, f"{prefix}-{uuid.uuid4().hex}")

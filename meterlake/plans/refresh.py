@@ -21,6 +21,7 @@ from meterlake.schema import HOURLY_GOLD_NAME, MONTHLY_GOLD_NAME, SILVER_NAME, S
 from meterlake.session import run_together, small_table
 from meterlake.sinks.datasets import Dataset
 from meterlake.sinks.layers import Layers
+from meterlake.sinks.writing import require_formats
 from meterlake.sources.landing import (
     FILE_NAME_PATTERN,
     LandingFile,
@@ -111,7 +112,11 @@ def full_refresh(
     quarantine: Dataset | None = None,
     expectations: Sequence[Expectation] = (),
 ) -> DataFrame:
-    """Refresh Silver and then Gold; log and return the counts of what was published."""
+    """Refresh Silver and then Gold; log and return the counts of what was published.
+
+    A storage format that the runtime lacks is refused before any of the tables is written.
+    """
+    require_formats(spark, *layers.by_name().values())
     refresh_silver(
         spark,
         files,
@@ -137,8 +142,9 @@ def refresh_folders(
     *,
     period: Period = DEFAULT_PERIOD,
     stored_as: str = FILE_NAME_PATTERN,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """`full_refresh` for the common case of one landing folder and three output folders."""
     files = monthly_files(landing_path, period, stored_as)
-    layers = Layers.at_paths(silver_path, monthly_gold_path, hourly_gold_path)
-    return full_refresh(spark, files, layers)
+    paths = silver_path, monthly_gold_path, hourly_gold_path
+    return full_refresh(spark, files, Layers.at_paths(*paths, table_format=table_format))

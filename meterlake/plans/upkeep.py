@@ -20,10 +20,15 @@ def compact_silver(spark: SparkSession, silver: Dataset, into: Dataset | None =
 
     Streams and merges leave many small files. Here Spark joins small months and splits large ones
     by `spark.sql.adaptive.advisoryPartitionSizeInBytes`, and the order lets filters on time skip
-    most of a file. A table with a location can be rewritten in place; others need `into`.
+    most of a file. A catalog table is rewritten in place, and `roll_back` then still undoes the
+    refresh before; a folder needs `into`.
     """
     balanced = silver.read(spark, SILVER).hint("rebalance", MONTH)
-    (into or silver).replace(balanced.sortWithinPartitions(MONTH, PICKUP))
+    in_order = balanced.sortWithinPartitions(MONTH, PICKUP)
+    if into is None and isinstance(silver, CatalogTable):
+        silver.replace(in_order, keep_undo=True)
+    else:
+        (into or silver).replace(in_order)
 
 
 def roll_back(

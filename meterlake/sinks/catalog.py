@@ -1,14 +1,13 @@
 """Datasets that are found by their name, and the catalog schemas that hold them.
 
-A table with a `location` keeps two copies of its files there and uses them in turn. A replace
-writes the spare copy and only then points the table at it. Readers therefore keep the old rows
-while a refresh runs, a failed refresh changes nothing, and the last one can be undone.
+A replace finishes the new rows before it touches the table, so readers keep the old rows while a
+refresh runs, and a failed refresh changes nothing. A table with a `location` also has three folders
+there: the live one, the one that undoes the last replace, and a spare one to write to.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -20,11 +19,12 @@ from meterlake.errors import PublishError
 from meterlake.functions.sql_text import quoted, text_literal
 from meterlake.schema import Schema, ddl
 from meterlake.session import session_defaults, session_settings
-from meterlake.sinks.folders import Folder
+from meterlake.sinks.folders import DATA_ENTRIES, Folder
 from meterlake.sinks.writing import (
     WRITE_DEFAULTS,
     is_plain_files,
     layout_mismatch,
+    require_formats,
     require_partitions,
     require_published,
     writer_for,
@@ -32,7 +32,9 @@ from meterlake.sinks.writing import (
 
 LAYER_SCHEMAS = ("landing", "silver", "gold")
 
-_COPIES = ("blue", "green")
+_COPIES = ("blue", "green", "amber")
+# Followed by a copy's name, this table property names the copy that undoes it.
+_UNDO_PROPERTY = "meterlake.undo."
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -46,13 +48,19 @@ def _location_clause(spark: SparkSession, path: str) -> str:
     return f"LOCATION {text_literal(filesystem.absolute(spark, path))}"
 
 
+def create_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a schema if absent, at `location` if one is given."""
+    place = _location_clause(spark, location) if location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} {place}")
+
+
 def create_layer_schemas(
     spark: SparkSession, catalog: str | None = None, location: str | None = None
 ) -> None:
     """Create the landing, silver and gold schemas if absent, below `location` if one is given."""
     for layer in LAYER_SCHEMAS:
-        place = _location_clause(spark, filesystem.join(location, layer)) if location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified_name(catalog, layer)} {place}")
+        place = filesystem.join(location, layer) if location else None
+        create_schema(spark, qualified_name(catalog, layer), place)
 
 
 def list_schemas(spark: SparkSession, catalog: str | None = None) -> list[str]:
@@ -61,12 +69,32 @@ def list_schemas(spark: SparkSession, catalog: str | None = None) -> list[str]:
     return sorted(row[0] for row in listed.collect())
 
 
+def _find_moved_partitions(spark: SparkSession, name: str) -> None:
+    """Renaming a managed table moves its files, but not every catalog follows its partitions."""
+    described = CatalogTable(name).description(spark)
+    if described.get("type") == "MANAGED" and described.get("partition_columns"):
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+
+
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {name} RENAME TO {'.'.join(new_name.split('.')[-2:])}")
+    _find_moved_partitions(spark, new_name)
+
+
+def _live_and_undo(description: dict[str, Any]) -> tuple[str, str]:
+    """The copy that a table shows and the one that undoes it; empty where there is none."""
+    live = description.get("location", "").rstrip("/").rpartition("/")[2]
+    if live not in _COPIES:
+        return "", ""
+    return live, description.get("table_properties", {}).get(_UNDO_PROPERTY + live, "")
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """A `Dataset` called `name`.
 
-    Without a `location` the catalog manages the files, and Spark overwrites them in place. It does
-    the same for formats like Delta, whose own transactions make a second copy needless.
+    Without a `location` the catalog manages the files. Formats like Delta are overwritten in
+    place, as their own transactions make further copies needless.
     """
 
     name: str
@@ -79,47 +107,58 @@ class CatalogTable:
 
     def is_published(self, spark: SparkSession) -> bool:
         """Whether the catalog has the table."""
-        return spark.catalog.tableExists(self.name)
+        return any(map(spark.catalog.tableExists, (self.name, self._outgoing)))
 
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
         """The published rows, with the columns of `schema` in its order if one is given."""
-        require_published(spark, self)
-        rows = spark.table(self.name)
+        if spark.catalog.tableExists(self.name):
+            rows = spark.table(self.name)
+        else:
+            require_published(spark, self)
+            rows = spark.table(self._outgoing)
         return rows if schema is None else rows.select(*schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows, and the schema with them."""
+    def replace(self, rows: DataFrame, *, keep_undo: bool = False) -> None:
+        """Replace all rows, and the schema with them, once all new rows are written.
+
+        With `keep_undo`, as for a rewrite of the same rows, `restore_previous` skips this replace.
+        """
         spark, schema_name = rows.sparkSession, self.name.rpartition(".")[0]
         if schema_name and not spark.catalog.databaseExists(schema_name):
             raise PublishError(f"The schema {schema_name} does not exist; set it up first")
-        if not self._keeps_two_copies:
-            self._overwrite(rows, self.location)
+        require_formats(spark, self)
+        if not is_plain_files(self):
+            self._save_as(self.name, rows, self.location)
             return
-        current = self._description(spark)
-        spare = self._spare_copy(current)
-        if current.get("type") == "MANAGED":
-            # The catalog owns the present files, so Spark has to retire them this once.
-            self._overwrite(rows, spare.path)
-        else:
-            spare.replace(rows)
-            self._point_at(spare, rows, current)
+        self._mend_swap(spark)
+        if self.location is None:
+            # Created empty first, so that the files of a failed write belong to a table.
+            self._save_as(self._incoming, rows.limit(0), None)
+            CatalogTable(self._incoming).append(rows)
+            self._swap(spark)
+            return
+        current = self.description(spark)
+        live, undo = _live_and_undo(current)
+        spare = next(copy for copy in _COPIES if copy not in (live, undo))
+        self._folder(spare).overwrite(rows)
+        self._point_at(spare, undo if keep_undo else live, rows, current)
 
     def restore_previous(self, spark: SparkSession) -> None:
         """Go back to the rows and schema from before the last replace. No data is copied.
 
         Restoring a second time undoes the first.
         """
-        if not self._keeps_two_copies:
+        if self.location is None or not is_plain_files(self):
             raise PublishError(f"{self} keeps no earlier copy; only a table with a location does")
-        current = self._description(spark)
-        earlier = self._spare_copy(current)
-        if current.get("type") != "EXTERNAL" or not earlier.is_published(spark):
-            raise PublishError(f"{self} has no complete earlier copy at {earlier}")
+        self._mend_swap(spark)
+        current = self.description(spark)
+        live, undo = _live_and_undo(current)
+        if not undo or not (earlier := self._folder(undo)).is_published(spark):
+            raise PublishError(f"{self} has no complete earlier copy at {self.location}")
         earlier.require_layout(spark)
         # The schema is taken from the files; a copy without rows may have none to tell it.
-        has_files = earlier.holds(spark, "[!_.]*")
-        schema = None if has_files else dict(self.read(spark).dtypes)
-        self._point_at(earlier, earlier.read(spark, schema), current)
+        schema = None if earlier.holds(spark, DATA_ENTRIES) else dict(self.read(spark).dtypes)
+        self._point_at(undo, live, earlier.read(spark, schema), current)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files as they are."""
@@ -132,6 +171,7 @@ class CatalogTable:
         if not self.is_published(spark):
             self.replace(rows)
             return
+        self._mend_swap(spark)
         stored = tuple(c.name for c in spark.catalog.listColumns(self.name) if c.isPartition)
         if stored != self.partition_by:
             raise layout_mismatch(self)
@@ -140,49 +180,72 @@ class CatalogTable:
 
     def clear_partition(self, spark: SparkSession, schema: Schema, value: date | int) -> None:
         """Overwrite one partition with no rows."""
+        self._mend_swap(spark)
         (column,) = self.partition_by
         nulls = ", ".join("NULL" for name in schema if name != column)
         partition = f"PARTITION ({column} = '{value}')"
         with session_settings(spark, {_OVERWRITE_MODE: "static"}):
             spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
 
-    @property
-    def _keeps_two_copies(self) -> bool:
-        return self.location is not None and is_plain_files(self)
-
-    def _description(self, spark: SparkSession) -> dict[str, Any]:
+    def description(self, spark: SparkSession) -> dict[str, Any]:
         """What the catalog knows about the table; nothing if it does not exist."""
-        if not self.is_published(spark):
+        if not spark.catalog.tableExists(self.name):
             return {}
         (described,) = spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
         return json.loads(described[0])
 
-    def _spare_copy(self, current: dict[str, Any]) -> Folder:
-        in_use = current.get("location", "").rstrip("/").rpartition("/")[2]
-        spare = next(copy for copy in _COPIES if copy != in_use)
-        return Folder(filesystem.join(self.location, spare), self.partition_by, self.table_format)
+    @property
+    def _incoming(self) -> str:
+        return f"{self.name}__incoming"
+
+    @property
+    def _outgoing(self) -> str:
+        return f"{self.name}__outgoing"
+
+    def _folder(self, copy: str) -> Folder:
+        return Folder(filesystem.join(self.location, copy), self.partition_by, self.table_format)
 
-    def _point_at(self, copy: Folder, rows: DataFrame, current: dict[str, Any]) -> None:
+    def _point_at(self, copy: str, undo: str, rows: DataFrame, current: dict[str, Any]) -> None:
         """Make the table show the folder `copy`, which holds `rows`. No file is touched."""
         spark = rows.sparkSession
-        location = _location_clause(spark, copy.path)
+        location = _location_clause(spark, self._folder(copy).path)
+        properties = f"TBLPROPERTIES ('{_UNDO_PROPERTY}{copy}' = '{undo}')"
         is_flat = not self.partition_by and not current.get("partition_columns")
-        has_format = current.get("provider") == self.table_format
-        if is_flat and has_format and spark.table(self.name).dtypes == rows.dtypes:
+        is_alike = (current.get("provider"), current.get("type")) == (self.table_format, "EXTERNAL")
+        if is_flat and is_alike and spark.table(self.name).dtypes == rows.dtypes:
+            spark.sql(f"ALTER TABLE {self.name} SET {properties}")
             spark.sql(f"ALTER TABLE {self.name} SET {location}")
-        else:
-            # A new definition is completed under another name, so that no reader finds it empty.
-            draft = f"{self.name}_{uuid.uuid4().hex}"
-            layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-            definition = f"({ddl(dict(rows.dtypes))}) USING {self.table_format} {layout}"
-            spark.sql(f"CREATE TABLE {draft} {definition} {location}")
-            if self.partition_by:
-                spark.catalog.recoverPartitions(draft)
-            spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-            spark.sql(f"ALTER TABLE {draft} RENAME TO {'.'.join(self.name.split('.')[-2:])}")
+            spark.catalog.refreshTable(self.name)
+            return
+        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        definition = f"({ddl(dict(rows.dtypes))}) USING {self.table_format} {layout}"
+        spark.sql(f"DROP TABLE IF EXISTS {self._incoming}")
+        spark.sql(f"CREATE TABLE {self._incoming} {definition} {location} {properties}")
+        if self.partition_by:
+            spark.catalog.recoverPartitions(self._incoming)
+        self._swap(spark)
+
+    def _swap(self, spark: SparkSession) -> None:
+        """Give the finished incoming table the name. The old one stays until that has worked."""
+        try:
+            if spark.catalog.tableExists(self.name):
+                _rename(spark, self.name, self._outgoing)
+            _rename(spark, self._incoming, self.name)
+        finally:
+            self._mend_swap(spark)
         spark.catalog.refreshTable(self.name)
 
-    def _overwrite(self, rows: DataFrame, path: str | None) -> None:
+    def _mend_swap(self, spark: SparkSession) -> None:
+        """End a swap wherever it stopped: the old table goes, or gets its name back."""
+        if not spark.catalog.tableExists(self._outgoing):
+            return
+        if spark.catalog.tableExists(self.name):
+            _find_moved_partitions(spark, self.name)
+            spark.sql(f"DROP TABLE {self._outgoing}")
+        else:
+            _rename(spark, self._outgoing, self.name)
+
+    def _save_as(self, name: str, rows: DataFrame, path: str | None) -> None:
         # Given as an option, the mode would be stored with the table and govern later inserts too.
         mode = {_OVERWRITE_MODE: "static"} if self.partition_by else {}
         with (
@@ -191,9 +254,10 @@ class CatalogTable:
         ):
             if path is not None:
                 writer.option("path", filesystem.absolute(rows.sparkSession, path))
-            writer.saveAsTable(self.name, overwriteSchema=True)
+            writer.saveAsTable(name, overwriteSchema=True)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        self._mend_swap(rows.sparkSession)
         # An insert matches columns by position.
         columns = self.read(rows.sparkSession).columns
         with session_defaults(rows.sparkSession, WRITE_DEFAULTS):

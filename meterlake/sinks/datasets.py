@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from typing import Protocol
 
@@ -23,7 +24,7 @@ class Dataset(Protocol):
         """The published rows, with the columns of `schema` in its order if one is given."""
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows, and the schema with them."""
+        """Replace all rows, and the schema with them, once all new rows are written."""
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files as they are."""
@@ -33,3 +34,7 @@ class Dataset(Protocol):
 
     def clear_partition(self, spark: SparkSession, schema: Schema, value: date | int) -> None:
         """Leave no rows in one partition of a dataset that has a single partition column."""
+
+
+# Where a job puts tables of its own naming: gives the dataset for a name and partition columns.
+Destination = Callable[[str, tuple[str, ...]], Dataset]

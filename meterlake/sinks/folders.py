@@ -1,8 +1,9 @@
 """Datasets that are found by their path.
 
-Replacing a folder of plain files is not atomic: it has no rows while the write runs, or after it
-has failed, and reading it is refused until a replace has finished. Where that will not do, publish
-to a catalog table with a location, or use `table_format="delta"` on a cluster with Delta Lake.
+A folder of plain files keeps its rows while new ones are written beside it, and if that write
+fails. Only the final exchange of files is not atomic; until it has finished, reading the folder is
+refused. Where that will not do, publish to a catalog table with a location, or use
+`table_format="delta"` on a cluster with Delta Lake.
 """
 
 from __future__ import annotations
@@ -16,15 +17,21 @@ from meterlake import filesystem
 from meterlake.schema import Schema, ddl
 from meterlake.session import small_table
 from meterlake.sinks.writing import (
+    PLAIN_FILE_FORMATS,
     is_plain_files,
     layout_mismatch,
     refuse_own_input,
+    require_formats,
     require_partitions,
     require_published,
     writer_for,
 )
 
+# Files and partitions, as opposed to the hidden entries that Spark's readers skip.
+DATA_ENTRIES = "[!_.]*"
+
 _SUCCESS_MARKER = "_SUCCESS"
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -35,6 +42,19 @@ class Folder:
     partition_by: tuple[str, ...] = ()
     table_format: str = "parquet"
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> Folder:
+        """The folder at `path` in the format of its files, for reading; Parquet if it has none."""
+        if filesystem.holds(spark, path, "_delta_log"):
+            return cls(path, table_format="delta")
+        level = ""
+        while filesystem.holds(spark, path, f"{level}*=*"):
+            level += "*=*/"
+        for name in PLAIN_FILE_FORMATS:
+            if filesystem.holds(spark, path, f"{level}part-*.{name}*"):
+                return cls(path, table_format=name)
+        return cls(path)
+
     def __str__(self) -> str:
         return self.path
 
@@ -55,6 +75,7 @@ class Folder:
 
         A `schema` puts partition columns back in their place and lets an empty folder be read.
         """
+        require_formats(spark, self)
         reader = spark.read.format(self.table_format)
         if is_plain_files(self):
             require_published(spark, self)
@@ -69,12 +90,27 @@ class Folder:
             filesystem.touch(spark, filesystem.join(self.path, _SUCCESS_MARKER))
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace all rows, and the schema with them."""
-        if is_plain_files(self):
-            refuse_own_input(rows, self.path)
+        """Replace all rows, and the schema with them, once all new rows are written."""
+        spark = rows.sparkSession
+        if not is_plain_files(self) or not filesystem.exists(spark, self.path):
+            self.overwrite(rows)
+            return
+        refuse_own_input(rows, self.path)
+        parent = filesystem.absolute(spark, self.path).rpartition("/")[0]
+        with filesystem.temporary_folder(spark, parent, "_staged") as staging:
+            Folder(staging, self.partition_by, self.table_format).overwrite(rows)
+            # Without rows, a partitioned write leaves no file. The marker comes with the last move.
+            no_rows = small_table(spark, [], {"value": "int", "partition": "int"})
+            Folder(self.path, ("partition",)).overwrite(no_rows, **_WITHOUT_MARKER)
+            for pattern in (DATA_ENTRIES, _SUCCESS_MARKER):
+                filesystem.move_entries(spark, staging, pattern, self.path)
+        spark.catalog.refreshByPath(self.path)
+
+    def overwrite(self, rows: DataFrame, **options: str) -> None:
+        """Like `replace`, for a folder whose rows nobody needs: plain files are given up first."""
         # A cluster that overwrites partitions dynamically by default would keep stale ones.
         with writer_for(self, rows, "overwrite") as writer:
-            writer.save(self.path, overwriteSchema=True, partitionOverwriteMode="static")
+            writer.save(self.path, overwriteSchema=True, partitionOverwriteMode="static", **options)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the stored files as they are."""

@@ -18,10 +18,20 @@ from meterlake.schema import (
     SILVER_NAME,
 )
 from meterlake.sinks.catalog import CatalogTable, qualified_name
-from meterlake.sinks.datasets import Dataset
+from meterlake.sinks.datasets import Dataset, Destination
 from meterlake.sinks.folders import Folder
 
 
+def folders_below(root: str, table_format: str = "parquet") -> Destination:
+    """A folder for each table, named after it."""
+    return lambda name, partitions: Folder(filesystem.join(root, name), partitions, table_format)
+
+
+def tables_in(schema_name: str, table_format: str = "parquet") -> Destination:
+    """A managed catalog table for each table."""
+    return lambda name, partitions: CatalogTable(f"{schema_name}.{name}", partitions, table_format)
+
+
 @dataclass(frozen=True)
 class Layers:
     """The three destinations of a refresh.
@@ -77,7 +87,7 @@ class Layers:
     ) -> Layers:
         """Tables in the schemas `silver` and `gold`.
 
-        Stored below a `location`, they stay readable during a refresh and survive a failed one.
+        Stored below a `location`, they also keep the rows from before their last refresh.
         """
 
         def table(layer: str, name: str, bucket: str) -> CatalogTable:

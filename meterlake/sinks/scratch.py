@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from meterlake import filesystem
-from meterlake.sinks.catalog import create_layer_schemas
+from meterlake.errors import PublishError
+from meterlake.sinks.catalog import CatalogTable, create_layer_schemas, create_schema
 from meterlake.sinks.folders import Folder
 from meterlake.sinks.layers import Layers
 from meterlake.workspace import scratch_folder
 
+SCRATCH_SCHEMA = "meterlake_scratch"
+PROTECT_TABLES = "spark.meterlake.protectTables"
+
+_TABLES = "scratch-tables"
+
 
 def scratch_dataset(spark: SparkSession, name: str) -> Folder:
     """A new folder to publish to."""
@@ -21,17 +27,27 @@ def scratch_layers(spark: SparkSession, *, partitioned: bool = False) -> Layers:
     return Layers.in_folder(scratch_folder(spark, "layers"), partitioned=partitioned)
 
 
+def scratch_table(spark: SparkSession, name: str, *partition_by: str) -> CatalogTable:
+    """A catalog table in a schema that only such runs use."""
+    location = scratch_folder(spark, _TABLES)
+    create_schema(spark, SCRATCH_SCHEMA, location)
+    return CatalogTable(f"{SCRATCH_SCHEMA}.{name}", partition_by, location=location)
+
+
 def scratch_catalog(spark: SparkSession) -> Layers:
-    """The Silver and Gold tables of the session's catalog, with their schemas created.
+    """The Silver and Gold tables under their usual names, with their files in a scratch folder.
 
-    Spark's in-memory catalog forgets its tables when the application ends, so their files go to a
-    scratch folder. A metastore keeps its tables, so their files go to the session's warehouse.
+    Whatever has those names is replaced, unless the session sets `PROTECT_TABLES`: then a table
+    that no such run has made is refused.
     """
-    if spark.catalog.currentCatalog() != "spark_catalog":
-        location = None
-    elif spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        location = scratch_folder(spark, "warehouse")
-    else:
-        location = filesystem.join(spark.conf.get("spark.sql.warehouse.dir"), "meterlake")
-    create_layer_schemas(spark, location=location)
-    return Layers.in_catalog(location=location)
+    location = scratch_folder(spark, _TABLES)
+    layers = Layers.in_catalog(location=location)
+    if spark.conf.get(PROTECT_TABLES, "false") == "true":
+        for table in layers.by_name().values():
+            is_scratch = f"/meterlake-{_TABLES}-" in table.description(spark).get("location", "")
+            if table.is_published(spark) and not is_scratch:
+                raise PublishError(f"This run would replace {table}, which it did not create")
+    # A metastore keeps its schemas, so theirs must not be a folder that ends with the application.
+    is_forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    create_layer_schemas(spark, location=location if is_forgetful else None)
+    return layers

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from meterlake import filesystem
-from meterlake.errors import PublishError
+from meterlake.errors import PublishError, UnavailableFormatError
 from meterlake.session import session_defaults
 from meterlake.sinks.datasets import Dataset
 
@@ -22,17 +25,45 @@ WRITE_DEFAULTS = {
     "parquet.dictionary.page.size": str(256 * 1024),
 }
 
-_PLAIN_FILE_FORMATS = frozenset({"parquet", "orc", "avro", "json", "csv"})
+_BUILT_IN_FORMATS = ("parquet", "orc", "json", "csv")
+PLAIN_FILE_FORMATS = (*_BUILT_IN_FORMATS, "avro")
+
+# The Maven packages that add further formats to Spark.
+_FORMAT_PACKAGES = {"delta": "io.delta:delta-spark", "avro": "org.apache.spark:spark-avro"}
 
 
 def is_plain_files(dataset: Dataset) -> bool:
     """Whether the format is just files, without the transaction log of a format like Delta."""
-    return dataset.table_format in _PLAIN_FILE_FORMATS
+    return dataset.table_format in PLAIN_FILE_FORMATS
+
+
+def has_format(spark: SparkSession, table_format: str) -> bool:
+    """Whether the runtime has a source of that name. Nothing is read or written to find out."""
+    if table_format in _BUILT_IN_FORMATS:
+        return True
+    try:
+        spark.read.format(table_format).load()
+    except (PySparkException, Py4JJavaError) as error:
+        # A source that is there complains too, but about the missing path.
+        return not re.search("Failed to find (the )?data source", str(error))
+    return True
+
+
+def require_formats(spark: SparkSession, *datasets: Dataset) -> None:
+    """Refuse a dataset whose format the runtime lacks; no other format is used in its place."""
+    for name in sorted({dataset.table_format for dataset in datasets}):
+        if not has_format(spark, name):
+            package = _FORMAT_PACKAGES.get(name, "its connector")
+            raise UnavailableFormatError(
+                f"The storage format {name} is unavailable in this Spark runtime; "
+                f"install {package}, for example with spark-submit --packages"
+            )
 
 
 @contextmanager
 def writer_for(dataset: Dataset, rows: DataFrame, mode: str) -> Iterator[DataFrameWriter]:
     """A writer of `rows` in the dataset's format and layout, to be used inside the block."""
+    require_formats(rows.sparkSession, dataset)
     writer = rows.write.format(dataset.table_format).mode(mode)
     with session_defaults(rows.sparkSession, WRITE_DEFAULTS):
         yield writer.partitionBy(*dataset.partition_by) if dataset.partition_by else writer
@@ -59,7 +90,7 @@ def layout_mismatch(dataset: Dataset) -> PublishError:
 
 
 def refuse_own_input(rows: DataFrame, destination: str) -> None:
-    """Refuse to overwrite a folder that `rows` are read from: Spark would empty it first."""
+    """Refuse to replace a folder that `rows` are read from, which is usually a mistyped path."""
 
     def comparable(uri: str) -> str:
         parts = urlsplit(uri)

@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,11 @@ from meterlake.session import session_defaults
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Nothing reads a step's shuffle files once its rows are written, so they can go at once.
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_DEFAULTS = {
+    # Nothing reads a step's shuffle files once its rows are written, so they can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -34,7 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterlake-"))
+    parent = Path(tempfile.gettempdir()).as_uri()
+    context.setCheckpointDir(filesystem.create_temporary_folder(spark, parent, "meterlake"))
     return context.getCheckpointDir()
 
 
@@ -53,7 +58,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    with session_defaults(spark, _RELEASE_SHUFFLE_FILES):
+    with session_defaults(spark, _STEP_DEFAULTS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(path))
 

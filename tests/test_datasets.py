@@ -1,11 +1,13 @@
 """Replacing and updating folders, catalog tables and keyed tables."""
 
 import os
+from contextlib import suppress
 from dataclasses import replace
+from itertools import count
 
 import pytest
 
-from meterlake import CatalogTable, Folder, PublishError
+from meterlake import CatalogTable, Folder, PublishError, filesystem
 from meterlake.functions.numbers import quotient
 from meterlake.session import session_settings, small_table
 from meterlake.sinks.keyed import DELETED, KeyedTable
@@ -66,11 +68,82 @@ def test_a_cleared_partition_has_no_rows(spark, dataset):
     assert tuples(dataset.read(spark, PAIR)) == [(1, "old")]
 
 
-@pytest.mark.parametrize("dataset", ["folder", "orc folder", "managed table"], indirect=True)
-def test_a_dataset_with_one_copy_is_not_replaced_from_its_own_files(spark, dataset):
+def failing_rows(spark):
+    return spark.range(4).selectExpr("1 part", "if(id < 3, 'new', raise_error('made up')) text")
+
+
+@pytest.mark.parametrize("partition_by", [(), ("part",)], ids=["flat", "partitioned"])
+def test_a_failed_replace_keeps_the_old_rows_and_a_retry_only_the_new(spark, dataset, partition_by):
+    dataset = replace(dataset, partition_by=partition_by)
+    dataset.replace(pairs(spark, (1, "old"), (2, "old")))
+
+    with pytest.raises(Exception, match="made up"):
+        dataset.replace(failing_rows(spark))
+    assert tuples(dataset.read(spark, PAIR)) == [(1, "old"), (2, "old")]
+
+    dataset.replace(pairs(spark, (3, "new")))
+    assert tuples(dataset.read(spark, PAIR)) == [(3, "new")]
+
+
+def test_a_folder_whose_files_were_only_partly_exchanged_is_refused(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("made-up crash")
+
+    folder = Folder(str(tmp_path / "pairs"))
+    folder.replace(pairs(spark, (1, "old")))
+    monkeypatch.setattr(filesystem, "move_entries", stop)
+
+    with pytest.raises(OSError, match="made-up crash"):
+        folder.replace(pairs(spark, (2, "new")))
+
+    assert not folder.is_published(spark) and os.listdir(tmp_path) == ["pairs"]
+
+
+@pytest.mark.parametrize(
+    ("dataset", "partition_by", "faults"),
+    [("external table", ("part",), 99), ("managed table", (), 99), ("managed table", ("part",), 1)],
+    indirect=["dataset"],
+)
+def test_faults_from_any_catalog_statement_on_lose_no_table(
+    spark, dataset, partition_by, faults, monkeypatch
+):
+    dataset, run_sql = replace(dataset, partition_by=partition_by), spark.sql
+
+    def stops_after(statements):
+        numbers = count()
+
+        def sql(text):
+            if not text.startswith("DESCRIBE") and 0 <= next(numbers) - statements < faults:
+                raise OSError("made-up crash")
+            return run_sql(text)
+
+        return sql
+
+    for statements in count():
+        dataset.replace(pairs(spark, (1, "old")))
+        with monkeypatch.context() as crash, suppress(OSError):
+            crash.setattr(spark, "sql", stops_after(statements))
+            dataset.replace(pairs(spark, (2, "new")))
+            break
+        assert tuples(dataset.read(spark, PAIR)) in ([(1, "old")], [(2, "new")])
+
+    assert statements >= 3 and tuples(spark.table(dataset.name), *PAIR) == [(2, "new")]
+
+
+@pytest.mark.parametrize("dataset", ["managed table"], indirect=True)
+def test_a_managed_table_can_be_replaced_from_its_own_rows(spark, dataset):
+    dataset.replace(pairs(spark, (1, "only copy")))
+
+    dataset.replace(dataset.read(spark).selectExpr("part + 1 AS part", "text"))
+
+    assert tuples(dataset.read(spark, PAIR)) == [(2, "only copy")]
+
+
+@pytest.mark.parametrize("dataset", ["folder", "orc folder"], indirect=True)
+def test_a_folder_is_not_replaced_from_its_own_files(spark, dataset):
     dataset.replace(pairs(spark, (1, "only copy")))
 
-    with pytest.raises(Exception, match="would destroy|UNSUPPORTED_OVERWRITE"):
+    with pytest.raises(PublishError, match="would destroy"):
         dataset.replace(dataset.read(spark))
 
     assert tuples(dataset.read(spark, PAIR)) == [(1, "only copy")]
@@ -104,7 +177,7 @@ def test_flat_files_are_not_added_to_a_partitioned_folder(spark, tmp_path):
 
 
 @pytest.fixture(params=[(), ("part",)], ids=["flat", "partitioned"])
-def two_copies(request, spark, tmp_path):
+def located_table(request, spark, tmp_path):
     """A table with a location, which holds one old row."""
     spark.sql("DROP TABLE IF EXISTS default.switched")
     table = CatalogTable("default.switched", request.param, location=str(tmp_path))
@@ -112,55 +185,66 @@ def two_copies(request, spark, tmp_path):
     return table
 
 
-def test_a_table_with_two_copies_can_be_replaced_from_its_own_rows(spark, two_copies):
+def test_a_table_with_a_location_can_be_replaced_from_its_own_rows(spark, located_table):
     for _ in range(2):
-        two_copies.replace(two_copies.read(spark).selectExpr("part + 1 AS part", "text"))
+        located_table.replace(located_table.read(spark).selectExpr("part + 1 AS part", "text"))
 
-    assert tuples(two_copies.read(spark, PAIR)) == [(3, "old")]
+    assert tuples(located_table.read(spark, PAIR)) == [(3, "old")]
 
 
-def test_a_reader_from_before_a_replace_can_finish(spark, two_copies):
-    files_being_read = two_copies.read(spark).inputFiles()
+def test_a_reader_from_before_a_replace_can_finish(spark, located_table):
+    files_being_read = located_table.read(spark).inputFiles()
 
-    two_copies.replace(pairs(spark, (2, "new")))
+    located_table.replace(pairs(spark, (2, "new")))
 
     assert tuples(spark.read.parquet(*files_being_read), "text") == [("old",)]
-    assert tuples(two_copies.read(spark, PAIR)) == [(2, "new")]
-
+    assert tuples(located_table.read(spark, PAIR)) == [(2, "new")]
 
-def test_a_failed_replace_leaves_the_table_as_it_was(spark, two_copies):
-    failing = spark.range(4).selectExpr("1 part", "if(id < 3, 'new', raise_error('made up')) text")
 
+def test_a_failed_replace_leaves_the_table_as_it_was(spark, located_table):
     with pytest.raises(Exception, match="made up"):
-        two_copies.replace(failing)
+        located_table.replace(failing_rows(spark))
     with pytest.raises(PublishError, match="no complete earlier copy"):
-        two_copies.restore_previous(spark)
+        located_table.restore_previous(spark)
+
+    assert tuples(located_table.read(spark, PAIR)) == [(1, "old")]
+
+
+def test_neither_a_failed_replace_nor_a_rewrite_spoils_the_undo(spark, located_table):
+    located_table.replace(pairs(spark, (2, "mistake")))
+    for _ in range(2):
+        located_table.replace(located_table.read(spark), keep_undo=True)
+    with pytest.raises(Exception, match="made up"):
+        located_table.replace(failing_rows(spark))
+
+    located_table.restore_previous(spark)
 
-    assert tuples(two_copies.read(spark, PAIR)) == [(1, "old")]
+    assert tuples(located_table.read(spark, PAIR)) == [(1, "old")]
 
 
-def test_a_replace_can_be_undone_and_redone(spark, two_copies):
-    two_copies.replace(pairs(spark).withColumnRenamed("text", "other"))
+def test_a_replace_can_be_undone_and_redone(spark, located_table):
+    located_table.replace(pairs(spark).withColumnRenamed("text", "other"))
 
-    two_copies.restore_previous(spark)
-    assert tuples(two_copies.read(spark, PAIR)) == [(1, "old")]
-    two_copies.restore_previous(spark)
-    assert two_copies.read(spark).count() == 0
+    located_table.restore_previous(spark)
+    assert tuples(located_table.read(spark, PAIR)) == [(1, "old")]
+    located_table.restore_previous(spark)
+    assert located_table.read(spark).count() == 0
 
 
-def test_an_earlier_copy_is_restored_only_in_its_own_layout(spark, two_copies):
-    other_layout = replace(two_copies, partition_by=() if two_copies.partition_by else ("part",))
+def test_an_earlier_copy_is_restored_only_in_its_own_layout(spark, located_table):
+    other_columns = () if located_table.partition_by else ("part",)
+    other_layout = replace(located_table, partition_by=other_columns)
     other_layout.replace(pairs(spark, (2, "new")))
 
     with pytest.raises(PublishError, match="partitioned"):
         other_layout.restore_previous(spark)
-    two_copies.restore_previous(spark)
+    located_table.restore_previous(spark)
 
-    assert tuples(two_copies.read(spark, PAIR)) == [(1, "old")]
+    assert tuples(located_table.read(spark, PAIR)) == [(1, "old")]
 
 
-def test_a_relative_location_is_taken_from_the_working_folder(spark, two_copies, tmp_path):
-    relative = replace(two_copies, location=os.path.relpath(tmp_path))
+def test_a_relative_location_is_taken_from_the_working_folder(spark, located_table, tmp_path):
+    relative = replace(located_table, location=os.path.relpath(tmp_path))
 
     relative.replace(pairs(spark, (2, "new")))
 

@@ -13,7 +13,6 @@ from meterlake import (
     MissingColumnsError,
     MissingFilesError,
     Period,
-    PublishError,
     ReconciliationError,
     create_layer_schemas,
     full_refresh,
@@ -89,9 +88,12 @@ def test_a_refused_landing_leaves_silver_as_it_was(spark, landing, make_layers):
     assert layers.read_silver(spark).count() == 7
 
 
-def test_gold_is_not_rebuilt_from_a_silver_whose_write_failed(spark, landing, tmp_path):
-    layers, files = Layers.in_folder(str(tmp_path / "lake")), monthly_files(landing)
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_silver_reads_as_before_after_its_write_failed(spark, landing, tmp_path, partitioned):
+    layers = Layers.in_folder(str(tmp_path / "lake"), partitioned=partitioned)
+    files = monthly_files(landing)
     full_refresh(spark, files, layers)
+    before = tuples(layers.read_silver(spark))
     # A made-up corrupt part, found only once rows are being written.
     broken = deliver(landing, 5, [])
     intact = broken.read_bytes()
@@ -99,8 +101,8 @@ def test_gold_is_not_rebuilt_from_a_silver_whose_write_failed(spark, landing, tm
 
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         full_refresh(spark, files, layers)
-    with pytest.raises(PublishError, match="did not finish"):
-        refresh_gold(spark, layers)
+    assert tuples(layers.read_silver(spark)) == before
+    refresh_gold(spark, layers)
     assert tuples(layers.read_monthly_gold(spark)) == MONTHLY_GOLD
 
     broken.write_bytes(intact)

@@ -1,13 +1,13 @@
 """A refresh that rewrites only the months whose landing files have changed.
 
-A load log remembers a fingerprint of every file that Silver was built from. The log is written
-last, so a run that stops halfway finds the same months changed when it is started again. It knows
-only of this job's own runs: after a rollback, or a full refresh from other files, use a new log.
+A load log remembers a fingerprint of every file that Silver was built from, and of what was
+published for its month. A month that another job has changed since is therefore reloaded too. The
+log is written last, so a run that stops halfway finds the same months changed when started again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -26,7 +26,7 @@ from meterlake.plans.corrections import (
 )
 from meterlake.plans.refresh import refresh_gold, refresh_silver
 from meterlake.quality.expectations import Expectation, require_expectations
-from meterlake.schema import MONTH, SOURCE_FILE, Schema
+from meterlake.schema import HOUR, INGESTED_AT, MONTH, SOURCE_FILE, Schema
 from meterlake.session import run_together, small_table
 from meterlake.sinks.datasets import Dataset
 from meterlake.sinks.layers import Layers
@@ -39,7 +39,12 @@ FINGERPRINTS: Schema = {
     "size_bytes": "bigint",
     "fingerprint": "bigint",
 }
-LOAD_LOG: Schema = {**FINGERPRINTS, "hourly_month": "date"}
+LOAD_LOG: Schema = {
+    **FINGERPRINTS,
+    "published_month": "bigint",
+    "hourly_month": "date",
+    "published_hours": "bigint",
+}
 
 
 def _fingerprint(spark: SparkSession, file: LandingFile) -> DataFrame:
@@ -70,13 +75,36 @@ def _logged(spark: SparkSession, load_log: Dataset, layers: Layers) -> list[Row]
     return []
 
 
-def _changed_months(arrived: Sequence[Row], logged: Sequence[Row]) -> set[date]:
-    """The months that have a version of a file on one side only."""
+def _published_months(spark: SparkSession, layers: Layers) -> dict[date, int]:
+    """A fingerprint of each month: its trips and load times in Silver, and its trips in Gold."""
+    loads = F.xxhash64(F.count("*"), F.min(INGESTED_AT), F.max(INGESTED_AT))
+    silver = layers.read_silver(spark).groupBy(MONTH).agg(loads.alias("part"))
+    gold = layers.read_monthly_gold(spark).select(MONTH, F.xxhash64("trip_count"))
+    return dict(silver.union(gold).groupBy(MONTH).agg(F.bit_xor("part")).collect())
+
+
+def _published_hours(spark: SparkSession, layers: Layers) -> int | None:
+    counts = F.xxhash64(HOUR, "trip_count", "null_passenger_count")
+    return layers.read_hourly_gold(spark).select(F.bit_xor(counts)).first()[0]
+
+
+def _published(spark: SparkSession, layers: Layers) -> list:
+    """The fingerprints of the months, and that of hourly Gold."""
+    steps = _published_months, _published_hours
+    return run_together(spark, [partial(step, spark, layers) for step in steps])
+
+
+def _changed_months(
+    arrived: Sequence[Row], published: Mapping[date, int], logged: Sequence[Row]
+) -> set[date]:
+    """The months whose files, or whose published rows, are not those of the log."""
 
     def versions(entries: Sequence[Row]) -> set[tuple[date, str, int]]:
         return {(entry[MONTH], entry[SOURCE_FILE], entry["fingerprint"]) for entry in entries}
 
-    return {month for month, _, _ in versions(arrived) ^ versions(logged)}
+    left = {entry[MONTH]: entry["published_month"] for entry in logged}
+    altered = {month for month in {*left, *published} if left.get(month) != published.get(month)}
+    return altered | {month for month, _, _ in versions(arrived) ^ versions(logged)}
 
 
 def _reload(
@@ -106,13 +134,15 @@ def refresh_changed(
 ) -> DataFrame:
     """Bring partitioned `layers` to what a full refresh would give, reading only changed months.
 
-    A month has changed if one of its files is new, differs from the log or is no longer declared.
-    Without a log or a published layer, all have. Returns monthly Gold, with `reloaded` added.
+    A month has changed if one of its files is new, differs from the log or is no longer declared,
+    or if any other job has replaced, added or removed its rows. Without a log or a published
+    layer, all have. Returns monthly Gold, with `reloaded` added.
     """
     require_month_partitions(layers.silver, layers.monthly_gold)
     hourly_month = month_of(hourly_month)
     arrived, logged = fingerprints(spark, files).collect(), _logged(spark, load_log, layers)
-    changed = _changed_months(arrived, logged)
+    months, hours = _published(spark, layers) if logged else ({}, None)
+    changed = _changed_months(arrived, months, logged)
     to_load = [file for file in files if file.month in changed]
     if to_load:
         require_expectations(spark, to_load, expectations)
@@ -120,7 +150,8 @@ def refresh_changed(
     if logged:
         emptied = changed - _reload(spark, to_load, layers, ingested_at, hourly_month)
         drop_months(spark, layers, emptied, hourly_month=hourly_month)
-        if hourly_month != logged[0].hourly_month and hourly_month not in changed:
+        has_hours = (hourly_month, hours) == (logged[0].hourly_month, logged[0].published_hours)
+        if not has_hours and hourly_month not in changed:
             layers.hourly_gold.replace(hourly_passengers(layers.read_silver(spark), hourly_month))
     else:
         # Emptied first: if this run stops, an older log must not vouch for what it left behind.
@@ -129,7 +160,8 @@ def refresh_changed(
         refresh_silver(spark, files, layers.silver, ingested_at=ingested_at)
         refresh_gold(spark, layers, hourly_month=hourly_month)
 
-    entries = [(*entry, hourly_month) for entry in arrived]
+    months, hours = _published(spark, layers)
+    entries = [(*entry, months.get(entry[MONTH]), hourly_month, hours) for entry in arrived]
     if set(entries) != set(logged):
         load_log.replace(small_table(spark, entries, LOAD_LOG))
     return layers.read_monthly_gold(spark).withColumn("reloaded", F.col(MONTH).isin(changed))

@@ -16,6 +16,7 @@ from meterlake import (
     refresh_changed,
 )
 from meterlake.plans import corrections
+from meterlake.plans.upkeep import roll_back
 from meterlake.schema import AMOUNT, INGESTED_AT, MONTH, VENDOR
 from tests.landing_folder import deliver
 from tests.support import trip, tuples
@@ -108,6 +109,32 @@ def test_a_run_that_stopped_after_silver_is_finished_by_the_next(
     assert_like_full_refresh(files)
 
 
+def test_months_that_another_job_changed_are_reloaded(
+    spark, landing, layers, update, assert_like_full_refresh
+):
+    files = monthly_files(landing)
+    update(files[2:])
+
+    full_refresh(spark, [files[0], files[4]], layers)
+
+    assert update(files[2:]) == [3, 4, 5]
+    assert_like_full_refresh(files[2:])
+
+
+@pytest.mark.parametrize("make_layers", ["catalog"], indirect=True)
+def test_so_are_months_that_were_rolled_back(
+    spark, landing, layers, update, assert_like_full_refresh
+):
+    files = monthly_files(landing)[-2:]
+    full_refresh(spark, files[:1], layers)
+    update(files)
+
+    roll_back(spark, layers)
+
+    assert update(files) == [4, 5]
+    assert_like_full_refresh(files)
+
+
 def test_missing_files_and_flat_layers_are_refused_before_any_write(spark, landing, tmp_path):
     lake, log = tmp_path / "lake", Folder(str(tmp_path / "log"))
     files = monthly_files(landing, Period.of(date(2023, 5, 1), date(2023, 6, 1)))

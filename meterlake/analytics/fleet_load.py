@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import is_finite, quotient
-from meterlake.functions.times import hour_start, micros_between, midnight, slot_start, within
+from meterlake.functions.times import MICROSECOND, hour_start, micros_between, midnight
 from meterlake.periods import DEFAULT_PERIOD, Period
 from meterlake.schema import DROPOFF, PASSENGERS, PICKUP
-from meterlake.session import small_table
+from meterlake.workspace import materialized
 
+MINUTES_PER_DAY = 1440
+MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -27,54 +29,63 @@ def _cut_to(trips: DataFrame, period: Period) -> DataFrame:
     return trips.withColumns(limits).where(F.col("begins") < F.col("ends"))
 
 
-def _peak_with_earlier(*group: str) -> Column:
-    """A stretch's peak on top of the change over the earlier stretches of its `group`."""
-    so_far = Window.partitionBy(*group).orderBy("since").rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("change").over(so_far) - F.col("change") + F.col("peak")
+def _starts_and_ends(trips: DataFrame, period: Period) -> DataFrame:
+    """A `change` of 1 or -1 per start and end, and of 0 per midnight, with its `minute` and its
+    `instant` in microseconds, both counted from the start of `period`."""
+    begins, ends = (micros_between(midnight(period.start), time) for time in ("begins", "ends"))
+    length = len(period.days) * MINUTES_PER_DAY * MICROS_PER_MINUTE
+    midnights = trips.sparkSession.range(0, length, MINUTES_PER_DAY * MICROS_PER_MINUTE, 1)
+    return (
+        _cut_to(trips, period)
+        .select(F.stack(F.lit(2), begins, F.lit(1), ends, F.lit(-1)).alias("instant", "change"))
+        .where(F.col("instant") < length)
+        .union(midnights.select("id", F.lit(0)))
+        .withColumn("minute", quotient("instant", MICROS_PER_MINUTE))
+    )
 
 
-def _join_stretches(stretches: DataFrame, length: str) -> DataFrame:
-    """Join consecutive stretches of time into longer ones of `length`.
+def _contending_minutes(events: DataFrame) -> DataFrame:
+    """Each `minute` that could hold the peak of its `day`, with the trips under way `before` it.
 
-    A stretch begins at `since`. Over it the number of trips under way changes by `change`, and
-    first reaches its highest at `peak_at`, `peak` above the number that it began with.
+    A minute cannot rise above what it opens with plus its starts, while the day's peak is at least
+    what any of its minutes closes with.
     """
-    highest_then_earliest = F.struct(-F.col("peak"), "peak_at")
+    minutes = materialized(
+        events.groupBy("minute")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+        .withColumn("day", quotient("minute", MINUTES_PER_DAY))
+    )
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = minutes.groupBy("day").agg(F.sum(F.sum("change")).over(earlier_days).alias("carried"))
+    day = Window.partitionBy("day")
     return (
-        stretches.withColumn("longer", slot_start("since", length))
-        .withColumn("peak", _peak_with_earlier("longer"))
-        .groupBy("longer")
-        .agg(
-            F.sum("change").alias("change"),
-            F.max("peak").alias("peak"),
-            F.min_by("peak_at", highest_then_earliest).alias("peak_at"),
-        )
-        .withColumnRenamed("longer", "since")
+        minutes.join(F.broadcast(days), "day")
+        .withColumn("after", F.zeroifnull("carried") + F.sum("change").over(day.orderBy("minute")))
+        .withColumns({"before": F.col("after") - F.col("change"), "bar": F.max("after").over(day)})
+        .where(F.col("before") + F.col("starts") >= F.col("bar"))
+        .select("day", "minute", "before")
     )
 
 
 def daily_peaks(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """For every day of `period`, the most trips under way at once and when that first happened.
 
-    Starts and ends are netted per instant and swept within each minute; the minutes are then
-    joined into days, and the days in turn. No window holds more than one minute's instants.
+    A first scan shuffles only counts per minute. They rule out all but a few minutes of each day,
+    and a second scan sweeps the instants of those. What is broadcast has at most a row per minute.
     """
-    midnights = small_table(trips.sparkSession, zip(period.days), {"day": "date"})
-    start_and_end = F.stack(F.lit(2), "begins", F.lit(1), "ends", F.lit(-1))
-    instants = (
-        _cut_to(trips, period)
-        .select(start_and_end.alias("since", "change"))
-        .where(within("since", period))
-        .union(midnights.select(F.col("day").cast("timestamp_ntz"), F.lit(0)))
-        .groupBy("since")
-        .agg(F.sum("change").alias("change"))
-        .withColumns({"peak": F.col("change"), "peak_at": F.col("since")})
-    )
-    days = _join_stretches(_join_stretches(instants, "1 minute"), "1 day")
-    return days.select(
-        F.col("since").cast("date").alias("service_date"),
-        _peak_with_earlier().alias("peak_trips"),
-        "peak_at",
+    events = _starts_and_ends(trips, period)
+    so_far = F.sum(F.sum("change")).over(Window.partitionBy("minute").orderBy("instant"))
+    return (
+        events.join(F.broadcast(_contending_minutes(events)), "minute")
+        .groupBy("day", "minute", "before", "instant")
+        .agg((F.col("before") + so_far).alias("under_way"))
+        .groupBy("day")
+        .agg(F.max(F.struct("under_way", -F.col("instant"), "instant")).alias("peak"))
+        .select(
+            F.date_add(F.lit(period.start), F.col("day").cast("int")).alias("service_date"),
+            F.col("peak.under_way").alias("peak_trips"),
+            (midnight(period.start) + F.lit(MICROSECOND) * F.col("peak.instant")).alias("peak_at"),
+        )
     )
 
 

@@ -7,34 +7,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.numbers import quotient
 from meterlake.operators.gold import trip_count
 from meterlake.operators.silver import as_silver
-from meterlake.schema import (
-    AMOUNT,
-    DROPOFF,
-    HOUR,
-    INGESTED_AT,
-    MONTH,
-    PASSENGERS,
-    PICKUP,
-    SILVER,
-    SOURCE_FILE,
-    VENDOR,
-    Schema,
-)
+from meterlake.schema import AMOUNT, HOUR, INGESTED_AT, MONTH, SILVER, SOURCE_FILE, TRIP, Schema
 from meterlake.sinks.datasets import Dataset
 from meterlake.sources.landing import ROW_POSITION
+from meterlake.workspace import materialized
 
 DISTINCT_SILVER: Schema = {**SILVER, "copies": "bigint"}
 
 
 def distinct_trips(silver: DataFrame) -> DataFrame:
     """One row per trip, with the lineage of its earliest load and its number of `copies`."""
-    # The pickup leads the key because Spark sorts on a prefix of the first grouping column.
+    starts = dict(silver.groupBy(SOURCE_FILE).agg(F.min(F.unix_micros(INGESTED_AT))).collect())
+    first_load, file_count = min(starts.values(), default=0), max(len(starts), 1)
+    names = F.lit(sorted(starts)).cast("array<string>")
+    # Time and file as one number: Spark would sort all trips to find the least of two columns.
+    since_first = F.unix_micros(INGESTED_AT) - first_load
+    load = since_first * file_count + F.array_position(names, F.col(SOURCE_FILE)) - 1
     return (
-        silver.groupBy(PICKUP, DROPOFF, AMOUNT, PASSENGERS, VENDOR, MONTH, HOUR)
-        .agg(F.min(F.struct(INGESTED_AT, SOURCE_FILE)).alias("load"), F.count("*").alias("copies"))
-        .select("*", "load.*")
+        silver.withColumn("load", load)
+        .groupBy(*TRIP, MONTH, HOUR)
+        .agg(F.min("load").alias("load"), F.count("*").alias("copies"))
+        .withColumn(SOURCE_FILE, F.get(names, (F.col("load") % file_count).cast("int")))
+        .withColumn(INGESTED_AT, F.timestamp_micros(quotient("load", file_count) + first_load))
         .select(*DISTINCT_SILVER)
     )
 
@@ -53,8 +50,9 @@ def repeat_effects(distinct: DataFrame) -> DataFrame:
 
 def publish_distinct(silver: DataFrame, copy: Dataset) -> DataFrame:
     """Replace `copy` with Silver's distinct trips and return the effect of the repeats."""
-    copy.replace(distinct_trips(silver))
-    return repeat_effects(copy.read(silver.sparkSession, DISTINCT_SILVER))
+    counted = materialized(distinct_trips(silver))
+    copy.replace(counted.select(*SILVER))
+    return repeat_effects(counted)
 
 
 def draw_sample(trips: DataFrame, fraction: float, seed: int) -> DataFrame:

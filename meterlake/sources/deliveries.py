@@ -6,6 +6,7 @@ The month that a file is meant to hold is taken from its name.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from meterlake import filesystem
 from meterlake.functions.casts import DECIMAL, TEXT_FORMS, WHOLE_SECONDS, convert
 from meterlake.operators.projection import with_column_once
-from meterlake.schema import FILE_MONTH, SOURCE_FILE, TRIP, require_columns
+from meterlake.schema import AMOUNT, FILE_MONTH, PASSENGERS, SOURCE_FILE, TRIP, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,9 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     month = F.substring(SOURCE_FILE, len(_PREFIX) + 1, len("yyyy-MM")).try_cast("date")
     typed = F.struct(*values, month.alias(FILE_MONTH))
     dated = deliveries.where(_names_a_month())
-    return with_column_once(dated, "typed", typed).select("typed.*", SOURCE_FILE)
+    parsed = with_column_once(dated, "typed", typed).select("typed.*", SOURCE_FILE)
+    # A number too large for a double, such as 1e999, is unreadable too.
+    return parsed.replace([math.inf, -math.inf], None, [PASSENGERS, AMOUNT])
 
 
 def undated_files(deliveries: DataFrame) -> DataFrame:

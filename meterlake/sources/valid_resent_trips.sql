@@ -1,6 +1,6 @@
 -- The rows of the text deliveries that pass the Silver rules once they are typed.
 SELECT
-    *,
+    * REPLACE (if(isinf(passenger_count), NULL, passenger_count) AS passenger_count),
     date_trunc('month', tpep_pickup_datetime)::DATE AS pickup_month,
     hour(tpep_pickup_datetime)::INT AS pickup_hour
 FROM (
@@ -24,4 +24,4 @@ FROM (
 WHERE source_file = strftime(tpep_pickup_datetime, 'yellow_tripdata_%Y-%m.parquet')
   AND tpep_dropoff_datetime >= tpep_pickup_datetime
   AND VendorID IS NOT NULL
-  AND total_amount IS NOT NULL
+  AND NOT isinf(total_amount)

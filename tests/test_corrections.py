@@ -9,7 +9,7 @@ import pytest
 from meterlake import Folder, Layers, PublishError, full_refresh, monthly_files, valid_trips
 from meterlake.plans import copies, corrections
 from meterlake.plans.queries import sampled_monthly_amount
-from meterlake.schema import AMOUNT, MONTH, PICKUP, SILVER, SOURCE_FILE, TRIP
+from meterlake.schema import AMOUNT, MONTH, PASSENGERS, PICKUP, SILVER, SOURCE_FILE, TRIP
 from meterlake.session import session_settings, small_table
 from meterlake.sources.deliveries import parse_deliveries, warn_of_undated_files
 from meterlake.sources.landing import ROW_POSITION
@@ -120,10 +120,17 @@ def test_the_distinct_copy_keeps_each_trip_with_its_first_load(spark, landing, t
 
     effects = copies.publish_distinct(reloaded.union(silver), copy)
 
-    assert tuples(copy.read(spark, SILVER)) == tuples(silver)
+    assert copy.read(spark).dtypes == list(SILVER.items())
+    assert tuples(copy.read(spark)) == tuples(silver)
     assert tuples(effects)[-1] == (date(2023, 5, 1), 6, 3, 3, 2, 4.0, 4.0)
 
 
+def test_a_number_too_large_for_a_double_is_unreadable(spark):
+    sent = deliveries(spark, {"2023-05": [trip(amount="1e999"), trip(passengers="-1e999")]})
+
+    assert tuples(valid_trips(parse_deliveries(sent)), PASSENGERS, AMOUNT) == [(None, 10.0)]
+
+
 def test_sample_estimates_stay_within_their_statistical_error(spark, any_dir):
     exact = select(
         """SELECT count(*) n, avg(total_amount) mean, stddev_pop(total_amount) deviation

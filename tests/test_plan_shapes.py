@@ -6,6 +6,7 @@ import pytest
 
 from meterlake import as_silver, full_refresh, hourly_passengers, monthly_amount, monthly_files
 from meterlake.analytics import queries as analytics
+from meterlake.plans.copies import distinct_trips
 from meterlake.quality import queries as quality
 from meterlake.sources.feed import applies, parse_messages
 from meterlake.sources.tables import load_resent_trips, load_trips, read_table
@@ -88,6 +89,19 @@ def test_trips_are_combined_before_they_are_shuffled(spark, tiny_dir, plan_of, r
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(operators)
 
 
+def test_only_the_instants_of_contending_minutes_are_shuffled(spark, tiny_dir, plan_of):
+    plan = plan_of(analytics.peak_concurrent_trips(spark, tiny_dir))
+
+    by_instant = re.findall(r"hashpartitioning\([^)]*instant[^)]*\)", plan)
+    assert len(by_instant) == 1 and "before" in by_instant[0]
+
+
+def test_trips_are_made_distinct_without_sorting_them(spark, tiny_dir, plan_of):
+    operators = steps(plan_of(distinct_trips(as_silver(load_trips(spark, tiny_dir)))))
+
+    assert operators.count("Exchange") == 1 and not {"Sort", "SortAggregate"} & set(operators)
+
+
 def test_texts_and_payloads_are_parsed_once_whatever_filters_follow(spark, tiny_dir, plan_of):
     messages = parse_messages(read_table(spark, tiny_dir, "trip_feed")).where(applies())
 

@@ -94,28 +94,34 @@ def fetcher(
     return fetch
 
 
-def read_api(
-    pages: DataFrame,
-    *,
-    fields: Iterable[str] = LANDING,
-    json_lines: bool = False,
-    connections: int = 8,
-    fetch: Callable[[str], str] | None = None,
+def fetch_pages(
+    pages: DataFrame, connections: int = 8, fetch: Callable[[str], str] | None = None
 ) -> DataFrame:
-    """The records at each `url` of `pages`, with their `fields` as text.
+    """The `body` at each `url` of `pages`, fetched by executors over `connections` connections.
 
-    A page is a JSON list of objects, or with `json_lines` one object per line. Executors fetch the
-    pages over `connections` connections, and Spark parses them. A page that cannot be fetched or
-    parsed fails the job, because skipping it would lose trips.
+    Only the fetch is held to that number: the bodies are then spread over all shuffle partitions.
+    A page that cannot be fetched fails the job, because skipping it would lose trips.
     """
     get = fetch or fetcher()
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for url in batch["url"].to_pylist():
-                yield pa.record_batch({"body": [get(url)]})
+                yield pa.record_batch({"url": [url], "body": [get(url)]})
+
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pages.select("url").repartition(connections)
+    return dealt.mapInArrow(download, "url string, body string").repartition(partitions, "url")
+
+
+def parse_pages(
+    bodies: DataFrame, *, fields: Iterable[str] = LANDING, json_lines: bool = False
+) -> DataFrame:
+    """The records in each page's `body`, with their `fields` as text.
 
-    bodies = pages.select("url").repartition(connections).mapInArrow(download, "body string")
+    A page is a JSON list of objects, or with `json_lines` one object per line. One that cannot be
+    parsed fails the job.
+    """
     if json_lines:
         # Joined into one list, a page is parsed in one go instead of line by line.
         lines = F.filter(F.split("body", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
@@ -128,6 +134,18 @@ def read_api(
     return bodies.select(F.inline(records))
 
 
+def read_api(
+    pages: DataFrame,
+    *,
+    fields: Iterable[str] = LANDING,
+    json_lines: bool = False,
+    connections: int = 8,
+    fetch: Callable[[str], str] | None = None,
+) -> DataFrame:
+    """The records at each `url` of `pages`: `fetch_pages`, then `parse_pages`."""
+    return parse_pages(fetch_pages(pages, connections, fetch), fields=fields, json_lines=json_lines)
+
+
 def land(extract: DataFrame, file: LandingFile) -> LandingFile:
     """Store `extract` as the landing file `file`, unless it lacks a required column."""
     normalize(extract, file)

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake import filesystem
+from meterlake.errors import PublishError
+from meterlake.functions.numbers import quotient
 from meterlake.schema import Schema
 from meterlake.session import small_table
 from meterlake.sinks.folders import Folder
@@ -21,34 +24,41 @@ def _buckets_of(rows: DataFrame) -> set[int]:
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """One row per combination of the non-null `keys`, stored in at most `buckets` buckets.
+    """One row per combination of the non-null `keys`, stored in buckets.
 
-    `placement` maps the keys to a whole number, and those numbers are dealt to the buckets in
-    turn. A change rewrites only the buckets that it touches, so keys that change together should
-    share a number. Both must stay the same for the life of the table.
+    `placement` maps the keys to a whole number, and each run of `bucket_width` numbers is a bucket.
+    A change rewrites only the buckets that it touches, so keys that change together should have
+    nearby numbers. Both must stay the same for the life of the table.
     """
 
     path: str
     schema: Schema
     keys: tuple[str, ...]
     placement: Column
-    buckets: int = 1024
+    bucket_width: int = 1
 
     @property
-    def _folder(self) -> Folder:
+    def folder(self) -> Folder:
         return Folder(self.path, ("bucket",))
 
     @property
     def _stored_schema(self) -> Schema:
-        return {**self.schema, "bucket": "int"}
+        return {**self.schema, "bucket": "bigint"}
+
+    @property
+    def _width_marker(self) -> str:
+        return f"_bucket_width_{self.bucket_width}"
 
     def create_if_absent(self, spark: SparkSession) -> None:
-        """Publish the table without rows, unless it exists."""
-        self._folder.create_if_absent(spark)
+        """Publish the table without rows, unless it exists; refuse one with other buckets."""
+        is_filled = self.folder.holds(spark, "bucket=*")
+        if is_filled and not self.folder.holds(spark, self._width_marker):
+            raise PublishError(f"{self.path} does not have buckets of width {self.bucket_width}")
+        self.folder.create_if_absent(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        return self._folder.read(spark, self.schema)
+        return self.folder.read(spark, self.schema)
 
     def merge(self, spark: SparkSession, changes: DataFrame, batch_id: int, staging: str) -> None:
         """Apply a batch of `changes`, which has at most one row per key.
@@ -57,14 +67,14 @@ class KeyedTable:
         the folder `staging` first, and a batch that is run again after a crash takes them from
         there. The outcome is the same however often a batch is applied.
         """
-        bucket = F.pmod(self.placement, F.lit(self.buckets)).cast("int")
-        changes = changes.withColumn("bucket", bucket)
+        changes = changes.withColumn("bucket", quotient(self.placement, self.bucket_width))
         may_delete = DELETED in changes.columns
         upserts = changes.where(~F.col(DELETED)) if may_delete else changes
         staged = Folder(staging, ("batch_id",))
         is_staged = staged.is_published(spark) and staged.holds(spark, f"batch_id={batch_id}")
 
-        if not is_staged and not self._folder.holds(spark, "bucket=*"):
+        if not is_staged and not self.folder.holds(spark, "bucket=*"):
+            filesystem.touch(spark, filesystem.join(self.path, self._width_marker))
             self._write(small_table(spark, [], self._stored_schema), upserts)
             return
 
@@ -72,14 +82,14 @@ class KeyedTable:
         try:
             touched = _buckets_of(changes)
             if not is_staged:
-                stored = self._folder.read(spark, self._stored_schema)
+                stored = self.folder.read(spark, self._stored_schema)
                 affected = stored.where(F.col("bucket").isin(touched))
                 unchanged = affected.join(changes, list(self.keys), "left_anti")
                 staged.replace(unchanged.withColumn("batch_id", F.lit(batch_id)))
             written = self._write(staged.read(spark, self._stored_schema), upserts)
             if may_delete:
                 for emptied in touched - _buckets_of(written):
-                    self._folder.clear_partition(spark, self._stored_schema, emptied)
+                    self.folder.clear_partition(spark, self._stored_schema, emptied)
         finally:
             changes.unpersist()
 
@@ -87,5 +97,5 @@ class KeyedTable:
         # The union runs in the session of its left side. Unlike the stream's own session, that one
         # executes adaptively, which merges small buckets' files and splits a large bucket.
         rows = unchanged.union(upserts.select(*self._stored_schema))
-        self._folder.replace_partitions(rows.hint("rebalance", "bucket"))
+        self.folder.replace_partitions(rows.hint("rebalance", "bucket"))
         return rows

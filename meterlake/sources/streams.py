@@ -19,9 +19,6 @@ _STREAM_OPTIONS = {
     "maxBytesPerTrigger": str(256 * 2**30),
 }
 
-# A feed with more than this has enough Parquet row groups to keep all cores busy.
-_SMALL_FEED_BYTES_PER_CORE = 8 * 2**20
-
 
 def _stream(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str, **options: str
@@ -33,20 +30,14 @@ def _stream(
     return spark.readStream.load(source, file_format, schema, **(_STREAM_OPTIONS | options))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
     """A Parquet file, or a folder that may still be empty, as a stream."""
-    return _stream(spark, path, ddl(schema), "parquet")
+    return _stream(spark, path, ddl(schema), "parquet", **options)
 
 
 def stream_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The meter messages that arrive as Parquet at `path`, not yet parsed.
-
-    Parsing JSON costs far more than moving it, and Spark cannot split a row group between tasks.
-    A small feed is therefore dealt to all cores first.
-    """
-    feed, cores = stream_parquet(spark, path, FEED), spark.sparkContext.defaultParallelism
-    is_small = filesystem.total_size(spark, path) < cores * _SMALL_FEED_BYTES_PER_CORE
-    return feed.repartition(cores) if is_small else feed
+    """The meter messages that arrive as Parquet at `path`, not yet parsed."""
+    return stream_parquet(spark, path, FEED)
 
 
 def stream_landing(spark: SparkSession, files: Sequence[LandingFile]) -> list[DataFrame]:

@@ -6,11 +6,13 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.periods import DEFAULT_PERIOD, Period
 from meterlake.schema import Schema
-from meterlake.sinks.keyed import KeyedTable
+from meterlake.sinks.folders import Folder
 from meterlake.sources.landing import FILE_NAME_PATTERN
+from meterlake.streaming.runs import StreamRun
 
 READINESS: Schema = {
     "folder": "string",
@@ -21,11 +23,6 @@ READINESS: Schema = {
 }
 
 
-def readiness_table(path: str, buckets: int = 8) -> KeyedTable:
-    """The table for `folder_readiness`. Keep `buckets` the same for the life of the table."""
-    return KeyedTable(path, READINESS, ("folder",), F.xxhash64("folder"), buckets)
-
-
 def _arrival_of(month: date) -> Column:
     is_expected = F.col("file_name") == month.strftime(FILE_NAME_PATTERN)
     return F.max(F.when(is_expected & (F.col("size_bytes") > 0), F.col("modified_at")))
@@ -52,3 +49,24 @@ def folder_readiness(arrivals: DataFrame, period: Period = DEFAULT_PERIOD) -> Da
             first_missing.alias("first_missing_month"),
         )
     )
+
+
+def log_readiness(readiness: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+    """Add the folders that each batch of a `folder_readiness` stream changes to the log at `path`.
+
+    A batch writes only its own partition, so it costs the same however many folders are known.
+    """
+    log = Folder(path, ("batch_id",))
+    run.claim(readiness.sparkSession, log)
+
+    def append(changed: DataFrame, batch_id: int) -> None:
+        log.replace_partitions(changed.withColumn("batch_id", F.lit(batch_id)))
+
+    return run.start(readiness, append)
+
+
+def read_readiness(spark: SparkSession, path: str) -> DataFrame:
+    """Each folder's latest entry in the log at `path`."""
+    entries = Folder(path).read(spark, {**READINESS, "batch_id": "bigint"})
+    latest = F.max_by(F.struct(*READINESS), "batch_id")
+    return entries.groupBy("folder").agg(latest.alias("latest")).select("latest.*")

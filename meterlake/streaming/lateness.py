@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.times import seconds_between, slot_start
 from meterlake.schema import DROPOFF, Schema
 from meterlake.sinks.keyed import KeyedTable
-from meterlake.streaming.redeliveries import DELIVERY, first_deliveries
+from meterlake.streaming.redeliveries import first_deliveries
 
 LATENESS: Schema = {
     "hour_start": "timestamp_ntz",
@@ -24,20 +24,15 @@ def lateness_table(path: str) -> KeyedTable:
     return KeyedTable(path, LATENESS, ("hour_start",), F.month("hour_start"))
 
 
-def report_lateness(
-    messages: DataFrame, late_after_seconds: int = 3600, remember: str | None = None
-) -> DataFrame:
-    """For each clock hour of dropoff, how long after it the trips' first reports were received.
-
-    `remember` is passed to `first_deliveries`.
-    """
+def report_lateness(messages: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """For each clock hour of dropoff, how long after it the trips' first reports came in."""
     delays = messages.where((F.col("revision") == 1) & F.isnotnull(DROPOFF)).select(
-        *DELIVERY,
+        "message_id",
         slot_start(DROPOFF, "1 hour").alias("hour_start"),
         seconds_between(DROPOFF, "received_at").alias("delay"),
     )
     return (
-        first_deliveries(delays, remember)
+        first_deliveries(delays)
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("message_count"),

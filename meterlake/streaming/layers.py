@@ -1,82 +1,174 @@
 """Silver and Gold kept current as landing files arrive.
 
-Spark fixes a stream's sources, and their schemas, when it first starts. So every file or month
-has a stream of its own, and one that arrives later is picked up by starting the job again with a
-longer list of files.
+The folders have the layout of a partitioned refresh, so the batch jobs can correct them. Landing
+files differ in their schemas and each need a stream of their own, but only while they have new
+parts. Gold follows Silver's files with a single stream, however many months there are.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.operators.gold import hourly_passengers, monthly_amount
+from meterlake import filesystem
+from meterlake.functions.sql_text import text_literal
+from meterlake.operators.gold import negative_amount_count, null_passenger_count, trip_count
 from meterlake.operators.silver import as_silver, valid_trips
 from meterlake.periods import DEFAULT_HOURLY_MONTH, month_of
-from meterlake.schema import HOUR, MONTH
-from meterlake.sinks.folders import Folder
-from meterlake.sources.landing import LandingFile, union_all
-from meterlake.sources.streams import stream_landing
-from meterlake.streaming.runs import StreamRun
+from meterlake.plans.corrections import months_of, require_month_partitions
+from meterlake.schema import AMOUNT, HOUR, MONTH, PASSENGERS, SILVER, Schema
+from meterlake.session import run_together
+from meterlake.sinks.folders import DATA_ENTRIES, Folder
+from meterlake.sinks.layers import Layers
+from meterlake.sources.landing import LandingFile
+from meterlake.sources.streams import stream_landing, stream_parquet
+from meterlake.streaming.runs import StreamRun, wait_for
+
+# What each of Silver's files adds to each hour of its month.
+_FILE_SUMS: Schema = {
+    "file": "string",
+    MONTH: "date",
+    HOUR: "int",
+    "trip_count": "bigint",
+    "negative_amount_count": "bigint",
+    "null_passenger_count": "bigint",
+    "amounts": "double",
+    "passengers": "double",
+    "batch_id": "bigint",
+}
+
+
+def _append_once(trips: DataFrame, batch_id: int, staging: Folder, month_path: str) -> None:
+    """Stage a batch in full and then move its files. A repeat moves only those that are left."""
+    spark, batch = trips.sparkSession, f"batch_id={batch_id}"
+    if not (staging.is_published(spark) and staging.holds(spark, batch)):
+        staging.overwrite(as_silver(trips).drop(MONTH).withColumn("batch_id", F.lit(batch_id)))
+    filesystem.move_entries(spark, filesystem.join(staging.path, batch), DATA_ENTRIES, month_path)
 
 
 def ingest_silver(
-    spark: SparkSession, files: Sequence[LandingFile], silver_path: str, run: StreamRun
-) -> list[StreamingQuery]:
-    """Append to Silver the valid trips of whatever parts of `files` have not been loaded yet.
+    spark: SparkSession, files: Sequence[LandingFile], silver: Folder, checkpoint: str
+) -> list[LandingFile]:
+    """Append the valid trips of all parts of `files` that are there and have not been loaded yet.
 
-    Below each month, every batch of every file has a folder of its own. A repeated batch replaces
-    that folder, so a restart adds no rows, while repeats within the source are kept.
+    Returns the files that had any. One that has not arrived is left for a later call. A call that
+    stopped is finished by the next, without losing or doubling rows; repeats in the source stay.
     """
-    streams = stream_landing(spark, files)
-    silver = Folder(silver_path, (MONTH, "load_id"))
-    run.prepare_for_appends(spark, silver)
+    require_month_partitions(silver)
+    run = StreamRun(checkpoint)
+    # Parts are only ever added, so a file that was loaded at its present size has nothing new.
+    due = []
+    for file in files:
+        size = filesystem.exists(spark, file.path) and filesystem.total_size(spark, file.path)
+        receipt = filesystem.join(checkpoint, file.name, f"loaded-{size}")
+        if size and not filesystem.exists(spark, receipt):
+            due.append((file, receipt))
+    streams = stream_landing(spark, [file for file, _ in due]) if due else []
+    run.claim(spark, silver)
+
+    def load(file: LandingFile, receipt: str, rows: DataFrame) -> LandingFile:
+        staging = Folder(filesystem.join(silver.path, "_arriving", file.name), ("batch_id",))
+        month_path = filesystem.join(silver.path, f"{MONTH}={file.month}")
+        append = partial(_append_once, staging=staging, month_path=month_path)
+        wait_for(run.part(file.name).start(valid_trips(rows), append, has_state=False))
+        filesystem.touch(spark, receipt)
+        return file
 
-    def append(file: LandingFile, trips: DataFrame, batch_id: int) -> None:
-        load_id = F.lit(f"{file.name}-{batch_id}")
-        silver.replace_partitions(as_silver(trips).withColumn("load_id", load_id))
+    return run_together(spark, [partial(load, *each, rows) for each, rows in zip(due, streams)])
 
-    return [
-        run.part(file.name).start(valid_trips(rows), partial(append, file))
-        for file, rows in zip(files, streams)
-    ]
+
+def _sums_by_file(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("file", MONTH, HOUR).agg(
+        trip_count(),
+        negative_amount_count(),
+        null_passenger_count(),
+        F.sum(AMOUNT).alias("amounts"),
+        F.sum(PASSENGERS).alias("passengers"),
+    )
+
+
+def _upsert_gold(sums: DataFrame, layers: Layers, hourly_month: date) -> None:
+    """Replace the Gold buckets of the months whose files `sums` covers."""
+    trips, unknown = F.sum("trip_count"), F.sum("null_passenger_count")
+    monthly = sums.groupBy(MONTH).agg(
+        (F.sum("amounts") / trips).alias("average_total_amount"),
+        trips.alias("trip_count"),
+        F.sum("negative_amount_count").alias("negative_amount_count"),
+    )
+    hourly = (
+        sums.where(F.col(MONTH) == hourly_month)
+        .groupBy(HOUR)
+        .agg(
+            F.try_divide(F.sum("passengers"), trips - unknown).alias("average_passenger_count"),
+            trips.alias("trip_count"),
+            unknown.alias("null_passenger_count"),
+        )
+    )
+    run_together(
+        sums.sparkSession,
+        [
+            lambda: layers.monthly_gold.replace_partitions(monthly),
+            lambda: layers.hourly_gold.replace_partitions(hourly),
+        ],
+    )
 
 
 def maintain_gold(
+    spark: SparkSession,
+    layers: Layers,
+    checkpoint: str,
+    *,
+    hourly_month: date = DEFAULT_HOURLY_MONTH,
+) -> None:
+    """Read the files that are new in Silver as a stream, and upsert their months into Gold.
+
+    Each file is read once and leaves a few sums beside the checkpoint. A month is added up from
+    the files that it has now, so it stays right when a batch job has replaced or added some.
+    """
+    require_month_partitions(layers.silver, layers.monthly_gold)
+    run = StreamRun(checkpoint)
+    run.claim(spark, layers.monthly_gold, layers.hourly_gold)
+    file_sums = Folder(filesystem.join(checkpoint, "file_sums"), ("batch_id",))
+    file_name = F.col("_metadata.file_name").alias("file")
+
+    def upsert(trips: DataFrame, batch_id: int) -> None:
+        file_sums.replace_partitions(_sums_by_file(trips).withColumn("batch_id", F.lit(batch_id)))
+        sums = file_sums.read(spark, _FILE_SUMS)
+        is_changed = F.col(MONTH).isin(months_of(sums.where(F.col("batch_id") == batch_id)))
+        # Without the column `content`, this source lists the files and opens none of them.
+        listing = spark.read.load(filesystem.escape_glob(layers.silver.path), "binaryFile")
+        current = sums.where(is_changed).join(
+            listing.where(is_changed).select(file_name, MONTH), ["file", MONTH], "left_semi"
+        )
+        _upsert_gold(current, layers, month_of(hourly_month))
+
+    silver = stream_parquet(spark, layers.silver.path, SILVER, ignoreMissingFiles="true")
+    new_trips = silver.select(file_name, MONTH, HOUR, AMOUNT, PASSENGERS)
+    wait_for(run.start(new_trips, upsert, has_state=False))
+
+
+def follow_landing(
     spark: SparkSession,
     files: Sequence[LandingFile],
-    monthly_gold_path: str,
-    hourly_gold_path: str,
+    layers: Layers,
     run: StreamRun,
     *,
     hourly_month: date = DEFAULT_HOURLY_MONTH,
-) -> list[StreamingQuery]:
-    """Add newly arrived trips to both Gold tables, rewriting only the buckets that changed.
+) -> Iterator[list[LandingFile]]:
+    """Carry what has arrived into partitioned Silver and Gold folders; yield the files loaded.
 
-    The state is a few sums for each month and hour. Every bucket is a partition of its table.
+    A run with an interval does so again after each pause, and thus also finds new months.
     """
-    streams_by_month = defaultdict(list)
-    for file, rows in zip(files, stream_landing(spark, files)):
-        streams_by_month[file.month].append(rows)
-    monthly_gold = Folder(monthly_gold_path, (MONTH,))
-    hourly_gold = Folder(hourly_gold_path, (HOUR,))
-    for gold in (monthly_gold, hourly_gold):
-        gold.create_if_absent(spark)
-
-    def keep_current(name: str, buckets: DataFrame, gold: Folder) -> StreamingQuery:
-        return run.part(name).start(buckets, lambda changed, _: gold.replace_partitions(changed))
-
-    started = []
-    for month, streams in streams_by_month.items():
-        trips = valid_trips(union_all(streams))
-        started.append(keep_current(f"monthly-{month:%Y-%m}", monthly_amount(trips), monthly_gold))
-        if month == month_of(hourly_month):
-            hours = hourly_passengers(trips, month)
-            started.append(keep_current(f"hourly-{month:%Y-%m}", hours, hourly_gold))
-    return started
+    pause = run.every and spark.sql(f"SELECT INTERVAL {text_literal(run.every)}").first()[0]
+    while True:
+        loaded = ingest_silver(spark, files, layers.silver, run.part("silver").checkpoint)
+        maintain_gold(spark, layers, run.part("gold").checkpoint, hourly_month=hourly_month)
+        yield loaded
+        if not run.every:
+            return
+        time.sleep(pause.total_seconds())

@@ -19,6 +19,8 @@ from meterlake.streaming.runs import StreamRun
 SILVER_MESSAGES: Schema = {**ENVELOPE, **TRIP, "status": "string"}
 QUARANTINED_MESSAGES: Schema = {**SILVER_MESSAGES, "payload": "string"}
 
+IDS_PER_BUCKET = 4096
+
 CURRENT_TRIPS: Schema = {
     **{name: ENVELOPE[name] for name in ("trip_id", "revision", "message_id", "cab_id")},
     **TRIP,
@@ -41,17 +43,14 @@ class MessageTables:
         return Folder(self.quarantine_path).read(spark, QUARANTINED_MESSAGES)
 
 
-def route_messages(
-    messages: DataFrame, tables: MessageTables, run: StreamRun, remember: str | None = None
-) -> StreamingQuery:
+def route_messages(messages: DataFrame, tables: MessageTables, run: StreamRun) -> StreamingQuery:
     """Append each new parsed message to Silver or to the quarantine.
 
     Every batch has its own partition in both tables, which a repeat of the batch replaces.
-    `remember` is passed to `first_deliveries`.
     """
     silver = Folder(tables.silver_path, ("batch_id",))
     quarantine = Folder(tables.quarantine_path, ("batch_id",))
-    run.prepare_for_appends(messages.sparkSession, silver, quarantine)
+    run.claim(messages.sparkSession, silver, quarantine)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("batch_id", F.lit(batch_id)).persist()
@@ -63,16 +62,16 @@ def route_messages(
 
     # Only the quarantine keeps payloads, so the others need not be shuffled.
     lean = messages.select(*SILVER_MESSAGES, F.when(~applies(), F.col("payload")).alias("payload"))
-    return run.start(first_deliveries(lean, remember), route, state_on_disk=True)
+    return run.start(first_deliveries(lean), route)
 
 
-def current_trips_table(path: str, ids_per_run: int = 2**20, buckets: int = 1024) -> KeyedTable:
-    """The table for `trip_changes`. Keep both numbers the same for the life of the table.
+def current_trips_table(path: str, ids_per_bucket: int = IDS_PER_BUCKET) -> KeyedTable:
+    """The table for `trip_changes`, with a bucket for each run of `ids_per_bucket` trip ids.
 
-    Trips that are reported at about the same time have nearby ids. Runs of ids are therefore dealt
-    to the buckets in turn, so that a batch rewrites only a few of them.
+    Trips that are reported at about the same time have nearby ids, so a batch rewrites only a few
+    buckets, and no bucket grows with the table. Choose about as many ids as a batch brings.
     """
-    return KeyedTable(path, CURRENT_TRIPS, ("trip_id",), quotient("trip_id", ids_per_run), buckets)
+    return KeyedTable(path, CURRENT_TRIPS, ("trip_id",), F.col("trip_id"), ids_per_bucket)
 
 
 def trip_changes(messages: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ class FeedTables:
     """Where below `root` each of the feed's tables lies."""
 
     root: str
+    ids_per_bucket: int = messages.IDS_PER_BUCKET
 
     @property
     def messages(self) -> messages.MessageTables:
@@ -29,7 +30,7 @@ class FeedTables:
 
     @property
     def current_trips(self) -> KeyedTable:
-        return messages.current_trips_table(self._path("current_trips"))
+        return messages.current_trips_table(self._path("current_trips"), self.ids_per_bucket)
 
     @property
     def lateness(self) -> KeyedTable:
@@ -48,18 +49,12 @@ class FeedTables:
         return filesystem.join(self.root, name)
 
 
-def follow_feed(
-    feed: DataFrame, tables: FeedTables, run: StreamRun, remember: str | None = None
-) -> list[StreamingQuery]:
-    """Keep all `tables` current from `feed`, a stream with the columns of `sources.feed.FEED`.
-
-    `remember` is passed to `first_deliveries`; a checkpoint cannot be switched to or from it.
-    """
+def follow_feed(feed: DataFrame, tables: FeedTables, run: StreamRun) -> list[StreamingQuery]:
+    """Keep all `tables` current from `feed`, a stream with the columns of `sources.feed.FEED`."""
     parsed = parse_messages(feed)
-    hours = lateness.report_lateness(parsed, remember=remember)
     return [
-        messages.route_messages(parsed, tables.messages, run.part("messages"), remember),
         run.part("current_trips").upsert(messages.trip_changes(parsed), tables.current_trips),
-        run.part("lateness").upsert(hours, tables.lateness),
-        run.part("cab_slots").upsert(shifts.cab_slots(parsed, remember), tables.cab_slots),
+        messages.route_messages(parsed, tables.messages, run.part("messages")),
+        run.part("lateness").upsert(lateness.report_lateness(parsed), tables.lateness),
+        run.part("cab_slots").upsert(shifts.cab_slots(parsed), tables.cab_slots),
     ]

@@ -18,7 +18,7 @@ from meterlake.sources.listing import LISTING
 from meterlake.sources.streams import stream_feed, stream_landing, stream_parquet
 from meterlake.sources.tables import monthly_tables, table_path
 from meterlake.streaming import arrivals, demand, lateness, messages, shifts
-from meterlake.streaming.layers import ingest_silver, maintain_gold
+from meterlake.streaming.layers import follow_landing, ingest_silver
 from meterlake.streaming.meters import FeedTables
 from meterlake.streaming.runs import StreamRun, wait_for
 from meterlake.workspace import scratch_folder
@@ -44,25 +44,26 @@ def _upserted(changes: DataFrame, table: KeyedTable) -> DataFrame:
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the first quarter's files into Silver, stop, and resume with all the months."""
-    layers, run, files = scratch_layers(spark), _new_run(spark), monthly_tables(data_dir)
+    layers, files = scratch_layers(spark, partitioned=True), monthly_tables(data_dir)
+    checkpoint = _new_run(spark).checkpoint
     for arrived in (files[:3], files):
-        wait_for(*ingest_silver(spark, arrived, layers.silver.path, run))
+        ingest_silver(spark, arrived, layers.silver, checkpoint)
     return layers.read_silver(spark)
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep both Gold tables current from the streamed monthly files and read them back."""
+    """Stream the monthly files into Silver and from there into both Gold tables; read those."""
     layers = scratch_layers(spark, partitioned=True)
-    paths = layers.monthly_gold.path, layers.hourly_gold.path
-    wait_for(*maintain_gold(spark, monthly_tables(data_dir), *paths, _new_run(spark)))
+    next(follow_landing(spark, monthly_tables(data_dir), layers, _new_run(spark)))
     return gold_buckets(layers.read_monthly_gold(spark), layers.read_hourly_gold(spark))
 
 
 def stream_landing_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landing folders hold all their months, from the stream of file arrivals."""
     listing = stream_parquet(spark, table_path(data_dir, "landing_files"), LISTING)
-    table = arrivals.readiness_table(scratch_dataset(spark, "readiness").path)
-    return _upserted(arrivals.folder_readiness(listing), table)
+    path = scratch_dataset(spark, "readiness").path
+    wait_for(arrivals.log_readiness(arrivals.folder_readiness(listing), path, _new_run(spark)))
+    return arrivals.read_readiness(spark, path)
 
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The columns that `first_deliveries` needs. A redelivery repeats both.
-DELIVERY = ("message_id", "received_at")
-
 
 def _thinned_out(messages: DataFrame) -> DataFrame:
     """Drop the copies within each Arrow batch.
@@ -28,19 +25,6 @@ def _thinned_out(messages: DataFrame) -> DataFrame:
     return messages.mapInArrow(thin_out, messages.schema)
 
 
-def first_deliveries(messages: DataFrame, remember: str | None = None) -> DataFrame:
-    """Each `message_id` once.
-
-    By default the state holds every id, so messages may be read in any order. With a span such as
-    `remember="7 days"` it stops growing: a message whose `received_at` is that far behind the
-    newest one is taken for a redelivery. That suits only a feed which is read in arrival order.
-    """
-    thinned = _thinned_out(messages)
-    if remember is None:
-        return thinned.dropDuplicates(["message_id"])
-    return (
-        thinned.withColumn("arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("arrival", remember)
-        .dropDuplicates(["message_id", "arrival"])
-        .drop("arrival")
-    )
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each `message_id` once. The state holds every id, so no message is lost for coming late."""
+    return _thinned_out(messages).dropDuplicates(["message_id"])

@@ -11,8 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake import filesystem
 from meterlake.errors import PublishError
 from meterlake.session import session_defaults
-from meterlake.sinks.folders import Folder
+from meterlake.sinks.folders import DATA_ENTRIES, Folder
 from meterlake.sinks.keyed import KeyedTable
+from meterlake.workspace import runs_in_one_process
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State that grows with the data lives in RocksDB on disk, not on the executors' heap.
 _STATE_ON_DISK = {
@@ -24,6 +27,15 @@ _STATE_ON_DISK = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State keeps its first number of partitions for good, so on a cluster that is not guessed."""
+    if runs_in_one_process(spark):
+        return {_PARTITIONS: str(spark.sparkContext.defaultParallelism), **_STATE_ON_DISK}
+    if spark.conf.get(_PARTITIONS, None) is None:
+        raise PublishError(f"Set {_PARTITIONS}: a stream's state keeps that number for good")
+    return _STATE_ON_DISK
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """How a job runs: where it keeps its progress and state, and how often it looks for input.
@@ -38,46 +50,43 @@ class StreamRun:
         """The run of one of a job's several streams."""
         return replace(self, checkpoint=filesystem.join(self.checkpoint, name))
 
-    def prepare_for_appends(self, spark: SparkSession, *tables: Folder) -> None:
-        """Create `tables` if absent. A new checkpoint on a filled one would double its rows."""
+    def claim(self, spark: SparkSession, *tables: Folder) -> None:
+        """Create the `tables` that this run writes, if absent.
+
+        A new checkpoint on a filled table is refused: it would double rows or put old ones back.
+        """
         is_new = not filesystem.holds(spark, self.checkpoint, "*")
         for table in tables:
-            if is_new and table.holds(spark, "*=*"):
+            if is_new and table.holds(spark, DATA_ENTRIES):
                 raise PublishError(f"{table} holds rows that {self.checkpoint} does not know of")
             table.create_if_absent(spark)
+            table.require_layout(spark)
 
     def start(
         self,
         rows: DataFrame,
         write_batch: Callable[[DataFrame, int], None],
         *,
-        state_on_disk: bool = False,
+        has_state: bool = True,
     ) -> StreamingQuery:
         """Hand the new or changed `rows` of each batch, and its number, to `write_batch`."""
         spark = rows.sparkSession
-        # A stream keeps its first number of partitions for good, and Spark's default of 200 suits
-        # neither a laptop nor a large cluster.
-        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        if state_on_disk:
-            defaults |= _STATE_ON_DISK
-
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-        with session_defaults(spark, defaults):
+        with session_defaults(spark, _state_settings(spark) if has_state else {}):
             return writer.start(checkpointLocation=self.checkpoint)
 
-    def upsert(
-        self, changes: DataFrame, table: KeyedTable, *, state_on_disk: bool = True
-    ) -> StreamingQuery:
+    def upsert(self, changes: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Merge the changed rows of a streaming aggregate into `table`."""
         spark = changes.sparkSession
         staging = filesystem.join(self.checkpoint, "unchanged_rows")
+        self.claim(spark, table.folder)
         table.create_if_absent(spark)
 
         def merge(batch: DataFrame, batch_id: int) -> None:
             table.merge(spark, batch, batch_id, staging)
 
-        return self.start(changes, merge, state_on_disk=state_on_disk)
+        return self.start(changes, merge)
 
 
 def wait_for(*streams: StreamingQuery) -> None:

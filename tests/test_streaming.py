@@ -5,6 +5,7 @@ import random
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,23 +13,24 @@ from pyspark.errors import StreamingQueryException
 from meterlake import (
     Folder,
     Layers,
-    MissingFilesError,
+    MissingColumnsError,
     Period,
     PublishError,
+    filesystem,
     full_refresh,
     monthly_files,
     valid_trips,
 )
-from meterlake.schema import INGESTED_AT, SILVER, TRIP
+from meterlake.schema import INGESTED_AT, SILVER, TRIP, VENDOR
 from meterlake.sources.feed import FEED, parse_messages
 from meterlake.sources.listing import LISTING
-from meterlake.sources.streams import stream_landing, stream_parquet
+from meterlake.sources.streams import stream_feed, stream_landing, stream_parquet
 from meterlake.statements import statement
-from meterlake.streaming import arrivals, demand, lateness, messages, queries, shifts
-from meterlake.streaming.layers import ingest_silver, maintain_gold
-from meterlake.streaming.meters import FeedTables, follow_feed
+from meterlake.streaming import arrivals, demand, lateness, messages, queries, runs, shifts
+from meterlake.streaming.layers import follow_landing, ingest_silver, maintain_gold
+from meterlake.streaming.meters import FeedTables
 from meterlake.streaming.runs import StreamRun, wait_for
-from tests.landing_folder import add_part, deliver
+from tests.landing_folder import add_part, deliver, month_path
 from tests.support import assert_matches_sql, assert_same_rows, trip, tuples
 
 
@@ -40,15 +42,16 @@ def run(tmp_path):
 @pytest.fixture
 def crash(monkeypatch):
     """Runs a job that dies after a batch has written but before Spark has recorded that."""
-    write = Folder.replace_partitions
 
-    def write_and_die(folder, rows):
-        write(folder, rows)
-        raise OSError("made-up crash")
+    def run_until_crash(job, owner=Folder, step="replace_partitions"):
+        write = getattr(owner, step)
+
+        def write_and_die(*arguments):
+            write(*arguments)
+            raise OSError("made-up crash")
 
-    def run_until_crash(job):
         with monkeypatch.context() as fault:
-            fault.setattr(Folder, "replace_partitions", write_and_die)
+            fault.setattr(owner, step, write_and_die)
             with pytest.raises(StreamingQueryException, match="made-up crash"):
                 job()
 
@@ -84,26 +87,32 @@ def test_streamed_silver_equals_a_full_refresh(spark, any_dir):
     assert_matches_sql(silver.dropna(subset=INGESTED_AT).drop(INGESTED_AT), expected, any_dir)
 
 
-def test_new_months_and_parts_reach_silver_and_gold_once(spark, landing, tmp_path, run, crash):
-    streamed = Layers.in_folder(str(tmp_path / "streamed"))
+@pytest.fixture
+def streamed(tmp_path):
+    return Layers.in_folder(str(tmp_path / "streamed"), partitioned=True)
+
+
+def test_new_months_and_parts_reach_silver_and_gold_once(
+    spark, landing, tmp_path, streamed, run, crash
+):
     files = monthly_files(landing)
 
     def to_silver(arrived=files):
-        wait_for(*ingest_silver(spark, arrived, streamed.silver.path, run.part("silver")))
+        return ingest_silver(spark, arrived, streamed.silver, run.part("silver").checkpoint)
 
-    def to_gold(arrived=files):
-        paths = streamed.monthly_gold.path, streamed.hourly_gold.path
-        wait_for(*maintain_gold(spark, arrived, *paths, run.part("gold")))
+    def to_gold():
+        maintain_gold(spark, streamed, run.part("gold").checkpoint)
 
-    to_silver(files[2:])
-    to_gold(files[2:])
+    assert to_silver(files[2:]) == files[2:]
+    to_gold()
     unchanged = {f for f in streamed.read_monthly_gold(spark).inputFiles() if "2023-03" in f}
     copied_late = deliver(landing, 5, [trip(amount=4.0, passengers=2.0), trip("2023-05-02 00:00")])
     long_ago = datetime(2020, 1, 1).timestamp()
     os.utime(copied_late, (long_ago, long_ago))
-    for job in (to_silver, to_gold):
-        crash(job)
-        job()
+    crash(to_silver, filesystem, "move_entries")
+    assert to_silver() == [*files[:2], files[4]]
+    crash(to_gold)
+    to_gold()
 
     refreshed = Layers.in_folder(str(tmp_path / "refreshed"))
     full_refresh(spark, files, refreshed)
@@ -113,37 +122,38 @@ def test_new_months_and_parts_reach_silver_and_gold_once(spark, landing, tmp_pat
     assert unchanged and unchanged <= set(streamed.read_monthly_gold(spark).inputFiles())
 
 
-def test_no_stream_starts_on_an_incomplete_landing(spark, landing, tmp_path, run):
+def test_no_stream_starts_if_a_file_lacks_a_column(spark, landing, streamed, run):
+    add_part(month_path(landing, 6), pa.table({VENDOR: [1]}))
     files = monthly_files(landing, Period.of("2023-05", "2023-06"))
 
-    with pytest.raises(MissingFilesError):
-        ingest_silver(spark, files, str(tmp_path / "silver"), run)
+    with pytest.raises(MissingColumnsError):
+        ingest_silver(spark, files, streamed.silver, run.checkpoint)
 
-    assert spark.streams.active == [] and not (tmp_path / "silver").exists()
+    assert spark.streams.active == [] and not Path(streamed.silver.path).exists()
 
 
-def test_a_new_checkpoint_is_refused_for_a_filled_silver(spark, landing, tmp_path, run):
-    may, silver_path = monthly_files(landing)[-1:], str(tmp_path / "silver")
-    wait_for(*ingest_silver(spark, may, silver_path, run))
+def test_a_new_checkpoint_is_refused_for_filled_layers(spark, landing, tmp_path, streamed, run):
+    may, another = monthly_files(landing)[-1:], str(tmp_path / "another")
+    assert list(follow_landing(spark, may, streamed, run)) == [may]
 
     with pytest.raises(PublishError, match="does not know of"):
-        ingest_silver(spark, may, silver_path, StreamRun(str(tmp_path / "another")))
+        ingest_silver(spark, may, streamed.silver, another)
+    with pytest.raises(PublishError, match="does not know of"):
+        maintain_gold(spark, streamed, another)
+
 
+def test_a_job_with_an_interval_finds_new_months_and_parts(spark, tmp_path, streamed):
+    inbox, running = tmp_path / "inbox", StreamRun(str(tmp_path / "run"), every="10 milliseconds")
+    files = monthly_files(str(inbox))
+    loads = follow_landing(spark, files, streamed, running)
 
-def test_a_job_with_an_interval_keeps_running(spark, landing, tmp_path):
-    silver = Folder(str(tmp_path / "silver"))
-    running = StreamRun(str(tmp_path / "checkpoint"), every="100 milliseconds")
-    (stream,) = ingest_silver(spark, monthly_files(landing)[-1:], silver.path, running)
-    try:
-        stream.processAllAvailable()
-        part = deliver(tmp_path / "upload", 5, [trip()])
-        os.link(part, Path(monthly_files(landing)[-1].path) / "part-late.parquet")
-        stream.processAllAvailable()
-        stream.processAllAvailable()
-    finally:
-        stream.stop()
+    assert next(loads) == []
+    for _ in range(2):
+        deliver(inbox, 5, [trip()])
+        assert next(loads) == files[4:]
 
-    assert silver.read(spark, SILVER).count() == 4
+    assert next(loads) == []
+    assert tuples(streamed.read_hourly_gold(spark)) == [(8, 1.0, 2, 0)]
 
 
 def test_a_late_trip_joins_its_sliding_hours_after_a_crash(spark, landing, tmp_path, run, crash):
@@ -170,11 +180,15 @@ def test_a_late_trip_joins_its_sliding_hours_after_a_crash(spark, landing, tmp_p
 
 
 def test_folder_readiness(spark, odd_dir, tmp_path, run, in_three_deliveries):
-    table = arrivals.readiness_table(str(tmp_path / "table"))
+    path = str(tmp_path / "table")
 
-    in_three_deliveries("landing_files", lambda s: run.upsert(arrivals.folder_readiness(s), table))
+    def start(listing):
+        return arrivals.log_readiness(arrivals.folder_readiness(listing), path, run)
 
-    assert_matches_sql(table.read(spark), statement("streaming/folder_readiness"), odd_dir)
+    in_three_deliveries("landing_files", start)
+
+    readiness = arrivals.read_readiness(spark, path)
+    assert_matches_sql(readiness, statement("streaming/folder_readiness"), odd_dir)
 
 
 def test_each_message_reaches_one_table_once(spark, odd_dir, tmp_path, run, in_three_deliveries):
@@ -214,19 +228,34 @@ def test_tables_kept_from_the_feed(
     assert_matches_sql(result, statement(f"streaming/{expected}"), odd_dir)
 
 
-def test_forgetting_old_ids_changes_nothing_for_a_feed_in_order(spark, tiny_dir, tmp_path, run):
-    sent = pq.read_table(Path(tiny_dir) / "trip_feed.parquet").sort_by("received_at")
-    inbox, tables = tmp_path / "inbox", FeedTables(str(tmp_path / "feed"))
+def test_a_small_batch_rewrites_few_trips_and_the_table_guards_its_settings(
+    spark, data_root, tmp_path, run
+):
+    sent = pq.read_table(data_root / "sf0.1" / "trip_feed.parquet").sort_by("received_at")
+    inbox, table = tmp_path / "inbox", FeedTables(str(tmp_path / "feed")).current_trips
+
+    def upsert(job=run, into=table):
+        changes = messages.trip_changes(parse_messages(stream_feed(spark, str(inbox))))
+        wait_for(job.upsert(changes, into))
+        return set(table.read(spark).inputFiles())
+
+    add_part(inbox, sent.slice(0, len(sent) - 50))
+    before = upsert()
+    add_part(inbox, sent.slice(len(sent) - 50))
+    rewritten = upsert() - before
+
+    assert 0 < spark.read.parquet(*rewritten).count() < table.read(spark).count() / 2
+    with pytest.raises(PublishError, match="does not know of"):
+        upsert(job=StreamRun(str(tmp_path / "another")))
+    with pytest.raises(PublishError, match="buckets of width 10"):
+        upsert(into=messages.current_trips_table(table.path, 10))
+
 
-    # The second part delivers all of the first again, most of it after its ids are forgotten.
-    for part in (sent.slice(0, len(sent) // 2), sent):
-        add_part(inbox, part)
-        streams = follow_feed(stream_parquet(spark, str(inbox), FEED), tables, run, "1 day")
-        wait_for(*streams)
+def test_a_cluster_must_choose_the_partitions_of_its_state(spark, tmp_path, run, monkeypatch):
+    monkeypatch.setattr(runs, "runs_in_one_process", lambda _: False)
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    readiness = arrivals.folder_readiness(stream_parquet(session, str(tmp_path), LISTING))
 
-    assert sum(batch.stateOperators[0].numRowsRemoved for batch in streams[0].recentProgress) > 0
-    routed = tables.messages.read_silver(spark), tables.messages.read_quarantine(spark)
-    assert sum(rows.count() for rows in routed) == len(sent["message_id"].unique())
-    hours, cab_shifts = tables.lateness.read(spark), shifts.shifts_of(tables.cab_slots.read(spark))
-    assert_matches_sql(hours, statement("streaming/report_lateness"), tiny_dir)
-    assert_matches_sql(cab_shifts, statement("streaming/cab_shifts"), tiny_dir)
+    with pytest.raises(PublishError, match="Set spark.sql.shuffle.partitions"):
+        arrivals.log_readiness(readiness, str(tmp_path / "table"), run)

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from meterlake import filesystem
 from meterlake.cli.commands import COMMANDS
-from meterlake.errors import LandingError, PublishError, ReconciliationError
+from meterlake.errors import DeclarationError, LandingError, PublishError, ReconciliationError
 from meterlake.session import create_session
 
 log = logging.getLogger("meterlake")
@@ -25,6 +26,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(job=job)
         subparser.add_argument("--show", type=int, default=50, metavar="N", help="rows to print")
+        if job.__annotations__["return"] == "DataFrame":
+            subparser.add_argument("--output", help="write all rows to this new Parquet folder")
         for add_options in option_groups:
             add_options(subparser)
     return parser
@@ -33,12 +36,16 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a parsed command. A refusal is logged in one line and gives exit status 1."""
     try:
+        if getattr(args, "output", None) and filesystem.exists(spark, args.output):
+            raise PublishError(f"{args.output} exists already")
         result = args.job(spark, args)
-    except (LandingError, PublishError, ReconciliationError) as refusal:
+    except (DeclarationError, LandingError, PublishError, ReconciliationError) as refusal:
         source = getattr(refusal, "source", None)
         log.error("%s%s", f"{source}: " if source else "", refusal)
         return 1
-    if result is not None:
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
         result.show(args.show, truncate=False)
     return 0
 

@@ -1,4 +1,4 @@
-"""The subcommands. Each one's docstring is its help, and a DataFrame that it returns is printed."""
+"""The subcommands. Each one's docstring is its help, and a DataFrame is its result."""
 
 from __future__ import annotations
 
@@ -12,21 +12,30 @@ from meterlake.operators.presentation import gold_buckets, trips_per_file
 from meterlake.operators.silver import valid_trips
 from meterlake.plans import corrections, upkeep
 from meterlake.plans.dashboard import PANELS, create_views
+from meterlake.plans.declared_gold import build_declared
+from meterlake.plans.history import HISTORY, publish_history, trips_as_of
 from meterlake.plans.incremental import refresh_changed
 from meterlake.plans.refresh import full_refresh, published_counts, refresh_gold, refresh_silver
+from meterlake.plans.star import Star
 from meterlake.quality import reconciliation
 from meterlake.quality.expectations import check_expectations
 from meterlake.quality.files import audit_folder
 from meterlake.registry import ready_made_queries
+from meterlake.schema import LANDING, ROUTE, TRIP
+from meterlake.session import session_defaults
 from meterlake.sinks.catalog import create_layer_schemas, list_schemas
 from meterlake.sinks.folders import Folder
+from meterlake.sinks.layers import Layers
+from meterlake.sinks.published import read_published
+from meterlake.sinks.scratch import PROTECT_TABLES
 from meterlake.sources import external, landing
 from meterlake.sources.declarations import load_declaration
 from meterlake.sources.deliveries import read_deliveries
+from meterlake.sources.feed import parse_messages
 from meterlake.sources.listing import LISTING
 from meterlake.sources.streams import stream_feed, stream_parquet
-from meterlake.streaming.arrivals import folder_readiness, readiness_table
-from meterlake.streaming.layers import ingest_silver, maintain_gold
+from meterlake.streaming.arrivals import folder_readiness, log_readiness, read_readiness
+from meterlake.streaming.layers import follow_landing
 from meterlake.streaming.meters import FeedTables, follow_feed
 from meterlake.streaming.runs import wait_for
 from meterlake.workspace import materialized
@@ -72,8 +81,11 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def preview(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show some rows of one landing file, exactly as they are stored."""
-    return landing.preview(spark, options.one_file(args), args.show)
+    """Show the rows of one landing file or of a published table, exactly as they are stored."""
+    if args.table:
+        return read_published(spark, args.table)
+    (stored,) = landing.open_files(spark, [options.one_file(args)])
+    return stored
 
 
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -115,6 +127,21 @@ def gold(spark: SparkSession, args: Namespace) -> DataFrame:
     return buckets.orderBy("gold_table", "bucket")
 
 
+def build(spark: SparkSession, args: Namespace) -> None:
+    """Replace the Gold tables of a declaration, each after the tables that it reads."""
+    trips = valid_trips(landing.read_landing(spark, options.files(args), LANDING))
+    built = build_declared(trips, load_declaration(args.tables), options.destination(args))
+    log.info("Built %s", ", ".join(built))
+
+
+def star(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the months into a fact table with vendor and zone dimensions."""
+    trips = valid_trips(landing.read_landing(spark, options.files(args), [*TRIP, *ROUTE]))
+    tables = Star.at(options.destination(args))
+    tables.load(trips, spark.read.parquet(args.zones))
+    return tables.read_trips(spark)
+
+
 def update(spark: SparkSession, args: Namespace) -> DataFrame:
     """Reload only the months whose landing files have changed; needs partitioned layers."""
     return refresh_changed(
@@ -166,28 +193,35 @@ def rollback(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Load the parts of landing files that have newly arrived into the Silver and Gold folders."""
+    """Load what has newly arrived of the landing files into partitioned Silver and Gold folders."""
+    paths = args.silver_path, args.monthly_gold_path, args.hourly_gold_path
+    layers = Layers.at_paths(*paths, partitioned=True)
     files, run = options.files(args), options.stream_run(args)
-    gold_paths = args.monthly_gold_path, args.hourly_gold_path
-    wait_for(
-        *ingest_silver(spark, files, args.silver_path, run.part("silver")),
-        *maintain_gold(spark, files, *gold_paths, run.part("gold"), hourly_month=args.hourly_month),
-    )
+    for loaded in follow_landing(spark, files, layers, run, hourly_month=args.hourly_month):
+        log.info("New parts: %s", ", ".join(file.name for file in loaded) or "none")
 
 
 def feed(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the tables of messages, current trips, lateness and shifts from the meter feed."""
-    messages, tables = stream_feed(spark, args.inbox), FeedTables(args.output)
-    wait_for(*follow_feed(messages, tables, options.stream_run(args), args.remember))
+    messages, tables = stream_feed(spark, args.inbox), FeedTables(args.folder, args.ids_per_bucket)
+    wait_for(*follow_feed(messages, tables, options.stream_run(args)))
     return tables.provisional_gold(spark)
 
 
+def history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish every version of the meter feed's trips, or show the trips of an earlier time."""
+    folder = Folder(args.folder)
+    if args.inbox:
+        publish_history(parse_messages(spark.read.parquet(args.inbox)), folder)
+    versions = folder.read(spark, HISTORY)
+    return trips_as_of(versions, args.as_of) if args.as_of else versions
+
+
 def watch(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Keep a table of the landing folders that are complete, from a listing of file arrivals."""
-    listing, table = stream_parquet(spark, args.inbox, LISTING), readiness_table(args.output)
-    readiness = folder_readiness(listing, options.period(args))
-    wait_for(options.stream_run(args).upsert(readiness, table))
-    return table.read(spark)
+    """Keep track of which landing folders are complete, from a listing of file arrivals."""
+    readiness = folder_readiness(stream_parquet(spark, args.inbox, LISTING), options.period(args))
+    wait_for(log_readiness(readiness, args.folder, options.stream_run(args)))
+    return read_readiness(spark, args.folder)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -197,13 +231,10 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
         panel(spark, args.catalog).show(args.show, truncate=False)
 
 
-def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
-    """Run a ready-made query over a data folder."""
-    result = ready_made_queries()[args.name](spark, args.data_dir)
-    if args.output is None:
-        return result
-    result.write.parquet(args.output)
-    return None
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query over a data folder. It replaces no table that it did not create."""
+    with session_defaults(spark, {PROTECT_TABLES: "true"}):
+        return ready_made_queries()[args.name](spark, args.data_dir)
 
 
 # Every subcommand with the groups of options that it takes.
@@ -212,11 +243,13 @@ COMMANDS = {
     pull_database: [options.add_database, options.add_one_file],
     pull_api: [options.add_api, options.add_one_file],
     audit: [options.add_landing],
-    preview: [options.add_one_file],
+    preview: [options.add_preview],
     check: [options.add_landing],
     refresh: [options.add_load, options.add_quarantine],
     silver: [options.add_load, options.add_quarantine],
     gold: [options.add_layers],
+    build: [options.add_gold_declaration, options.add_landing, options.add_destination],
+    star: [options.add_zones, options.add_landing, options.add_destination],
     update: [options.add_load, options.add_load_log],
     resent: [options.add_deliveries, options.add_layers],
     recover: [options.add_landing, options.add_layers],
@@ -224,7 +257,8 @@ COMMANDS = {
     compact: [options.add_layers, options.add_compaction],
     rollback: [options.add_layers],
     stream: [options.add_landing, options.add_folders, options.add_stream_run],
-    feed: [options.add_inbox, options.add_stream_run, options.add_remember],
+    feed: [options.add_inbox, options.add_stream_run, options.add_buckets],
+    history: [options.add_history],
     watch: [options.add_inbox, options.add_period, options.add_stream_run],
     dashboard: [options.add_catalog],
     query: [options.add_query],

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from datetime import datetime
 
 from meterlake import filesystem
 from meterlake.periods import DEFAULT_HOURLY_MONTH, DEFAULT_PERIOD, Period, month_of
 from meterlake.quality.expectations import Expectation, standard_expectations
 from meterlake.registry import ready_made_queries
 from meterlake.schema import PICKUP
+from meterlake.sinks.datasets import Destination
 from meterlake.sinks.folders import Folder
-from meterlake.sinks.layers import Layers
+from meterlake.sinks.layers import Layers, folders_below, tables_in
 from meterlake.sources.declarations import declared_expectations, declared_files, load_declaration
 from meterlake.sources.landing import FILE_NAME_PATTERN, LandingFile, monthly_files
+from meterlake.streaming.messages import IDS_PER_BUCKET
 from meterlake.streaming.runs import StreamRun
 
 DEFAULT_ROOT = "data"
@@ -69,7 +72,7 @@ def add_layers(parser: ArgumentParser) -> None:
     add_folders(parser)
     add = parser.add_argument_group("layout").add_argument
     add("--catalog", help="use this catalog's tables, such as spark_catalog's, instead of folders")
-    add("--table-location", help="keep two copies of each table here, for safe refreshes")
+    add("--table-location", help="keep the tables here, each with a copy that undoes its refresh")
     add("--partitioned", action="store_true", help="keep each month in a partition of its own")
     add("--format", default="parquet", help="table format, such as parquet, orc or delta")
 
@@ -82,6 +85,34 @@ def layers(args: Namespace) -> Layers:
     return Layers.at_paths(*paths, **layout)
 
 
+def add_destination(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True).add_argument
+    either("--into", metavar="FOLDER", help="publish the tables as folders below this one")
+    either("--schema", help="publish the tables in this catalog schema, such as gold")
+    parser.add_argument("--format", default="parquet", help="such as parquet, orc or delta")
+
+
+def destination(args: Namespace) -> Destination:
+    if args.schema:
+        return tables_in(args.schema, args.format)
+    return folders_below(args.into, args.format)
+
+
+def add_gold_declaration(parser: ArgumentParser) -> None:
+    parser.add_argument("tables", help="YAML or JSON that declares the tables")
+
+
+def add_zones(parser: ArgumentParser) -> None:
+    parser.add_argument("zones", help="Parquet table of the zones, with LocationID and zone_name")
+
+
+def add_history(parser: ArgumentParser) -> None:
+    parser.add_argument("folder", help="where the history is published")
+    parser.add_argument("--inbox", help="first rebuild it from the Parquet messages here")
+    purpose = "show the trips that were current then, instead of all versions"
+    parser.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help=purpose)
+
+
 def add_catalog(parser: ArgumentParser) -> None:
     parser.add_argument("--catalog", help="default: the session's current catalog")
 
@@ -105,7 +136,7 @@ def add_deliveries(parser: ArgumentParser) -> None:
 
 
 def add_compaction(parser: ArgumentParser) -> None:
-    parser.add_argument("--into", help="folder for the result; needed without --table-location")
+    parser.add_argument("--into", help="folder for the result; needed unless Silver is a table")
 
 
 def add_stream_run(parser: ArgumentParser) -> None:
@@ -119,16 +150,27 @@ def stream_run(args: Namespace) -> StreamRun:
 
 def add_inbox(parser: ArgumentParser) -> None:
     parser.add_argument("inbox", help="folder in which the Parquet input arrives")
-    parser.add_argument("output", help="folder to keep current")
+    parser.add_argument("folder", help="folder to keep current")
+
 
+def add_buckets(parser: ArgumentParser) -> None:
+    purpose = "trip ids that are stored, and rewritten, together; fixed once the table has rows"
+    parser.add_argument("--ids-per-bucket", type=int, default=IDS_PER_BUCKET, help=purpose)
 
-def add_remember(parser: ArgumentParser) -> None:
-    purpose = 'forget message ids after a span such as "7 days"; needs a feed in arrival order'
-    parser.add_argument("--remember", metavar="SPAN", help=purpose)
+
+def add_preview(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True).add_argument
+    either("--month", type=month_of, metavar="YYYY-MM", help="the month of a landing file")
+    either("--table", metavar="NAME_OR_FOLDER", help="a published table")
+    _add_file_place(parser)
 
 
 def add_one_file(parser: ArgumentParser) -> None:
     parser.add_argument("--month", type=month_of, required=True, metavar="YYYY-MM")
+    _add_file_place(parser)
+
+
+def _add_file_place(parser: ArgumentParser) -> None:
     parser.add_argument("--landing-path", default=DEFAULT_LANDING_PATH)
     parser.add_argument("--stored-as", default=FILE_NAME_PATTERN, help="strftime pattern")
 
@@ -159,5 +201,4 @@ def add_query(parser: ArgumentParser) -> None:
     names = sorted(ready_made_queries())
     parser.add_argument("name", choices=names, metavar="NAME")
     parser.add_argument("data_dir")
-    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
     parser.epilog = f"queries: {', '.join(names)}"

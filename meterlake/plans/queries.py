@@ -6,18 +6,23 @@ schemas `silver` and `gold`, and returns what it reads back.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
-from functools import partial
+from functools import partial, reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake import filesystem
+from meterlake.errors import UnavailableFormatError
 from meterlake.functions.numbers import is_finite
 from meterlake.operators import gold, presentation
 from meterlake.operators.silver import as_silver
 from meterlake.periods import DEFAULT_HOURLY_MONTH, Period
 from meterlake.plans import copies, corrections, dashboard, upkeep
+from meterlake.plans.declared_gold import build_declared
+from meterlake.plans.history import HISTORY, publish_history
 from meterlake.plans.incremental import refresh_changed
 from meterlake.plans.refresh import (
     full_refresh,
@@ -27,13 +32,18 @@ from meterlake.plans.refresh import (
     refresh_gold,
     refresh_silver,
 )
+from meterlake.plans.star import Star
 from meterlake.quality.profiles import filled_counts
-from meterlake.schema import AMOUNT, MONTH, QUARANTINE, TRIP
-from meterlake.session import run_together
+from meterlake.schema import AMOUNT, LANDING, MONTH, QUARANTINE, ROUTE, SILVER, TRIP
+from meterlake.session import run_together, small_table
 from meterlake.sinks.datasets import Dataset
-from meterlake.sinks.layers import Layers
-from meterlake.sinks.scratch import scratch_catalog, scratch_dataset, scratch_layers
+from meterlake.sinks.folders import Folder
+from meterlake.sinks.layers import Layers, folders_below
+from meterlake.sinks.published import read_published
+from meterlake.sinks.scratch import scratch_catalog, scratch_dataset, scratch_layers, scratch_table
 from meterlake.sources import tables
+from meterlake.sources.declarations import load_declaration
+from meterlake.sources.feed import parse_messages
 from meterlake.sources.landing import ROW_POSITION, open_files, union_all
 from meterlake.sources.tables import load_resent_trips, load_trips, monthly_tables
 from meterlake.workspace import materialized, scratch_folder
@@ -42,6 +52,15 @@ from meterlake.workspace import materialized, scratch_folder
 FIRST_LOAD_AT = datetime(2023, 6, 1, 12, tzinfo=timezone.utc)
 RELOAD_AT = datetime(2023, 7, 1, 12, tzinfo=timezone.utc)
 
+_FORMAT_OUTCOMES = {
+    "requested_format": "string",
+    "table_name": "string",
+    "refused": "boolean",
+    "error_message": "string",
+    "stored_format": "string",
+    "row_count": "bigint",
+}
+
 
 def gold_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean amount billed per trip in each month, straight from landing."""
@@ -103,17 +122,21 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_changed(spark, files, layers, load_log)
 
 
+def _with_own_table(spark: SparkSession, name: str) -> Layers:
+    return replace(scratch_layers(spark), silver=scratch_table(spark, name))
+
+
 def refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo a refresh of the Silver table that was run for the latest month alone."""
-    layers = _with_silver(spark, data_dir, scratch_catalog(spark))
+    """Undo a refresh of a Silver table that was run for the latest month alone."""
+    layers = _with_silver(spark, data_dir, _with_own_table(spark, "rolled_back_trips"))
     refresh_silver(spark, monthly_tables(data_dir)[-1:], layers.silver)
     upkeep.roll_back(spark, layers)
     return published_counts(spark, layers)
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the Silver table in place as few files in pickup order; sum up each source."""
-    layers = _with_silver(spark, data_dir, scratch_catalog(spark))
+    """Rewrite a Silver table in place as few files in pickup order; sum up each source."""
+    layers = _with_silver(spark, data_dir, _with_own_table(spark, "compacted_trips"))
     upkeep.compact_silver(spark, layers.silver)
     return presentation.source_summary(layers.read_silver(spark))
 
@@ -147,10 +170,40 @@ def publish_replaces_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         target.replace(silver)
         return filled_counts(target.read(spark)).select(F.lit(label).alias("target"), "*")
 
-    targets = {"path": scratch_layers(spark).silver, "table": scratch_catalog(spark).silver}
+    targets = {"path": scratch_layers(spark).silver, "table": scratch_table(spark, "migrated")}
     return union_all(run_together(spark, [partial(migrate, *each) for each in targets.items()]))
 
 
+def refresh_storage_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh four months as Parquet, then all as Delta; tell what the folders hold each time."""
+    root, files = scratch_folder(spark, "layers"), monthly_tables(data_dir)
+    outcomes = []
+    for requested, months in (("parquet", files[:-1]), ("delta", files)):
+        layers, refusal = Layers.in_folder(root, table_format=requested), None
+        try:
+            full_refresh(spark, months, layers)
+        except UnavailableFormatError as error:
+            refusal = str(error)
+        for name, folder in layers.by_name().items():
+            found = Folder.found_at(spark, folder.path)
+            contents = found.table_format, found.read(spark).count()
+            outcomes.append((requested, name, refusal is not None, refusal, *contents))
+    return small_table(spark, outcomes, _FORMAT_OUTCOMES)
+
+
+def published_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three catalog tables, then fetch all rows of each by its name alone."""
+    layers = _with_silver_and_gold(spark, data_dir, scratch_catalog(spark))
+    named = [
+        read_published(spark, str(table)).withColumn("table_name", F.lit(name))
+        for name, table in layers.by_name().items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).select(
+        *["table_name", *SILVER, "average_total_amount", "average_passenger_count"],
+        *["trip_count", "negative_amount_count", "null_passenger_count"],
+    )
+
+
 def _publish_monthly_view(spark: SparkSession, data_dir: str) -> None:
     scratch_catalog(spark).monthly_gold.replace(gold_monthly_amount(spark, data_dir))
     dashboard.MONTHLY_VIEW.create(spark)
@@ -255,3 +308,30 @@ def sampled_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = load_trips(spark, data_dir, ROW_POSITION).where(is_finite(AMOUNT))
     sample = scratch_dataset(spark, "sampled_trips")
     return copies.publish_sample(trips, sample, ingested_at=FIRST_LOAD_AT)
+
+
+def declared_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the tables of `payments.json`: revenue and tips by payment type, day and month."""
+    built = build_declared(
+        load_trips(spark, data_dir, *(name for name in LANDING if name not in TRIP)),
+        load_declaration(Path(__file__).with_name("payments.json")),
+        folders_below(scratch_folder(spark, "gold")),
+    )
+    names = "daily_payments", "monthly_payments"
+    return union_all(built[name].select(F.lit(name).alias("gold_table"), "*") for name in names)
+
+
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every version of each meter-feed trip with its time of validity; read it back."""
+    history = scratch_dataset(spark, "trip_history")
+    publish_history(parse_messages(tables.read_table(spark, data_dir, "trip_feed")), history)
+    return history.read(spark, HISTORY)
+
+
+def trip_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load four months and then the fifth as facts; read them back through their dimensions."""
+    star = Star.at(folders_below(scratch_folder(spark, "star")))
+    zones = tables.read_table(spark, data_dir, "taxi_zones")
+    for period in (Period.of("2023-01", "2023-04"), Period.of("2023-05")):
+        star.load(load_trips(spark, data_dir, *ROUTE, period=period), zones)
+    return star.read_trips(spark)

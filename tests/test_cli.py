@@ -8,11 +8,13 @@ import pytest
 
 from meterlake import cli
 from meterlake.registry import ready_made_queries
-from meterlake.schema import PICKUP
+from meterlake.schema import PICKUP, SILVER
+from meterlake.sinks.published import read_published
 from meterlake.statements import statement
 from meterlake.streaming.meters import FeedTables
 from meterlake.streaming.shifts import shifts_of
-from tests.support import assert_matches_sql, raw_frame, trip
+from tests.landing_folder import deliver
+from tests.support import assert_matches_sql, raw_frame, trip, tuples
 
 
 @pytest.fixture
@@ -80,6 +82,71 @@ def test_streaming_twice_loads_once(command, landing, folders, tmp_path):
     assert "2023-05.parquet|5|1|0|1|3|3|" in command("reconcile", *may)
 
 
+def test_one_stream_command_waits_for_months_and_survives_corrections(
+    spark, command, folders, tmp_path
+):
+    inbox, resent = tmp_path / "inbox", str(tmp_path / "resent")
+    source = [f"--landing-path={inbox}", "--first-month=2023-04", *folders]
+
+    def stream():
+        command("stream", *source, f"--checkpoint={tmp_path / 'progress'}")
+        gold = read_published(spark, str(tmp_path / "monthly-gold"))
+        return [(month.month, mean, trips) for month, mean, trips, _ in tuples(gold)]
+
+    deliver(inbox, 4, [trip("2023-04-01 08:00")])
+    assert stream() == [(4, 10.0, 1)]
+    deliver(inbox, 5, [trip(), trip("2023-04-30 23:00", amount=20.0)])
+    assert stream() == [(4, 10.0, 1), (5, 10.0, 1)]
+
+    command("recover", *source, "--partitioned")
+    corrected = raw_frame(spark, [trip(amount=2.0)] * 2)
+    corrected.selectExpr("*", "'yellow_tripdata_2023-05.parquet' source_file").write.parquet(resent)
+    command("resent", resent, "--accept", *folders, "--partitioned")
+    deliver(inbox, 5, [trip(amount=8.0)])
+    assert stream() == [(4, 15.0, 2), (5, 4.0, 3)]
+
+
+def test_published_tables_are_shown_and_results_written_whole(
+    spark, command, landing, folders, tmp_path, caplog
+):
+    source, silver = f"--landing-path={landing}", f"--table={tmp_path / 'silver'}"
+    command("refresh", source, *folders, "--partitioned", "--format=orc")
+
+    assert "|" + "|".join(SILVER) + "|" in command("preview", silver)
+    for words, row_count in ((["preview", silver], 7), (["audit", source], 5)):
+        output = tmp_path / words[0]
+        command(*words, "--show=1", "--output", output)
+        assert spark.read.parquet(str(output)).count() == row_count
+        command(*words, "--output", output, status=1)
+    command("preview", "--table=gold.nothing", status=1)
+    assert "gold.nothing is not published" in caplog.text
+
+
+def test_ready_made_queries_leave_a_users_table_alone(command, landing, tiny_dir, caplog):
+    command("setup")
+    command("silver", f"--landing-path={landing}", "--catalog=spark_catalog")
+    before = command("preview", "--table=silver.yellow_trips")
+
+    command("query", "silver_compaction", tiny_dir)
+    command("query", "silver_refresh_table", tiny_dir, status=1)
+
+    assert "silver.yellow_trips, which it did not create" in caplog.text
+    assert command("preview", "--table=silver.yellow_trips") == before
+
+
+def test_declared_tables_the_star_and_the_history(command, landing, tiny_dir, tmp_path):
+    source, declared = f"--landing-path={landing}", tmp_path / "tables.json"
+    entry = {"name": "takings", "source": "valid_trips", "measures": {"sum": "sum(total_amount)"}}
+    declared.write_text(json.dumps({"tables": [entry]}))
+    zones, history = f"{tiny_dir}/taxi_zones.parquet", tmp_path / "history"
+
+    command("build", declared, source, "--schema=default")
+    assert "|112.0|" in command("preview", "--table=takings")
+    assert command("star", zones, source, f"--into={tmp_path}/star").count("08:10:00") == 7
+    assert "|2023-" in command("history", history, f"--inbox={tiny_dir}/trip_feed.parquet")
+    assert "|2023-" not in command("history", history, "--as-of=2020-01-01")
+
+
 def test_expectations_are_reported_and_enforced_on_request(command, landing, folders, caplog):
     source = f"--landing-path={landing}"
 

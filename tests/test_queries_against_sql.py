@@ -1,9 +1,14 @@
 """Every query that has a `.sql` statement returns what DuckDB computes from that statement."""
 
+from functools import partial
+
 import pytest
 
 from meterlake.analytics import queries as analytics
+from meterlake.operators.joins import possible_matches
+from meterlake.plans import corrections
 from meterlake.plans import queries as plans
+from meterlake.quality import billing
 from meterlake.quality import queries as quality
 from meterlake.sources import queries as sources
 from meterlake.statements import statement
@@ -38,6 +43,9 @@ STATEMENTS = {
     plans.late_trip_merge: "plans/recovered_late_trips",
     plans.silver_quarantine: "plans/rejected_rows",
     plans.silver_deduplicate: "plans/repeat_effects",
+    plans.published_table_rows: "plans/rows_of_all_layers",
+    plans.declared_gold_build: "plans/payments_by_period",
+    plans.trip_version_history: "plans/trip_versions",
     sources.landing_union_normalized: "sources/normalized_landing",
     quality.landing_setup_audit: "quality/landing_audit",
     quality.required_columns_check: "quality/required_columns",
@@ -102,3 +110,11 @@ def test_on_odd_rows_in_a_zone_with_daylight_saving(spark, odd_dir, new_york_ses
 @each_query
 def test_on_empty_tables(spark, empty_dir, query):
     check(spark, query, empty_dir)
+
+
+@pytest.mark.parametrize("query", [quality.reversal_matching, plans.late_trip_merge])
+def test_with_too_many_candidates_to_broadcast(spark, odd_dir, monkeypatch, query):
+    for module in (billing, corrections):
+        monkeypatch.setattr(module, "possible_matches", partial(possible_matches, max_keys=0))
+
+    check(spark, query, odd_dir)

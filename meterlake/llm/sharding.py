@@ -78,8 +78,8 @@ def assign_shards(
 ) -> DataFrame:
     """A manifest with a row per document: `doc_id`, `size`, `text_crc32`, `shard` and `slot`.
 
-    Rows with an equal value of `together` share a shard and have adjacent slots; so do all rows
-    where it is null. A size is the text's UTF-8 bytes plus 1, and slots count from 0 without gaps.
+    Rows with an equal value of `together` share a shard and have adjacent slots; null counts as
+    empty. A size is the text's UTF-8 bytes plus 1, and slots count from 0 without gaps.
     A group above an even share gets a shard to itself, and the others share the rest evenly.
 
     A null text has no bytes, so its size is 1 and its checksum 0. Of shards with equal loads the
@@ -89,7 +89,7 @@ def assign_shards(
     if shards < 1:
         raise ValueError("There must be at least one shard")
     value = (F.col(together) if isinstance(together, str) else together).cast("string")
-    digest = F.coalesce(F.substring(F.unhex(F.sha2(value, 256)), 1, 16), F.lit(b""))
+    digest = F.substring(F.unhex(F.sha2(F.coalesce(value, F.lit("")), 256)), 1, 16)
     members = materialized(documents.select(*_identity(), digest.alias("group")))
     groups = materialized(members.groupBy("group").agg(F.sum("size").alias("load")))
 

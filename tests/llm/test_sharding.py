@@ -8,6 +8,7 @@ from meterlake.llm import queries
 from meterlake.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, stored
 from tests.support import assert_same_rows, tuples
+from tests.test_lost_work import lose_executor
 
 
 def size_of(text):
@@ -17,7 +18,7 @@ def size_of(text):
 def one_by_one_loads(groups_and_texts, shards):
     sizes = Counter()
     for group, text in groups_and_texts:
-        sizes[group] += size_of(text)
+        sizes[group or ""] += size_of(text)
     heap = [(0, shard) for shard in range(shards)]
     for size in sorted(sizes.values(), reverse=True):
         heapq.heapreplace(heap, (heap[0][0] + size, heap[0][1]))
@@ -65,11 +66,14 @@ def test_no_rows_give_no_rows(spark):
     assert assign_shards(documents(spark, [])).collect() == []
 
 
-def test_the_sample_table_is_spread_evenly(spark, sample_dir):
+def test_the_sample_table_is_spread_evenly_and_alike_after_losing_an_executor(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in stored(sample_dir, "documents")}
 
-    manifest = queries.balanced_shards(spark, sample_dir).collect()
+    frame = queries.balanced_shards(spark, sample_dir)
+    manifest = frame.collect()
+    lose_executor(spark)
 
+    assert sorted(frame.collect()) == sorted(manifest)
     loads = loads_of(manifest).values()
     assert len(loads) == 16 and max(loads) <= 1.001 * min(loads)
     assert {row.doc_id: (row["size"], row.text_crc32) for row in manifest} == {

@@ -85,7 +85,7 @@ class KeyedTable:
                 stored = self.folder.read(spark, self._stored_schema)
                 affected = stored.where(F.col("bucket").isin(touched))
                 unchanged = affected.join(changes, list(self.keys), "left_anti")
-                staged.replace(unchanged.withColumn("batch_id", F.lit(batch_id)))
+                staged.overwrite(unchanged.withColumn("batch_id", F.lit(batch_id)))
             written = self._write(staged.read(spark, self._stored_schema), upserts)
             if may_delete:
                 for emptied in touched - _buckets_of(written):

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake import filesystem
+from meterlake.errors import PublishError
 from meterlake.functions.sql_text import text_literal
 from meterlake.operators.gold import negative_amount_count, null_passenger_count, trip_count
 from meterlake.operators.silver import as_silver, valid_trips
@@ -29,6 +30,9 @@ from meterlake.sources.landing import LandingFile
 from meterlake.sources.streams import stream_landing, stream_parquet
 from meterlake.streaming.runs import StreamRun, wait_for
 
+# The hidden folder of Silver in which batches are written before their files join a month.
+_STAGING = "_arriving"
+
 # What each of Silver's files adds to each hour of its month.
 _FILE_SUMS: Schema = {
     "file": "string",
@@ -70,9 +74,11 @@ def ingest_silver(
             due.append((file, receipt))
     streams = stream_landing(spark, [file for file, _ in due]) if due else []
     run.claim(spark, silver)
+    if silver.holds(spark, DATA_ENTRIES) and not silver.holds(spark, _STAGING):
+        raise PublishError(f"{silver} was refreshed as a whole; streaming on could double its rows")
 
     def load(file: LandingFile, receipt: str, rows: DataFrame) -> LandingFile:
-        staging = Folder(filesystem.join(silver.path, "_arriving", file.name), ("batch_id",))
+        staging = Folder(filesystem.join(silver.path, _STAGING, file.name), ("batch_id",))
         month_path = filesystem.join(silver.path, f"{MONTH}={file.month}")
         append = partial(_append_once, staging=staging, month_path=month_path)
         wait_for(run.part(file.name).start(valid_trips(rows), append, has_state=False))

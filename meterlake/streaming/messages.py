@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.functions.numbers import quotient
 from meterlake.schema import TRIP, Schema
 from meterlake.sinks.folders import Folder
 from meterlake.sinks.keyed import DELETED, KeyedTable

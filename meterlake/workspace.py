@@ -10,7 +10,6 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    parent = Path(tempfile.gettempdir()).as_uri()
+    parent = f"file:{tempfile.gettempdir()}"
     context.setCheckpointDir(filesystem.create_temporary_folder(spark, parent, "meterlake"))
     return context.getCheckpointDir()
 

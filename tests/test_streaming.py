@@ -132,7 +132,7 @@ def test_no_stream_starts_if_a_file_lacks_a_column(spark, landing, streamed, run
     assert spark.streams.active == [] and not Path(streamed.silver.path).exists()
 
 
-def test_a_new_checkpoint_is_refused_for_filled_layers(spark, landing, tmp_path, streamed, run):
+def test_rows_unknown_to_the_checkpoint_are_refused(spark, landing, tmp_path, streamed, run):
     may, another = monthly_files(landing)[-1:], str(tmp_path / "another")
     assert list(follow_landing(spark, may, streamed, run)) == [may]
 
@@ -140,6 +140,9 @@ def test_a_new_checkpoint_is_refused_for_filled_layers(spark, landing, tmp_path,
         ingest_silver(spark, may, streamed.silver, another)
     with pytest.raises(PublishError, match="does not know of"):
         maintain_gold(spark, streamed, another)
+    full_refresh(spark, may, streamed)
+    with pytest.raises(PublishError, match="refreshed as a whole"):
+        ingest_silver(spark, may, streamed.silver, run.part("silver").checkpoint)
 
 
 def test_a_job_with_an_interval_finds_new_months_and_parts(spark, tmp_path, streamed):

@@ -8,8 +8,9 @@ orders can be intersected without losing a pair:
 2. Rarest first keeps boilerplate out of the prefixes. It decides which sets meet in a tile.
 3. Further seeded orders thin out a tile's pairs before the remaining ones are verified.
 
-Equal sets are compared once, large groups are cut into tiles of bounded size, and no pair ever
-leaves its tile. Shingles are compared by 64-bit hashes.
+Equal sets are compared once, and the close core of a large family with one of its members only. The
+rest is cut into tiles of bounded size, which no pair ever leaves. Shingles are compared by 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.batches import from_texts, scrambled, struct_array
 from meterlake.llm.components import TALLY_SCHEMA, LinkTally, duplicate_classes
-from meterlake.operators.joins import possible_matches
+from meterlake.operators.joins import possible_matches, salted_lookup
 from meterlake.workspace import Store, interim_tables, materialized
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -114,50 +115,103 @@ def _with_whole_sets(suspects: DataFrame, texts: DataFrame, similarity: _Similar
     )
 
 
-def _meetings(sets: DataFrame, store: Store) -> DataFrame:
+def _meetings(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """Rows of `key` and `meeting`: sets whose rarest-first prefixes meet share a meeting.
 
     A token's meeting is named by its anchor's own first anchor. All tokens of a family of near
     copies then tend to name the same one, so that each set travels once and not once per token.
+    Each row also has the set's `size`, its `earlier` meetings and the `commonness` of its tokens.
     """
     shared = store(_holders(sets).where("holders > 1"))
-    commonest_first = Window.partitionBy("key").orderBy(F.desc("holders"), F.desc("anchor"))
+    whole_set = Window.partitionBy("key")
+    from_the_end = F.sum("count").over(whole_set.orderBy(F.desc("holders"), F.desc("anchor")))
+    commonness = F.sum(F.col("holders") * F.col("count")).over(whole_set) / F.col("size")
     anchors = store(
-        sets.select("key", "least_overlap", F.explode("tokens").alias("token"))
+        sets.select("key", "size", F.explode("tokens").alias("token"))
         .join(shared, "token")
-        .groupBy("key", "least_overlap", "holders", "anchor")
+        .groupBy("key", "size", "holders", "anchor")
         .count()
-        .withColumn("from_the_end", F.sum("count").over(commonest_first))
-        .where("from_the_end >= least_overlap")
-        .select("key", "anchor")
+        .withColumns({"from_the_end": from_the_end, "commonness": commonness})
+        .where(100 * F.col("from_the_end") >= percent * F.col("size"))
+        .select("key", "size", "commonness", "anchor")
         .distinct()
     )
     leaders = store(anchors.groupBy("key").agg(F.min("anchor")).toDF("anchor", "leader"))
     return store(
         anchors.join(leaders, "anchor", "left")
-        .groupBy("key")
+        .groupBy("key", "size", "commonness")
         .agg(F.collect_set(F.coalesce("leader", "anchor")).alias("meetings"))
-        .select("key", "meetings", F.explode("meetings").alias("meeting"))
+        .withColumn("meeting", F.explode("meetings"))
         .withColumn("earlier", F.filter("meetings", lambda other: other < F.col("meeting")))
         .drop("meetings")
     )
 
 
-def _dealt_to_tiles(sets: DataFrame, tile_rows: int, store: Store) -> DataFrame:
-    """Each set once per tile that needs it. A tile is a meeting and a pair of its parts."""
-    meetings = _meetings(sets, store)
-    places = F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_ROW)
+def _parts(counted: Column, tile_rows: int) -> Column:
+    """An aggregate: how many parts the `counted` members of a meeting fill."""
+    shingles = F.sum(F.when(counted, F.col("size")))
+    return F.ceil(F.greatest(F.count_if(counted), shingles / _SHINGLES_PER_ROW) / tile_rows)
+
+
+def _cores(
+    sets: DataFrame, meetings: DataFrame, percent: int, tile_rows: int, store: Store
+) -> DataFrame:
+    """The members of each crowded meeting that are so like its most typical one that they all link.
+
+    Two sets with a and b of the pivot's p tokens share at least a + b - p. So one comparison per
+    member settles all pairs within a core, however many pages one template has produced.
+    """
+    typical = F.max(F.struct("commonness", "key"))["key"].alias("key")
+    crowds = store(
+        meetings.groupBy("meeting")
+        .agg(typical, _parts(F.lit(True), tile_rows).alias("parts"))
+        .where("parts > 1")
+    )
+    pivots = store(sets.join(crowds, "key").select("meeting", F.col("tokens").alias("pivot")))
+    # Pairs count in their first meeting, which is this one for all pairs of a newcomer.
+    newcomers = meetings.where(F.size("earlier") == 0).join(crowds, "meeting", "left_semi")
+    common = F.size(F.array_intersect("tokens", "pivot")).cast("long")
+    return store(
+        sets.join(store(newcomers.select("key", "meeting")), "key")
+        .join(pivots, "meeting")
+        .where((100 + percent) * (2 * common - F.size("pivot")) >= 2 * percent * F.col("size"))
+        .select("key", "meeting", "digest", "id", "copies")
+    )
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """What a tile would report for each core."""
+    totals = cores.groupBy("meeting").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
+    members = salted_lookup(cores, totals, "meeting", spread_by="key")
+    return members.selectExpr("digest", "id", "total - copies AS links", "root")
+
+
+def _dealt_to_tiles(
+    sets: DataFrame, meetings: DataFrame, cores: DataFrame, tile_rows: int, store: Store
+) -> DataFrame:
+    """Each set once per tile that needs it. A tile is a meeting and a pair of its parts.
+
+    The parts of a core are numbered after the loose ones, and meet only those.
+    """
+    in_core = F.isnotnull("core")
+    marks = cores.select("key", "meeting", F.lit(True).alias("core"))
+    members = meetings.join(marks, ["key", "meeting"], "left")
     parts = store(
-        meetings.join(sets.select("key", "size"), "key")
-        .groupBy("meeting")
-        .agg(F.ceil(places / tile_rows).alias("parts"), F.count("*").alias("members"))
-        .where("members > 1")
+        members.groupBy("meeting")
+        .agg(
+            _parts(~in_core, tile_rows).alias("loose_parts"),
+            _parts(in_core, tile_rows).alias("core_parts"),
+            F.count("*").alias("members"),
+        )
+        .where("members > 1 AND loose_parts > 0")
     )
-    part = F.pmod(F.xxhash64("digest"), F.col("parts"))
+    draw, loose, core = F.xxhash64("digest"), F.col("loose_parts"), F.col("core_parts")
+    part = F.when(in_core, loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose))
+    others = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1)
     return (
-        meetings.join(parts, "meeting")
+        members.join(parts, "meeting")
         .join(sets, "key")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("other", F.explode(others))
         .select(
             "meeting",
             F.least(part, "other").alias("low"),
@@ -254,10 +308,13 @@ def near_duplicate_texts(
         )
         suspects = store(_screened(rows.where(can_link), groups))
         sets = store(_with_whole_sets(suspects, texts, similarity))
+        meetings = _meetings(sets, percent, store)
+        cores = _cores(sets, meetings, percent, tile_rows, store)
         tallies = store(
-            _dealt_to_tiles(sets, tile_rows, store)
+            _dealt_to_tiles(sets, meetings, cores, tile_rows, store)
             .groupBy("meeting", "low", "high")
             .applyInArrow(lambda tile: _join_tile(tile, similarity), TALLY_SCHEMA)
+            .union(_links_within(cores))
         )
         classes = duplicate_classes(rows.select("id", "size", "digest"), groups, tallies)
         return materialized(classes.withColumnsRenamed({"id": "doc_id", "size": "n_shingles"}))

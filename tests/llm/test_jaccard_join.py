@@ -60,6 +60,7 @@ def rows():
         texts += members
     hot, passage = prose("hot", 70), prose("passage", 60)
     texts += [hot] * 50 + [edited(hot) for _ in range(70)]
+    texts += [edited(edited(edited(edited(hot)))) for _ in range(30)]
     texts += [f"{passage} {prose(-tail, tail)}" for tail in range(1, 40)]
     texts += ["Two Words", "two\n\tWORDS ", "two words more", "É", "é", "a\u00a0b", "a b"]
     texts += ["a b c d e f g", "a b c d e f g h", "x " * 50, "x " * 5, f"Preface. {LONG_TEXT}"]
@@ -79,6 +80,16 @@ def test_so_they_do_in_small_tiles_and_without_broadcasts(spark, rows, monkeypat
     assert_equals_brute_force(found, rows, 60, 3)
 
 
+def test_the_pages_of_one_template_need_no_tile(spark, monkeypatch):
+    template = prose("template", 60)
+    pages = spark.range(3000).selectExpr("id AS doc_id", f"concat('{template} ', id) AS text")
+    monkeypatch.setattr(jaccard_join, "_join_tile", None)
+
+    found = near_duplicate_texts(pages)
+
+    assert tuples(found.groupBy("n_links", "component_id").count()) == [(2999, 0, 3000)]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose("copied", 200)
     rows = [(5, text), (3, text + " more"), (7, text.upper()), *ODD_DOCUMENTS]

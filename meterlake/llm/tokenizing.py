@@ -71,20 +71,25 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> pa.LargeListArray:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.large_binary())
+        different = words.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array(self._packed_ids(different), pa.large_binary())
         _, offsets, values = packed.take(words.indices).buffers()
         starts = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()] // 4
         return pa.LargeListArray.from_arrays(starts, np.frombuffer(values, np.uint32, starts[-1]))
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
+    def _packed_ids(self, words: np.ndarray) -> np.ndarray:
+        """The ids of each of the different `words`, as bytes."""
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        unknown = [word for word in words if word not in self._known]
+        packed = np.fromiter(map(self._known.get, words), object, len(words))
+        unknown = np.flatnonzero(np.equal(packed, None))
         for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
+            places = unknown[start : start + _WORDS_PER_CALL]
+            some = words[places].tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoding.ids, np.uint32).tobytes()
             lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            spans = pairwise(offsets_of(4 * lengths).tolist())
-            self._known.update(zip(some, [ids[first:last] for first, last in spans]))
-        return list(map(self._known.__getitem__, words))
+            found = [ids[first:last] for first, last in pairwise(offsets_of(4 * lengths).tolist())]
+            packed[places] = np.fromiter(found, object, len(found))
+            self._known.update(zip(some, found))
+        return packed

@@ -42,12 +42,12 @@ def _normal_equations(rows: DataFrame, target: Column, factors: Sequence[Column]
     """For two factors and a level of each, the `count` of rows with both and their `total`."""
     names = [f"level_{index}" for index in range(len(factors))]
     pairs = list(combinations_with_replacement(range(len(factors)), 2))
-    sides = [column for pair in pairs for side in pair for column in (F.lit(side), names[side])]
+    sides = ", ".join(f"{side}, {names[side]}" for pair in pairs for side in pair)
     keys = "factor", "level", "other_factor", "other_level"
     return (
         rows.groupBy(*[factor.cast("bigint").alias(name) for factor, name in zip(factors, names)])
         .agg(F.count("*").alias("count"), F.sum(target).alias("total"))
-        .select(F.stack(F.lit(len(pairs)), *sides).alias(*keys), "count", "total")
+        .select(F.expr(f"stack({len(pairs)}, {sides})").alias(*keys), "count", "total")
         .groupBy(*keys)
         .sum("count", "total")
     )
@@ -79,7 +79,10 @@ def fit_additive(
     residuals = np.bincount(one[alone], totals[alone] - baseline * counts[alone])
     solved = np.linalg.solve(together + prior_rows * np.eye(len(features)), residuals)
 
+    # Each factor's mean effect moves into the baseline, so that no effect means an average one.
+    factor_of, seen = np.array([factor for factor, _ in features]), together.diagonal()
+    means = np.bincount(factor_of, solved * seen) / np.bincount(factor_of, seen)
     effects = [(factor, {}) for factor in factors]
-    for (factor, level), effect in zip(features, solved.tolist()):
+    for (factor, level), effect in zip(features, (solved - means[factor_of]).tolist()):
         effects[factor][1][level] = effect
-    return AdditiveModel(float(baseline), effects)
+    return AdditiveModel(float(baseline + means.sum()), effects)

@@ -2,57 +2,81 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import time
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import quotient
 from meterlake.operators.gold import trip_count
 from meterlake.operators.silver import as_silver
 from meterlake.schema import AMOUNT, HOUR, INGESTED_AT, MONTH, SILVER, SOURCE_FILE, TRIP, Schema
+from meterlake.session import small_table
 from meterlake.sinks.datasets import Dataset
-from meterlake.sources.landing import ROW_POSITION
-from meterlake.workspace import materialized
+from meterlake.sources.landing import ROW_POSITION, LandingFile
 
-DISTINCT_SILVER: Schema = {**SILVER, "copies": "bigint"}
+REPEAT_EFFECTS: Schema = {
+    MONTH: "date",
+    **dict.fromkeys(["trip_count", "distinct_count", "repeated_count", "most_copies"], "bigint"),
+    **dict.fromkeys(["average_before", "average_after"], "double"),
+}
 
 
-def distinct_trips(silver: DataFrame) -> DataFrame:
-    """One row per trip, with the lineage of its earliest load and its number of `copies`."""
-    starts = dict(silver.groupBy(SOURCE_FILE).agg(F.min(F.unix_micros(INGESTED_AT))).collect())
-    first_load, file_count = min(starts.values(), default=0), max(len(starts), 1)
-    names = F.lit(sorted(starts)).cast("array<string>")
+def distinct_trips(silver: DataFrame, source_files: Collection[str]) -> DataFrame:
+    """One row per trip, with the lineage of its earliest load and its number of `copies`.
+
+    `source_files` must name every file that `silver` has rows from.
+    """
+    names, count = F.lit(sorted(source_files)).cast("array<string>"), max(len(source_files), 1)
+    position = F.nullif(F.array_position(names, F.col(SOURCE_FILE)), F.lit(0))
+    file_number = F.coalesce(position, F.raise_error("Silver has rows of an unnamed file")) - 1
+    now = time.time_ns() // 1000
     # Time and file as one number: Spark would sort all trips to find the least of two columns.
-    since_first = F.unix_micros(INGESTED_AT) - first_load
-    load = since_first * file_count + F.array_position(names, F.col(SOURCE_FILE)) - 1
     return (
-        silver.withColumn("load", load)
+        silver.withColumn("load", (F.unix_micros(INGESTED_AT) - now) * count + file_number)
         .groupBy(*TRIP, MONTH, HOUR)
         .agg(F.min("load").alias("load"), F.count("*").alias("copies"))
-        .withColumn(SOURCE_FILE, F.get(names, (F.col("load") % file_count).cast("int")))
-        .withColumn(INGESTED_AT, F.timestamp_micros(quotient("load", file_count) + first_load))
-        .select(*DISTINCT_SILVER)
+        .withColumn("file_number", F.pmod("load", F.lit(count)).cast("int"))
+        .withColumn(SOURCE_FILE, F.get(names, "file_number"))
+        .withColumn("age", quotient(F.col("file_number") - F.col("load"), count))
+        .withColumn(INGESTED_AT, F.timestamp_micros(now - F.col("age")))
+        .select(*SILVER, "copies")
     )
 
 
-def repeat_effects(distinct: DataFrame) -> DataFrame:
-    """What repeats do to each month's trip count and mean amount, given the distinct trips."""
-    return distinct.groupBy(MONTH).agg(
-        F.sum("copies").alias("trip_count"),
-        F.count("*").alias("distinct_count"),
-        F.count_if(F.col("copies") > 1).alias("repeated_count"),
-        F.max("copies").alias("most_copies"),
-        (F.sum(F.col(AMOUNT) * F.col("copies")) / F.sum("copies")).alias("average_before"),
-        F.avg(AMOUNT).alias("average_after"),
-    )
+def _repeats_in(month: date) -> Column:
+    """An aggregate over distinct trips: what the repeated ones add to a month."""
+    copies = F.when((F.col("copies") > 1) & (F.col(MONTH) == month), F.col("copies"))
+    return F.struct(
+        F.count(copies), F.max(copies), F.sum(copies - 1), F.sum((copies - 1) * F.col(AMOUNT))
+    ).alias(str(month))
 
 
-def publish_distinct(silver: DataFrame, copy: Dataset) -> DataFrame:
-    """Replace `copy` with Silver's distinct trips and return the effect of the repeats."""
-    counted = materialized(distinct_trips(silver))
-    copy.replace(counted.select(*SILVER))
-    return repeat_effects(counted)
+def publish_distinct(
+    silver: DataFrame, copy: Dataset, files: Sequence[LandingFile] = ()
+) -> DataFrame:
+    """Replace `copy` with Silver's distinct trips; return what the repeats do to each month.
+
+    Naming all the `files` that Silver was loaded from saves the scan that would find them.
+    """
+    spark = silver.sparkSession
+    loads = [(file.name, file.month) for file in files]
+    loads = loads or silver.select(SOURCE_FILE, MONTH).distinct().collect()
+    months = sorted({month for _, month in loads})
+    # The repeats are summed up while the copy is written, which needs no second shuffle.
+    seen = Observation()
+    distinct = distinct_trips(silver, {name for name, _ in loads})
+    copy.replace(distinct.observe(seen, F.count("*"), *map(_repeats_in, months)).drop("copies"))
+
+    kept = copy.read(spark, SILVER).groupBy(MONTH).agg(F.count("*"), F.sum(AMOUNT)).collect()
+    effects = []
+    for month, trips, amount in kept:
+        repeated, most, extra_trips, extra_amount = (x or 0 for x in seen.get[str(month)])
+        means = (amount + extra_amount) / (trips + extra_trips), amount / trips
+        effects.append((month, trips + extra_trips, trips, repeated, max(most, 1), *means))
+    return small_table(spark, effects, REPEAT_EFFECTS)
 
 
 def draw_sample(trips: DataFrame, fraction: float, seed: int) -> DataFrame:

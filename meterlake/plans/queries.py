@@ -299,8 +299,9 @@ def late_trip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish Silver without repeated trips and show what the repeats do to each month."""
-    silver = load_silver(spark, monthly_tables(data_dir), ingested_at=FIRST_LOAD_AT)
-    return copies.publish_distinct(silver, scratch_dataset(spark, "distinct_trips"))
+    files = monthly_tables(data_dir)
+    silver = load_silver(spark, files, ingested_at=FIRST_LOAD_AT)
+    return copies.publish_distinct(silver, scratch_dataset(spark, "distinct_trips"), files)
 
 
 def sampled_monthly_amount(spark: SparkSession, data_dir: str) -> DataFrame:

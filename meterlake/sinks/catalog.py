@@ -18,7 +18,7 @@ from meterlake import filesystem
 from meterlake.errors import PublishError
 from meterlake.functions.sql_text import quoted, text_literal
 from meterlake.schema import Schema, ddl
-from meterlake.session import session_defaults, session_settings
+from meterlake.session import session_defaults, session_settings, small_table
 from meterlake.sinks.folders import DATA_ENTRIES, Folder
 from meterlake.sinks.writing import (
     WRITE_DEFAULTS,
@@ -133,7 +133,7 @@ class CatalogTable:
         self._mend_swap(spark)
         if self.location is None:
             # Created empty first, so that the files of a failed write belong to a table.
-            self._save_as(self._incoming, rows.limit(0), None)
+            self._save_as(self._incoming, small_table(spark, [], dict(rows.dtypes)), None)
             CatalogTable(self._incoming).append(rows)
             self._swap(spark)
             return

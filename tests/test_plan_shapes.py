@@ -97,7 +97,9 @@ def test_only_the_instants_of_contending_minutes_are_shuffled(spark, tiny_dir, p
 
 
 def test_trips_are_made_distinct_without_sorting_them(spark, tiny_dir, plan_of):
-    operators = steps(plan_of(distinct_trips(as_silver(load_trips(spark, tiny_dir)))))
+    names = [file.name for file in monthly_files(tiny_dir)]
+
+    operators = steps(plan_of(distinct_trips(as_silver(load_trips(spark, tiny_dir)), names)))
 
     assert operators.count("Exchange") == 1 and not {"Sort", "SortAggregate"} & set(operators)
 

@@ -105,13 +105,12 @@ def _screened(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _with_whole_sets(suspects: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
+    """The `suspects` with all their `tokens`, from a second reading of one text each."""
     return (
         possible_matches(texts, suspects, ["id"])
-        .join(suspects, "id")
-        .withColumn("set", similarity.column(whole=True))
-        .where(F.col("set.digest") == F.col("digest"))
-        .select(*suspects.columns, "set.tokens")
-        .dropDuplicates(["id", "key"])
+        .join(suspects, ["id", "text_hash"])
+        .dropDuplicates(["id", "text_hash"])
+        .select(*suspects.columns, similarity.column(whole=True)["tokens"].alias("tokens"))
     )
 
 
@@ -291,20 +290,25 @@ def near_duplicate_texts(
     if not 0 < percent <= 100 or words < 1:
         raise ValueError("percent must lie in 1 to 100, and words must be at least 1")
     similarity = _Similarity(words, percent, orders)
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = documents.selectExpr("bigint(doc_id) AS id", "xxhash64(text) AS text_hash", "text")
     can_link = F.isnotnull("id") & (F.col("size") > 0)
 
     with interim_tables(documents.sparkSession) as store:
         # Keys number the rows. Being stored with them, they are the same for every later task.
         rows = store(
-            texts.select("id", similarity.column(whole=False).alias("set"))
-            .select("id", "set.*", F.monotonically_increasing_id().alias("key"))
+            texts.select("id", "text_hash", similarity.column(whole=False).alias("set"))
+            .select("id", "text_hash", "set.*", F.monotonically_increasing_id().alias("key"))
             .withColumn("digest", F.when(can_link, F.col("digest")))
         )
         groups = store(
             rows.where(can_link)
             .groupBy("digest", "size", "least_overlap")
-            .agg(F.min("id").alias("id"), F.min("key").alias("key"), F.count("*").alias("copies"))
+            .agg(
+                F.min("id").alias("id"),
+                F.min_by("text_hash", "id").alias("text_hash"),
+                F.min("key").alias("key"),
+                F.count("*").alias("copies"),
+            )
         )
         suspects = store(_screened(rows.where(can_link), groups))
         sets = store(_with_whole_sets(suspects, texts, similarity))

@@ -36,8 +36,14 @@ def stream_parquet(spark: SparkSession, path: str, schema: Schema, **options: st
 
 
 def stream_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The meter messages that arrive as Parquet at `path`, not yet parsed."""
-    return stream_parquet(spark, path, FEED)
+    """The meter messages that arrive as Parquet at `path`, not yet parsed.
+
+    Parsing JSON costs far more than moving it, and a batch may be a single file that Spark cannot
+    split. So every batch is dealt to all shuffle partitions first.
+    """
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    tasks = int(partitions or spark.sparkContext.defaultParallelism)
+    return stream_parquet(spark, path, FEED).repartition(tasks)
 
 
 def stream_landing(spark: SparkSession, files: Sequence[LandingFile]) -> list[DataFrame]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -33,7 +33,12 @@ def clamp(value: ColumnOrName, lowest: float, highest: float) -> Column:
     return F.greatest(F.least(value, F.lit(float(highest))), F.lit(float(lowest)))
 
 
+def _constant_array(values: Iterable[float], element_type: str) -> Column:
+    text = ",".join(map(str, values))
+    return (F.split(F.lit(text), ",") if text else F.array()).cast(f"array<{element_type}>")
+
+
 def constant_map(values: Mapping[int, float]) -> Column:
     """A long map to doubles as one constant; `lit` would make a call to Spark for each value."""
-    text = ",".join(f"{key}:{float(value)!r}" for key, value in values.items())
-    return F.str_to_map(F.lit(text or None).cast("string")).cast("map<bigint, double>")
+    keys = _constant_array(values, "bigint")
+    return F.map_from_arrays(keys, _constant_array(values.values(), "double"))

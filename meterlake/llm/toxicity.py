@@ -2,8 +2,8 @@
 
 One zstandard dictionary is trained for toxic text and one for ordinary text. Every window of a
 document is compressed with both, and is flagged if the toxic dictionary saves enough bytes over the
-ordinary one. That threshold, and the curve from flagged windows to a score, are calibrated on
-examples that the dictionaries have not seen.
+ordinary one. That threshold, and the curve from flagged windows to a score, are calibrated on all
+labelled texts of a fold that the dictionaries have not seen.
 
 Toxic text differs from ordinary text in a few words only, so dictionaries of what is merely
 frequent in each class come out nearly alike. Two things sharpen them. Each is filled with what
@@ -23,10 +23,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import from_texts, scrambled, struct_array
+from meterlake.operators.joins import possible_matches
 from meterlake.workspace import Store, interim_tables
 
 WINDOW_WORDS = 32
@@ -35,6 +36,10 @@ _CODE_BYTES = 8
 # Zstandard stores a window raw unless it shrinks by some bytes; this filler makes sure it does.
 _FILLER = bytes(32)
 _CALIBRATION_FOLDS = 4
+# A match saves about half a code. Of equally good thresholds, the nearest to that wins.
+_THRESHOLDS = sorted(range(1, _CODE_BYTES), key=lambda saved: abs(2 * saved + 1 - _CODE_BYTES))
+# Calibration counts texts on a logarithmic scale of windows, so under 150,000 counts are collected.
+_STEPS_PER_LOG = 8
 # Examples that share one of this many MinHashes are taken for near copies.
 _FAMILY_MARKS = 3
 # A dictionary takes only words that are this many times commoner in its class than in the other,
@@ -122,9 +127,12 @@ def _words_and_marks(texts: pa.Array) -> pa.StructArray:
     return struct_array(words=pa.array(words, lists), marks=pa.array(marks, lists))
 
 
-def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _calibrates() -> Column:
+    return F.xxhash64("text") % _CALIBRATION_FOLDS == 0
+
+
+def _examples(texts: DataFrame, known: DataFrame, max_examples: int) -> DataFrame:
     """Different texts with their label, their fold, their different `words` and `marks`."""
-    known = labels.where(F.isnotnull("toxic")).select("doc_id", F.col("toxic").cast("boolean"))
     sizes = dict(known.groupBy("toxic").count().collect())
 
     def drawn(toxic: bool) -> DataFrame:
@@ -135,13 +143,12 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         return thinned.orderBy(draw).limit(max_examples)
 
     return (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(drawn(True).union(drawn(False))), "doc_id")
+        texts.join(F.broadcast(drawn(True).union(drawn(False))), "doc_id")
         .select("toxic", "text", F.xxhash64("text").alias("example"))
         .distinct()
-        .withColumn("calibrates", F.col("example") % _CALIBRATION_FOLDS == 0)
+        .withColumn("calibrates", _calibrates())
         .withColumn("found", from_texts(_words_and_marks, "words array<long>, marks array<long>"))
-        .select("toxic", "text", "example", "calibrates", "found.*")
+        .select("toxic", "example", "calibrates", "found.*")
     )
 
 
@@ -214,34 +221,67 @@ def _train_dictionaries(examples: DataFrame, max_words: int, store: Store) -> Di
     )
 
 
-def _fit_weights(features: np.ndarray, is_toxic: np.ndarray) -> tuple[float, np.ndarray]:
-    """Logistic regression by damped Newton steps: the final loss, and the weights."""
+def _fit_weights(
+    features: np.ndarray, is_toxic: np.ndarray, counts: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """Logistic regression on counted rows by damped Newton steps: the loss, and the weights."""
     weights = prior = np.array(_PRIOR_WEIGHTS)
     for _ in range(60):
         chance = _logistic(features @ weights)
-        slope = features.T @ (chance - is_toxic) + _PRIOR_STRENGTH * (weights - prior)
-        bend = (features.T * chance * (1 - chance)) @ features
+        slope = features.T @ (counts * (chance - is_toxic)) + _PRIOR_STRENGTH * (weights - prior)
+        bend = (features.T * counts * chance * (1 - chance)) @ features
         step = np.linalg.solve(bend + _PRIOR_STRENGTH * np.eye(len(prior)), slope)
         weights = weights - step / max(1, np.abs(features @ step).max(initial=0))
-    misfit = np.logaddexp(0, np.where(is_toxic, -1, 1) * (features @ weights)).sum()
+    misfit = counts @ np.logaddexp(0, np.where(is_toxic, -1, 1) * (features @ weights))
     return misfit + _PRIOR_STRENGTH / 2 * np.square(weights - prior).sum(), weights
 
 
-def _calibrate(held_back: DataFrame, dictionaries: Dictionaries) -> tuple[int, list[float]]:
-    """The threshold and the weights that explain the labels of `held_back` best."""
-    # A match saves about half a code. Of equally good thresholds, the nearest to that wins.
-    thresholds = sorted(range(1, _CODE_BYTES), key=lambda saved: abs(2 * saved + 1 - _CODE_BYTES))
+def _outcomes(
+    held_back: DataFrame, known: DataFrame, trained_on: DataFrame, dictionaries: Dictionaries
+) -> DataFrame:
+    """The `count` of labelled texts by `threshold`, `toxic`, `flagged` and all `windows`.
+
+    A family of near copies counts once, and not at all if the dictionaries were trained on it.
+    Texts are compressed where they are read; only their counts are shuffled.
+    """
+
+    def measure(texts: pa.Array) -> pa.Array:
+        reached = [saved[:, None] >= _THRESHOLDS for saved in dictionaries.savings(texts)]
+        return struct_array(
+            marks=_words_and_marks(texts).field("marks"),
+            windows=pa.array(map(len, reached), pa.int64()),
+            flagged=pa.array([windows.sum(axis=0) for windows in reached], pa.list_(pa.int64())),
+        )
+
+    def rounded(name: str) -> Column:
+        return F.expm1(F.round(_STEPS_PER_LOG * F.log1p(name)) / _STEPS_PER_LOG).alias(name)
+
+    found = from_texts(measure, "marks array<long>, windows long, flagged array<long>")
+    seen = trained_on.selectExpr("toxic", "marks[0] AS family")
+    by_threshold = F.map_from_arrays(F.lit(_THRESHOLDS), "first.flagged")
+    return (
+        possible_matches(held_back, known, ["doc_id"])
+        .select("doc_id", found.alias("found"))
+        .selectExpr("doc_id", "found.marks[0] AS family", "found.windows", "found.flagged")
+        .join(known, "doc_id")
+        .join(F.broadcast(seen), ["toxic", "family"], "left_anti")
+        .groupBy("toxic", "family")
+        .agg(F.min(F.struct("doc_id", "windows", "flagged")).alias("first"))
+        .select("toxic", "first.windows", F.explode(by_threshold).alias("threshold", "flagged"))
+        .groupBy("threshold", "toxic", rounded("flagged"), rounded("windows"))
+        .count()
+    )
 
-    def window_counts(texts: pa.Array) -> pa.Array:
-        reached = (saved[:, None] >= thresholds for saved in dictionaries.savings(texts))
-        return pa.array([np.append(len(windows), windows.sum(axis=0)) for windows in reached])
 
-    rows = sorted(held_back.select("toxic", from_texts(window_counts, "array<long>")).collect())
-    is_toxic = np.array([toxic for toxic, _ in rows], bool)
-    windows, *flagged = np.array([counts for _, counts in rows]).reshape(-1, len(thresholds) + 1).T
-    fits = [_fit_weights(_features(counts, windows), is_toxic) for counts in flagged]
-    best = int(np.argmin([loss for loss, _ in fits]))
-    return thresholds[best], fits[best][1].tolist()
+def _calibrate(outcomes: DataFrame) -> tuple[int, list[float]]:
+    """The threshold and the weights that explain the labels of the `outcomes` best."""
+    table = np.array(sorted(outcomes.collect()), float).reshape(-1, len(outcomes.columns))
+    fits = {}
+    for threshold in _THRESHOLDS:
+        _, is_toxic, flagged, windows, counts = table[table[:, 0] == threshold].T
+        fits[threshold] = _fit_weights(_features(flagged, windows), is_toxic, counts)
+    best = min(fits, key=lambda threshold: fits[threshold][0])
+    return best, fits[best][1].tolist()
 
 
 def fit_toxicity_model(
@@ -249,16 +289,21 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the texts of `documents` that have a non-null `toxic` in `labels`.
 
-    At most `max_examples` labels of each class are used, drawn by a hash of their id, and the
-    dictionaries choose among the `max_words` most telling words. A quarter of the examples
-    calibrates dictionaries trained on the others; the final ones use all. Exact and near copies
-    count once per label. Without examples of both classes no window is ever flagged.
+    The dictionaries are trained on at most `max_examples` labels of each class, drawn by a hash of
+    their id, and choose among the `max_words` most telling words. Calibration has no such bound:
+    it takes a quarter of all labelled texts, so scores follow the true share of toxic ones at any
+    size. It uses dictionaries trained without that quarter; the final ones use all examples.
+    Exact and near copies count once per label. Without both classes no window is ever flagged.
     """
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
+    known = labels.selectExpr("bigint(doc_id) AS doc_id", "boolean(toxic) AS toxic").dropna()
     with interim_tables(documents.sparkSession) as store:
-        examples = _one_per_family(store(_examples(documents, labels, max_examples)))
-        provisional = _train_dictionaries(examples.where("NOT calibrates"), max_words, store)
-        threshold, weights = _calibrate(examples.where("calibrates"), provisional)
-        return ToxicityModel(_train_dictionaries(examples, max_words, store), threshold, weights)
+        known = store(known.distinct())
+        examples = _one_per_family(store(_examples(texts, known, max_examples)))
+        fitting = examples.where("NOT calibrates")
+        provisional = _train_dictionaries(fitting, max_words, store)
+        calibration = _calibrate(_outcomes(texts.where(_calibrates()), known, fitting, provisional))
+        return ToxicityModel(_train_dictionaries(examples, max_words, store), *calibration)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -67,6 +67,16 @@ def test_without_both_classes_nothing_is_flagged(spark, labels):
     assert tuples(scored, "predicted", "flagged_windows") == [(0, [])] * 2
 
 
+def test_scores_follow_the_share_among_all_labels_and_not_that_of_the_sample(spark):
+    # One text in ten is labelled toxic, and no word tells which.
+    frame = documents(spark, [(n, f"w{n} x{n} y{n}") for n in range(3000)])
+    labels = small_table(spark, [(n, int(n % 10 == 0)) for n in range(3000)], LABEL)
+
+    scored = score_toxicity(frame, fit_toxicity_model(frame, labels, max_examples=100))
+
+    assert scored.first().score == pytest.approx(0.1, abs=0.03)
+
+
 def test_held_out_sample_labels_are_predicted(spark, data_root):
     large_dir = str(data_root / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in stored(large_dir, "labels")}

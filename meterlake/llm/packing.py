@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.batches import offsets_of, run_starts, scrambled, slices, whole_text
 from meterlake.llm.tokenizing import Encoder
+from meterlake.operators.joins import MAX_BROADCAST_KEYS
 from meterlake.session import small_table
+from meterlake.workspace import materialized
 
 PIECE_SCHEMA = (
     "doc_id long, copy long, start long, length long, doc_tokens long, "
@@ -31,6 +33,8 @@ _TOPIC_BUCKETS = 4096
 # Every row weighs this much besides its text, which bounds the rows of a shard of tiny texts.
 _ROW_BYTES = 256
 _SHARDS_PER_TASK = 4
+# The repeats of one row are dealt in runs, of which this many fill a shard.
+_RUNS_PER_SHARD = 4
 _TERM_BITS = np.uint64(40)
 # The usual BM25 parameters: how fast repeats saturate, and how much length counts.
 _K1, _B = 1.2, 0.75
@@ -113,10 +117,11 @@ def _retrieval_order(
 def _pack_shard(
     rows: pa.Table, encoder: Encoder, word_ends: np.ndarray, window: int, end_id: int
 ) -> pa.Table:
+    run = ["doc_id", "text", "first_copy"]
     docs = (
-        rows.group_by(["doc_id", "text"], use_threads=False)
-        .aggregate([([], "count_all")])
-        .sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        rows.group_by(run, use_threads=False)
+        .aggregate([("copies", "sum")])
+        .sort_by([(name, "ascending") for name in run])
     )
     ids, postings = [], []
     for texts in slices(docs["text"].combine_chunks()):
@@ -127,7 +132,7 @@ def _pack_shard(
         ids += np.split(closed, (ends + np.arange(1, len(ends) + 1))[:-1])
     index = Bm25Index(len(ids), *map(np.concatenate, zip(*postings)))
     lengths = np.array(list(map(len, ids)))
-    copies = docs["count_all"].to_numpy()
+    copies = docs["copies_sum"].to_numpy()
     order, copy = np.array(list(_retrieval_order(index, lengths.tolist(), copies, window))).T
 
     # Laid end to end in that order, the ids are cut wherever a document or a window ends.
@@ -139,7 +144,7 @@ def _pack_shard(
     return pa.table(
         {
             "doc_id": docs["doc_id"].take(order[turn]),
-            "copy": copy[turn],
+            "copy": docs["first_copy"].to_numpy()[order[turn]] + copy[turn],
             "start": cuts[:-1] - doc_starts[turn],
             "length": np.diff(cuts),
             "doc_tokens": lengths[order[turn]],
@@ -150,32 +155,77 @@ def _pack_shard(
     )
 
 
+def _row_bytes() -> Column:
+    return F.octet_length("text").cast("long") + _ROW_BYTES
+
+
+def _in_runs(rows: DataFrame, crowds: DataFrame, run_bytes: int, tasks: int) -> DataFrame:
+    """`rows` with each of the `crowds` as runs of `copies` from `first_copy` on, drawn anew.
+
+    A crowd is counted before the shuffle, and up to `tasks` tasks share the making of its runs.
+    """
+    per_run = F.greatest(F.lit(1), F.floor(run_bytes / _row_bytes()))
+    last = F.col("total") - 1
+    leads = F.sequence(F.lit(0), F.least(last, per_run * (tasks - 1)), per_run)
+    runs = (
+        rows.join(crowds, "draw", "left_semi")
+        .groupBy("doc_id", "text", "draw")
+        .agg(F.min("bucket").alias("bucket"), F.count("*").alias("total"))
+        .withColumn("lead", F.explode(leads))
+        .repartition(tasks, "draw", "lead")
+        .withColumn("first_copy", F.explode(F.sequence("lead", last, per_run * tasks)))
+        .withColumn("copies", F.least(per_run, F.col("total") - F.col("first_copy")))
+        .withColumn("draw", F.xxhash64("draw", "first_copy"))
+    )
+    return rows.join(crowds, "draw", "left_anti").unionByName(runs.drop("lead", "total"))
+
+
 def _dealt_to_shards(documents: DataFrame, topic: Column | str, shard_bytes: int) -> DataFrame:
     """Lay the topics end to end by size, and cut that line into equal shards.
 
     A document falls on a hashed spot of its topic's stretch, so a large topic fills many shards
-    and small ones share a shard.
+    and small ones share a shard. A crowd, which is a row with more repeats than one run holds,
+    falls on a spot per run.
     """
-    spark = documents.sparkSession
+    spark, run_bytes = documents.sparkSession, shard_bytes // _RUNS_PER_SHARD
     rows = documents.select(
         F.col("doc_id").cast("long"),
         whole_text().alias("text"),
         F.pmod(F.xxhash64(topic), F.lit(_TOPIC_BUCKETS)).alias("bucket"),
+        F.lit(0).alias("first_copy"),
+        F.lit(1).alias("copies"),
+    ).withColumn("draw", F.xxhash64("doc_id", "text"))
+    is_crowd = (F.count("*") > 1) & (F.sum(_row_bytes()) > run_bytes)
+    loads = materialized(
+        rows.groupBy("draw")
+        .agg(
+            F.min("bucket").alias("bucket"),
+            F.when(is_crowd, F.col("draw")).alias("crowd"),
+            F.sum(_row_bytes()).alias("size"),
+        )
+        .groupBy("bucket", "crowd")
+        .agg(F.sum("size").alias("size"))
     )
-    sizes = sorted(rows.groupBy("bucket").agg(F.sum(F.octet_length("text") + _ROW_BYTES)).collect())
-    *starts, total = offsets_of([size for _, size in sizes]).tolist()
+    buckets = sorted(loads.groupBy("bucket").agg(F.sum("size"), F.count("crowd")).collect())
+    *starts, total = offsets_of([size for _, size, _ in buckets]).tolist()
     stretches = small_table(
         spark,
-        [(bucket, size, start) for (bucket, size), start in zip(sizes, starts)],
+        [(bucket, size, start) for (bucket, size, _), start in zip(buckets, starts)],
         {"bucket": "bigint", "size": "bigint", "start": "bigint"},
     )
     shards = max(1, math.ceil(total / shard_bytes))
     tasks = min(shards, max(spark.sparkContext.defaultParallelism, shards // _SHARDS_PER_TASK))
-    spot = F.col("start") + F.pmod(F.xxhash64("doc_id", "text"), F.col("size"))
+
+    if crowd_count := sum(count for _, _, count in buckets):
+        crowds = loads.select(F.col("crowd").alias("draw")).dropna()
+        is_few = crowd_count <= MAX_BROADCAST_KEYS
+        rows = _in_runs(rows, F.broadcast(crowds) if is_few else crowds, run_bytes, tasks)
+    spot = F.col("start") + F.pmod("draw", F.col("size"))
     return (
         rows.join(F.broadcast(stretches), "bucket")
-        .select("doc_id", "text", F.floor(spot / max(total, 1) * shards).alias("shard"))
+        .withColumn("shard", F.floor(spot / max(total, 1) * shards))
         .withColumn("task", (F.col("shard") * tasks / shards).cast("int"))
+        .select("doc_id", "text", "first_copy", "copies", "shard", "task")
         .repartitionById(tasks, "task")
     )
 
@@ -199,7 +249,8 @@ def pack_documents(
     Every id of a text of any length lies in exactly one piece; a null text is empty. Equal scores
     go to the smaller id, with null ids last. Repeated rows are all packed and told apart by `copy`,
     from 0; a shard packs all first copies before any second one, to keep repeats out of the same
-    window. Other columns are ignored; no rows give no rows.
+    window. A row with very many repeats is spread over shards like any others. Other columns are
+    ignored; no rows give no rows.
     """
     word_ends = encoder.word_ends()
     return (

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from meterlake.llm import queries
+from meterlake.llm import packing, queries
 from meterlake.llm.packing import Bm25Index, assemble_sequences, pack_documents
 from meterlake.llm.tokenizing import WORD_BPE, Encoder
 from tests.llm.corpus import ODD_DOCUMENTS, documents, plan_of, prose, stored
@@ -90,6 +90,25 @@ def test_a_window_is_filled_with_its_seeds_topic_and_not_with_repeats(spark, enc
     assert all(len(set(ids)) == len(ids) for ids in members)
 
 
+@pytest.mark.parametrize("broadcast_keys", [10, 0], ids=["few crowds", "too many to broadcast"])
+def test_rows_with_very_many_repeats_are_spread_over_shards(
+    spark, encoder, encode, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(packing, "MAX_BROADCAST_KEYS", broadcast_keys)
+    copies = {(n, prose(n, 30)): 1 for n in range(200)}
+    copies |= {(500, prose("hot", 30)): 701, (None, None): 900, (501, prose("long", 900)): 3}
+    frame = documents(spark, list(Counter(copies).elements()))
+
+    pieces = pack_documents(frame, encoder, 256, shard_bytes=20_000).collect()
+
+    parts = grouped(pieces, lambda piece: (piece.doc_id, piece.copy), "start")
+    assert {key: b"".join(piece.ids for piece in group) for key, group in parts.items()} == {
+        (doc_id, copy): encode(text) for (doc_id, text), n in copies.items() for copy in range(n)
+    }
+    rows_by_shard = Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0)
+    assert max(rows_by_shard.values()) < 250
+
+
 def test_no_rows_give_no_rows(spark, encoder):
     assert pack_documents(documents(spark, []), encoder).collect() == []
 

@@ -132,11 +132,11 @@ def mix_sources(documents: DataFrame, mix: Mix) -> DataFrame:
     than `MAX_SOURCES` sources are refused: group them first.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = materialized(
-        documents.select(
-            "doc_id", F.col("source").cast("string"), mix.draw().alias("draw"), size.alias("size")
-        )
+    sized = documents.select(
+        "doc_id", F.col("source").cast("string"), mix.draw().alias("draw"), size.alias("size")
     )
+    # A stored serial number lets the repeats of one row, whose draws tie, lie in several ranges.
+    rows = materialized(sized.withColumn("serial", F.monotonically_increasing_id()))
     source_sizes = rows.groupBy("source").agg(F.sum("size")).take(MAX_SOURCES + 1)
     if len(source_sizes) > MAX_SOURCES:
         raise ValueError(f"A mix can weigh at most {MAX_SOURCES} sources")
@@ -156,10 +156,11 @@ def mix_sources(documents: DataFrame, mix: Mix) -> DataFrame:
         )
 
     spans = F.transform(F.filter("stretches", lambda stretch: overlap(stretch) > 0), span)
+    in_line = rows.withColumn("place", F.struct("draw", "serial"))
     return (
-        running_totals(rows, ["source"], "draw", ["size"])
+        running_totals(in_line, ["source"], "place", ["size"])
         .join(F.broadcast(plan), _is_planned_source())
-        .select(*rows.columns, "source_size", "target", spans.alias("spans"))
+        .select(*sized.columns, "source_size", "target", spans.alias("spans"))
         .withColumn("taken", F.aggregate("spans.words", F.lit(0).cast("long"), lambda a, b: a + b))
     )
 

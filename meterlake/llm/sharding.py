@@ -90,7 +90,9 @@ def assign_shards(
         raise ValueError("There must be at least one shard")
     value = (F.col(together) if isinstance(together, str) else together).cast("string")
     digest = F.substring(F.unhex(F.sha2(F.coalesce(value, F.lit("")), 256)), 1, 16)
-    members = materialized(documents.select(*_identity(), digest.alias("group")))
+    # A stored serial number spreads even the repeats of one row over many tasks.
+    serial = F.monotonically_increasing_id().alias("serial")
+    members = materialized(documents.select(*_identity(), digest.alias("group"), serial))
     groups = materialized(members.groupBy("group").agg(F.sum("size").alias("load")))
 
     ranked = materialized(_ranked(groups, "load", F.col("group")))
@@ -98,8 +100,8 @@ def assign_shards(
     homes = salted_lookup(ranked, _quotas(groups, shards), "load", spread_by="group").select(
         "group", F.get("takers", taker).alias("shard")
     )
-    placed = materialized(salted_lookup(members, homes, "group", spread_by="doc_id"))
-    return _ranked(placed, "shard", F.struct("group", *_IDENTITY)).select(
+    placed = materialized(salted_lookup(members, homes, "group", spread_by="serial"))
+    return _ranked(placed, "shard", F.struct("group", *_IDENTITY, "serial")).select(
         *_IDENTITY, "shard", (F.col("rank") - 1).alias("slot")
     )
 

@@ -84,6 +84,15 @@ def test_odd_rows_are_each_counted(spark):
     assert all(row.taken == 3 * row["size"] for row in mixed if row.source != "books")
 
 
+def test_the_repeats_of_one_row_are_shared_among_tasks(spark, many_partitions):
+    frame = documents(spark, [(1, "three more words", None, "hot")] * 800)
+
+    mixed = mix_sources(frame, Mix(WEIGHTS)).selectExpr("spark_partition_id()", "taken").collect()
+
+    assert [taken for _, taken in mixed] == [3] * 800
+    assert max(Counter(task for task, _ in mixed).values()) < 600
+
+
 def test_no_rows_give_no_rows_and_too_many_sources_are_refused(spark, rows, monkeypatch):
     assert mixed_documents(documents(spark, []), Mix(WEIGHTS)).collect() == []
 

@@ -79,3 +79,12 @@ def test_the_sample_table_is_spread_evenly_and_alike_after_losing_an_executor(sp
     assert {row.doc_id: (row["size"], row.text_crc32) for row in manifest} == {
         doc_id: (size_of(text), zlib.crc32(text.encode())) for doc_id, text in texts.items()
     }
+
+
+def test_the_repeats_of_one_row_are_shared_among_tasks(spark, many_partitions):
+    manifest = assign_shards(documents(spark, [(1, "again and again")] * 800))
+
+    placed = manifest.selectExpr("spark_partition_id() AS task", "shard", "slot").collect()
+
+    assert sorted((row.shard, row.slot) for row in placed) == [(0, slot) for slot in range(800)]
+    assert max(Counter(row.task for row in placed).values()) < 600

@@ -25,6 +25,9 @@ _WORDS = [f"word_{number}" for number in range(8)]
 _BLOCK_BYTES = 8 * len(_WORDS)
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# A percent escape, and the characters that never need one (RFC 3986).
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+_UNRESERVED = "[A-Za-z0-9._~-]"
 
 
 def _lower_case(text: Column) -> Column:
@@ -40,6 +43,38 @@ def host_and_path(url: Column) -> list[Column]:
     return [_lower_case(host).alias("host"), path.alias("path")]
 
 
+def _unescaped(text: Column) -> Column:
+    """Percent escapes of unreserved characters decoded, and all others in upper case."""
+
+    def decoded(part: Column) -> Column:
+        escape, rest = F.substr(part, F.lit(1), F.lit(3)), F.substr(part, F.lit(4))
+        character = F.char(F.conv(F.substr(escape, F.lit(2)), 16, 10).cast("int"))
+        plain = F.when(character.rlike(_UNRESERVED), character).otherwise(F.upper(escape))
+        return F.when(part.rlike(f"^{_ESCAPE}"), F.concat(plain, rest)).otherwise(part)
+
+    return F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), decoded), "")
+
+
+def _respelled(places: DataFrame) -> DataFrame:
+    """One spelling for each `host` and `path`, whether of a URL or of a rule."""
+    without_user = F.substring_index("host", "@", -1)
+    host = F.rtrim(_unescaped(F.regexp_replace(without_user, r":\d*$", "")), F.lit("."))
+    path = F.regexp_replace(_unescaped(F.col("path")), "//+", "/")
+    return places.withColumns({"host": _lower_case(host), "path": path})
+
+
+def _resolved(path: Column) -> Column:
+    """A path without `.` and `..` segments. An empty one is the root."""
+
+    def descend(so_far: Column, segment: Column) -> Column:
+        parent = F.left(so_far, F.length(so_far) - F.length(F.substring_index(so_far, "/", -1)) - 1)
+        child = F.concat(so_far, F.lit("/"), segment)
+        return F.when(segment == "..", parent).when(segment.isin("", "."), so_far).otherwise(child)
+
+    closing = F.when(F.substring_index(path, "/", -1).isin("", ".", ".."), "/").otherwise("")
+    return F.concat(F.aggregate(F.split(path, "/"), F.lit(""), descend), closing)
+
+
 def _labels(host: str) -> Column:
     return F.size(F.split(host, r"\."))
 
@@ -100,6 +135,7 @@ def judge_urls(
     rules: DataFrame,
     default: str = ALLOW,
     *,
+    normalize: bool = False,
     bits_per_rule: int = 16,
     max_filter_bytes: int = 64 << 20,
 ) -> DataFrame:
@@ -109,15 +145,23 @@ def judge_urls(
     then the one with the longer host; a rule listed with both verdicts blocks. Without one the
     verdict is `default`. The filter's size changes only how much is shuffled, never the result.
 
+    URLs are judged as they are written, which suits a crawler's canonical ones. For others, pass
+    `normalize`: then no user, port, closing dot, needless escape, doubled slash, dot segment or
+    empty path gets a URL past a rule, and `host` and `path` are returned in that canonical form.
+
     A rule's null path is empty and fits every path. Rules that could fit nothing, or have another
     verdict, are ignored. A null URL fits no rule, and one of any length is judged whole. Repeated
     rows and rows with a null id are each returned. Other columns are ignored; no rows give no rows.
     """
+    urls = pages.select("page_id", *host_and_path(F.col("url")))
+    if normalize:
+        # A rule's path is only a beginning, so its dots are not taken for whole segments.
+        rules = _respelled(rules)
+        urls = _respelled(urls).withColumn("path", _resolved(F.col("path")))
     entries = materialized(_entries(rules))
     wanted = math.ceil(entries.count() * bits_per_rule / (8 * _BLOCK_BYTES))
     blocks = max(1, min(wanted, max_filter_bytes // _BLOCK_BYTES))
 
-    urls = pages.select("page_id", *host_and_path(F.col("url")))
     page = F.struct(*urls.columns).alias("page")
     # Adaptive execution splits the partition of an entry that very many pages hit.
     winners = (

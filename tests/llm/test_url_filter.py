@@ -66,6 +66,28 @@ def test_verdicts_equal_trying_every_rule(spark, filter_bytes):
     assert tuples(found) == [(n, *url, *verdict(*url)) for n, url in enumerate(urls)]
 
 
+def test_no_other_spelling_gets_a_normalized_url_past_a_rule(spark):
+    cases = [
+        ("http://guest@Bad.NET.:8080", "bad.net", "/", "net/", "block"),
+        ("http://bad.%4Eet:/", "bad.net", "/", "net/", "block"),
+        ("http://example.net/en/../x", "example.net", "/x", "net/", "block"),
+        ("http://example.net/en/%2e%2E/../..", "example.net", "/", "net/", "block"),
+        ("http://example.com//./%64e/.", "example.com", "/de/", "example.com/de/", "block"),
+        ("http://example.net/é/../en/", "example.net", "/en/", "example.net/en/", "allow"),
+        ("http://example.com/de%2f%c3%a9%zz%", "example.com", "/de%2F%C3%A9%zz%", None, "allow"),
+        ("http://bad.net@[::1]:80/%2564", "[::1]", "/%2564", None, "allow"),
+        ("http://a.test/.hidden", "a.test", "/.hidden", "a.test/.", "block"),
+        ("http://a.test" + "/x/.." * 20_000 + "/open", "a.test", "/open", None, "allow"),
+        (None, "", "/", None, "allow"),
+    ]
+    rules = [*queries.URL_RULES, ("A.test.:443", "//%2E", "block")]
+
+    found = judged(spark, [(n, case[0]) for n, case in enumerate(cases)], rules, normalize=True)
+
+    assert not re.search("Python|Arrow", plan_of(found))
+    assert tuples(found) == [(n, *case[1:]) for n, case in enumerate(cases)]
+
+
 def test_the_filter_passes_every_entry_and_few_others(spark):
     lookups = spark.range(100_000).selectExpr("id", "concat('host', id, '/') AS rule")
 

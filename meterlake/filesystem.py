@@ -66,13 +66,17 @@ def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(storage.globStatus(location))
 
 
-def entries(spark: SparkSession, folder: str) -> list[Entry]:
-    """The files and folders directly inside `folder`, hidden and empty ones included."""
+def entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """The files and folders directly inside `folder`, hidden and empty ones included.
+
+    Storage that lists in pages is asked for the next one only when it is needed.
+    """
     storage, location = _resolve(spark, folder)
-    return [
-        Entry(s.getPath().getName(), s.isDirectory(), s.getLen(), s.getModificationTime())
-        for s in storage.listStatus(location)
-    ]
+    listing = storage.listStatusIterator(location)
+    while listing.hasNext():
+        status = listing.next()
+        name = status.getPath().getName()
+        yield Entry(name, status.isDirectory(), status.getLen(), status.getModificationTime())
 
 
 def total_size(spark: SparkSession, path: str) -> int:

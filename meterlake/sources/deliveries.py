@@ -53,10 +53,18 @@ def undated_files(deliveries: DataFrame) -> DataFrame:
     return judged.where(~F.col("is_dated")).drop("is_dated")
 
 
-def warn_of_undated_files(deliveries: DataFrame) -> None:
-    """Log every file that `parse_deliveries` leaves out, so that none vanishes unnoticed."""
-    for name, row_count in undated_files(deliveries).toLocalIterator():
+def warn_of_undated_files(deliveries: DataFrame, named: int = 100) -> None:
+    """Log the files that `parse_deliveries` leaves out, so that none vanishes unnoticed.
+
+    The first `named` get a line each. If there are more, a last line counts them all.
+    """
+    undated = undated_files(deliveries)
+    first = undated.orderBy(SOURCE_FILE).take(named + 1)
+    for name, row_count in first[:named]:
         log.warning("%s names no real month; its %d rows are not loaded", name, row_count)
+    if len(first) > named:
+        summary = "In all, %d files with %d rows name no real month; undated_files lists them"
+        log.warning(summary, *undated.select(F.count("*"), F.sum("row_count")).first())
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import filesystem
-from meterlake.schema import Schema
+from meterlake.schema import Schema, ddl
 from meterlake.session import small_table
+from meterlake.workspace import scratch_folder
 
 LISTING: Schema = {
     "file_path": "string",
@@ -19,19 +21,25 @@ LISTING: Schema = {
 }
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+def _listed(spark: SparkSession, folder: str, entry: filesystem.Entry) -> tuple:
+    name, size = entry.name, entry.size_bytes
+    if entry.is_folder and name.endswith(".parquet"):
+        size = filesystem.total_size(spark, filesystem.join(folder, name))
+    elif entry.is_folder:
+        name, size = f"{name}/", 0
+    modified_at = datetime(1970, 1, 1) + timedelta(milliseconds=entry.modified_millis)
+    return filesystem.join(folder, name), folder, name, size, modified_at
+
+
+def list_folder(spark: SparkSession, folder: str, page_rows: int = 50_000) -> DataFrame:
     """One row per entry directly inside `folder`; names of subfolders end in a slash.
 
     A subfolder called `*.parquet` is a file written in parts. It loads like a single file, so it
-    is listed as one, with the size of all its parts. Times are UTC.
+    is listed as one, with the size of all its parts. Times are UTC. Entries go to a shared table
+    `page_rows` at a time, so neither memory nor the plan grows with the folder.
     """
-    rows = []
-    for entry in filesystem.entries(spark, folder):
-        name, size = entry.name, entry.size_bytes
-        if entry.is_folder and name.endswith(".parquet"):
-            size = filesystem.total_size(spark, filesystem.join(folder, name))
-        elif entry.is_folder:
-            name, size = f"{name}/", 0
-        modified_at = datetime(1970, 1, 1) + timedelta(milliseconds=entry.modified_millis)
-        rows.append((filesystem.join(folder, name), folder, name, size, modified_at))
-    return small_table(spark, rows, LISTING)
+    inventory = scratch_folder(spark, "listing")
+    rows = (_listed(spark, folder, entry) for entry in filesystem.entries(spark, folder))
+    while page := list(islice(rows, page_rows)):
+        small_table(spark, page, LISTING).coalesce(1).write.parquet(inventory, "append")
+    return spark.read.schema(ddl(LISTING)).parquet(filesystem.escape_glob(inventory))

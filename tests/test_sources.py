@@ -12,12 +12,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlake import LandingFile, MissingColumnsError, monthly_files, read_landing, valid_trips
+from meterlake.filesystem import touch
 from meterlake.quality.files import audit_folder, schema_drift
 from meterlake.schema import AMOUNT, DROPOFF, PASSENGERS, PICKUP, SOURCE_FILE, TRIP, VENDOR
 from meterlake.session import small_table
 from meterlake.sources import external
 from meterlake.sources.declarations import declared_files, load_declaration
+from meterlake.sources.deliveries import warn_of_undated_files
 from meterlake.sources.feed import ENVELOPE, parse_messages
+from meterlake.sources.listing import list_folder
 from meterlake.sources.queries import landing_preview
 from tests.support import assert_same_rows, raw_frame, trip, tuples
 
@@ -92,6 +95,29 @@ def test_a_real_folder_is_listed_and_audited_in_order(spark, landing, tmp_path):
     assert tuples(in_empty_folder, "status") == [("missing",)] * 5
 
 
+def test_a_folder_is_listed_page_by_page_into_a_stored_table(spark, tmp_path):
+    names = [f"file_{number}" for number in range(7)]
+    for name in names:
+        touch(spark, str(tmp_path / name))
+
+    listing = list_folder(spark, str(tmp_path), page_rows=3)
+
+    assert tuples(listing, "file_name") == list(zip(names))
+    assert len(listing.inputFiles()) == 3
+
+
+def test_many_undated_files_are_counted_in_the_log_and_do_not_flood_it(spark, caplog):
+    names = [f"upload_{number}" for number in range(9)] + ["yellow_tripdata_2023-05.parquet"]
+
+    warn_of_undated_files(small_table(spark, zip(names * 2), {SOURCE_FILE: "string"}), named=2)
+
+    assert caplog.messages == [
+        "upload_0 names no real month; its 2 rows are not loaded",
+        "upload_1 names no real month; its 2 rows are not loaded",
+        "In all, 9 files with 18 rows name no real month; undated_files lists them",
+    ]
+
+
 def test_drift_is_unknown_for_a_column_that_the_first_month_lacks(spark):
     months = {"first": spark.sql("SELECT 1 fee"), "next": spark.sql("SELECT 'x' new, 1L Fee")}
 

@@ -1,33 +1,43 @@
 """Training sequences in which related documents follow each other, by lexical retrieval.
 
-The corpus is dealt into shards of bounded size, and each shard builds a BM25 inverted index over
-its documents. The document that opens a window is its seed: the index ranks the shard's unused
-documents against it, and the best ones fill the window. The one that overflows is cut, and its rest
-seeds the next window. So only a shard's last window is ever short.
+Every document queries the BM25 index of the whole corpus, and is grouped with its best neighbours
+into a shard of bounded size. There, the document that opens a window is its seed: the shard's
+unused documents are ranked against it, and the best ones fill the window. The one that overflows is
+cut, and its rest seeds the next window. So only a shard's last window is ever short.
 
-Texts are shuffled once, and encoded, indexed and packed in the task that receives them.
+All scores rest on the document frequencies and the mean length of the whole corpus.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import offsets_of, run_starts, scrambled, slices, whole_text
+from meterlake.llm.retrieval import BLOCK_SCHEMA, IndexBlock, best_neighbours
 from meterlake.llm.tokenizing import Encoder
 from meterlake.operators.joins import MAX_BROADCAST_KEYS
-from meterlake.session import small_table
-from meterlake.workspace import materialized
+from meterlake.session import session_settings, small_table
+from meterlake.workspace import interim_tables, materialized
 
 PIECE_SCHEMA = (
     "doc_id long, copy long, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
 )
+_COUNTED_SCHEMA = (
+    "block long, docs binary, postings binary, sizes array<long>, "
+    "words array<long>, holders array<long>, different long, length long"
+)
+_PLACED_SCHEMA = (
+    "doc_id long, text string, first_copy long, copies long, holders binary, shard long"
+)
 
 _TOPIC_BUCKETS = 4096
 # Every row weighs this much besides its text, which bounds the rows of a shard of tiny texts.
@@ -36,26 +46,44 @@ _SHARDS_PER_TASK = 4
 # The repeats of one row are dealt in runs, of which this many fill a shard.
 _RUNS_PER_SHARD = 4
 _TERM_BITS = np.uint64(40)
+# A block is one row of megabytes, so only a few may wait in a batch.
+_BLOCK_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 # The usual BM25 parameters: how fast repeats saturate, and how much length counts.
 _K1, _B = 1.2, 0.75
 
 
+def _weights(
+    docs: np.ndarray, counts: np.ndarray, holders: np.ndarray, corpus: tuple[int, int]
+) -> np.ndarray:
+    """The BM25 weight of each posting, in a `corpus` of so many documents and words."""
+    size, words = corpus
+    rarity = np.log1p((size - holders + 0.5) / (holders + 0.5))
+    damping = _K1 * (1 - _B + _B * np.bincount(docs, counts) / (words / size or 1))
+    return rarity * counts * (_K1 + 1) / (counts + damping[docs])
+
+
 class Bm25Index:
     """Exact BM25 scores among the documents of one shard.
 
     It is built from postings in document order. The lists of frequent terms are kept as dense rows.
+    A shard that is not the whole corpus is given the `weights` that its postings have there.
     """
 
-    def __init__(self, size: int, docs: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(
+        self,
+        size: int,
+        docs: np.ndarray,
+        terms: np.ndarray,
+        counts: np.ndarray,
+        weights: np.ndarray | None = None,
+    ) -> None:
         self._size = size
         self._terms = pa.array(terms).dictionary_encode().indices.to_numpy()
         self._doc_starts = offsets_of(np.bincount(docs, minlength=size))
 
         holders = np.bincount(self._terms)
-        lengths = np.bincount(docs, counts, size)
-        rarity = np.log1p((size - holders + 0.5) / (holders + 0.5))
-        damping = _K1 * (1 - _B + _B * lengths / (lengths.mean() or 1))
-        weights = rarity[self._terms] * counts * (_K1 + 1) / (counts + damping[docs])
+        if weights is None:
+            weights = _weights(docs, counts, holders[self._terms], (size, counts.sum()))
 
         is_frequent = 12 * holders > size
         self._dense_row = np.where(is_frequent, np.cumsum(is_frequent) - 1, -1)
@@ -114,15 +142,25 @@ def _retrieval_order(
             filled = (filled + lengths[doc]) % window
 
 
-def _pack_shard(
-    rows: pa.Table, encoder: Encoder, word_ends: np.ndarray, window: int, end_id: int
-) -> pa.Table:
+def _merged_repeats(rows: pa.Table) -> pa.Table:
+    """One row per document or run of repeats with the sum of its `copies`, in the order of ids."""
     run = ["doc_id", "text", "first_copy"]
-    docs = (
-        rows.group_by(run, use_threads=False)
+    return (
+        rows.group_by(run + ["holders"] * ("holders" in rows.column_names), use_threads=False)
         .aggregate([("copies", "sum")])
         .sort_by([(name, "ascending") for name in run])
     )
+
+
+def _pack_shard(
+    rows: pa.Table,
+    encoder: Encoder,
+    word_ends: np.ndarray,
+    window: int,
+    end_id: int,
+    corpus: tuple[int, int] | None,
+) -> pa.Table:
+    docs = _merged_repeats(rows)
     ids, postings = [], []
     for texts in slices(docs["text"].combine_chunks()):
         encoded = encoder.encode(texts)
@@ -130,7 +168,12 @@ def _pack_shard(
         ends = encoded.offsets.to_numpy()[1:]
         closed = np.insert(encoded.values.to_numpy(), ends, end_id)
         ids += np.split(closed, (ends + np.arange(1, len(ends) + 1))[:-1])
-    index = Bm25Index(len(ids), *map(np.concatenate, zip(*postings)))
+    owners, terms, counts = map(np.concatenate, zip(*postings))
+    weights = None
+    if corpus:
+        holders = np.frombuffer(b"".join(docs["holders"].to_pylist()), _holder_type(corpus))
+        weights = _weights(owners, counts, holders.astype(np.int64), corpus)
+    index = Bm25Index(len(ids), owners, terms, counts, weights)
     lengths = np.array(list(map(len, ids)))
     copies = docs["copies_sum"].to_numpy()
     order, copy = np.array(list(_retrieval_order(index, lengths.tolist(), copies, window))).T
@@ -180,8 +223,34 @@ def _in_runs(rows: DataFrame, crowds: DataFrame, run_bytes: int, tasks: int) ->
     return rows.join(crowds, "draw", "left_anti").unionByName(runs.drop("lead", "total"))
 
 
-def _dealt_to_shards(documents: DataFrame, topic: Column | str, shard_bytes: int) -> DataFrame:
-    """Lay the topics end to end by size, and cut that line into equal shards.
+def _task_count(rows: DataFrame, shards: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(shards, max(cores, shards // _SHARDS_PER_TASK))
+
+
+def _per_shard(
+    rows: DataFrame, shards: int, compute: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    def apply(shard):
+        result = compute(shard)
+        # An idle worker would otherwise keep this memory while later steps run in other workers.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return result
+
+    tasks = _task_count(rows, shards)
+    return (
+        rows.withColumn("task", (F.col("shard") * tasks / shards).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "shard")
+        .applyInArrow(apply, schema)
+    )
+
+
+def _dealt_to_shards(
+    documents: DataFrame, topic: Column | str, shard_bytes: int
+) -> tuple[DataFrame, int]:
+    """Lay the topics end to end by size, cut that line into equal shards, and tell how many.
 
     A document falls on a hashed spot of its topic's stretch, so a large topic fills many shards
     and small ones share a shard. A crowd, which is a row with more repeats than one run holds,
@@ -214,20 +283,197 @@ def _dealt_to_shards(documents: DataFrame, topic: Column | str, shard_bytes: int
         {"bucket": "bigint", "size": "bigint", "start": "bigint"},
     )
     shards = max(1, math.ceil(total / shard_bytes))
-    tasks = min(shards, max(spark.sparkContext.defaultParallelism, shards // _SHARDS_PER_TASK))
+    tasks = _task_count(rows, shards)
 
     if crowd_count := sum(count for _, _, count in buckets):
         crowds = loads.select(F.col("crowd").alias("draw")).dropna()
         is_few = crowd_count <= MAX_BROADCAST_KEYS
         rows = _in_runs(rows, F.broadcast(crowds) if is_few else crowds, run_bytes, tasks)
     spot = F.col("start") + F.pmod("draw", F.col("size"))
-    return (
+    dealt = (
         rows.join(F.broadcast(stretches), "bucket")
         .withColumn("shard", F.floor(spot / max(total, 1) * shards))
-        .withColumn("task", (F.col("shard") * tasks / shards).cast("int"))
-        .select("doc_id", "text", "first_copy", "copies", "shard", "task")
-        .repartitionById(tasks, "task")
+        .select("doc_id", "text", "first_copy", "copies", "shard")
     )
+    return dealt, shards
+
+
+def _holder_type(corpus: tuple[int, int]) -> np.dtype:
+    return np.min_scalar_type(corpus[0])
+
+
+def _as_bytes(table: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _as_table(value: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(value.as_py()).read_all()
+
+
+def _per_block(
+    blocks: DataFrame, compute: Callable[[pa.StructScalar], pa.RecordBatch], schema: str
+) -> DataFrame:
+    return blocks.mapInArrow(
+        lambda batches: (compute(row) for batch in batches for row in batch.to_struct_array()),
+        schema,
+    )
+
+
+def _counted_block(rows: pa.Table, encoder: Encoder, word_ends: np.ndarray) -> pa.Table:
+    """Documents, postings and word statistics of a block as one row. Repeated rows count once."""
+    docs, postings, done = _merged_repeats(rows), [], 0
+    for texts in slices(docs["text"].combine_chunks()):
+        postings.append(_postings(encoder.encode(texts), done, word_ends))
+        done += len(texts)
+    owners, terms, counts = map(np.concatenate, zip(*postings))
+    words, places = np.unique(terms, return_inverse=True)
+    is_first = docs["first_copy"].to_numpy() == 0
+    counted = is_first[owners]
+    columns = [*(each.astype(np.int32) for each in (owners, places, counts)), counted]
+    row_bytes = pc.binary_length(docs["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
+    return pa.table(
+        {
+            "block": rows["shard"][:1],
+            "docs": [_as_bytes(docs)],
+            "postings": [_as_bytes(pa.table(columns, ["doc", "word", "count", "counted"]))],
+            "sizes": [row_bytes * docs["copies_sum"].to_numpy()],
+            "words": [words.view(np.int64)],
+            "holders": [np.bincount(places[counted], minlength=len(words))],
+            "different": [is_first.sum()],
+            "length": [counts[counted].sum()],
+        }
+    )
+
+
+def _corpus_holders(blocks: DataFrame) -> DataFrame:
+    """Per `block`, how many documents of the whole corpus hold each of its words."""
+    words = blocks.select("block", F.inline(F.arrays_zip("words", "holders")))
+    totals = words.groupBy("words").agg(F.sum("holders").alias("total"))
+    in_order = F.sort_array(F.collect_list(F.struct("words", "total")))
+    found = words.join(totals, "words").groupBy("block").agg(in_order["total"].alias("totals"))
+    return (
+        blocks.select("block")
+        .join(found, "block", "left")
+        .withColumn("totals", F.coalesce("totals", F.array()))
+    )
+
+
+def _index_block(row: pa.StructScalar, first: int, corpus: tuple[int, int]) -> pa.RecordBatch:
+    postings = _as_table(row["postings"])
+    postings = postings.filter(postings["counted"])
+    docs, places, counts = (postings[name].to_numpy() for name in ("doc", "word", "count"))
+    words = row["words"].values.to_numpy()
+    weights = _weights(docs, counts, row["totals"].values.to_numpy()[places], corpus)
+    starts = offsets_of(np.bincount(places, minlength=len(words)))
+    order = places.argsort(kind="stable")
+    return IndexBlock(first, len(row["sizes"]), words, starts, docs[order], weights[order]).row()
+
+
+def _shards_of(batches: Iterator[pa.RecordBatch], count: int, shard_bytes: int) -> np.ndarray:
+    """The shard of each of `count` documents, from all their sizes and then links, best first.
+
+    A link unites two groups if they fit a shard together, and no group is split. Links stream by,
+    so three numbers per document are all that is held.
+    """
+    parents, sizes = memoryview(np.arange(count)), memoryview(np.zeros(count, np.int64))
+
+    def root(doc: int) -> int:
+        while parents[doc] != doc:
+            parents[doc] = parents[parents[doc]]
+            doc = parents[doc]
+        return doc
+
+    for batch in batches:
+        for doc, size, neighbour in zip(*batch.to_pydict().values()):
+            if neighbour is None:
+                sizes[doc] = size
+                continue
+            one, other = root(doc), root(neighbour)
+            if one != other and sizes[one] + sizes[other] <= shard_bytes:
+                parents[one] = other
+                sizes[other] += sizes[one]
+
+    shards, shard, filled = np.zeros(count, np.int64), 0, 0
+    for group in (doc for doc in range(count) if parents[doc] == doc):
+        if filled and filled + sizes[group] > shard_bytes:
+            shard, filled = shard + 1, 0
+        shards[group] = shard
+        filled += sizes[group]
+    for doc in range(count):
+        shards[doc] = shards[root(doc)]
+    return shards
+
+
+def _placed_documents(row: pa.StructScalar, corpus: tuple[int, int]) -> pa.RecordBatch:
+    """A block's documents, each with its shard and the corpus's `holders` of its terms."""
+    docs, postings = _as_table(row["docs"]), _as_table(row["postings"])
+    totals = row["totals"].values.to_numpy().astype(_holder_type(corpus))
+    ends = postings["doc"].to_numpy().searchsorted(np.arange(1, len(docs)))
+    holders = [own.tobytes() for own in np.split(totals[postings["word"].to_numpy()], ends)]
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].combine_chunks(),
+            "text": docs["text"].combine_chunks(),
+            "first_copy": docs["first_copy"].to_numpy().astype(np.int64),
+            "copies": docs["copies_sum"].combine_chunks(),
+            "holders": holders,
+            "shard": row["shards"].values,
+        }
+    )
+
+
+def _grouped_with_neighbours(
+    counted: DataFrame, shard_bytes: int, neighbours: int
+) -> tuple[DataFrame, int, tuple[int, int]]:
+    """The documents of the `counted` blocks in new shards, their number, and the corpus's size."""
+    spark = counted.sparkSession
+    with session_settings(spark, _BLOCK_SETTINGS), interim_tables(spark) as store:
+        blocks = store(counted)
+        totals = store(_corpus_holders(blocks))
+        summary = blocks.select("block", F.size("sizes"), "different", "length").collect()
+        numbers, doc_counts, different, lengths = zip(*sorted(summary))
+        corpus, firsts = (sum(different), sum(lengths)), offsets_of(doc_counts).tolist()
+        first_of = dict(zip(numbers, firsts))
+
+        def by_block(first: DataFrame, *others: DataFrame) -> DataFrame:
+            rows = first.repartition(len(numbers), "block")
+            for other in others:
+                rows = rows.join(other.repartition(len(numbers), "block").hint("merge"), "block")
+            return rows
+
+        def indexed(row: pa.StructScalar) -> pa.RecordBatch:
+            return _index_block(row, first_of[row["block"].as_py()], corpus)
+
+        def sized(row: pa.StructScalar) -> pa.RecordBatch:
+            docs = first_of[row["block"].as_py()] + np.arange(len(row["sizes"]))
+            return pa.record_batch({"doc": docs, "size": row["sizes"].values})
+
+        def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shards = _shards_of(batches, firsts[-1], shard_bytes)
+            for block, (start, stop) in zip(numbers, pairwise(firsts)):
+                yield pa.record_batch({"block": [block], "shards": [shards[start:stop]]})
+
+        with interim_tables(spark) as briefly:
+            index = briefly(
+                _per_block(by_block(blocks.drop("docs"), totals), indexed, BLOCK_SCHEMA)
+            )
+            places = store(
+                _per_block(blocks.select("block", "sizes"), sized, "doc long, size long")
+                .unionByName(best_neighbours(index, len(numbers), neighbours), True)
+                .repartition(1)
+                .sortWithinPartitions(F.asc_nulls_first("rank"), F.desc("closeness"), "doc")
+                .select("doc", "size", "neighbour")
+                .mapInArrow(placed, "block long, shards array<long>")
+            )
+        rows = _per_block(
+            by_block(blocks.select("block", "docs", "postings"), totals, places),
+            lambda row: _placed_documents(row, corpus),
+            _PLACED_SCHEMA,
+        )
+        return materialized(rows), places.agg(F.max(F.array_max("shards"))).first()[0] + 1, corpus
 
 
 def pack_documents(
@@ -238,13 +484,17 @@ def pack_documents(
     *,
     topic: Column | str | None = None,
     shard_bytes: int = 8 << 20,
+    neighbours: int = 16,
 ) -> DataFrame:
     """One row per piece of a document in a sequence of at most `window` tokens.
 
     A document is its ids followed by `end_id`, `doc_tokens` in all. A piece holds `length` of them
     from `start` on, as little-endian unsigned 32-bit `ids`, at `offset` of its `sequence_id`.
-    Documents of one `topic`, such as a language or a cluster, go to the same shards of about
-    `shard_bytes` of text, and so become each other's candidates.
+
+    Windows are filled from shards of `shard_bytes` of text. A document shares its shard with its
+    best `neighbours` in the whole corpus, unless their groups together would overfill it. All best
+    neighbours are joined before any second best, and the closest first. Groups of one `topic`, such
+    as a language, lie side by side. The search grows with the square of the corpus.
 
     Every id of a text of any length lies in exactly one piece; a null text is empty. Equal scores
     go to the smaller id, with null ids last. Repeated rows are all packed and told apart by `copy`,
@@ -253,12 +503,18 @@ def pack_documents(
     ignored; no rows give no rows.
     """
     word_ends = encoder.word_ends()
-    return (
-        _dealt_to_shards(documents, F.lit(0) if topic is None else topic, shard_bytes)
-        .groupBy("task", "shard")
-        .applyInArrow(
-            lambda rows: _pack_shard(rows, encoder, word_ends, window, end_id), PIECE_SCHEMA
+    rows, shards = _dealt_to_shards(documents, F.lit(0) if topic is None else topic, shard_bytes)
+    corpus = None
+    if shards > 1:
+        counted = _per_shard(
+            rows, shards, lambda block: _counted_block(block, encoder, word_ends), _COUNTED_SCHEMA
         )
+        rows, shards, corpus = _grouped_with_neighbours(counted, shard_bytes, neighbours)
+    return _per_shard(
+        rows,
+        shards,
+        lambda shard: _pack_shard(shard, encoder, word_ends, window, end_id, corpus),
+        PIECE_SCHEMA,
     )
 
 

@@ -1,16 +1,20 @@
 import math
 import os
+import random
+import re
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from meterlake.llm import packing, queries
 from meterlake.llm.packing import Bm25Index, assemble_sequences, pack_documents
+from meterlake.llm.retrieval import IndexBlock, best_neighbours
 from meterlake.llm.tokenizing import WORD_BPE, Encoder
 from tests.llm.corpus import ODD_DOCUMENTS, documents, plan_of, prose, stored
 
@@ -90,6 +94,65 @@ def test_a_window_is_filled_with_its_seeds_topic_and_not_with_repeats(spark, enc
     assert all(len(set(ids)) == len(ids) for ids in members)
 
 
+def brute_force_scores(texts):
+    """BM25 by query and document, with a document's score for itself left out."""
+    bags = [Counter(text.split()) for text in texts]
+    words = sorted(set().union(*bags))
+    counts = np.array([[bag[word] for word in words] for bag in bags])
+    holders, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    rarity = np.log(1 + (len(bags) - holders + 0.5) / (holders + 0.5))
+    weights = rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    return (counts > 0) @ weights.T * (1 - np.eye(len(bags)))
+
+
+def test_seeds_reach_their_best_neighbour_in_a_corpus_of_many_shards(spark, encoder):
+    vocabulary = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"]) / WORD_BPE)).get_vocab()
+    words = sorted(token[:-4] for token in vocabulary if re.fullmatch("[a-z]{5}</w>", token))
+    # Made-up texts of random words. Documents 200 apart are pairs that have ten words in common.
+    draw = random.Random(0)
+    common = [draw.sample(words, 10) for _ in range(200)]
+    texts = [" ".join(common[n % 200] + draw.choices(words[:300], k=n % 23)) for n in range(400)]
+    scores = brute_force_scores(texts)
+    frame = documents(spark, [(n, text, "abc"[n % 3]) for n, text in enumerate(texts)])
+
+    pieces = pack_documents(frame, encoder, 128, topic="lang", shard_bytes=12_000).collect()
+
+    shard_of = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    shards = np.array([shard_of[n] for n in range(400)])
+    assert len(set(shards)) > 10
+    assert np.mean(shards[scores.argmax(axis=1)] == shards) == 1
+    unused = np.ones(400, bool)
+    for _, group in sorted(by_sequence(pieces).items()):
+        seed, *fillers = (piece.doc_id for piece in group)
+        unused[seed] = False
+        for doc in fillers:
+            best = scores[seed, unused & (shards == shards[seed])].max()
+            assert scores[seed, doc] == pytest.approx(best, rel=1e-5)
+            unused[doc] = False
+
+
+def test_the_search_over_blocks_equals_one_over_the_whole_index(spark):
+    draw = np.random.default_rng(0)
+    weights = draw.random((150, 400)) * (draw.random((150, 400)) < 1 / np.arange(2, 402) ** 0.7)
+    weights[140:] = 0
+    blocks = []
+    for first, stop in pairwise([0, 1, 60, 140, 150]):
+        words, docs = np.nonzero(weights[first:stop].T)
+        different, starts = np.unique(words, return_index=True)
+        lists = (different, np.append(starts, len(docs)), docs, weights[first + docs, words])
+        blocks.append(IndexBlock(first, stop - first, *lists).row())
+    scores = (weights > 0) @ weights.T * (1 - np.eye(150))
+
+    found = best_neighbours(spark.createDataFrame(pa.Table.from_batches(blocks)), 4, 3).collect()
+
+    assert {(row.doc, row.rank): row.neighbour for row in found} == {
+        (doc, rank): other
+        for doc in range(150)
+        for rank, other in enumerate(np.argsort(-scores[doc])[:3], start=1)
+        if scores[doc, other] > 0
+    }
+
+
 @pytest.mark.parametrize("broadcast_keys", [10, 0], ids=["few crowds", "too many to broadcast"])
 def test_rows_with_very_many_repeats_are_spread_over_shards(
     spark, encoder, encode, monkeypatch, broadcast_keys

@@ -3,19 +3,23 @@
 Spark counts the character 4-grams of all training texts. Each language's counts become a smoothed
 model in sorted hash arrays, and a text gets the language whose model needs the fewest bits per
 character for it. A text that even this model finds too surprising is rejected.
+
+Models too large to send to every task are estimated as a table instead, and applied by joins.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterlake.llm.batches import (
     from_texts,
@@ -26,7 +30,7 @@ from meterlake.llm.batches import (
     whole_text,
 )
 from meterlake.schema import ddl
-from meterlake.workspace import interim_tables
+from meterlake.workspace import interim_tables, materialized
 
 UNDETERMINED = "und"
 
@@ -139,6 +143,32 @@ def _cross_entropies(models: Mapping[str, KneserNey], texts: list[str]) -> tuple
     return totals / counts.clip(min=1)[:, None], counts
 
 
+def _have_letters(texts: list[str]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text)) for text in texts])
+
+
+def _verdicts(
+    languages: Sequence[str],
+    limits: Mapping[str, float],
+    entropies: np.ndarray,
+    counts: np.ndarray,
+    has_letter: np.ndarray,
+) -> pa.StructArray:
+    names = np.array([*languages, UNDETERMINED])
+    is_known = has_letter & bool(languages)
+    lowest = entropies.min(axis=1, initial=np.inf)
+    best = np.where(is_known, entropies.argmin(axis=1) if languages else 0, len(languages))
+    # Characters depend on each other, so evidence grows with the root of their number only.
+    odds = np.exp2((lowest[:, None] - entropies) * np.sqrt(counts)[:, None]).sum(axis=1)
+    most = np.array([limits.get(name, _DEFAULT_LIMIT) for name in names])
+    return struct_array(
+        lang_pred=pa.array(names[best], pa.string()),
+        score=pa.array(is_known / odds.clip(min=1)),
+        bits_per_char=pa.array(lowest, mask=~is_known),
+        rejected=pa.array(~is_known | (lowest > most[best])),
+    )
+
+
 @dataclass(frozen=True)
 class LanguageModels:
     """Per language, a character model and the most bits per character that it accepts."""
@@ -149,19 +179,113 @@ class LanguageModels:
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """The verdict on each of a slice of texts; see `identify_languages`."""
         strings = texts.to_pylist()
-        names = np.array([*self.models, UNDETERMINED])
-        is_known = np.array([bool(self.models) and any(map(str.isalpha, s)) for s in strings])
         entropies, counts = _cross_entropies(self.models, strings)
-        lowest = entropies.min(axis=1, initial=np.inf)
-        best = np.where(is_known, entropies.argmin(axis=1) if self.models else 0, len(self.models))
-        # Characters depend on each other, so evidence grows with the root of their number only.
-        odds = np.exp2((lowest[:, None] - entropies) * np.sqrt(counts)[:, None]).sum(axis=1)
-        limits = np.array([self.limits.get(name, _DEFAULT_LIMIT) for name in names])
-        return struct_array(
-            lang_pred=pa.array(names[best], pa.string()),
-            score=pa.array(is_known / odds.clip(min=1)),
-            bits_per_char=pa.array(lowest, mask=~is_known),
-            rejected=pa.array(~is_known | (lowest > limits[best])),
+        return _verdicts(list(self.models), self.limits, entropies, counts, _have_letters(strings))
+
+
+@dataclass(frozen=True)
+class StoredLanguageModels:
+    """The same models as one table of `weights`, which lasts as long as the application."""
+
+    weights: DataFrame
+    languages: Sequence[str]
+    limits: Mapping[str, float]
+
+
+def _entries(gram: Column, order: int) -> list[Column]:
+    """Where a table of weights has the share and the backoff of `gram`'s last `order` symbols."""
+    key = gram if order == _ORDER else gram.bitwiseAND((1 << _SYMBOL_BITS * order) - 1)
+    keys = {order: key, -order: F.shiftrightunsigned(key, _SYMBOL_BITS)}
+    return [F.struct(F.lit(slot).alias("slot"), each.alias("key")) for slot, each in keys.items()]
+
+
+def _stored_models(counts: DataFrame, count: str) -> tuple[DataFrame, list[str]]:
+    """What `KneserNey` estimates, as a `weight` per `lang`, `slot` and `key`; and the languages."""
+    level = counts.select("lang", "gram", F.col(count).alias("n")).where("n > 0")
+    languages = sorted(lang for (lang,) in level.select("lang").distinct().collect())
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    parts = []
+    with interim_tables(counts.sparkSession) as store:
+        for order in range(_ORDER, 0, -1):
+            own, context = _entries(F.col("gram"), order)
+            if order < _ORDER:
+                shorter = level.groupBy("lang", own["key"].alias("gram"))
+                level = store(shorter.agg(F.count("*").alias("n")))
+            discounts = level.groupBy("lang").agg(((once + 1) / (once + 2 * twice + 2)).alias("d"))
+            # A context has one row per symbol at most.
+            followers = Window.partitionBy("lang", "context")
+            total = F.sum("n").over(followers)
+            rows = level.join(F.broadcast(discounts), "lang").withColumn("context", context)
+            share = (F.col("n") - F.col("d")) / total
+            backoff = F.first("d") * F.count("*") / F.sum("n")
+            parts += [
+                rows.select("lang", own.alias("entry"), share.alias("weight")),
+                rows.groupBy("lang", F.col("context").alias("entry")).agg(backoff.alias("weight")),
+            ]
+        weights = reduce(DataFrame.unionByName, parts).select("lang", "entry.*", "weight")
+        return materialized(weights), languages
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _grams_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        done = 0
+        for texts in slices(batch["text"]):
+            strings = texts.to_pylist()
+            keys, counts = character_grams(strings)
+            has_letter = pa.array(_have_letters(strings))
+            owners = np.repeat(np.arange(len(texts)), counts)
+            grams = pa.table({"owner": owners, "gram": keys.view(np.int64)})
+            grams = grams.group_by(["owner", "gram"], use_threads=False)
+            for part in grams.aggregate([([], "count_all")]).to_batches():
+                yield pa.record_batch(
+                    {
+                        "digest": batch["digest"][done:].take(part["owner"]),
+                        "has_letter": has_letter.take(part["owner"]),
+                        "gram": part["gram"],
+                        "n": part["count_all"],
+                    }
+                )
+            done += len(texts)
+
+
+def _joined_entropies(texts: DataFrame, weights: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Per `digest` of a `text` of `n` > 0 symbols: mean `bits` by language, and `has_letter`."""
+    orders, places = range(1, _ORDER + 1), range(len(languages))
+    entries = F.array(*(entry for order in orders for entry in _entries(F.col("gram"), order)))
+
+    def weight(slot: int, default: float) -> Column:
+        return F.coalesce(F.max(F.when(F.col("slot") == slot, F.col("weight"))), F.lit(default))
+
+    chance = F.lit(2.0**-_SYMBOL_BITS)
+    for order in orders:
+        chance = weight(order, 0.0) + weight(-order, 1.0) * chance
+    means = (F.sum(F.col("n") * F.col("bits")[place]) / F.sum("n") for place in places)
+
+    with interim_tables(texts.sparkSession) as store:
+        grams = store(
+            texts.distinct()
+            .select(_digest("text").alias("digest"), "text")
+            .mapInArrow(_grams_by_text, "digest binary, has_letter boolean, gram long, n long")
+        )
+        # Every language has a backoff for the empty context, so every n-gram gets a cost in each.
+        costs = store(
+            grams.select("gram")
+            .distinct()
+            .select("gram", F.inline(entries))
+            .join(weights, ["slot", "key"])
+            .groupBy("gram", "lang")
+            .agg((-F.log2(chance)).alias("bits"))
+            .groupBy("gram")
+            .agg(F.sort_array(F.collect_list(F.struct("lang", "bits")))["bits"].alias("bits"))
+        )
+        return materialized(
+            grams.join(costs, "gram")
+            .groupBy("digest", "has_letter")
+            .agg(F.array(*means).alias("bits"), F.sum("n").alias("n"))
         )
 
 
@@ -176,27 +300,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({**labels, "gram": grams, "count": counts})
 
 
-def _commonest_grams(examples: DataFrame, max_grams: int) -> pa.Table:
-    """Per `lang` and `gram`, its `count` and its `fitting_count` outside the calibration fold.
-
-    Each language has an equal share of `max_grams`, and its rarest n-grams go until the rest fits.
-    """
+def _gram_counts(examples: DataFrame) -> DataFrame:
+    """Per `lang` and `gram`, its `count` and its `fitting_count` outside the calibration fold."""
     fitting_count = F.sum(F.when(F.col("calibrates"), 0).otherwise(F.col("count")))
-    commonest_first = Window.partitionBy("lang").orderBy(F.desc("level"))
-    with interim_tables(examples.sparkSession) as store:
-        counts = store(
-            examples.mapInArrow(_count_grams, _GRAM_COUNTS)
-            .groupBy("lang", "gram")
-            .agg(F.sum("count").alias("count"), fitting_count.alias("fitting_count"))
-            .withColumn("level", F.floor(4 * F.log2("count")))
-        )
-        share = max_grams // max(1, counts.select("lang").distinct().count())
-        levels = (
-            counts.groupBy("lang", "level")
-            .agg(F.sum(F.count("*")).over(commonest_first).alias("grams"))
-            .where(F.col("grams") <= share)
-        )
-        return counts.join(F.broadcast(levels), ["lang", "level"], "left_semi").toArrow()
+    return (
+        examples.mapInArrow(_count_grams, _GRAM_COUNTS)
+        .groupBy("lang", "gram")
+        .agg(F.sum("count").alias("count"), fitting_count.alias("fitting_count"))
+    )
 
 
 def _models(grams: pa.Table, count: str) -> dict[str, KneserNey]:
@@ -209,11 +320,25 @@ def _models(grams: pa.Table, count: str) -> dict[str, KneserNey]:
     }
 
 
-def _calibrated_limits(
-    held_back: DataFrame, models: Mapping[str, KneserNey], false_rejections: float
+def _limits(
+    entropies: DataFrame, languages: Sequence[str], false_rejections: float
 ) -> dict[str, float]:
     """Halfway between a language's own texts and those read backwards, which stand in for an
     unknown language; higher if that would reject more than `false_rejections` of its own."""
+    place = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
+    halfway = (F.percentile_approx("own", 0.5) + F.percentile_approx("foreign", 0.5)) / 2
+    return dict(
+        entropies.select("lang", *(F.get(way, place).alias(way) for way in ("own", "foreign")))
+        .where("own > 0")
+        .groupBy("lang")
+        .agg(F.greatest(halfway, F.percentile_approx("own", 1 - false_rejections)))
+        .collect()
+    )
+
+
+def _calibrated_limits(
+    held_back: DataFrame, models: Mapping[str, KneserNey], false_rejections: float
+) -> dict[str, float]:
     if not models:
         return {}
 
@@ -222,39 +347,77 @@ def _calibrated_limits(
         foreign, _ = _cross_entropies(models, pc.utf8_reverse(texts).to_pylist())
         return struct_array(own=pa.array(list(own)), foreign=pa.array(list(foreign)))
 
-    place = F.array_position(F.lit(list(models)), F.col("lang")).cast("int") - 1
     entropies = from_texts(both_ways, "own array<double>, foreign array<double>")
-    halfway = (F.percentile_approx("own", 0.5) + F.percentile_approx("foreign", 0.5)) / 2
-    return dict(
-        held_back.select("lang", entropies.alias("bits"))
-        .select("lang", *(F.get(f"bits.{way}", place).alias(way) for way in ("own", "foreign")))
-        .where("own > 0")
-        .groupBy("lang")
-        .agg(F.greatest(halfway, F.percentile_approx("own", 1 - false_rejections)))
-        .collect()
-    )
+    bits = held_back.select("lang", entropies.alias("bits")).select("lang", "bits.*")
+    return _limits(bits, list(models), false_rejections)
+
+
+def _limits_by_join(
+    held_back: DataFrame, weights: DataFrame, languages: Sequence[str], false_rejections: float
+) -> dict[str, float]:
+    if not languages:
+        return {}
+    ways = {"own": F.col("text"), "foreign": F.reverse("text")}
+    texts = held_back.select(F.explode(F.array(*ways.values())).alias("text"))
+    entropies = _joined_entropies(texts, weights, languages).select("digest", "bits")
+    bits = held_back.select("lang", *(_digest(ways[way]).alias(f"{way}_digest") for way in ways))
+    for way in ways:
+        bits = bits.join(entropies.toDF(f"{way}_digest", way), f"{way}_digest")
+    return _limits(bits, languages, false_rejections)
 
 
 def fit_language_models(
     labelled: DataFrame, *, false_rejections: float = 0.001, max_grams: int = 2_000_000
-) -> LanguageModels:
+) -> LanguageModels | StoredLanguageModels:
     """Learn from the whole `text` of every row with a non-null `lang`.
 
     Rejection limits are set on an eighth of the texts, under models fitted on the others; the final
-    models use all. They hold `max_grams` n-grams at most, which bounds what each task is sent.
+    models use all, and keep every n-gram. Up to `max_grams` n-grams in all, they are sent to each
+    task. Larger ones are stored as a table, which gives the same verdicts more slowly.
     """
     examples = labelled.where(F.isnotnull("lang")).select(
         F.col("lang").cast("string"),
         (F.xxhash64("text") % _CALIBRATION_FOLDS == 0).alias("calibrates"),
         whole_text().alias("text"),
     )
-    grams = _commonest_grams(examples, max_grams)
-    provisional = _models(grams, "fitting_count")
-    limits = _calibrated_limits(examples.where("calibrates"), provisional, false_rejections)
+    held_back = examples.where("calibrates")
+    with interim_tables(labelled.sparkSession) as store:
+        counts = store(_gram_counts(examples))
+        if counts.count() > max_grams:
+            provisional = _stored_models(counts, "fitting_count")
+            limits = _limits_by_join(held_back, *provisional, false_rejections)
+            return StoredLanguageModels(*_stored_models(counts, "count"), limits)
+        grams = counts.toArrow()
+    limits = _calibrated_limits(held_back, _models(grams, "fitting_count"), false_rejections)
     return LanguageModels(_models(grams, "count"), limits)
 
 
-def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
+def _judged_by_join(documents: DataFrame, models: StoredLanguageModels) -> DataFrame:
+    """`documents` with the whole verdict in `lang_pred`."""
+    languages, limits = models.languages, models.limits
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch["bits"].flatten().to_numpy().reshape(len(batch), len(languages))
+            facts = (batch[name].to_numpy(zero_copy_only=False) for name in ("n", "has_letter"))
+            verdicts = _verdicts(languages, limits, bits, *facts)
+            yield pa.record_batch({"digest": batch["digest"], "verdict": verdicts})
+
+    texts = documents.select(whole_text().alias("text"))
+    schema = StructType().add("digest", "binary").add("verdict", StructType.fromDDL(ddl(_VERDICT)))
+    verdicts = _joined_entropies(texts, models.weights, languages).mapInArrow(judge, schema)
+    no_symbols = zip(_VERDICT.items(), (UNDETERMINED, 0, None, True))
+    unknown = F.struct(*(F.lit(value).cast(kind).alias(name) for (name, kind), value in no_symbols))
+    return (
+        documents.join(verdicts, _digest(whole_text()) == verdicts["digest"], "left")
+        .withColumn("lang_pred", F.coalesce(verdicts["verdict"], unknown))
+        .drop(verdicts["digest"], verdicts["verdict"])
+    )
+
+
+def identify_languages(
+    documents: DataFrame, models: LanguageModels | StoredLanguageModels
+) -> DataFrame:
     """`documents` with four more columns, which replace any of the same names.
 
     lang_pred        the language with the lowest cross-entropy; of equals, the first by name
@@ -262,10 +425,12 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     bits_per_char    that cross-entropy
     rejected         whether it exceeds the language's limit, so that the text is likely in none
 
-    Only `text` is read, whole at any length, and nothing is shuffled. A text that is null or has no
-    letter is `und`, with score 0, and rejected; so is every text if no language was learned.
-    Repeated rows are each judged; no rows give no rows.
+    Only `text` is read, whole at any length, and nothing is shuffled unless the models are stored.
+    A text that is null or has no letter is `und`, with score 0, and rejected; so is every text if
+    no language was learned. Repeated rows are each judged; no rows give no rows.
     """
-    verdict = from_texts(models.judge, ddl(_VERDICT))
-    judged = documents.withColumn("lang_pred", verdict)
+    if isinstance(models, StoredLanguageModels):
+        judged = _judged_by_join(documents, models)
+    else:
+        judged = documents.withColumn("lang_pred", from_texts(models.judge, ddl(_VERDICT)))
     return judged.withColumns({name: F.col("lang_pred")[name] for name in _VERDICT})

@@ -82,7 +82,7 @@ def test_odd_and_unknown_texts_get_a_defined_verdict_without_a_shuffle(spark, la
     assert judged.columns.count("score") == 1 and "Exchange" not in plan_of(judged)
 
 
-def test_pruned_models_still_tell_the_languages_apart_and_ties_go_by_name(spark, labelled):
+def test_stored_models_still_tell_the_languages_apart_and_ties_go_by_name(spark, labelled):
     twin = labelled.where("lang = 'bb'").replace("bb", "ab", "lang")
     models = fit_language_models(labelled.union(twin), max_grams=600)
     frame = documents(spark, [(1, prose("x", 50)), (2, prose("y", 50, OTHER))])
@@ -92,6 +92,22 @@ def test_pruned_models_still_tell_the_languages_apart_and_ties_go_by_name(spark,
     assert tuples(judged, "doc_id", "lang_pred") == [(1, "aa"), (2, "ab")]
 
 
+def test_models_too_large_to_send_give_the_same_verdicts(spark, labelled):
+    rows = [(1, prose("x", 50)), (2, prose("y", 3, OTHER)), (3, "Это"), (4, "\u0301"), (5, "한국어")]
+    frame = documents(spark, [*rows, *ODD_DOCUMENTS])
+    training = labelled.union(documents(spark, [(80, "한국어 한글", "aa"), (81, "Это язык", "cc")]))
+
+    small, large = fit_language_models(training), fit_language_models(training, max_grams=600)
+    sent, joined = identify_languages(frame, small), identify_languages(frame, large)
+
+    assert large.limits == pytest.approx(small.limits, rel=1e-5)
+    assert joined.dtypes == sent.dtypes
+    in_order = (judged.orderBy("doc_id", "text").collect() for judged in (joined, sent))
+    for found, expected in zip(*in_order, strict=True):
+        close = [pytest.approx(x, rel=1e-5) if isinstance(x, float) else x for x in expected]
+        assert list(found) == close
+
+
 def test_without_training_rows_every_text_is_undetermined(spark):
     models = fit_language_models(documents(spark, []))
 

@@ -5,8 +5,11 @@ Each works off its tables as streams, with a new checkpoint, and reads back what
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake import filesystem
 from meterlake.operators.presentation import gold_buckets
 from meterlake.operators.silver import valid_trips
 from meterlake.schema import TRIP
@@ -23,11 +26,24 @@ from meterlake.streaming.meters import FeedTables
 from meterlake.streaming.runs import StreamRun, wait_for
 from meterlake.workspace import scratch_folder
 
+_INPUT_BYTES_PER_PARTITION = 32 << 20
+
 
 def _new_run(spark: SparkSession) -> StreamRun:
     return StreamRun(scratch_folder(spark, "stream"))
 
 
+def _run_over(spark: SparkSession, *paths: str) -> StreamRun:
+    """A run whose state never holds more than what lies at `paths` now, and is sized for that."""
+    size = sum(filesystem.total_size(spark, path) for path in paths)
+    partitions = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION)
+    return replace(_new_run(spark), state_partitions=partitions)
+
+
+def _feed_run(spark: SparkSession, data_dir: str) -> StreamRun:
+    return _run_over(spark, table_path(data_dir, "trip_feed"))
+
+
 def _new_feed_tables(spark: SparkSession) -> FeedTables:
     return FeedTables(scratch_folder(spark, "feed"))
 
@@ -36,10 +52,9 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_messages(stream_feed(spark, table_path(data_dir, "trip_feed")))
 
 
-def _upserted(changes: DataFrame, table: KeyedTable) -> DataFrame:
-    spark = changes.sparkSession
-    wait_for(_new_run(spark).upsert(changes, table))
-    return table.read(spark)
+def _upserted(changes: DataFrame, table: KeyedTable, run: StreamRun) -> DataFrame:
+    wait_for(run.upsert(changes, table))
+    return table.read(changes.sparkSession)
 
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +85,8 @@ def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's trips and amounts over the last hour, moving every fifteen minutes."""
     trips = valid_trips(union_all(stream_landing(spark, monthly_tables(data_dir))))
     table = demand.quarters_table(scratch_dataset(spark, "quarters").path)
-    return demand.sliding_hours(_upserted(demand.quarter_sums(trips), table))
+    run = _new_run(spark)
+    return demand.sliding_hours(_upserted(demand.quarter_sums(trips), table, run))
 
 
 def stream_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +100,7 @@ def stream_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current trips after all reports, corrections and withdrawals of the feed."""
     changes = messages.trip_changes(_messages(spark, data_dir))
-    return _upserted(changes, _new_feed_tables(spark).current_trips)
+    return _upserted(changes, _new_feed_tables(spark).current_trips, _new_run(spark))
 
 
 def stream_provisional_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +113,10 @@ def stream_provisional_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the trip reports of each hour arrive."""
     hours = lateness.report_lateness(_messages(spark, data_dir))
-    return _upserted(hours, _new_feed_tables(spark).lateness)
+    return _upserted(hours, _new_feed_tables(spark).lateness, _new_run(spark))
 
 
 def stream_cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cab's working shifts, from its streamed trip reports."""
-    slots = shifts.cab_slots(_messages(spark, data_dir))
-    return shifts.shifts_of(_upserted(slots, _new_feed_tables(spark).cab_slots))
+    slots, run = shifts.cab_slots(_messages(spark, data_dir)), _feed_run(spark, data_dir)
+    return shifts.shifts_of(_upserted(slots, _new_feed_tables(spark).cab_slots, run))

@@ -27,8 +27,10 @@ _STATE_ON_DISK = {
 }
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
     """State keeps its first number of partitions for good, so on a cluster that is not guessed."""
+    if partitions:
+        return {_PARTITIONS: str(partitions), **_STATE_ON_DISK}
     if runs_in_one_process(spark):
         return {_PARTITIONS: str(spark.sparkContext.defaultParallelism), **_STATE_ON_DISK}
     if spark.conf.get(_PARTITIONS, None) is None:
@@ -41,10 +43,12 @@ class StreamRun:
     """How a job runs: where it keeps its progress and state, and how often it looks for input.
 
     Without an interval such as `every="1 minute"`, it works off what has arrived and then stops.
+    Its state has `state_partitions`, unless the session sets `spark.sql.shuffle.partitions`.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
     def part(self, name: str) -> StreamRun:
         """The run of one of a job's several streams."""
@@ -73,7 +77,8 @@ class StreamRun:
         spark = rows.sparkSession
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-        with session_defaults(spark, _state_settings(spark) if has_state else {}):
+        settings = _state_settings(spark, self.state_partitions) if has_state else {}
+        with session_defaults(spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def upsert(self, changes: DataFrame, table: KeyedTable) -> StreamingQuery:

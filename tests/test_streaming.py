@@ -262,3 +262,37 @@ def test_a_cluster_must_choose_the_partitions_of_its_state(spark, tmp_path, run,
 
     with pytest.raises(PublishError, match="Set spark.sql.shuffle.partitions"):
         arrivals.log_readiness(readiness, str(tmp_path / "table"), run)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.stream_cab_shifts,
+    ],
+)
+def test_a_ready_made_stream_needs_no_partition_setting_on_a_cluster(
+    spark, tiny_dir, monkeypatch, query
+):
+    expected = tuples(query(spark, tiny_dir))
+    monkeypatch.setattr(runs, "runs_in_one_process", lambda _: False)
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+
+    assert_same_rows(tuples(query(session, tiny_dir)), expected)
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+@pytest.mark.parametrize(("setting", "expected"), [(None, 3), ("2", 2)])
+def test_state_has_the_runs_partitions_unless_the_session_sets_others(
+    spark, tiny_dir, tmp_path, setting, expected
+):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    if setting:
+        session.conf.set("spark.sql.shuffle.partitions", setting)
+    listing = stream_parquet(session, f"{tiny_dir}/landing_files.parquet", LISTING)
+    run = StreamRun(str(tmp_path / "checkpoint"), state_partitions=3)
+
+    wait_for(arrivals.log_readiness(arrivals.folder_readiness(listing), str(tmp_path / "log"), run))
+
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == expected

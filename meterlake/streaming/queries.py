@@ -113,7 +113,7 @@ def stream_provisional_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the trip reports of each hour arrive."""
     hours = lateness.report_lateness(_messages(spark, data_dir))
-    return _upserted(hours, _new_feed_tables(spark).lateness, _new_run(spark))
+    return _upserted(hours, _new_feed_tables(spark).lateness, _feed_run(spark, data_dir))
 
 
 def stream_cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -268,6 +268,7 @@ def test_a_cluster_must_choose_the_partitions_of_its_state(spark, tmp_path, run,
     "query",
     [
         queries.stream_cab_shifts,
+        queries.stream_feed_lateness,
     ],
 )
 def test_a_ready_made_stream_needs_no_partition_setting_on_a_cluster(

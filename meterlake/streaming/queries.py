@@ -91,8 +91,8 @@ def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each meter message to Silver or to the quarantine, and list both with their status."""
-    tables = _new_feed_tables(spark).messages
-    wait_for(messages.route_messages(_messages(spark, data_dir), tables, _new_run(spark)))
+    tables, run = _new_feed_tables(spark).messages, _feed_run(spark, data_dir)
+    wait_for(messages.route_messages(_messages(spark, data_dir), tables, run))
     routed = tables.read_silver(spark).union(tables.read_quarantine(spark).drop("payload"))
     return routed.select("message_id", "trip_id", *TRIP, "status")
 

@@ -100,7 +100,7 @@ def stream_feed_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current trips after all reports, corrections and withdrawals of the feed."""
     changes = messages.trip_changes(_messages(spark, data_dir))
-    return _upserted(changes, _new_feed_tables(spark).current_trips, _new_run(spark))
+    return _upserted(changes, _new_feed_tables(spark).current_trips, _feed_run(spark, data_dir))
 
 
 def stream_provisional_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,9 +75,10 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landing_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landing folders hold all their months, from the stream of file arrivals."""
-    listing = stream_parquet(spark, table_path(data_dir, "landing_files"), LISTING)
+    source = table_path(data_dir, "landing_files")
+    readiness = arrivals.folder_readiness(stream_parquet(spark, source, LISTING))
     path = scratch_dataset(spark, "readiness").path
-    wait_for(arrivals.log_readiness(arrivals.folder_readiness(listing), path, _new_run(spark)))
+    wait_for(arrivals.log_readiness(readiness, path, _run_over(spark, source)))
     return arrivals.read_readiness(spark, path)
 
 

@@ -107,7 +107,7 @@ def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_provisional_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly Gold from the feed's current trips, weeks before the monthly file arrives."""
     tables, changes = _new_feed_tables(spark), messages.trip_changes(_messages(spark, data_dir))
-    wait_for(_new_run(spark).upsert(changes, tables.current_trips))
+    wait_for(_feed_run(spark, data_dir).upsert(changes, tables.current_trips))
     return tables.provisional_gold(spark)
 
 

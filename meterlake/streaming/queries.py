@@ -84,9 +84,10 @@ def stream_landing_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's trips and amounts over the last hour, moving every fifteen minutes."""
-    trips = valid_trips(union_all(stream_landing(spark, monthly_tables(data_dir))))
+    files = monthly_tables(data_dir)
+    trips = valid_trips(union_all(stream_landing(spark, files)))
     table = demand.quarters_table(scratch_dataset(spark, "quarters").path)
-    run = _new_run(spark)
+    run = _run_over(spark, *(file.path for file in files))
     return demand.sliding_hours(_upserted(demand.quarter_sums(trips), table, run))
 
 

@@ -273,6 +273,7 @@ def test_a_cluster_must_choose_the_partitions_of_its_state(spark, tmp_path, run,
         queries.stream_feed_upsert,
         queries.stream_landing_readiness,
         queries.stream_provisional_gold,
+        queries.stream_sliding_demand,
     ],
 )
 def test_a_ready_made_stream_needs_no_partition_setting_on_a_cluster(

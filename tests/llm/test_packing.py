@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from meterlake.llm import packing, queries
+from meterlake.llm import packing, queries, retrieval
 from meterlake.llm.packing import Bm25Index, assemble_sequences, pack_documents
 from meterlake.llm.retrieval import IndexBlock, best_neighbours
 from meterlake.llm.tokenizing import WORD_BPE, Encoder
@@ -153,6 +153,35 @@ def test_the_search_over_blocks_equals_one_over_the_whole_index(spark):
     }
 
 
+@pytest.mark.parametrize("teams", [1, 2, 3])
+def test_teams_of_blocks_find_the_exact_neighbours_among_many_equal_scores(
+    spark, monkeypatch, teams
+):
+    monkeypatch.setattr(retrieval, "_team_count", lambda blocks, cores: teams)
+    for name in ("_SCORES_AT_ONCE", "_POSTINGS_AT_ONCE", "_WAITING_HITS"):
+        monkeypatch.setattr(retrieval, name, 64)
+    draw = np.random.default_rng(1)
+    weights = draw.integers(1, 4, (160, 300)) * (draw.random((160, 300)) < 1 / np.arange(2, 302))
+    weights[::9] = weights[0]
+    blocks = []
+    for first, stop in pairwise([0, 2, 30, 55, 90, 91, 130, 160]):
+        words, docs = np.nonzero(weights[first:stop].T)
+        different, starts = np.unique(words, return_index=True)
+        lists = (different, np.append(starts, len(docs)), docs, weights[first + docs, words])
+        blocks.append(IndexBlock(first, stop - first, *lists).row())
+    scores = (weights > 0) @ weights.T * (1 - np.eye(160))
+
+    found = best_neighbours(spark.createDataFrame(pa.Table.from_batches(blocks)), 7, 4)
+
+    assert "CartesianProduct" not in plan_of(found)
+    assert {(row.doc, row.rank): (row.neighbour, row.closeness) for row in found.collect()} == {
+        (doc, rank): (other, scores[doc, other] / weights[doc].sum())
+        for doc in range(160)
+        for rank, other in enumerate(np.argsort(-scores[doc], kind="stable")[:4], start=1)
+        if scores[doc, other] > 0
+    }
+
+
 @pytest.mark.parametrize("broadcast_keys", [10, 0], ids=["few crowds", "too many to broadcast"])
 def test_rows_with_very_many_repeats_are_spread_over_shards(
     spark, encoder, encode, monkeypatch, broadcast_keys

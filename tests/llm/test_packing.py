@@ -201,6 +201,23 @@ def test_rows_with_very_many_repeats_are_spread_over_shards(
     assert max(rows_by_shard.values()) < 250
 
 
+def test_a_corpus_of_many_shards_is_tokenized_once(spark):
+    encoded = spark.sparkContext.accumulator(0)
+
+    class CountingEncoder(Encoder):
+        def encode(self, texts):
+            encoded.add(len(texts))
+            return super().encode(texts)
+
+    encoder = CountingEncoder(Path(os.environ["TOKENIZER_DIR"]) / WORD_BPE, wordwise=True)
+    frame = documents(spark, [(n, prose(n, 30)) for n in range(60)])
+
+    pieces = pack_documents(frame, encoder, 256, shard_bytes=12_000).collect()
+
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 1
+    assert encoded.value == 60
+
+
 def test_no_rows_give_no_rows(spark, encoder):
     assert pack_documents(documents(spark, []), encoder).collect() == []
 

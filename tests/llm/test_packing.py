@@ -182,6 +182,41 @@ def test_teams_of_blocks_find_the_exact_neighbours_among_many_equal_scores(
     }
 
 
+def block_of(weights, first=0):
+    words, docs = np.nonzero(weights.T)
+    different, starts = np.unique(words, return_index=True)
+    lists = (different, np.append(starts, len(docs)), docs, weights[docs, words])
+    return IndexBlock(first, len(weights), *lists)
+
+
+@pytest.mark.parametrize(("size", "posting_bytes"), [(255, 5), (256, 6), (65_535, 6), (65_536, 8)])
+def test_a_stored_block_loses_nothing_and_is_no_wider_than_its_size_needs(size, posting_bytes):
+    block = block_of(np.arange(1, 3 * size + 1).reshape(size, 3))
+
+    row = block.row()
+
+    assert row.nbytes < posting_bytes * len(block.docs) + 100
+    assert all(map(np.array_equal, retrieval._block(row.to_struct_array()[0]), block))
+
+
+@pytest.mark.parametrize("at_once", [1, 2000, 1 << 16])
+def test_rare_words_with_lists_of_any_length_are_scored_exactly_both_ways(monkeypatch, at_once):
+    for name in ("_SCORES_PER_STRIP", "_POSTINGS_AT_ONCE"):
+        monkeypatch.setattr(retrieval, name, at_once)
+    monkeypatch.setattr(retrieval, "_SCORES_AT_ONCE", 30_000)
+    draw = np.random.default_rng(2)
+    ours = draw.integers(1, 9, (255, 200)) * (draw.random((255, 200)) < 0.02)
+    theirs = draw.integers(1, 9, (300, 200)) * (draw.random((300, 200)) < np.arange(200) / 500)
+    ours[100:200] = 0
+    one, other = (retrieval._block(block_of(w).row().to_struct_array()[0]) for w in (ours, theirs))
+
+    runs = [np.stack(both) for _, *both in retrieval._Target(other).scores(one)]
+
+    forth, back = np.concatenate(runs, axis=1)
+    assert np.array_equal(forth, (ours > 0) @ theirs.T)
+    assert np.array_equal(back, ours @ (theirs > 0).T)
+
+
 @pytest.mark.parametrize("broadcast_keys", [10, 0], ids=["few crowds", "too many to broadcast"])
 def test_rows_with_very_many_repeats_are_spread_over_shards(
     spark, encoder, encode, monkeypatch, broadcast_keys
